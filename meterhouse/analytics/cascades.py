@@ -28,7 +28,11 @@ def fault_hours(events: DataFrame, registers: Registers) -> DataFrame:
 def co_faulting_pairs(hours: DataFrame) -> DataFrame:
     """Pairs that share at least two `fault_hours`; `overlap` is their share of the hours of either."""
     return overlapping_pairs(hours.drop("time")).selectExpr(
-        "scope AS site_id", "first AS asset_a", "second AS asset_b", "shared AS shared_hours", "shared / either AS overlap"
+        "scope AS site_id",
+        "first AS asset_a",
+        "second AS asset_b",
+        "shared AS shared_hours",
+        "shared / either AS overlap",
     )
 
 

@@ -28,7 +28,7 @@ def message_patterns(events: DataFrame, min_percent: float = 1, min_baskets: int
     if_frequent = F.when(F.col("count").isNotNull(), F.col("message"))
     marked = lookup(items, frequent, ["message"], _BASKET)
     baskets = checkpointed(marked.groupBy(_BASKET).agg(F.collect_list(if_frequent).alias("items")))
-    # FP-growth rounds its share up to a count, so half a basket less gives exactly `needed`.
+    # FP-growth takes the ceiling of share times baskets, so half a basket less gives exactly `needed`.
     found = FPGrowth(minSupport=min((needed - 0.5) / total, 1.0)).fit(baskets).freqItemsets
     return found.where(F.size("items") >= 2).select(
         F.sort_array("items").alias("messages"),

@@ -1,7 +1,8 @@
 WITH starts AS (
     SELECT asset_id, fault_time FROM timed_faults
     WHERE fault_time >= TIMESTAMP '2024-02-12' AND fault_time < TIMESTAMP '2024-03-18'
-    QUALIFY (fault_time <= lag(fault_time) OVER (PARTITION BY asset_id ORDER BY fault_time) + INTERVAL 6 HOUR) IS NOT TRUE
+    QUALIFY (fault_time <= lag(fault_time) OVER (PARTITION BY asset_id ORDER BY fault_time) + INTERVAL 6 HOUR)
+            IS NOT TRUE
 ), spans AS (
     SELECT *, date_diff('microsecond', lag(fault_time) OVER (PARTITION BY asset_id ORDER BY fault_time), fault_time)
               / 3.6e9 AS hours

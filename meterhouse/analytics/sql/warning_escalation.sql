@@ -1,5 +1,6 @@
 WITH leads AS (
-    SELECT n.event_id, event_type, severity, message, min(date_diff('microsecond', event_time, fault_time)) / 1e6 AS seconds
+    SELECT n.event_id, event_type, severity, message,
+           min(date_diff('microsecond', event_time, fault_time)) / 1e6 AS seconds
     FROM unique_events n
     LEFT JOIN timed_faults f
            ON f.asset_id = n.asset_id AND fault_time > event_time AND fault_time <= event_time + INTERVAL 24 HOUR

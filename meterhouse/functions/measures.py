@@ -1,6 +1,7 @@
 """Rounding and exact sums of sensor measures."""
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,6 +48,11 @@ def hundredths(value: Column | str) -> Column:
     return F.rint(value * 100)
 
 
+def to_decimal(value: Column, kind: str) -> Column:
+    """A two-decimal value that fits the decimal type `kind`. A direct cast would print every value first."""
+    return (hundredths(value).cast("bigint") * Decimal("0.01")).cast(kind)
+
+
 def exact_sum(value: Column | str) -> Column:
     """The sum of two-decimal values, independent of row order; null without any."""
     return F.sum(hundredths(value)) / 100

@@ -7,6 +7,7 @@ from meterhouse.functions.measures import finite
 from meterhouse.schemas import JSON_NAMES, Schema, ddl
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_TYPE_BY_FIRST_CHARACTER = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def _parse_object(payload: Column, kind: str) -> Column:
@@ -45,18 +46,12 @@ def field_types(payload: str) -> Column:
     every quote, which keeps the JSON valid and makes strings the only values that start with one.
     """
     marked = F.replace(F.col(payload), F.lit('"'), F.lit('" '))
+    types = F.create_map(*(F.lit(text) for pair in _TYPE_BY_FIRST_CHARACTER.items() for text in pair))
 
     def describe(entry: Column) -> Column:
         name = F.replace(F.substr(entry["key"], F.lit(2)), F.lit('" '), F.lit('"'))
-        first = F.substring(entry["value"], 1, 1)
-        json_type = (
-            F.when(first.isNull(), "null")
-            .when(first == " ", "string")
-            .when(first == "{", "object")
-            .when(first == "[", "array")
-            .when(first.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
+        first = F.substring(F.coalesce(entry["value"], F.lit("null")), 1, 1)
+        json_type = F.coalesce(F.try_element_at(types, first), F.lit("number"))
         return F.struct(name.alias("field_name"), json_type.alias("json_type"))
 
     return F.transform(F.map_entries(_parse_object(marked, "map<string, string>")), describe)

@@ -73,5 +73,10 @@ def utc_date(time: Column | str) -> Column:
     return slot_date(time_slot(time, DAY))
 
 
+def utc_week(time: Column | str) -> Column:
+    """The date of the Monday that starts the week."""
+    return F.trunc(utc_date(time), "week")
+
+
 def hour_of_day(time: Column | str) -> Column:
     return F.pmod(time_slot(time, HOUR), F.lit(24)).cast("int")

@@ -1,4 +1,5 @@
-SELECT label AS ancestor_label, id AS ancestor_id, label AS descendant_label, id AS descendant_id, 0 AS depth, id AS path
+SELECT label AS ancestor_label, id AS ancestor_id, label AS descendant_label, id AS descendant_id,
+       0 AS depth, id AS path
 FROM tree_nodes
 UNION ALL
 SELECT if(label = 'Asset', 'Building', 'Site'), parent_id, label, id, 1, parent_id || '/' || id

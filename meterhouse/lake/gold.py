@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.measures import exact_sum
 from meterhouse.functions.times import hour_of_day, hour_start, utc_date
 from meterhouse.session import cached, run_together
-from meterhouse.sources.tables import Partitions, Table, in_partitions
+from meterhouse.sources.tables import Partitions, Table, in_partitions, partitions_of
 
 PLACE = {"site_id": "string", "building_id": "string", "asset_id": "string"}
 ENVIRONMENT = {"avg_temp_c": "temperature_c", "avg_humidity_pct": "humidity_pct", "avg_pressure_hpa": "pressure_hpa"}
@@ -96,5 +96,4 @@ def refresh(silver: DataFrame, gold: Gold, updated_at: datetime, dates: Partitio
 
 def dates_touched(silver: DataFrame, since: datetime) -> list[str | None]:
     """The event dates of the readings that arrived from `since` on, however old; one entry per date."""
-    arrived = silver.where(F.col("ingestion_timestamp") >= F.lit(since))
-    return [row["date"] for row in arrived.select("date").distinct().collect()]
+    return partitions_of(silver.where(F.col("ingestion_timestamp") >= F.lit(since)), "date")

@@ -1,12 +1,15 @@
 """Where the layers of one lake live."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from meterhouse.lake.bronze import bronze_table
 from meterhouse.lake.gold import Gold
 from meterhouse.lake.silver import silver_table
+from meterhouse.sources.files import exclusive_lock
 from meterhouse.sources.tables import Table
 
 
@@ -29,5 +32,9 @@ class Lake:
     def gold(self) -> Gold:
         return Gold(self.spark, f"{self.root}/gold")
 
+    def locked(self, expiry: timedelta = timedelta(hours=12)) -> AbstractContextManager[None]:
+        """Keep other scheduled jobs out of the lake for one block, which must take less than `expiry`."""
+        return exclusive_lock(self.spark, f"{self.root}/locks", expiry)
+
     def checkpoint(self, stream: str) -> str:
         return f"{self.root}/checkpoints/{stream}"

@@ -1,5 +1,6 @@
 """Repair and compaction of stored tables. Stop a table's stream first: a table takes one writer."""
 
+import itertools
 import math
 from datetime import date, timedelta
 
@@ -43,7 +44,12 @@ def compact(table: Table, row_id: str, target_bytes: int = TARGET_FILE_BYTES) ->
     if not plan:
         return
     # One short row per partition, so the calendar bounds this broadcast.
-    file_targets = table.spark.createDataFrame(list(plan.items()), f"{column} string, _files int")
-    rows = join_null_safe(table.read(plan), F.broadcast(file_targets), [column])
-    file_number = F.pmod(F.xxhash64(row_id), "_files")
-    table.rewrite(rows.repartition(sum(plan.values()), column, file_number), plan, laid_out=True)
+    numbering = list(zip(plan, plan.values(), itertools.accumulate(plan.values(), initial=0)))
+    file_ranges = table.spark.createDataFrame(numbering, f"{column} string, _files int, _first_file int")
+
+    def into_files(rows: DataFrame) -> DataFrame:
+        numbered = join_null_safe(rows, F.broadcast(file_ranges), [column])
+        file_number = F.col("_first_file") + F.pmod(F.hash(row_id), "_files")
+        return numbered.repartitionById(sum(plan.values()), file_number).select(rows.columns)
+
+    table.rewrite(table.read(plan), plan, into_files)

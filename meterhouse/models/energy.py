@@ -23,6 +23,7 @@ def forecast_sites(
     weekend. A median minimises absolute error and shrugs off outages. Hours without readings count
     as 0, also in `actual_energy`, which is there to judge the forecast by.
     """
+    start = start.replace(minute=0, second=0, microsecond=0)
     hour, is_past = F.col("hour"), F.col("hour") < F.lit(start)
     first, last = F.lit(start - history), F.lit(start + horizon - HOUR)
     observed = checkpointed(site_hours(silver).where(hour.between(first, last)))

@@ -36,8 +36,11 @@ def shapes(silver: DataFrame) -> DataFrame:
 def cluster(asset_shapes: DataFrame, centres_path: str, clusters: int = 4) -> DataFrame:
     """Label the shapes by k-means, store the centres, and give each asset's `distance` from its own."""
     asset_shapes = checkpointed(asset_shapes).withColumn("features", array_to_vector("shape"))
-    if asset_shapes.isEmpty():
-        labelled = asset_shapes.withColumn("cluster", F.lit(0))
+    few = [shape for (shape,) in asset_shapes.select("shape").distinct().take(clusters + 1)]
+    if len(few) <= clusters:
+        # There is nothing to fit, and k-means would fail: each shape is a cluster of its own.
+        place = F.array_position(F.lit(few).cast("array<array<double>>"), F.col("shape"))
+        labelled = asset_shapes.withColumn("cluster", place.cast("int") - 1)
     else:
         model = KMeans(k=clusters, predictionCol="cluster", maxIter=100, seed=0).fit(asset_shapes)
         labelled = model.transform(asset_shapes)

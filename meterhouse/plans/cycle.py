@@ -12,7 +12,6 @@ from meterhouse.lake import gold
 from meterhouse.lake.layout import Lake
 from meterhouse.plans.ingest import catch_up
 from meterhouse.sources.database import Database
-from meterhouse.sources.files import exclusive_lock
 from meterhouse.sources.landing import Registers
 from meterhouse.warehouse import loads
 from meterhouse.warehouse.calendar import extend_dim_time
@@ -34,11 +33,10 @@ class RefreshCycle:
     warehouse: Warehouse
     database: Database | None = None
     retry_delay: timedelta = timedelta(minutes=1)
-    lock_expiry: timedelta = timedelta(hours=12)
 
     def run(self, messages: DataFrame, registers: Registers, as_of: datetime) -> None:
         """Run one cycle, or raise `LockHeld` if another is still at work on this lake."""
-        with exclusive_lock(self.lake.spark, f"{self.lake.root}/locks", self.lock_expiry):
+        with self.lake.locked():
             self._attempt("ingest", lambda: catch_up(messages, self.lake))
             self._attempt("gold refresh", lambda: gold.refresh(self.lake.silver.read(), self.lake.gold, as_of))
             self._attempt("warehouse load", lambda: self._load(registers, as_of))

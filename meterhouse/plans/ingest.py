@@ -39,10 +39,8 @@ def catch_up(messages: DataFrame, lake: Lake) -> None:
 
 def layer_counts(lake: Lake) -> DataFrame:
     """Stored rows per arrival date and site. Once caught up, bronze rows are the invalid plus the silver ones."""
-    in_silver = F.col("in_silver")
-    layers = stacked(
-        [lake.bronze.read().withColumn("in_silver", F.lit(False)), lake.silver.read().withColumn("in_silver", F.lit(True))]
-    )
+    in_silver = F.isnotnull("in_silver")
+    layers = stacked([lake.bronze.read(), lake.silver.read().withColumn("in_silver", F.lit(True))])
     return layers.groupBy(utc_date("ingestion_timestamp").alias("arrival_date"), "site_id").agg(
         F.count_if(~in_silver).alias("bronze_rows"),
         F.count_if(~F.col("is_valid")).alias("invalid_rows"),

@@ -78,19 +78,17 @@ class Suite:
 
     def spot_check(self, rows: DataFrame, newest_by: Sequence[str], size: int = 1000) -> DataFrame:
         """The `size` newest rows, each with its number of `failed_rules`, and the verdict on them all."""
-        judged = rows.select(*newest_by, F.size(self.failed_columns()).alias("failed_rules"))
+        failed_rules = sum((rule.broken.cast("int") for rule in self.rules), F.lit(0))
+        judged = rows.select(*newest_by, failed_rules.alias("failed_rules"))
         sample = judged.orderBy(*(F.desc(column) for column in newest_by)).limit(size)
         return _with_verdict(sample, F.col("failed_rules") == 0)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The clean rows unchanged, and the others with their `failed_columns` separated by commas."""
         fails = F.greatest(F.lit(False), *(rule.broken for rule in self.rules))
-        reasons = F.array_join(self.failed_columns(), ",")
+        reasons = F.concat_ws(",", *(F.when(rule.broken, rule.column) for rule in self.rules))
         return rows.where(~fails), rows.where(fails).withColumn("failed_columns", reasons)
 
-    def failed_columns(self) -> Column:
-        return F.array_compact(F.array(*(F.when(rule.broken, rule.column) for rule in self.rules)))
-
 
 def _with_verdict(few_rows: DataFrame, passed: Column) -> DataFrame:
     """Add `suite_success` to a result of fixed size: one row per rule, or a sample."""

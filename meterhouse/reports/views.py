@@ -18,6 +18,7 @@ from meterhouse.sources.database import Database
 from meterhouse.sources.landing import Landing, Registers
 from meterhouse.warehouse import model
 from meterhouse.warehouse.calendar import minute_start
+from meterhouse.warehouse.relational import read_published
 
 
 class Views(Protocol):
@@ -67,11 +68,7 @@ class WarehouseViews:
 
     @classmethod
     def of_database(cls, database: Database) -> "WarehouseViews":
-        def read(spec: model.TableSpec) -> DataFrame:
-            has_number_key = spec.columns[spec.key] == "bigint"
-            return database.read(spec.name, split_by=spec.key if has_number_key else spec.audit_column)
-
-        return cls(read)
+        return cls(lambda spec: read_published(database, spec))
 
     def registers(self) -> Registers:
         return Registers(*(self.read(spec) for spec in model.REGISTER_DIMENSIONS))

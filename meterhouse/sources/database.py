@@ -1,8 +1,8 @@
 """Relational databases over JDBC. Executors move the rows; only SQL statements are sent from here."""
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from pathlib import Path
 from urllib.parse import urlparse
@@ -50,6 +50,8 @@ class Database:
         The outer ranges are open and the first takes the nulls, so every row is read exactly once.
         """
         options = {"url": self.url, "dbtable": table, "fetchsize": 10_000, **self.properties}
+        # Derby cannot compare text exactly, so there Spark does the filtering.
+        options["pushDownPredicate"] = not self._is_derby
         if split_by:
             extremes = self.read(f'(SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}) bounds')
             low, high = extremes.select([F.col(name).cast("string") for name in extremes.columns]).first()
@@ -62,15 +64,33 @@ class Database:
         options = {"url": self.url, "dbtable": table, "batchsize": 10_000, **self.properties}
         rows.write.save(format="jdbc", mode=mode, numPartitions=self.connections, **options)
 
-    def replace_rows(self, rows: DataFrame, table: str, columns: Mapping[str, str], key: str) -> None:
-        """Make `rows` the contents of a table in one transaction, creating it from `columns` if needed."""
-        with self._staged(rows, table, columns, key) as insert:
-            self.execute(f"TRUNCATE TABLE {table}", insert)
+    def ensure_table(self, table: str, columns: Mapping[str, str], key: str) -> None:
+        """Create the table with the declared SQL types and primary key, unless it exists."""
+        if not self._has_table(table):
+            self.execute(self._create_statement(table, columns, key))
 
-    def insert_new(self, rows: DataFrame, table: str, columns: Mapping[str, str], key: str) -> None:
-        """Add the rows whose key the table lacks, creating it from `columns` if needed."""
-        with self._staged(rows, table, columns, key) as insert:
-            self.execute(f'{insert} WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t."{key}" = staged."{key}")')
+    def apply_changes(self, changes: DataFrame, table: str, columns: Mapping[str, str], key: str) -> None:
+        """In one transaction, delete the keys of the rows marked `deletes` and insert those marked `inserts`.
+
+        Executors write to a staging table of their own. Should a lost executor get rows staged twice,
+        the primary key refuses them, the table keeps its old contents, and the load can be run again.
+        """
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        names = ", ".join(f'"{name}"' for name in columns)
+        identity = self._identity_column(key, columns[key])
+        try:
+            self.write(changes.select(*columns, "deletes", "inserts"), staging, "errorifexists")
+            self.execute(
+                # Without an index on the outgoing keys, a database may scan them once per stored row.
+                self._create_statement(f"{staging}_keys", {key: columns[key]}, key),
+                f'INSERT INTO {staging}_keys ("{key}") SELECT "{key}" FROM {staging} WHERE "deletes"',
+                f'DELETE FROM {table} WHERE "{identity}" IN (SELECT "{identity}" FROM {staging}_keys)',
+                f"DROP TABLE {staging}_keys",
+                f'INSERT INTO {table} ({names}) SELECT {names} FROM {staging} WHERE "inserts"',
+            )
+        finally:
+            if self._has_table(staging):
+                self.execute(f"DROP TABLE {staging}")
 
     def execute(self, *statements: str) -> None:
         """Run SQL statements as one transaction."""
@@ -88,34 +108,26 @@ class Database:
             finally:
                 connection.rollback()
 
-    @contextmanager
-    def _staged(self, rows: DataFrame, table: str, columns: Mapping[str, str], key: str) -> Iterator[str]:
-        """Load `rows` into a new staging table and yield the statement that copies them to `table`.
-
-        Should a lost executor get rows staged twice, the primary key refuses the copy, the table
-        keeps its old contents, and the load can simply be run again.
-        """
-        staging = f"{table}_{uuid.uuid4().hex[:12]}"
-        names = ", ".join(f'"{name}"' for name in columns)
-        try:
-            self.write(rows.select(*columns), staging, "errorifexists")
-            if not self._has_table(table):
-                declared = ", ".join(f'"{name}" {self._column_type(kind)}' for name, kind in columns.items())
-                self.execute(f'CREATE TABLE {table} ({declared}, PRIMARY KEY ("{key}"))')
-            yield f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging} staged"
-        finally:
-            if self._has_table(staging):
-                self.execute(f"DROP TABLE {staging}")
-
     def _has_table(self, table: str) -> bool:
         try:
-            self.execute(f"SELECT 1 FROM {table} WHERE 1 = 0")
+            self.read(table)
         except Py4JJavaError:
             return False
         return True
 
-    def _column_type(self, kind: str) -> str:
-        """Declared types are standard SQL, except text without a limit."""
-        if kind != "string":
-            return kind
-        return "CLOB" if self.url.startswith(("jdbc:derby:", "jdbc:db2:", "jdbc:oracle:")) else "TEXT"
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _identity_column(self, key: str, kind: str) -> str:
+        """Derby ignores trailing spaces in comparisons, so there a text key is indexed with a terminator."""
+        return "terminated_key" if self._is_derby and kind.startswith("varchar") else key
+
+    def _create_statement(self, table: str, columns: Mapping[str, str], key: str) -> str:
+        """Declared types are standard SQL, except `string` for text without a limit."""
+        unlimited_text = "CLOB" if self._is_derby else "TEXT"
+        declared = [f'"{name}" {unlimited_text if kind == "string" else kind}' for name, kind in columns.items()]
+        identity = self._identity_column(key, columns[key])
+        if identity != key:
+            declared.append(f'"{identity}" GENERATED ALWAYS AS ("{key}" || \'.\')')
+        return f'CREATE TABLE {table} ({", ".join(declared)}, PRIMARY KEY ("{identity}"))'

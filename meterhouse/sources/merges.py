@@ -7,17 +7,25 @@ Each can be run again after a stop without losing or repeating rows, which is wh
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import join_null_safe
 from meterhouse.session import cached
-from meterhouse.sources.tables import Table
+from meterhouse.sources.tables import Table, partitions_of
 
 
 def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Append the rows whose key is not stored yet. A key must always fall in the same partition."""
+    """Append the rows whose key is not stored yet.
+
+    A key keeps its arrival time, so only rows that arrived no earlier are compared. File statistics
+    let Spark skip all others.
+    """
     table.recover()
     if table.exists():
-        stored = table.read(table.partitions_of(rows) if table.partition_by else None)
+        stored = table.read()
+        if "ingestion_timestamp" in table.schema:
+            (earliest,) = rows.agg(F.unix_micros(F.min("ingestion_timestamp"))).first()
+            stored = stored.where(F.col("ingestion_timestamp") >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
         rows = join_null_safe(rows, stored.select(*key), key, "left_anti")
     table.append(rows)
 
@@ -32,7 +40,7 @@ def merge(table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame
         table.append(rows)
         return
     with cached(table.typed(rows)) as changes:
-        touched = table.partitions_of(changes)
+        touched = partitions_of(changes, table.partition_by)
         table.rewrite(combine(table.read(touched), changes), touched)
 
 
@@ -50,11 +58,11 @@ def exchange(table: Table, outgoing: DataFrame, incoming: DataFrame, key: Sequen
 
     Usually nothing goes out, and this is a plain append. `outgoing` must hold the partition column.
     """
-    losing = table.partitions_of(outgoing) if table.exists() else []
+    losing = partitions_of(outgoing, table.partition_by)
     if not losing:
         table.append(incoming)
         return
-    touched = {*losing, *table.partitions_of(incoming)}
+    touched = {*losing, *partitions_of(incoming, table.partition_by)}
     kept = join_null_safe(table.read(touched), outgoing.select(*key), key, "left_anti")
     table.rewrite(kept.unionByName(table.typed(incoming)), touched)
 

@@ -2,7 +2,7 @@
 
 import json
 import secrets
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -13,6 +13,8 @@ from meterhouse.sources import files
 
 # Partition values as they are spelled in folder names; None is the partition of null values.
 Partitions = Collection[str | None]
+# Repartitions rows so that each task gets what belongs in one file.
+Arrangement = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -22,6 +24,11 @@ def bucket_of(key: str, buckets: int = 16) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def partitions_of(rows: DataFrame, column: str) -> list[str | None]:
+    """The partitions that `rows` belong to."""
+    return [value for (value,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
+
+
 def in_partitions(column: str, partitions: Partitions | None) -> Column:
     """A filter that Spark turns into partition pruning. Without a list, every row passes."""
     if partitions is None:
@@ -59,11 +66,6 @@ class Table:
         """The rows of an append-only table as a stream: the existing ones, then each new commit."""
         return self.spark.readStream.schema(ddl(self.schema)).parquet(self.path)
 
-    def partitions_of(self, rows: DataFrame) -> list[str | None]:
-        """The partitions that `rows` belong to."""
-        values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
-        return [value for (value,) in values.collect()]
-
     def typed(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns of `rows`, in the declared types."""
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()))
@@ -80,42 +82,41 @@ class Table:
         self.recover()
         self._writer(self._laid_out(rows)).mode("overwrite").parquet(self.path)
 
-    def rewrite(self, rows: DataFrame, partitions: Partitions | None = None, laid_out: bool = False) -> None:
+    def rewrite(
+        self, rows: DataFrame, partitions: Partitions | None = None, arrange: Arrangement | None = None
+    ) -> None:
         """Replace some partitions, or everything, with rows that may come from the table itself.
 
         Spark removes old files before it moves new ones in, and a stop in between would lose rows.
         So the rows are first written beside the table, and a note marks that copy as the truth until
         it has been copied in. Call `recover` before reading the rows that the rewrite starts from.
-        Pass `laid_out` if the rows are already partitioned into the files they should become.
+        `arrange` replaces the default choice of which rows share a file.
         """
         if self._unfinished_rewrite():
             raise RuntimeError(f"{self.path} has an unfinished rewrite; call recover() first.")
         if partitions is not None and not partitions:
             return
         rows = rows.where(self._within(partitions))
-        rows = self.typed(rows) if laid_out else self._laid_out(rows)
+        rows = self.typed(rows) if arrange else self._laid_out(rows)
         self._writer(rows).mode("overwrite").parquet(self._staging.path)
         note = {"partitions": None if partitions is None else list(partitions)}
         files.write_note(self.spark, self._note_path, json.dumps(note))
-        self.recover()
+        self._copy_in(partitions, arrange)
 
     def recover(self) -> None:
         """Finish a rewrite whose rows are staged but not yet copied in."""
-        unfinished = self._unfinished_rewrite()
-        if unfinished:
+        if unfinished := self._unfinished_rewrite():
             self._copy_in(unfinished["partitions"])
-            files.write_note(self.spark, self._note_path, "")
 
-    def _copy_in(self, partitions: Partitions | None) -> None:
-        writer = self._writer(self._sorted(self._staging._scan())).mode("overwrite")
-        if partitions is None:
-            writer.parquet(self.path)
-            return
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def _copy_in(self, partitions: Partitions | None, arrange: Arrangement | None = None) -> None:
+        staged = self._staging._scan()
+        writer = self._writer(self._sorted(arrange(staged) if arrange else staged)).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic" if partitions else "static").parquet(self.path)
         # A dynamic overwrite skips partitions that have no rows left.
-        folders = {f"{self.partition_by}={value or _NULL_PARTITION}" for value in partitions}
+        folders = {f"{self.partition_by}={value or _NULL_PARTITION}" for value in partitions or ()}
         for emptied in folders - files.child_names(self.spark, self._staging.path):
             self._no_rows().drop(self.partition_by).write.mode("overwrite").parquet(f"{self.path}/{emptied}")
+        files.write_note(self.spark, self._note_path, "")
 
     @property
     def _staging(self) -> "Table":

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.schemas import MESSAGES
 from meterhouse.sources import files
 
 # A message id holds the partition in its high bits and the offset in the low ones.
@@ -48,10 +47,10 @@ def from_latest(stream: DataFrame, backlog: DataFrame, checkpoint_path: str) ->
     return stream.where(F.col("message_id") >= int(start))
 
 
-def from_lines(lines: DataFrame) -> DataFrame:
-    """Messages from a batch of text lines. Lines have no position, so ids are unique in the batch only."""
-    numbered = lines.select(F.monotonically_increasing_id().alias("message_id"), F.col("value").alias("payload"))
-    return stamp_ingestion(numbered).select(*MESSAGES)
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream text files with one message per line, such as a replay. Lines have no position, so ids are random."""
+    lines = spark.readStream.text(folder)
+    return stamp_ingestion(lines.selectExpr("xxhash64(uuid()) AS message_id", "value AS payload"))
 
 
 def write_lines(messages: DataFrame, path: str) -> None:

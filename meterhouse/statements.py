@@ -21,6 +21,12 @@ SHARED_VIEWS = (
     "sited_fault_hours",
     "rule_outcomes",
     "tree_nodes",
+    "accepted_sites",
+    "accepted_buildings",
+    "accepted_assets",
+    "placed_readings",
+    "accepted_energy",
+    "accepted_events",
 )
 _VIEW_FOLDER = Path(__file__).parent / "sql"
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.functions.measures import finite
-from meterhouse.functions.times import DAY, SECOND, hour_start, micros, micros_between, utc_date
+from meterhouse.functions.times import DAY, SECOND, hour_start, micros, micros_between, utc_date, utc_week
 from meterhouse.lake import hourly
 from meterhouse.lake.silver import refine, timed
 from meterhouse.quality.rules import Suite, plausible
@@ -48,7 +48,7 @@ QUALITY_METRICS = {
     "evaluated": "bigint",
     "unexpected": "bigint",
     "success": "boolean",
-    "date": "date",
+    "week": "date",
 }
 
 
@@ -66,7 +66,7 @@ def asset_state_table(spark: SparkSession, path: str) -> Table:
 
 
 def quality_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, QUALITY_METRICS, partition_by="date")
+    return Table(spark, path, QUALITY_METRICS, partition_by="week")
 
 
 def start_hourly_energy(
@@ -110,10 +110,10 @@ def start_sliding_environment(
         )
         .withColumns({"window_start": F.col("window.start"), "date": utc_date("window.start")})
     )
-    table, key = environment_table(spark, table_path), ["site_id", "window_start"]
+    table, untimely = environment_table(spark, table_path), untimely_table(spark, table_path)
     return (
-        _start_upserts(windows, table, key, f"{checkpoint_path}/windows", interval),
-        start_file_sink(usable.where(~on_time), untimely_table(spark, table_path), f"{checkpoint_path}/aside", interval),
+        _start_upserts(windows, table, ["site_id", "window_start"], f"{checkpoint_path}/windows", interval),
+        start_file_sink(usable.where(~on_time), untimely, f"{checkpoint_path}/aside", interval),
     )
 
 
@@ -153,7 +153,7 @@ def start_quality_monitor(
     readings: DataFrame, suite: Suite, table_path: str, checkpoint_path: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Count the failures of each rule per arrival hour. State is one row per hour; failures stop nothing."""
-    counts = suite.tally(readings, hour_start("ingestion_timestamp").alias("hour")).withColumn("date", utc_date("hour"))
+    counts = suite.tally(readings, hour_start("ingestion_timestamp").alias("hour")).withColumn("week", utc_week("hour"))
     table = quality_table(readings.sparkSession, table_path)
     return _start_upserts(counts, table, ["hour", "column_name", "rule"], checkpoint_path, interval)
 
@@ -162,4 +162,4 @@ def _start_upserts(
     aggregates: DataFrame, table: Table, key: Sequence[str], checkpoint_path: str, interval: str | None
 ) -> StreamingQuery:
     """Update mode emits whole values rather than differences, so storing a batch twice is harmless."""
-    return start_batches(aggregates, lambda changed, _: upsert(table, changed, key), checkpoint_path, interval, "update")
+    return start_batches(aggregates, lambda rows, _: upsert(table, rows, key), checkpoint_path, interval, "update")

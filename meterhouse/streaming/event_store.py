@@ -1,72 +1,100 @@
-"""A table that holds each streamed event once: the first delivery under its id.
+"""Each streamed event once: the first delivery under its id, in a stream and in a table.
 
-A resend may come at any age, so no watermark could ever let go of an id. The table itself therefore
-is the memory of what was seen. It is partitioned by arrival date and normally only appended to.
+A resend may come at any age, so no watermark could ever let go of an id. The state store keeps one
+entry per event (on disk, with RocksDB) and in return a batch costs only point lookups, never a scan
+of the history.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.times import utc_date
-from meterhouse.lake.events import ARRIVAL_ORDER, first_events
+from meterhouse.functions.times import utc_week
+from meterhouse.lake.events import ARRIVAL_ORDER, with_event_time
 from meterhouse.session import cached
 from meterhouse.sources.merges import exchange
 from meterhouse.sources.tables import Table
+from meterhouse.streaming.runner import appender
+from meterhouse.streaming.scopes import Hours, Tails
 
-EVENTS = {
-    "event_id": "string",
-    "record_id": "bigint",
-    "event_time": "timestamp",
-    **dict.fromkeys(("asset_id", "event_type", "severity", "message"), "string"),
-    "ingestion_timestamp": "timestamp",
-    "arrival_date": "date",
-}
-
-# All that is read of stored events when a batch is compared with them.
-_OUTLINE = (*ARRIVAL_ORDER, "event_id", "asset_id", "event_type", "event_time", "arrival_date")
+_DETAILS = {"event_time": "timestamp", **dict.fromkeys(("asset_id", "event_type", "severity", "message"), "string")}
+EVENTS = {"event_id": "string", "record_id": "bigint", **_DETAILS, "ingestion_timestamp": "timestamp", "week": "date"}
 
 
 def event_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, EVENTS, partition_by="arrival_date", sort_by=("asset_id",))
-
-
-@dataclass(frozen=True)
-class EventChanges:
-    """`current` is the table as it will be after a batch; `changed` outlines the events that come or go."""
-
-    current: DataFrame
-    changed: DataFrame
+    return Table(spark, path, EVENTS, partition_by="week", sort_by=("asset_id",))
 
 
-@contextmanager
-def merging_events(table: Table, deliveries: DataFrame) -> Iterator[EventChanges]:
-    """Work out what a batch changes, let the caller update what depends on it, and then store it.
+def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """An update-mode stream of the deliveries that are the earliest so far under their id.
 
-    Storing comes last, so a replay after a stop finds the same changes again and redoes the caller's
-    work. A delivery that turns up after a later one under its id displaces that one.
+    Plain resends produce nothing. `displaces` marks the rare delivery that turns up after a later one.
     """
-    table.recover()
-    stored = table.read()
-    firsts = table.typed(first_events(deliveries).withColumn("arrival_date", utc_date("ingestion_timestamp")))
-    rivals = stored.select("event_id", F.struct(*_OUTLINE).alias("rival"))
-    rival_arrival = F.struct(*(f"rival.{column}" for column in ARRIVAL_ORDER))
-    wins = F.col("rival").isNull() | (F.struct(*ARRIVAL_ORDER) < rival_arrival)
-
-    # The semi join drops nearly all stored rows while they are scanned, instead of shuffling them.
-    contested = rivals.join(firsts, "event_id", "left_semi")
-    with cached(firsts.join(contested, "event_id", "left").where(wins)) as winners:
-        added, displaced = winners.drop("rival"), winners.where(F.col("rival").isNotNull()).select("rival.*")
-        yield EventChanges(
-            current=stored.join(displaced, "event_id", "left_anti").unionByName(added),
-            changed=displaced.unionByName(added.select(*_OUTLINE)),
+    batch = F.col("batch")
+    return (
+        with_event_time(deliveries.where(F.col("event_id").isNotNull()))
+        .withColumn("batch", F.current_timestamp())
+        .groupBy("event_id")
+        .agg(
+            F.min(F.struct(*ARRIVAL_ORDER, batch, *_DETAILS)).alias("first"),
+            F.max(batch).alias("this_batch"),
+            (F.min(batch) < F.max(batch)).alias("displaces"),
         )
-        exchange(table, displaced, added, ["event_id"])
+        .where(F.col("first.batch") == F.col("this_batch"))
+        .select("event_id", "first.*", "displaces")
+        .drop("batch")
+    )
 
 
-def merge_events(table: Table, deliveries: DataFrame) -> None:
-    with merging_events(table, deliveries):
-        pass
+@dataclass(frozen=True)
+class EventChanges:
+    """What one batch does to the stored events."""
+
+    stored: DataFrame
+    added: DataFrame
+    displaced: DataFrame
+    time: str
+
+    @property
+    def changed(self) -> DataFrame:
+        return self.added.unionByName(self.displaced)
+
+    def current(self, scope: Hours | Tails | None = None) -> DataFrame:
+        """The events as they are after the batch: all of them, or those whose `time` lies in `scope`."""
+        stored, added = (scope.select(rows, self.time) if scope else rows for rows in (self.stored, self.added))
+        return stored.join(self.changed, "event_id", "left_anti").unionByName(added)
+
+
+class EventStore:
+    """Stores those of the `first_deliveries` that meet `keep`, partitioned by the week of `time`."""
+
+    def __init__(self, table: Table, time: str, keep: Column | None = None):
+        self.table = table
+        self._time = time
+        self._keep = F.lit(True) if keep is None else keep
+        self._append = appender(table, ["event_id"])
+
+    @contextmanager
+    def updating(self, firsts: DataFrame) -> Iterator[EventChanges]:
+        """Let the caller update what depends on a batch, and then store the batch.
+
+        Storing comes last, so a replay after a stop still finds what was displaced.
+        """
+        self.table.recover()
+        stored = self.table.read()
+        with cached(firsts):
+            added = self.table.typed(firsts.where(self._keep).withColumn("week", utc_week(self._time)))
+            any_displaced = firsts.where("displaces").count() > 0
+            displaced = stored.join(firsts, "event_id", "left_semi") if any_displaced else stored.limit(0)
+            yield EventChanges(stored, added, displaced, self._time)
+            if any_displaced:
+                exchange(self.table, displaced, added, ["event_id"])
+            else:
+                self._append(added)
+
+    def update(self, firsts: DataFrame) -> None:
+        with self.updating(firsts):
+            pass

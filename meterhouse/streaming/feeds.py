@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.functions.times import parse_date
 from meterhouse.lake.messages import decode_events, decode_metadata
+from meterhouse.operators.joins import stacked
 from meterhouse.operators.picks import first_per_key
 from meterhouse.schemas import MESSAGES, METADATA_FIELDS
 from meterhouse.session import cached
 from meterhouse.sources.merges import merge
 from meterhouse.sources.tables import Table, bucket_of
-from meterhouse.streaming.event_store import event_table, merge_events
+from meterhouse.streaming.event_store import EventStore, event_table, first_deliveries
 from meterhouse.streaming.runner import DEFAULT_INTERVAL, appender, start_batches
 
 DESCRIPTIONS = (
@@ -34,15 +35,18 @@ def start_event_ingest(
     messages: DataFrame, table_path: str, checkpoint_path: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep a table with the first message of every event id."""
-    table = event_table(messages.sparkSession, table_path)
-    set_aside = appender(set_aside_table(table.spark, table_path), ["message_id"])
+    store = EventStore(event_table(messages.sparkSession, table_path), "ingestion_timestamp")
+    set_aside = appender(set_aside_table(messages.sparkSession, table_path), ["message_id"])
+    decoded, has_id = decode_events(messages), F.col("event_id").isNotNull()
+    firsts = first_deliveries(decoded.withColumnRenamed("message_id", "record_id"))
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        with cached(decode_events(batch)) as decoded:
-            set_aside(decoded.where(F.col("event_id").isNull()), batch_id)
-            merge_events(table, decoded.withColumnRenamed("message_id", "record_id"))
+    def ingest(batch: DataFrame, _batch_id: int) -> None:
+        with cached(batch):
+            set_aside(batch.where(~has_id))
+            store.update(batch.where(has_id))
 
-    return start_batches(messages, ingest, checkpoint_path, interval)
+    both = stacked([firsts, decoded.where(~has_id).select(*MESSAGES)])
+    return start_batches(both, ingest, checkpoint_path, interval, "update")
 
 
 def start_description_ingest(
@@ -55,9 +59,9 @@ def start_description_ingest(
     def latest(descriptions: DataFrame) -> DataFrame:
         return first_per_key(descriptions, ["asset_id"], [F.desc("ingestion_timestamp"), F.desc("message_id")])
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
+    def ingest(batch: DataFrame, _batch_id: int) -> None:
         with cached(decode_metadata(batch)) as decoded:
-            set_aside(decoded.where(F.col("asset_id").isNull()), batch_id)
+            set_aside(decoded.where(F.col("asset_id").isNull()))
             newest = latest(decoded.where(F.col("asset_id").isNotNull())).withColumns(
                 {"installation_date": parse_date("installation_date"), "bucket": bucket_of("asset_id")}
             )

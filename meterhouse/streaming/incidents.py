@@ -1,18 +1,18 @@
 """Alerts, floods and confirmed faults from the stream of device events.
 
-Each job keeps the events that it has seen in a table beside its result. After a batch it recomputes
-only the stretch of each asset's timeline that the batch can affect, and writes only the difference.
-Results therefore depend neither on batch boundaries nor on how late an event comes.
+Each job keeps the events that matter to it in a table beside its result. The first batch computes
+the result whole. Later ones recompute only the stretches of the assets' timelines that they can affect,
+and write only the difference. Results depend neither on batch boundaries nor on how late an event comes.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.functions.measures import or_zero
-from meterhouse.functions.times import DAY, MICROSECOND, shifted, time_slot, utc_date
+from meterhouse.functions.times import DAY, HOUR, MICROSECOND, shifted, time_slot, utc_week
 from meterhouse.lake.events import faults, is_fault, is_high_severity
 from meterhouse.lake.silver import refine, timed
 from meterhouse.operators.joins import stacked
@@ -20,12 +20,12 @@ from meterhouse.operators.ranking import running_totals
 from meterhouse.operators.sequences import sessions
 from meterhouse.operators.temporal_joins import aggregate_around
 from meterhouse.reports.assets import FAULT_LIMIT, FAULT_PERIOD
-from meterhouse.schemas import DEVICE_EVENTS
 from meterhouse.session import cached
-from meterhouse.sources.merges import append_new, reconcile
+from meterhouse.sources.merges import reconcile
 from meterhouse.sources.tables import Table
-from meterhouse.streaming.event_store import event_table, merging_events
-from meterhouse.streaming.runner import DEFAULT_INTERVAL, start_batches
+from meterhouse.streaming.event_store import EventChanges, EventStore, event_table, first_deliveries
+from meterhouse.streaming.runner import DEFAULT_INTERVAL, appender, start_batches
+from meterhouse.streaming.scopes import Hours, Tails
 
 # Events at most this far apart form a burst, and a burst of this many is a flood.
 BURST_GAP = timedelta(minutes=10)
@@ -33,13 +33,13 @@ FLOOD_SIZE = 5
 # A reading in Fault mode confirms a fault between these offsets from it.
 CONFIRMATION_RANGE = (timedelta(minutes=-15), timedelta(minutes=60))
 
-ALERTS = {"asset_id": "string", "alert_time": "timestamp", "fault_count": "bigint", "date": "date"}
+ALERTS = {"asset_id": "string", "alert_time": "timestamp", "fault_count": "bigint", "week": "date"}
 FLOODS = {
     "asset_id": "string",
     "flood_start": "timestamp",
     "flood_end": "timestamp",
     **dict.fromkeys(("event_count", "fault_count", "high_count"), "bigint"),
-    "date": "date",
+    "week": "date",
 }
 CONFIRMATIONS = {
     "event_id": "string",
@@ -47,36 +47,42 @@ CONFIRMATIONS = {
     "fault_time": "timestamp",
     "confirming_readings": "bigint",
     "first_confirmed_at": "timestamp",
-    "date": "date",
+    "week": "date",
+}
+_FAULT_READINGS = {
+    "telemetry_id": "bigint",
+    "asset_id": "string",
+    "event_time": "timestamp",
+    "ingestion_timestamp": "timestamp",
+    "week": "date",
 }
-_FAULT_READINGS = {"telemetry_id": "bigint", "asset_id": "string", "event_time": "timestamp", "date": "string"}
 
 
 def alert_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, ALERTS, partition_by="date")
+    return Table(spark, path, ALERTS, partition_by="week")
 
 
 def flood_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, FLOODS, partition_by="date")
+    return Table(spark, path, FLOODS, partition_by="week")
 
 
 def confirmation_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, CONFIRMATIONS, partition_by="date")
+    return Table(spark, path, CONFIRMATIONS, partition_by="week")
 
 
-def fault_alerts(events: DataFrame) -> DataFrame:
+def fault_alerts(fault_events: DataFrame) -> DataFrame:
     """The arrival times at which an asset's count of faults over the last 30 days rises above ten.
 
     The count is a running total in which each fault is added on arrival and taken off when it expires.
     """
-    arrivals = events.where(is_fault()).groupBy("asset_id", F.col("ingestion_timestamp").alias("time")).count()
+    arrivals = fault_events.groupBy("asset_id", F.col("ingestion_timestamp").alias("time")).count()
     expiry = F.struct(shifted("time", FAULT_PERIOD + MICROSECOND).alias("time"), (-F.col("count")).alias("count"))
     steps = arrivals.select("asset_id", F.inline(F.array(F.struct("time", "count"), expiry)))
     total, added = F.col("fault_count"), F.col("count")
     return (
         running_totals(steps, ["asset_id"], ["time"], time_slot("time", DAY), {"fault_count": added})
         .where((total > FAULT_LIMIT) & (total - added <= FAULT_LIMIT))
-        .select("asset_id", F.col("time").alias("alert_time"), "fault_count", utc_date("time").alias("date"))
+        .select("asset_id", F.col("time").alias("alert_time"), "fault_count", utc_week("time").alias("week"))
     )
 
 
@@ -87,35 +93,40 @@ def floods(events: DataFrame) -> DataFrame:
         sessions(events, ["asset_id"], "event_time", BURST_GAP, counts)
         .where(F.col("event_count") >= FLOOD_SIZE)
         .withColumnsRenamed({"start": "flood_start", "end": "flood_end"})
-        .withColumn("date", utc_date("flood_start"))
+        .withColumn("week", utc_week("flood_start"))
     )
 
 
-def confirmations(fault_rows: DataFrame, fault_readings: DataFrame) -> DataFrame:
+def confirmations(events: DataFrame, fault_readings: DataFrame) -> DataFrame:
     """Each fault with the number and first time of the readings that confirm it."""
     reductions = {"confirming_readings": (F.sum, F.lit(1)), "first_confirmed_at": (F.min, F.col("event_time"))}
     matched = aggregate_around(
-        fault_rows, fault_readings, "asset_id", "fault_time", "event_time", CONFIRMATION_RANGE, reductions
+        faults(events), fault_readings, "asset_id", "fault_time", "event_time", CONFIRMATION_RANGE, reductions
     )
-    return matched.withColumns({"confirming_readings": or_zero("confirming_readings"), "date": utc_date("fault_time")})
+    return matched.withColumns({"confirming_readings": or_zero("confirming_readings"), "week": utc_week("fault_time")})
 
 
 def start_fault_alerts(
     deliveries: DataFrame, table_path: str, checkpoint_path: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Append an alert as soon as an asset exceeds ten faults within 30 days."""
-    alerts = alert_table(deliveries.sparkSession, table_path)
+    table = alert_table(deliveries.sparkSession, table_path)
+    store = _store_beside(table, "ingestion_timestamp", is_fault())
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        alerts.recover()
-        with merging_events(_seen_events(alerts), batch) as events:
-            changed = events.changed.where(is_fault())
-            since = changed.groupBy("asset_id").agg(F.min("ingestion_timestamp").alias("since"))
-            counted_since = since.withColumn("since", shifted("since", -FAULT_PERIOD))
-            raised = fault_alerts(_from(events.current, counted_since, "ingestion_timestamp"))
-            reconcile(alerts, _from(alerts.read(), since, "alert_time"), _from(raised, since, "alert_time"))
+    def revise(events: EventChanges) -> None:
+        affected = Tails(events.changed.groupBy("asset_id").agg(F.min("ingestion_timestamp").alias("since")))
+        raised = fault_alerts(events.current(affected.earlier_by(FAULT_PERIOD)))
+        reconcile(table, affected.select(table.read(), "alert_time"), affected.select(raised, "alert_time"))
 
-    return start_batches(deliveries, update, checkpoint_path, interval)
+    def update(firsts: DataFrame, batch_id: int) -> None:
+        table.recover()
+        with store.updating(firsts) as events:
+            if batch_id == 0:
+                table.overwrite(fault_alerts(events.current()))
+            else:
+                revise(events)
+
+    return start_batches(first_deliveries(deliveries), update, checkpoint_path, interval, "update")
 
 
 def start_alarm_floods(
@@ -123,19 +134,26 @@ def start_alarm_floods(
 ) -> StreamingQuery:
     """Keep a table of floods, in which a late event can complete one, extend one or unite two."""
     table = flood_table(deliveries.sparkSession, table_path)
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
+    store = _store_beside(table, "event_time", F.lit(True))
+
+    def revise(events: EventChanges) -> None:
+        affected = Hours.around(events.changed, BURST_GAP)
+        outdated = affected.overlapping(table.read(), "flood_start", "flood_end")
+        # A burst that reaches further from the affected hours than this is one of the outdated floods.
+        nearby = Hours.around(events.changed, HOUR + FLOOD_SIZE * BURST_GAP)
+        needed = nearby | Hours.covering(outdated, "flood_start", "flood_end")
+        recomputed = floods(events.current(needed))
+        reconcile(table, outdated, affected.overlapping(recomputed, "flood_start", "flood_end"))
+
+    def update(firsts: DataFrame, batch_id: int) -> None:
         table.recover()
-        with merging_events(_seen_events(table), batch) as events:
-            # A burst that reaches further back from a change than this is a stored flood already.
-            reach = shifted(F.min("event_time"), -FLOOD_SIZE * BURST_GAP)
-            since = events.changed.groupBy("asset_id").agg(reach.alias("since"))
-            outdated = _from(table.read(), since, "flood_end")
-            starts = since.union(outdated.select("asset_id", "flood_start"))
-            widened = starts.groupBy("asset_id").agg(F.min("since").alias("since"))
-            reconcile(table, outdated, floods(_from(events.current, widened, "event_time")))
+        with store.updating(firsts) as events:
+            if batch_id == 0:
+                table.overwrite(floods(events.current()))
+            else:
+                revise(events)
 
-    return start_batches(deliveries, update, checkpoint_path, interval)
+    return start_batches(first_deliveries(deliveries), update, checkpoint_path, interval, "update")
 
 
 def start_fault_confirmation(
@@ -151,36 +169,32 @@ def start_fault_confirmation(
     newest faults. Both streams therefore feed one query that stores each side and matches what changed.
     """
     table = confirmation_table(deliveries.sparkSession, table_path)
-    evidence = Table(table.spark, f"{table_path}_state/fault_readings", _FAULT_READINGS, partition_by="date")
-    in_fault = timed(refine(readings.where(F.col("operating_mode") == "Fault"))).select(*_FAULT_READINGS)
-
-    def update(batch: DataFrame, _batch_id: int) -> None:
+    store = _store_beside(table, "event_time", is_fault())
+    evidence = Table(table.spark, f"{table_path}_state/fault_readings", _FAULT_READINGS, partition_by="week")
+    add_evidence = appender(evidence, ["telemetry_id"])
+    in_fault = timed(refine(readings.where(F.col("operating_mode") == "Fault")))
+    reach = max(abs(offset) for offset in CONFIRMATION_RANGE)
+
+    def revise(events: EventChanges, arrived: DataFrame) -> None:
+        changes = stacked([events.changed, arrived])
+        affected, needed = Hours.around(changes, reach), Hours.around(changes, HOUR + 2 * reach)
+        recomputed = confirmations(events.current(affected), needed.select(evidence.read(), "event_time"))
+        reconcile(table, affected.select(table.read(), "fault_time"), recomputed)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
         table.recover()
-        with cached(batch):
-            arrived = batch.where(F.col("telemetry_id").isNotNull())
-            append_new(evidence, arrived, ["telemetry_id"])
-            with merging_events(_seen_events(table), batch.select(*DEVICE_EVENTS)) as events:
-                changes = stacked([arrived, events.changed.where(is_fault())])
-                affected = _near(faults(events.current), changes, "fault_time", slots=1)
-                confirming = _near(evidence.read(), changes, "event_time", slots=2)
-                outdated = _near(table.read(), changes, "fault_time", slots=1)
-                reconcile(table, outdated, confirmations(affected, confirming))
-
-    return start_batches(stacked([deliveries, in_fault]), update, checkpoint_path, interval)
-
-
-def _seen_events(result: Table) -> Table:
-    return event_table(result.spark, f"{result.path}_state/events")
-
+        with cached(batch), store.updating(batch.where(F.col("event_id").isNotNull())) as events:
+            arrived = batch.where(F.col("event_id").isNull())
+            add_evidence(arrived)
+            if batch_id == 0:
+                table.overwrite(confirmations(events.current(), evidence.read()))
+            else:
+                revise(events, arrived)
 
-def _from(rows: DataFrame, since: DataFrame, time: str) -> DataFrame:
-    """The rows of the assets in `since`, each from that asset's `since` time on."""
-    return rows.join(since, "asset_id").where(F.col(time) >= F.col("since")).drop("since")
+    both = stacked([first_deliveries(deliveries), evidence.typed(in_fault.withColumn("week", utc_week("event_time")))])
+    return start_batches(both, update, checkpoint_path, interval, "update")
 
 
-def _near(rows: DataFrame, changes: DataFrame, time: str, slots: int) -> DataFrame:
-    """The rows that lie within `slots` confirmation reaches of a change to their asset, and a few more."""
-    width = max(abs(offset) for offset in CONFIRMATION_RANGE)
-    slot = time_slot("event_time", width)
-    touched = changes.select("asset_id", F.explode(F.sequence(slot - slots, slot + slots)).alias("slot")).distinct()
-    return rows.withColumn("slot", time_slot(time, width)).join(touched, ["asset_id", "slot"], "left_semi").drop("slot")
+def _store_beside(result: Table, time: str, matters: Column) -> EventStore:
+    placed = F.col("asset_id").isNotNull() & F.col(time).isNotNull()
+    return EventStore(event_table(result.spark, f"{result.path}_state/events"), time, matters & placed)

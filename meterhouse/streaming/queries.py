@@ -48,7 +48,7 @@ def device_event_ingest_stream(spark: SparkSession, data_dir: str, output_dir: s
     path, checkpoint = _paths(spark, output_dir, "events")
     messages = Landing(spark, data_dir).stream("event_messages")
     feeds.start_event_ingest(messages, path, checkpoint, interval=None).awaitTermination()
-    return event_table(spark, path).read().withColumnRenamed("record_id", "message_id").drop("arrival_date")
+    return event_table(spark, path).read().withColumnRenamed("record_id", "message_id").drop("week")
 
 
 def asset_metadata_ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,7 +90,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str |
     path, checkpoint = _paths(spark, output_dir, "quality_metrics")
     readings = Landing(spark, data_dir).stream("readings")
     aggregates.start_quality_monitor(readings, telemetry_suite(), path, checkpoint, interval=None).awaitTermination()
-    return aggregates.quality_table(spark, path).read().drop("rule", "date")
+    return aggregates.quality_table(spark, path).read().drop("rule", "week")
 
 
 def stream_fault_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,7 +98,7 @@ def stream_fault_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
     path, checkpoint = _paths(spark, output_dir, "fault_alerts")
     deliveries = Landing(spark, data_dir).stream("device_events")
     incidents.start_fault_alerts(deliveries, path, checkpoint, interval=None).awaitTermination()
-    return incidents.alert_table(spark, path).read().drop("date")
+    return incidents.alert_table(spark, path).read().drop("week")
 
 
 def stream_alarm_floods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,7 +106,7 @@ def stream_alarm_floods(spark: SparkSession, data_dir: str, output_dir: str | No
     path, checkpoint = _paths(spark, output_dir, "floods")
     deliveries = Landing(spark, data_dir).stream("device_events")
     incidents.start_alarm_floods(deliveries, path, checkpoint, interval=None).awaitTermination()
-    return incidents.flood_table(spark, path).read().drop("date")
+    return incidents.flood_table(spark, path).read().drop("week")
 
 
 def stream_fault_confirmation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,7 +114,7 @@ def stream_fault_confirmation(spark: SparkSession, data_dir: str, output_dir: st
     landing, (path, checkpoint) = Landing(spark, data_dir), _paths(spark, output_dir, "fault_confirmations")
     deliveries, readings = landing.stream("device_events"), landing.stream("readings")
     incidents.start_fault_confirmation(deliveries, readings, path, checkpoint, interval=None).awaitTermination()
-    return incidents.confirmation_table(spark, path).read().drop("date")
+    return incidents.confirmation_table(spark, path).read().drop("week")
 
 
 def stream_silence_alerts(

@@ -20,8 +20,18 @@ BatchHandler = Callable[[DataFrame, int], None]
 def start_batches(
     stream: DataFrame, handle: BatchHandler, checkpoint_path: str, interval: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Pass each micro-batch to `handle`, which must tolerate getting the last one again after a stop."""
-    return _start(stream, stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint_path, interval)
+    """Pass each micro-batch to `handle`, which must tolerate getting the last one again after a stop.
+
+    A stateful stream runs in a copy of the session without adaptive execution, which writes need to
+    size their files and joins to split hot keys. A union with nothing moves the batch back out of it.
+    """
+    nothing = stream.sparkSession.range(0).select().limit(0)
+
+    def handle_in_session(batch: DataFrame, batch_id: int) -> None:
+        handle(nothing.unionByName(batch, allowMissingColumns=True), batch_id)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle_in_session)
+    return _start(stream, writer, checkpoint_path, interval)
 
 
 def start_file_sink(stream: DataFrame, table: Table, checkpoint_path: str, interval: str | None) -> StreamingQuery:
@@ -30,14 +40,14 @@ def start_file_sink(stream: DataFrame, table: Table, checkpoint_path: str, inter
     return _start(stream, writer, checkpoint_path, interval)
 
 
-def appender(table: Table, key: Sequence[str]) -> BatchHandler:
+def appender(table: Table, key: Sequence[str]) -> Callable[[DataFrame], None]:
     """An exactly-once append that, unlike the file sink, leaves a table that can be compacted or repaired.
 
     Only the first batch after a start can have been stored before, so only it is checked by `key`.
     """
     may_be_replay = True
 
-    def append(rows: DataFrame, _batch_id: int) -> None:
+    def append(rows: DataFrame) -> None:
         nonlocal may_be_replay
         if may_be_replay:
             append_new(table, rows, key)

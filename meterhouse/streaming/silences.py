@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.functions.times import micros, micros_between, seconds_between, utc_date
+from meterhouse.functions.times import micros, micros_between, seconds_between, utc_week
 from meterhouse.lake.bronze import keep_valid
 from meterhouse.operators.sequences import merge_spans, sessions
 from meterhouse.reports.assets import SILENCE_LIMIT
@@ -15,7 +15,7 @@ from meterhouse.sources.merges import merge, reconcile
 from meterhouse.sources.tables import Table, bucket_of
 from meterhouse.streaming.runner import DEFAULT_INTERVAL, start_batches
 
-SILENCES = {"asset_id": "string", "last_seen": "timestamp", "resumed_at": "timestamp", "date": "date"}
+SILENCES = {"asset_id": "string", "last_seen": "timestamp", "resumed_at": "timestamp", "week": "date"}
 _CONTACTS = {"asset_id": "string", "start": "timestamp", "end": "timestamp", "bucket": "int"}
 
 
@@ -32,13 +32,15 @@ class SilenceMonitor:
 
     @property
     def table(self) -> Table:
-        return Table(self.spark, self.table_path, SILENCES, partition_by="date")
+        return Table(self.spark, self.table_path, SILENCES, partition_by="week")
 
     @property
     def _contacts(self) -> Table:
         return Table(self.spark, f"{self.table_path}_state/contacts", _CONTACTS, partition_by="bucket")
 
-    def start(self, readings: DataFrame, checkpoint_path: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    def start(
+        self, readings: DataFrame, checkpoint_path: str, interval: str | None = DEFAULT_INTERVAL
+    ) -> StreamingQuery:
         """Follow the readings. The newest arrival of any asset is the clock that opens the others' silences."""
 
         def update(batch: DataFrame, _batch_id: int) -> None:
@@ -62,7 +64,7 @@ class SilenceMonitor:
             "asset_id",
             F.col("end").alias("last_seen"),
             F.lead("start").over(Window.partitionBy("asset_id").orderBy("start")).alias("resumed_at"),
-            utc_date("end").alias("date"),
+            utc_week("end").alias("week"),
         )
         # A silence that `now` opened stays open, although the feed's own clock has yet to get there.
         known = stored.select("asset_id", "last_seen", F.lit(True).alias("is_known"))
@@ -72,4 +74,4 @@ class SilenceMonitor:
     def silences(self, as_of: datetime) -> DataFrame:
         """The stored silences with their length; an open one is measured up to `as_of`."""
         end = F.coalesce("resumed_at", F.lit(as_of))
-        return self.table.read().drop("date").withColumn("silent_seconds", seconds_between("last_seen", end))
+        return self.table.read().drop("week").withColumn("silent_seconds", seconds_between("last_seen", end))

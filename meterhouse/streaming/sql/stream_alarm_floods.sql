@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY asset_id ORDER BY event_time) + INTERVAL 10 MINUTE AS opens
+    SELECT *,
+           event_time > lag(event_time) OVER (PARTITION BY asset_id ORDER BY event_time) + INTERVAL 10 MINUTE AS opens
     FROM unique_events WHERE asset_id IS NOT NULL AND event_time IS NOT NULL
 ), numbered AS (
     SELECT *, count(*) FILTER (opens) OVER (PARTITION BY asset_id ORDER BY event_time) AS burst FROM marked

@@ -27,4 +27,4 @@ def start_silver(
     if isinstance(bronze, str):
         bronze = bronze_table(SparkSession.active(), bronze).stream()
     append = appender(silver_table(bronze.sparkSession, table_path), ["telemetry_id"])
-    return start_batches(bronze, lambda batch, batch_id: append(refine(batch), batch_id), checkpoint_path, interval)
+    return start_batches(bronze, lambda batch, _: append(refine(batch)), checkpoint_path, interval)

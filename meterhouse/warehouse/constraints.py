@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.measures import round_measure
+from meterhouse.functions.measures import is_finite, round_measure, to_decimal
 from meterhouse.operators.joins import lookup
+from meterhouse.operators.picks import where_present
 from meterhouse.warehouse.model import TableSpec
 
 # The tables that foreign keys refer to, by key column.
@@ -20,7 +21,7 @@ def too_long(column: str, limit: int) -> Column:
 
 def overflows(column: str, limit: int) -> Column:
     """Judged after rounding, so 999.995 does not fit below 1000. Non-finite values load as null."""
-    return F.abs(round_measure(column)) >= limit
+    return is_finite(column) & (F.abs(column) >= (200 * limit - 1) / 200)
 
 
 def with_unknown_parent(rows: DataFrame, parents: Parents) -> DataFrame:
@@ -56,7 +57,7 @@ def with_reject_reason(rows: DataFrame, spec: TableSpec, parents: Parents, row_i
 def conform(rows: DataFrame, spec: TableSpec, parents: Parents, load_time: datetime) -> tuple[DataFrame, DataFrame]:
     """Split candidates into rows fit for the table and rejects, which keep their raw values."""
     judged = with_reject_reason(rows, spec, parents, [spec.key])
-    converted = {name: round_measure(name).cast(spec.columns[name]) for name in spec.magnitude_limits}
+    converted = {name: to_decimal(round_measure(name), spec.columns[name]) for name in spec.magnitude_limits}
     converted[spec.audit_column] = F.coalesce(spec.audit_column, F.lit(load_time))
-    fits = F.col("reject_reason").isNull()
-    return judged.where(fits).withColumns(converted).select(*spec.columns), judged.where(~fits)
+    fitting = judged.where(F.col("reject_reason").isNull())
+    return fitting.withColumns(converted).select(*spec.columns), where_present(judged, "reject_reason")

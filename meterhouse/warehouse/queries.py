@@ -27,7 +27,7 @@ from meterhouse.warehouse.model import (
     FACT_TELEMETRY,
     Warehouse,
 )
-from meterhouse.warehouse.relational import publish_energy
+from meterhouse.warehouse.relational import publish_energy, read_published
 
 
 def star_schema_build(
@@ -148,6 +148,5 @@ def energy_warehouse_load(
     for _ in range(2):
         publish_energy(warehouse, database, table)
 
-    facts, minutes = database.read(table, "energy_id"), database.read(DIM_TIME.name, "time_id")
-    dated = facts.join(minutes, "time_id", "left")
+    dated = read_published(database, FACT_ENERGY, table).join(read_published(database, DIM_TIME), "time_id", "left")
     return dated.select("energy_id", "date", "hour", *gold.PLACE, F.col("energy_kwh").cast("double"))

@@ -1,6 +1,7 @@
 """Moving warehouse tables into and out of a relational database."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import lookup
 from meterhouse.sources.database import Database
@@ -15,10 +16,30 @@ EVENT_EXTRACT = {
 }
 
 
+def read_published(database: Database, spec: TableSpec, table: str | None = None) -> DataFrame:
+    """A warehouse table from the database, read in parallel by its key or, if that is text, by its audit time."""
+    has_number_key = spec.columns[spec.key] == "bigint"
+    rows = database.read(table or spec.name, split_by=spec.key if has_number_key else spec.audit_column)
+    return rows.select(*spec.columns)
+
+
 def publish(warehouse: Warehouse, spec: TableSpec, database: Database, table: str | None = None) -> None:
-    """Make a database table equal its warehouse table. Minutes are only added, since facts share them."""
-    store = database.insert_new if spec is DIM_TIME else database.replace_rows
-    store(warehouse.table(spec).read(), table or spec.name, spec.columns, spec.key)
+    """Make a database table equal its warehouse table, atomically.
+
+    Writing is what a database is slow at, so Spark compares the two and sends only the rows that differ
+    in more than their audit time. Minutes are never deleted, since other facts may refer to them.
+    """
+    table = table or spec.name
+    database.ensure_table(table, spec.columns, spec.key)
+    contents = F.struct(*(name for name in spec.columns if name != spec.audit_column))
+    wanted = warehouse.table(spec).read().withColumn("wanted", contents)
+    stored = read_published(database, spec, table).select(spec.key, contents.alias("stored"))
+    changes = (
+        wanted.join(stored, spec.key, "left" if spec is DIM_TIME else "full")
+        .where(~F.col("wanted").eqNullSafe(F.col("stored")))
+        .withColumns({"deletes": F.isnotnull("stored"), "inserts": F.isnotnull("wanted")})
+    )
+    database.apply_changes(changes, table, spec.columns, spec.key)
 
 
 def publish_energy(warehouse: Warehouse, database: Database, table: str = FACT_ENERGY.name) -> None:

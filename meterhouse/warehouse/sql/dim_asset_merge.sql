@@ -7,7 +7,8 @@ WITH winners AS (
 ), merged AS (
     SELECT * FROM winners
     UNION ALL
-    SELECT asset_id, asset_name, asset_type, manufacturer, installation_date FROM assets ANTI JOIN winners USING (asset_id)
+    SELECT asset_id, asset_name, asset_type, manufacturer, installation_date
+    FROM assets ANTI JOIN winners USING (asset_id)
 )
 SELECT m.asset_id, r.building_id, m.* EXCLUDE (asset_id),
        CASE WHEN r.asset_id IS NULL THEN 'inserted'

@@ -1,41 +1,17 @@
-WITH site AS (
-    SELECT site_id, (length(site_id) > 50 OR length(site_name) > 100 OR length(region_name) > 50) IS NOT TRUE AS fits
-    FROM sites
-), building AS (
-    SELECT building_id,
-           (length(building_id) > 50 OR length(building_name) > 100
-            OR site_id IS NOT NULL AND site_id NOT IN (SELECT site_id FROM site WHERE fits)) IS NOT TRUE AS fits
-    FROM buildings
-), asset AS (
-    SELECT asset_id,
-           (length(asset_id) > 50 OR length(asset_name) > 100 OR length(asset_type) > 50 OR length(manufacturer) > 50
-            OR building_id IS NOT NULL AND building_id NOT IN (SELECT building_id FROM building WHERE fits))
-           IS NOT TRUE AS fits
-    FROM assets
-), placed AS (
-    SELECT *, site_id IN (SELECT site_id FROM site WHERE fits) AND asset_id IN (SELECT asset_id FROM asset WHERE fits)
-              AND (building_id IS NULL OR building_id IN (SELECT building_id FROM building WHERE fits)) AS resolves
-    FROM silver_readings
-), verdicts AS (
-    SELECT 'dim_site' AS table_name, fits FROM site
-    UNION ALL SELECT 'dim_building', fits FROM building
-    UNION ALL SELECT 'dim_asset', fits FROM asset
-    UNION ALL
-    SELECT 'fact_telemetry',
-           resolves AND (length(operating_mode) > 20 OR abs(ROUNDED(temperature)) >= 1000
-                         OR abs(ROUNDED(humidity)) >= 1000 OR abs(ROUNDED(vibration)) >= 1000
-                         OR abs(ROUNDED(pressure)) >= 10000 OR abs(ROUNDED(power_consumption)) >= 100000000) IS NOT TRUE
-    FROM placed
-    UNION ALL
-    SELECT 'fact_energy', resolves AND (abs(sum(kw)) >= 100000000) IS NOT TRUE
-    FROM placed GROUP BY date_trunc('hour', event_time), site_id, building_id, asset_id, resolves
-    UNION ALL
-    SELECT 'fact_event',
-           (length(event_id) > 50 OR length(event_type) > 50 OR length(severity) > 20
-            OR asset_id IS NOT NULL AND asset_id NOT IN (SELECT asset_id FROM asset WHERE fits)) IS NOT TRUE
-    FROM unique_events
+WITH accepted_telemetry AS (
+    SELECT * FROM placed_readings
+    WHERE (length(operating_mode) > 20 OR abs(ROUNDED(temperature)) >= 1000 OR abs(ROUNDED(humidity)) >= 1000
+           OR abs(ROUNDED(vibration)) >= 1000 OR abs(ROUNDED(pressure)) >= 10000
+           OR abs(ROUNDED(power_consumption)) >= 100000000) IS NOT TRUE
+), asset_hours AS (
+    SELECT DISTINCT date_trunc('hour', event_time), site_id, building_id, asset_id FROM silver_readings
 )
-SELECT table_name, count(*) FILTER (fits) AS loaded, count(*) FILTER (NOT fits) AS rejected
-FROM unnest(['dim_site', 'dim_building', 'dim_asset', 'fact_telemetry', 'fact_energy', 'fact_event']) AS t(table_name)
-LEFT JOIN verdicts USING (table_name)
-GROUP BY ALL
+SELECT table_name, loaded, candidates - loaded AS rejected
+FROM (VALUES
+    ('dim_site', (SELECT count(*) FROM accepted_sites), (SELECT count(*) FROM sites)),
+    ('dim_building', (SELECT count(*) FROM accepted_buildings), (SELECT count(*) FROM buildings)),
+    ('dim_asset', (SELECT count(*) FROM accepted_assets), (SELECT count(*) FROM assets)),
+    ('fact_telemetry', (SELECT count(*) FROM accepted_telemetry), (SELECT count(*) FROM silver_readings)),
+    ('fact_energy', (SELECT count(*) FROM accepted_energy), (SELECT count(*) FROM asset_hours)),
+    ('fact_event', (SELECT count(*) FROM accepted_events), (SELECT count(*) FROM unique_events))
+) AS counts(table_name, loaded, candidates)
