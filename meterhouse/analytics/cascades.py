@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.times import HOUR, time_slot
 from meterhouse.lake.events import faults
 from meterhouse.operators.components import component_roots
+from meterhouse.operators.joins import join_totals
 from meterhouse.operators.overlaps import overlap_links, overlapping_pairs
 from meterhouse.operators.precedence import precedence_rank
 from meterhouse.reports.assets import site_assets
@@ -46,7 +47,7 @@ def fault_groups(hours: DataFrame) -> DataFrame:
         .withColumn("group_id", F.coalesce("root", "asset_id"))
     )
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
-    sized = members.join(sizes, "group_id", "left").fillna(1, ["group_size"])
+    sized = join_totals(members, sizes, ["group_id"], "left").fillna(1, ["group_size"])
     return sized.select("asset_id", "site_id", "group_id", "group_size")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.measures import is_finite
 from meterhouse.functions.times import DAY, time_slot, utc_date
 from meterhouse.lake.silver import timed
-from meterhouse.operators.joins import lookup
+from meterhouse.operators.joins import join_totals, lookup
 from meterhouse.operators.ranking import values_at_ranks
 from meterhouse.quality.rules import is_plausible
 from meterhouse.session import checkpointed
@@ -27,7 +27,7 @@ def peer_benchmark(silver: DataFrame, assets: DataFrame) -> DataFrame:
     middle = {"lower": lambda n: F.ceil(n / 2), "upper": lambda n: F.floor(n / 2) + 1}
     peers = values_at_ranks(means, ["asset_type"], "mean_watts", middle)
     median = (F.col("lower") + F.col("upper")) / 2
-    return means.join(peers, "asset_type").select(
+    return join_totals(means, peers, ["asset_type"]).select(
         "asset_id",
         "asset_type",
         "mean_watts",

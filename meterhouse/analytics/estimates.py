@@ -70,4 +70,5 @@ def chatty_assets(readings: DataFrame, min_percent: float = 1) -> DataFrame:
     )
     totals = counts.groupBy("date").agg(F.sum("estimated_readings").alias("day_total"))
     is_chatty = F.col("estimated_readings") * 100 >= F.col("day_total") * min_percent
-    return join_null_safe(counts, totals, ["date"]).where(is_chatty)
+    # One short row per date, so the calendar bounds this broadcast.
+    return join_null_safe(counts, F.broadcast(totals), ["date"]).where(is_chatty)

@@ -64,7 +64,7 @@ def cycle(args: argparse.Namespace) -> None:
     spark = build_session()
     database = Database.configured(spark, args.warehouse) if args.publish else None
     job = RefreshCycle(Lake(spark, args.lake), Warehouse(spark, args.warehouse), database)
-    job.run(_messages(spark, args), Landing(spark, args.landing).registers(), datetime.now(UTC))
+    job.run(_messages(spark, args), Landing(spark, args.landing).registers(), datetime.now(UTC), args.incremental)
 
 
 def publish(args: argparse.Namespace) -> None:
@@ -128,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
 
     arguments = command("cycle", cycle, "landing", "lake", "warehouse")
     arguments.add_argument("--kafka", **kafka)
+    arguments.add_argument("--incremental", action="store_true", help="redo only the dates that have changed")
     arguments.add_argument("--publish", action="store_true", help="also load the configured database")
 
     command("publish", publish, "warehouse")

@@ -83,12 +83,7 @@ def refresh(silver: DataFrame, gold: Gold, updated_at: datetime, dates: Partitio
     """Recompute the gold tables from silver: wholly, or only `dates`, leaving the others as stored."""
 
     def store(name: str, hours: DataFrame) -> None:
-        rows = ROLLUPS[name](hours).withColumn("updated_at", F.lit(updated_at))
-        if dates is None:
-            gold.table(name).overwrite(rows)
-        else:
-            gold.table(name).recover()
-            gold.table(name).rewrite(rows, dates)
+        gold.table(name).overwrite(ROLLUPS[name](hours).withColumn("updated_at", F.lit(updated_at)), dates)
 
     with cached(asset_hours(silver.where(in_partitions("date", dates)))) as hours:
         run_together(gold.spark, *(partial(store, name, hours) for name in ROLLUPS))

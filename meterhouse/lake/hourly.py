@@ -12,8 +12,9 @@ from meterhouse.functions.times import hour_start, utc_date
 from meterhouse.lake.gold import PLACE
 from meterhouse.lake.silver import timed
 from meterhouse.operators.joins import join_null_safe
-from meterhouse.sources.merges import merge
-from meterhouse.sources.tables import Table
+from meterhouse.session import cached
+from meterhouse.sources.merges import upsert
+from meterhouse.sources.tables import Table, partitions_of
 
 KEY = ["hour", *PLACE]
 RESULT_COLUMNS = [*KEY, "reading_count", "total_energy_kwh", "avg_power_kw"]
@@ -44,13 +45,16 @@ def add_load(table: Table, silver: DataFrame, load: int) -> None:
         F.col("power_kw").alias("total_energy_kwh"),
         F.lit(load).alias("first_load"),
         F.lit(load).alias("last_load"),
+        F.lit(False).alias("is_counted"),
     )
-
-    def add_uncounted(stored: DataFrame, additions: DataFrame) -> DataFrame:
-        counted = stored.where(F.col("last_load") >= load).select(KEY)
-        return _add_up(stored.unionByName(join_null_safe(additions, counted, KEY, "left_anti")))
-
-    merge(table, _add_up(readings), add_uncounted)
+    table.recover()
+    if not table.exists():
+        table.append(_add_up(readings))
+        return
+    with cached(_add_up(readings)) as additions:
+        stored = table.read(partitions_of(additions, "date")).withColumn("is_counted", F.col("last_load") >= load)
+        matching = join_null_safe(stored, additions.select(KEY), KEY, "left_semi")
+        upsert(table, _add_up(matching.unionByName(additions)).where(~F.col("is_counted")), KEY)
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
@@ -60,6 +64,7 @@ def _add_up(parts: DataFrame) -> DataFrame:
         exact_sum("total_energy_kwh").alias("total_energy_kwh"),
         F.min("first_load").alias("first_load"),
         F.max("last_load").alias("last_load"),
+        F.bool_or("is_counted").alias("is_counted"),
     )
     mean = F.try_divide("total_energy_kwh", "power_count")
     return hours.withColumns({"avg_power_kw": mean, "date": utc_date("hour")})

@@ -1,14 +1,14 @@
 """Repair and compaction of stored tables. Stop a table's stream first: a table takes one writer."""
 
 import itertools
-import math
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from meterhouse.lake.silver import refine
 from meterhouse.operators.joins import join_null_safe
+from meterhouse.sources import files
 from meterhouse.sources.tables import Table
 
 TARGET_FILE_BYTES = 100 * 2**20
@@ -21,13 +21,23 @@ def backfill(bronze: DataFrame, silver: Table, first: date, last: date) -> None:
     silver.rewrite(refine(bronze), dates)
 
 
+def _files_by_partition(table: Table) -> GroupedData:
+    """The table's data files, from the listing alone; none is opened."""
+    column = table.partition_by
+    schema = f"path string, modificationTime timestamp, length bigint, content binary, {column} string"
+    if not files.exists(table.spark, table.path):
+        return table.spark.createDataFrame([], schema).groupBy(column)
+    return table.spark.read.format("binaryFile").schema(schema).load(table.path).groupBy(column)
+
+
 def file_counts(table: Table) -> DataFrame:
-    """The number of `files` and `bytes` in each partition, from the listing alone."""
-    listing = table.spark.read.format("binaryFile").load(table.path)
-    if table.partition_by not in listing.columns:
-        listing = listing.withColumn(table.partition_by, F.lit(None))
-    partition = F.col(table.partition_by).cast(table.schema[table.partition_by]).alias(table.partition_by)
-    return listing.groupBy(partition).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    """The number of `files` and `bytes` in each partition."""
+    return _files_by_partition(table).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+
+def fingerprints(table: Table) -> dict[str | None, int]:
+    """A number per partition that changes with every write to it, since file names are never reused."""
+    return dict(_files_by_partition(table).agg(F.bit_xor(F.xxhash64("path"))).collect())
 
 
 def compact(table: Table, row_id: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -38,9 +48,8 @@ def compact(table: Table, row_id: str, target_bytes: int = TARGET_FILE_BYTES) ->
     """
     table.recover()
     column = table.partition_by
-    sizes = file_counts(table).select(F.col(column).cast("string"), "files", "bytes").collect()
-    needed = {value: math.ceil(size / target_bytes) for value, _, size in sizes}
-    plan = {value: needed[value] for value, files, _ in sizes if files > needed[value]}
+    needed = F.ceil(F.col("bytes") / target_bytes)
+    plan = dict(file_counts(table).where(F.col("files") > needed).select(column, needed).collect())
     if not plan:
         return
     # One short row per partition, so the calendar bounds this broadcast.

@@ -7,6 +7,7 @@ number of passes grows with the logarithm of a component's size, not with the le
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.operators.joins import join_totals
 from meterhouse.session import checkpointed
 
 
@@ -30,13 +31,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to its own lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return join_totals(edges, onward, ["root"], "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node, and all its lower neighbours, to the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    tied = edges.join(_lowest_neighbours(edges), "node")
+    tied = join_totals(edges, _lowest_neighbours(edges), ["node"])
     return tied.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

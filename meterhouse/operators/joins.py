@@ -24,6 +24,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate per key, such that adaptive execution can split a hot key over tasks.
+
+    It does so only if both sides come straight from a shuffle, whereas a plain join would reuse the
+    aggregate's partitioning. Null-safe keys hash differently, so the small side is shuffled afresh.
+    """
+    return join_null_safe(rows, totals, keys, how)
+
+
 def lookup(
     facts: DataFrame,
     side: DataFrame,

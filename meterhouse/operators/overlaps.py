@@ -14,6 +14,7 @@ several times, so pass a stored or checkpointed table.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterhouse.operators.joins import join_totals
 from meterhouse.session import checkpointed
 
 _COUPLE = ["scope", "slot", "later_slot"]
@@ -30,7 +31,7 @@ def overlapping_pairs(memberships: DataFrame, tile_size: int = TILE_SIZE) -> Dat
     couples = _couples(routed)
     crowds = couples.groupBy(_COUPLE).count().where(F.col("count") > 1)
     blocks = F.ceil(F.col("count") / tile_size)
-    placed = couples.join(crowds, _COUPLE).select(
+    placed = join_totals(couples, crowds, _COUPLE).select(
         *_COUPLE,
         "member",
         "slots",
@@ -60,7 +61,7 @@ def overlap_links(memberships: DataFrame) -> DataFrame:
     routed = _with_routes(memberships)
     couples = _couples(routed)
     smallest = couples.groupBy(_COUPLE).agg(F.min("member").alias("first"))
-    by_couples = couples.join(smallest, _COUPLE).select("first", F.col("member").alias("second"))
+    by_couples = join_totals(couples, smallest, _COUPLE).select("first", F.col("member").alias("second"))
     counted = _counted_pairs(routed).select("first", "second")
     return by_couples.where(F.col("first") != F.col("second")).unionByName(counted)
 
@@ -73,7 +74,7 @@ def _with_routes(memberships: DataFrame) -> DataFrame:
     shared_slots = F.count_if(is_shared).over(member)
     by_couples = shared_slots * (shared_slots - 1) / 2 <= F.sum("companions").over(member)
     return checkpointed(
-        memberships.join(crowds, ["scope", "slot"])
+        join_totals(memberships, crowds, ["scope", "slot"])
         .withColumns({"slots": F.count("*").over(member), "by_couples": by_couples})
         .where(is_shared)
         .drop("companions")

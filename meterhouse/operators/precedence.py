@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.times import SECOND, time_slot
+from meterhouse.operators.joins import join_totals
 from meterhouse.operators.ranking import running_totals
 from meterhouse.session import checkpointed
 
@@ -35,9 +36,9 @@ def precedence_rank(
     text, and a member belongs to one scope. It is read several times, so pass a stored table.
     """
     with_edges = appearances.groupBy(_SLOT).agg((F.min("time") < F.max("time")).alias("ordered"))
-    linked = appearances.join(with_edges.where("ordered"), _SLOT, "left_semi")
+    linked = join_totals(appearances, with_edges.where("ordered"), _SLOT, "left_semi")
     sizes = appearances.groupBy("scope").agg((F.count("*") <= task_rows).alias("fits_task"))
-    linked = checkpointed(linked.join(sizes, "scope"))
+    linked = checkpointed(join_totals(linked, sizes, ["scope"]))
 
     steps = math.ceil(math.log(tolerance, damping))
     weights = _solve_in_tasks(linked.where("fits_task").drop("fits_task"), damping, steps)

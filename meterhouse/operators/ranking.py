@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.measures import or_zero
-from meterhouse.operators.joins import join_null_safe
+from meterhouse.operators.joins import join_totals
 from meterhouse.operators.temporal_joins import Reduction
 
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -23,6 +23,11 @@ def magnitude_band(value: Column | str) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 32)
 
 
+def _cell(keys: Sequence[str]) -> Column:
+    """Keys and band as one value, on which nulls match and a join and a window can share one shuffle."""
+    return F.struct(*keys, "_band").alias("_cell")
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], band: Column, sums: Mapping[str, Column]
 ) -> DataFrame:
@@ -37,17 +42,17 @@ def running_totals(
         banded.groupBy(*keys, "_band")
         .agg(*(F.sum(name).alias(name) for name in sums))
         .select(
-            *keys,
-            "_band",
+            _cell(keys),
             *(or_zero(F.sum(name).over(earlier_bands)).alias(f"_before_{name}") for name in sums),
             *(F.sum(name).over(group).alias(f"{name}_overall") for name in sums),
         )
     )
-    in_band = Window.partitionBy(*keys, "_band").orderBy(*order)
+    in_band = Window.partitionBy("_cell").orderBy(*order)
     return (
-        join_null_safe(banded, offsets, [*keys, "_band"])
+        banded.select("*", _cell(keys))
+        .join(offsets, "_cell")
         .withColumns({name: F.col(f"_before_{name}") + F.sum(name).over(in_band) for name in sums})
-        .drop("_band", *(f"_before_{name}" for name in sums))
+        .drop("_band", "_cell", *(f"_before_{name}" for name in sums))
     )
 
 
@@ -80,7 +85,7 @@ def values_at_ranks(
     in_band = {name: rank(F.col("value_count")) - F.col("_before") for name, rank in ranks.items()}
     wanted = bands.where(reduce(operator.or_, (rank.between(1, F.col("_size")) for rank in in_band.values())))
     return (
-        join_null_safe(banded.select(*keys, "_band", value), wanted, [*keys, "_band"])
+        join_totals(banded.select(*keys, "_band", value), wanted, [*keys, "_band"])
         .groupBy(*keys, "_band", value)
         .agg(F.count("*").alias("_ties"), *(F.max(name).alias(name) for name in ("_before", *totals)))
         .withColumn("_reached", F.sum("_ties").over(Window.partitionBy(*keys, "_band").orderBy(value)))

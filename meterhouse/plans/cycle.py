@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame
 
 from meterhouse.lake import gold
 from meterhouse.lake.layout import Lake
+from meterhouse.lake.maintenance import fingerprints
 from meterhouse.plans.ingest import catch_up
+from meterhouse.session import run_together
+from meterhouse.sources import files
 from meterhouse.sources.database import Database
 from meterhouse.sources.landing import Registers
+from meterhouse.sources.tables import Partitions
 from meterhouse.warehouse import loads
 from meterhouse.warehouse.calendar import extend_dim_time
 from meterhouse.warehouse.model import Warehouse
@@ -25,8 +29,8 @@ log = logging.getLogger(__name__)
 class RefreshCycle:
     """Ingest, gold refresh and warehouse load, in that order; have a scheduler call `run` every few minutes.
 
-    Gold is recomputed from all of silver, which is how a late reading of any age gets counted. Every
-    stage can be repeated, so a failed one is tried once more before it stops the cycle.
+    Gold is recomputed from silver, which is how a late reading of any age gets counted. Every stage can
+    be repeated, so a failed one is tried once more before it stops the cycle.
     """
 
     lake: Lake
@@ -34,17 +38,38 @@ class RefreshCycle:
     database: Database | None = None
     retry_delay: timedelta = timedelta(minutes=1)
 
-    def run(self, messages: DataFrame, registers: Registers, as_of: datetime) -> None:
-        """Run one cycle, or raise `LockHeld` if another is still at work on this lake."""
+    def run(self, messages: DataFrame, registers: Registers, as_of: datetime, incremental: bool = False) -> None:
+        """Run one cycle, or raise `LockHeld` if another is still at work on this lake.
+
+        An `incremental` cycle redoes only the event dates whose silver files have changed since the last
+        complete cycle, so its cost does not grow with history. Run a full one after the registers change.
+        """
+        spark, silver = self.lake.spark, self.lake.silver
         with self.lake.locked():
             self._attempt("ingest", lambda: catch_up(messages, self.lake))
-            self._attempt("gold refresh", lambda: gold.refresh(self.lake.silver.read(), self.lake.gold, as_of))
-            self._attempt("warehouse load", lambda: self._load(registers, as_of))
+            # Taken before silver is read, so files that a running stream adds meanwhile count as changes.
+            present = fingerprints(silver)
+            dates = self._changed_dates(present) if incremental else None
+            self._attempt("gold refresh", lambda: gold.refresh(silver.read(dates), self.lake.gold, as_of, dates))
+            self._attempt("warehouse load", lambda: self._load(registers, as_of, dates))
+            files.write_note(spark, self._progress_path, list(present.items()))
+
+    @property
+    def _progress_path(self) -> str:
+        return f"{self.warehouse.root}/loaded_silver.json"
+
+    def _changed_dates(self, present: dict[str | None, int]) -> Partitions | None:
+        """None, meaning all, if no cycle has completed yet."""
+        loaded = files.read_note(self.lake.spark, self._progress_path)
+        return None if loaded is None else {date for date, _ in dict(loaded).items() ^ present.items()}
 
-    def _load(self, registers: Registers, as_of: datetime) -> None:
-        hourly_energy = self.lake.gold.table("hourly_energy").read()
-        extend_dim_time(self.warehouse, loads.with_hour_key(hourly_energy))
-        loads.reload_energy(self.warehouse, hourly_energy, registers.by_key(), as_of)
+    def _load(self, registers: Registers, as_of: datetime, dates: Partitions | None) -> None:
+        hourly_energy = self.lake.gold.table("hourly_energy").read(dates)
+        run_together(
+            self.lake.spark,
+            lambda: extend_dim_time(self.warehouse, loads.with_hour_key(hourly_energy)),
+            lambda: loads.reload_energy(self.warehouse, hourly_energy, registers.by_key(), as_of, dates),
+        )
         if self.database:
             publish_energy(self.warehouse, self.database)
 

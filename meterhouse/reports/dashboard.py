@@ -28,7 +28,7 @@ def event_counts(events: DataFrame) -> DataFrame:
 
 
 def headline(sites: DataFrame, energy: DataFrame, counts: DataFrame, site_id: str | None = None) -> DataFrame:
-    """Per registered site: all-time energy, assets, and high-severity events of any type."""
+    """All-time energy, assets and high-severity events of any type, per registered site or for any one site."""
     severe = counts.where(is_high_severity()).groupBy("asset_id").agg(F.sum("event_count").alias("severe"))
     figures = (
         only(energy, "site_id", site_id)
@@ -42,16 +42,22 @@ def headline(sites: DataFrame, energy: DataFrame, counts: DataFrame, site_id: st
             F.sum("severe").alias("high_severity_events"),
         )
     )
-    every_site = only(sites, "site_id", site_id).select("site_id")
-    return every_site.join(figures, "site_id", "left").fillna(0, ["active_assets", "high_severity_events"])
+    if site_id is not None:
+        sites = sites.sparkSession.range(1).withColumn("site_id", F.lit(site_id))
+    return sites.select("site_id").join(figures, "site_id", "left").fillna(0, ["active_assets", "high_severity_events"])
 
 
-def latest_readings(telemetry: DataFrame, energy: DataFrame, site_id: str | None = None, count: int = 10) -> DataFrame:
+def latest_readings(
+    telemetry: DataFrame, energy: DataFrame, site_id: str | None = None, count: int = 10, fan_out: bool = False
+) -> DataFrame:
     """A site's newest readings over all its assets, each reading once.
 
-    They must be among the newest of their own asset, so only those are joined to sites.
+    They must be among the newest of their own asset, so only those are joined to sites. With `fan_out`,
+    a reading instead appears once per energy row of its asset, as in a plain SQL join of the two facts.
     """
-    members = _reporting_assets(energy, site_id)
+    copies = F.least(F.count("*"), F.lit(count)).cast("int") if fan_out else F.lit(1)
+    members = only(energy, "site_id", site_id).groupBy("site_id", "asset_id").agg(copies.alias("copies"))
+    members = members.select("asset_id", F.explode(F.array_repeat("site_id", "copies")).alias("site_id"))
     if site_id is not None:
         telemetry = telemetry.join(members, "asset_id", "left_semi")
     candidates = top_per_key(telemetry.drop("site_id"), ["asset_id"], newest_first(), count)

@@ -11,8 +11,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.session import is_single_machine
-
 SETTINGS_PREFIX = "spark.meterhouse.database"
 
 
@@ -27,12 +25,12 @@ class Database:
 
     @classmethod
     def configured(cls, spark: SparkSession, fallback_folder: str) -> "Database":
-        """The database that the session names, or on a single machine an embedded one."""
+        """The database that the session names, or in local mode an embedded one."""
         url = spark.conf.get(f"{SETTINGS_PREFIX}.url", None)
         if url:
             given = {key: spark.conf.get(f"{SETTINGS_PREFIX}.{key}", None) for key in ("user", "password", "driver")}
             return cls(spark, url, {key: value for key, value in given.items() if value})
-        if not is_single_machine(spark):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SETTINGS_PREFIX}.url to a database that all executors can reach.")
         return cls.embedded(spark, fallback_folder)
 

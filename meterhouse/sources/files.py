@@ -1,10 +1,12 @@
 """Folder listings and small control files, on any file system that Spark can reach."""
 
 import itertools
+import json
 import time
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from datetime import timedelta
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -29,19 +31,19 @@ def child_names(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in system.listStatus(location)}
 
 
-def read_note(spark: SparkSession, path: str) -> str:
-    """The text of a small control file, empty if there is no such file."""
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON control file. None if it is missing, or was cut off while being written."""
     system, location = _locate(spark, path)
     if not system.exists(location):
-        return ""
-    with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return None
+    with closing(system.open(location)) as stream, suppress(json.JSONDecodeError):
+        return json.loads(bytes(stream.readAllBytes()))
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
+def write_note(spark: SparkSession, path: str, value: Any) -> None:
     system, location = _locate(spark, path)
     with closing(system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(json.dumps(value).encode())
 
 
 @contextmanager

@@ -1,6 +1,5 @@
 """Parquet tables with a declared schema and layout."""
 
-import json
 import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
@@ -57,10 +56,11 @@ class Table:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The stored rows, or those of some partitions; empty if nothing was written yet."""
-        rows = self._scan()
+        rows = self._scan(partitions)
         if unfinished := self._unfinished_rewrite():
-            rows = rows.where(~self._within(unfinished["partitions"])).unionByName(self._staging._scan())
-        return rows if partitions is None else rows.where(self._within(partitions))
+            intact = rows.where(~in_partitions(self.partition_by, unfinished["partitions"]))
+            return intact.unionByName(self._staging._scan(partitions))
+        return rows
 
     def stream(self) -> DataFrame:
         """The rows of an append-only table as a stream: the existing ones, then each new commit."""
@@ -77,10 +77,13 @@ class Table:
         writer = self._writer(self._laid_out(rows)).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").parquet(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace everything with rows computed from other tables. A rerun repairs a stopped run."""
+    def overwrite(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
+        """Replace everything, or some partitions, with rows from other tables. A rerun repairs a stopped run."""
         self.recover()
-        self._writer(self._laid_out(rows)).mode("overwrite").parquet(self.path)
+        if partitions is None:
+            self._writer(self._laid_out(rows)).mode("overwrite").parquet(self.path)
+        else:
+            self.rewrite(rows, partitions)
 
     def rewrite(
         self, rows: DataFrame, partitions: Partitions | None = None, arrange: Arrangement | None = None
@@ -96,11 +99,11 @@ class Table:
             raise RuntimeError(f"{self.path} has an unfinished rewrite; call recover() first.")
         if partitions is not None and not partitions:
             return
-        rows = rows.where(self._within(partitions))
+        rows = rows.where(in_partitions(self.partition_by, partitions))
         rows = self.typed(rows) if arrange else self._laid_out(rows)
         self._writer(rows).mode("overwrite").parquet(self._staging.path)
         note = {"partitions": None if partitions is None else list(partitions)}
-        files.write_note(self.spark, self._note_path, json.dumps(note))
+        files.write_note(self.spark, self._note_path, note)
         self._copy_in(partitions, arrange)
 
     def recover(self) -> None:
@@ -113,10 +116,9 @@ class Table:
         writer = self._writer(self._sorted(arrange(staged) if arrange else staged)).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic" if partitions else "static").parquet(self.path)
         # A dynamic overwrite skips partitions that have no rows left.
-        folders = {f"{self.partition_by}={value or _NULL_PARTITION}" for value in partitions or ()}
-        for emptied in folders - files.child_names(self.spark, self._staging.path):
+        for emptied in self._folders(partitions or ()) - files.child_names(self.spark, self._staging.path):
             self._no_rows().drop(self.partition_by).write.mode("overwrite").parquet(f"{self.path}/{emptied}")
-        files.write_note(self.spark, self._note_path, "")
+        files.write_note(self.spark, self._note_path, None)
 
     @property
     def _staging(self) -> "Table":
@@ -127,25 +129,27 @@ class Table:
         return f"{self.path}.rewrite/unfinished.json"
 
     def _unfinished_rewrite(self) -> dict | None:
-        try:
-            return json.loads(files.read_note(self.spark, self._note_path))
-        except json.JSONDecodeError:
-            # An empty or cut-off note means that the table itself is whole.
-            return None
-
-    def _scan(self) -> DataFrame:
-        if not files.exists(self.spark, self.path):
+        return files.read_note(self.spark, self._note_path)
+
+    def _folders(self, partitions: Partitions) -> set[str]:
+        return {f"{self.partition_by}={value or _NULL_PARTITION}" for value in partitions}
+
+    def _scan(self, partitions: Partitions | None = None) -> DataFrame:
+        """Given partitions, Spark does not even list the files of the others."""
+        paths = [self.path] if files.exists(self.spark, self.path) else []
+        if paths and partitions is not None:
+            present = self._folders(partitions) & files.child_names(self.spark, self.path)
+            paths = [f"{self.path}/{folder}" for folder in sorted(present)]
+        if not paths:
             return self._no_rows()
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(self.path)
+        reader = self.spark.read.schema(ddl(self.schema))
+        rows = (reader if partitions is None else reader.option("basePath", self.path)).parquet(*paths)
         return rows.selectExpr(*(f"`{name}`" for name in self.schema))
 
     def _no_rows(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
         return self.spark.range(1).selectExpr(*nulls).where(F.lit(False))
 
-    def _within(self, partitions: Partitions | None) -> Column:
-        return in_partitions(self.partition_by, partitions)
-
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing splits a large partition over many tasks and gives a small one a single file."""
         rows = self.typed(rows)

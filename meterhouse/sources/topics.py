@@ -40,11 +40,11 @@ def from_latest(stream: DataFrame, backlog: DataFrame, checkpoint_path: str) ->
     """
     spark, note_path = stream.sparkSession, f"{checkpoint_path}.start"
     start = files.read_note(spark, note_path)
-    if not start:
+    if start is None:
         (last,) = backlog.agg(F.max("message_id")).first()
-        start = str(-(2**63) if last is None else last + 1)
+        start = -(2**63) if last is None else last + 1
         files.write_note(spark, note_path, start)
-    return stream.where(F.col("message_id") >= int(start))
+    return stream.where(F.col("message_id") >= start)
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:

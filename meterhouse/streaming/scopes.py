@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.times import HOUR, shifted, slot_start, time_slot, utc_week
+from meterhouse.operators.joins import join_totals
 from meterhouse.sources.tables import in_partitions, partitions_of
 
 
@@ -29,7 +30,7 @@ class Tails:
 
     def select(self, rows: DataFrame, time: str) -> DataFrame:
         recent = rows.where(F.col("week") >= F.lit(self._first_week).cast("date"))
-        return recent.join(self.starts, "asset_id").where(F.col(time) >= F.col("since")).drop("since")
+        return join_totals(recent, self.starts, ["asset_id"]).where(F.col(time) >= F.col("since")).drop("since")
 
 
 @dataclass(frozen=True)

@@ -60,4 +60,4 @@ def conform(rows: DataFrame, spec: TableSpec, parents: Parents, load_time: datet
     converted = {name: to_decimal(round_measure(name), spec.columns[name]) for name in spec.magnitude_limits}
     converted[spec.audit_column] = F.coalesce(spec.audit_column, F.lit(load_time))
     fitting = judged.where(F.col("reject_reason").isNull())
-    return fitting.withColumns(converted).select(*spec.columns), where_present(judged, "reject_reason")
+    return fitting.withColumns(converted), where_present(judged, "reject_reason")

@@ -16,13 +16,15 @@ class TableSpec:
 
     A foreign key is named like the key that it refers to and may be null. It needs no length limit
     of its own, since it must equal a stored key. `audit_column` defaults to the load time, and
-    `evidence` lists further input columns that are kept with rejected rows.
+    `evidence` lists further input columns that are kept with rejected rows. A table stored `by_date` is
+    partitioned by the date of its time key, so that single dates can be reloaded.
     """
 
     name: str
     columns: Schema
     foreign_keys: tuple[str, ...] = ()
     audit_column: str | None = None
+    by_date: bool = False
     sort_by: tuple[str, ...] = ()
     evidence: Schema = field(default_factory=dict)
 
@@ -118,6 +120,7 @@ FACT_ENERGY = TableSpec(
     },
     foreign_keys=_PLACE,
     audit_column="updated_at",
+    by_date=True,
     sort_by=("site_id", "time_id"),
 )
 FACT_EVENT = TableSpec(
@@ -151,13 +154,18 @@ class Warehouse:
     root: str
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/{spec.name}", spec.schema, sort_by=spec.sort_by)
+        return self._table(spec, spec.name, spec.schema)
 
     def rejects(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/rejected/{spec.name}", spec.rejects_schema)
+        return self._table(spec, f"rejected/{spec.name}", spec.rejects_schema)
 
     def rejected_edits(self, spec: TableSpec, edits: Schema) -> Table:
         return Table(self.spark, f"{self.root}/rejected_edits/{spec.name}", edits | {"reject_reason": "string"})
 
     def registers(self) -> Registers:
         return Registers(*(self.table(spec).read() for spec in REGISTER_DIMENSIONS))
+
+    def _table(self, spec: TableSpec, folder: str, schema: Schema) -> Table:
+        if spec.by_date:
+            return Table(self.spark, f"{self.root}/{folder}", schema | {"date": "date"}, "date", spec.sort_by)
+        return Table(self.spark, f"{self.root}/{folder}", schema, sort_by=spec.sort_by)

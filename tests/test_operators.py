@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.times import HOUR, MINUTE
 from meterhouse.operators.components import component_roots
-from meterhouse.operators.joins import lookup, salted_join
+from meterhouse.operators.joins import join_totals, lookup, salted_join
 from meterhouse.operators.overlaps import overlap_links, overlapping_pairs
 from meterhouse.operators.precedence import precedence_rank
 from meterhouse.operators.ranking import magnitude_band, running_totals, values_at_ranks
@@ -67,6 +67,20 @@ def test_salting_spreads_a_hot_key_over_tasks(spark):
     assert max(loads) < 3000
 
 
+def test_a_hot_key_is_split_when_joined_with_its_totals(spark, capsys):
+    rows = spark.range(0, 200_000, numPartitions=8).withColumn("key", F.greatest(F.col("id") - 190_000, F.lit(0)))
+    small_tasks = {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with settings(spark, {f"spark.sql.{name}": value for name, value in small_tasks.items()}):
+        joined = join_totals(rows, rows.groupBy("key").count(), ["key"])
+        assert joined.toArrow().num_rows == 200_000
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_sessions(spark):
     rows, gap, expected = points(2, 500), 30 * MINUTE, []
     for key, series in by_key(rows):

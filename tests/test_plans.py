@@ -14,7 +14,7 @@ from meterhouse.sources.database import Database
 from meterhouse.sources.files import LockHeld
 from meterhouse.sources.landing import Landing
 from meterhouse.warehouse.model import FACT_ENERGY, Warehouse
-from tests.support import REGISTERS, deliver, message, tuples, utc, write_landing
+from tests.support import REGISTERS, assert_same, data_files, deliver, message, tuples, utc, write_landing
 
 COUNTS = ("bronze_rows", "invalid_rows", "silver_rows", "undated_rows")
 
@@ -70,6 +70,21 @@ def test_a_late_reading_raises_its_old_hour_and_an_idle_cycle_changes_nothing(sp
             assert tuples(views.energy(), "date", "energy_kwh") == [(date(2020, 1, 1), total)]
 
 
+def test_an_incremental_cycle_redoes_only_changed_dates_and_equals_a_full_one(landing, cycle):
+    def run_incrementally(*times):
+        cycle.run(send(landing, *times), landing.registers(), utc("2024-03-25"), incremental=True)
+        return data_files(cycle.lake.gold.path) | data_files(fact.path)
+
+    fact = cycle.warehouse.table(FACT_ENERGY)
+    first = run_incrementally("2020-01-01T10:00:00Z", "2020-01-02T10:00:00Z", "unset")
+    second = run_incrementally("2020-01-02T10:30:00Z", "2020-01-03T10:00:00Z", "unset")
+    assert len(first & second) == 4 and all("2020-01-01" in path for path in first & second)
+    assert run_incrementally() == second
+    loaded = tuples(fact.read())
+    run(cycle, landing)
+    assert_same(loaded, tuples(fact.read()))
+
+
 @pytest.mark.parametrize("failures", [1, 2])
 def test_a_stage_is_retried_once_and_then_blocks_the_next(landing, cycle, monkeypatch, failures):
     refresh, attempts = gold.refresh, []

@@ -9,7 +9,7 @@ from meterhouse.lake.layout import Lake
 from meterhouse.lake.messages import decode_telemetry
 from meterhouse.lake.silver import refine
 from meterhouse.sources.landing import Landing
-from tests.support import reading, readings_frame
+from tests.support import assert_same, reading, readings_frame, tuples
 
 QUERIES = queries_of("reports") | queries_of("quality") | queries_of("analytics")
 
@@ -68,7 +68,9 @@ def test_time_ranges_are_resolved_without_any_join_or_python(plan, name):
     assert not re.search("Join|CartesianProduct|Python", plan(name))
 
 
-def test_reading_some_dates_prunes_the_others(spark, tmp_path, capsys):
+def test_reading_some_dates_leaves_the_files_of_others_alone(spark, tmp_path):
     silver = Lake(spark, str(tmp_path)).silver
-    silver.overwrite(refine(readings_frame(spark, [reading()])))
-    assert re.search(r"PartitionFilters: \[.*2024-03-01", plan_of(silver.read(["2024-03-01", None]), capsys))
+    silver.overwrite(refine(readings_frame(spark, [reading(), reading("2024-03-02T10:00:00Z"), reading("unset")])))
+    some = silver.read(["2024-03-01", "2030-01-01", None])
+    assert len(some.inputFiles()) == 2
+    assert_same(tuples(some, "date"), [("2024-03-01",), (None,)])

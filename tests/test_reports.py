@@ -76,6 +76,18 @@ def test_a_lookup_is_its_slice_of_the_whole_answer(spark, odd_dir, query, column
     assert_same(tuples(query(spark, odd_dir, **{column: value})), expected)
 
 
+def test_an_unknown_site_has_an_empty_headline(spark, odd_dir):
+    assert tuples(queries.site_dashboard_refresh(spark, odd_dir, site_id="o'where")) == [("o'where", None, 0, 0)]
+
+
+def test_latest_readings_repeat_only_on_request(spark):
+    telemetry = readings_frame(spark, [reading(humidity=1.0), reading(humidity=2.0)])
+    hours = frame(spark, ENERGY, [("north", "pump", None, 1.0)] * 7)
+    assert sorted(tuples(dashboard.latest_readings(telemetry, hours), "position", "humidity")) == [(1, 2.0), (2, 1.0)]
+    repeated = sorted(tuples(dashboard.latest_readings(telemetry, hours, fan_out=True), "position", "humidity"))
+    assert [humidity for _, humidity in repeated] == [2.0] * 7 + [1.0] * 3
+
+
 def test_reports_come_sorted(spark, odd_dir):
     newest_first = tuples(queries.site_daily_energy(spark, odd_dir, "s1"), "date")
     assert newest_first == sorted(newest_first, reverse=True)

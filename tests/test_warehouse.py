@@ -140,7 +140,7 @@ def test_energy_load_honours_keys_and_limits(spark, tmp_path):
 
 @pytest.mark.parametrize("spec", model.ALL_TABLES, ids=lambda spec: spec.name)
 def test_every_table_survives_the_trip_through_the_database(star, published, spec):
-    assert_same(tuples(relational.read_published(published, spec)), tuples(star.table(spec).read()))
+    assert_same(tuples(relational.read_published(published, spec)), tuples(star.table(spec).read(), *spec.columns))
 
 
 def test_reports_and_extracts_read_the_database(star, published, tmp_path):
