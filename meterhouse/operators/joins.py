@@ -6,10 +6,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from meterhouse.session import checkpointed
-
-BROADCAST_LIMIT_BYTES = 32 * 2**20
+from meterhouse.session import broadcast_limit, checkpointed
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
@@ -34,25 +33,28 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: st
 
 
 def lookup(
-    facts: DataFrame,
-    side: DataFrame,
-    keys: Sequence[str],
-    row_id: Sequence[str],
-    how: str = "left",
-    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+    facts: DataFrame, side: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join a large table with a smaller `side` that still grows with the data; null equals null.
 
-    `side` is computed once and measured. Within `broadcast_limit` it is broadcast, and the facts are
-    not shuffled at all. Beyond it, the join is salted by `row_id`, columns that tell facts apart.
+    Left to itself, Spark learns the size of a computed side only after it has shuffled the facts too.
+    So `side` is computed first and measured. Within the session's broadcast limit, the facts are not
+    shuffled at all. Beyond it, the join is salted by `row_id`, columns that tell facts apart.
     """
     side = checkpointed(side)
-    (size,) = side.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    if (size or 0) <= broadcast_limit:
+    if _size_in_bytes(side) <= broadcast_limit(side.sparkSession):
         return join_null_safe(facts, F.broadcast(side), keys, how)
     return salted_join(facts, side, keys, row_id, how)
 
 
+def _size_in_bytes(rows: DataFrame) -> int:
+    """Eight bytes per value, plus the length of everything that is not a number."""
+    variable = [field.name for field in rows.schema if not isinstance(field.dataType, NumericType)]
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in variable))
+    (size,) = rows.agg(F.sum(F.octet_length(text) + 8 * len(rows.columns))).first()
+    return size or 0
+
+
 def salted_join(
     facts: DataFrame, side: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str
 ) -> DataFrame:

@@ -31,6 +31,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes; 0 if broadcasts are switched off."""
+    return max(spark._jconf.autoBroadcastJoinThreshold(), 0)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single machine may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()

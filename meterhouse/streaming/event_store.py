@@ -5,8 +5,7 @@ entry per event (on disk, with RocksDB) and in return a batch costs only point l
 of the history.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,6 +56,7 @@ class EventChanges:
     added: DataFrame
     displaced: DataFrame
     time: str
+    is_first: bool
 
     @property
     def changed(self) -> DataFrame:
@@ -77,9 +77,10 @@ class EventStore:
         self._keep = F.lit(True) if keep is None else keep
         self._append = appender(table, ["event_id"])
 
-    @contextmanager
-    def updating(self, firsts: DataFrame) -> Iterator[EventChanges]:
-        """Let the caller update what depends on a batch, and then store the batch.
+    def update(
+        self, firsts: DataFrame, batch_id: int, before_storing: Callable[[EventChanges], None] | None = None
+    ) -> None:
+        """Store a batch, after `before_storing` has brought the tables that depend on it up to date.
 
         Storing comes last, so a replay after a stop still finds what was displaced.
         """
@@ -87,14 +88,11 @@ class EventStore:
         stored = self.table.read()
         with cached(firsts):
             added = self.table.typed(firsts.where(self._keep).withColumn("week", utc_week(self._time)))
-            any_displaced = firsts.where("displaces").count() > 0
+            any_displaced = batch_id > 0 and firsts.where("displaces").count() > 0
             displaced = stored.join(firsts, "event_id", "left_semi") if any_displaced else stored.limit(0)
-            yield EventChanges(stored, added, displaced, self._time)
+            if before_storing:
+                before_storing(EventChanges(stored, added, displaced, self._time, is_first=batch_id == 0))
             if any_displaced:
                 exchange(self.table, displaced, added, ["event_id"])
             else:
                 self._append(added)
-
-    def update(self, firsts: DataFrame) -> None:
-        with self.updating(firsts):
-            pass

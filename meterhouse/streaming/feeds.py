@@ -40,10 +40,10 @@ def start_event_ingest(
     decoded, has_id = decode_events(messages), F.col("event_id").isNotNull()
     firsts = first_deliveries(decoded.withColumnRenamed("message_id", "record_id"))
 
-    def ingest(batch: DataFrame, _batch_id: int) -> None:
+    def ingest(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             set_aside(batch.where(~has_id))
-            store.update(batch.where(has_id))
+            store.update(batch.where(has_id), batch_id)
 
     both = stacked([firsts, decoded.where(~has_id).select(*MESSAGES)])
     return start_batches(both, ingest, checkpoint_path, interval, "update")

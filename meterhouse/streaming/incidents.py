@@ -6,6 +6,7 @@ and write only the difference. Results depend neither on batch boundaries nor on
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,21 +113,18 @@ def start_fault_alerts(
     """Append an alert as soon as an asset exceeds ten faults within 30 days."""
     table = alert_table(deliveries.sparkSession, table_path)
     store = _store_beside(table, "ingestion_timestamp", is_fault())
+    update = partial(store.update, before_storing=partial(_revise_alerts, table))
+    return start_batches(first_deliveries(deliveries), update, checkpoint_path, interval, "update")
 
-    def revise(events: EventChanges) -> None:
-        affected = Tails(events.changed.groupBy("asset_id").agg(F.min("ingestion_timestamp").alias("since")))
-        raised = fault_alerts(events.current(affected.earlier_by(FAULT_PERIOD)))
-        reconcile(table, affected.select(table.read(), "alert_time"), affected.select(raised, "alert_time"))
-
-    def update(firsts: DataFrame, batch_id: int) -> None:
-        table.recover()
-        with store.updating(firsts) as events:
-            if batch_id == 0:
-                table.overwrite(fault_alerts(events.current()))
-            else:
-                revise(events)
 
-    return start_batches(first_deliveries(deliveries), update, checkpoint_path, interval, "update")
+def _revise_alerts(table: Table, events: EventChanges) -> None:
+    table.recover()
+    if events.is_first:
+        reconcile(table, table.read(), fault_alerts(events.current()))
+        return
+    affected = Tails(events.changed.groupBy("asset_id").agg(F.min("ingestion_timestamp").alias("since")))
+    raised = fault_alerts(events.current(affected.earlier_by(FAULT_PERIOD)))
+    reconcile(table, affected.select(table.read(), "alert_time"), affected.select(raised, "alert_time"))
 
 
 def start_alarm_floods(
@@ -135,25 +133,21 @@ def start_alarm_floods(
     """Keep a table of floods, in which a late event can complete one, extend one or unite two."""
     table = flood_table(deliveries.sparkSession, table_path)
     store = _store_beside(table, "event_time", F.lit(True))
+    update = partial(store.update, before_storing=partial(_revise_floods, table))
+    return start_batches(first_deliveries(deliveries), update, checkpoint_path, interval, "update")
 
-    def revise(events: EventChanges) -> None:
-        affected = Hours.around(events.changed, BURST_GAP)
-        outdated = affected.overlapping(table.read(), "flood_start", "flood_end")
-        # A burst that reaches further from the affected hours than this is one of the outdated floods.
-        nearby = Hours.around(events.changed, HOUR + FLOOD_SIZE * BURST_GAP)
-        needed = nearby | Hours.covering(outdated, "flood_start", "flood_end")
-        recomputed = floods(events.current(needed))
-        reconcile(table, outdated, affected.overlapping(recomputed, "flood_start", "flood_end"))
-
-    def update(firsts: DataFrame, batch_id: int) -> None:
-        table.recover()
-        with store.updating(firsts) as events:
-            if batch_id == 0:
-                table.overwrite(floods(events.current()))
-            else:
-                revise(events)
 
-    return start_batches(first_deliveries(deliveries), update, checkpoint_path, interval, "update")
+def _revise_floods(table: Table, events: EventChanges) -> None:
+    table.recover()
+    if events.is_first:
+        reconcile(table, table.read(), floods(events.current()))
+        return
+    affected = Hours.around(events.changed, BURST_GAP)
+    outdated = affected.overlapping(table.read(), "flood_start", "flood_end")
+    # A burst that reaches further from the affected hours than this is one of the outdated floods.
+    nearby = Hours.around(events.changed, HOUR + FLOOD_SIZE * BURST_GAP)
+    recomputed = floods(events.current(nearby | Hours.covering(outdated, "flood_start", "flood_end")))
+    reconcile(table, outdated, affected.overlapping(recomputed, "flood_start", "flood_end"))
 
 
 def start_fault_confirmation(
@@ -172,29 +166,29 @@ def start_fault_confirmation(
     store = _store_beside(table, "event_time", is_fault())
     evidence = Table(table.spark, f"{table_path}_state/fault_readings", _FAULT_READINGS, partition_by="week")
     add_evidence = appender(evidence, ["telemetry_id"])
-    in_fault = timed(refine(readings.where(F.col("operating_mode") == "Fault")))
-    reach = max(abs(offset) for offset in CONFIRMATION_RANGE)
-
-    def revise(events: EventChanges, arrived: DataFrame) -> None:
-        changes = stacked([events.changed, arrived])
-        affected, needed = Hours.around(changes, reach), Hours.around(changes, HOUR + 2 * reach)
-        recomputed = confirmations(events.current(affected), needed.select(evidence.read(), "event_time"))
-        reconcile(table, affected.select(table.read(), "fault_time"), recomputed)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        table.recover()
-        with cached(batch), store.updating(batch.where(F.col("event_id").isNotNull())) as events:
-            arrived = batch.where(F.col("event_id").isNull())
+        with cached(batch):
+            firsts, arrived = batch.where(F.isnotnull("event_id")), batch.where(F.isnull("event_id"))
             add_evidence(arrived)
-            if batch_id == 0:
-                table.overwrite(confirmations(events.current(), evidence.read()))
-            else:
-                revise(events, arrived)
+            store.update(firsts, batch_id, partial(_revise_confirmations, table, evidence.read(), arrived))
 
+    in_fault = timed(refine(readings.where(F.col("operating_mode") == "Fault")))
     both = stacked([first_deliveries(deliveries), evidence.typed(in_fault.withColumn("week", utc_week("event_time")))])
     return start_batches(both, update, checkpoint_path, interval, "update")
 
 
+def _revise_confirmations(table: Table, evidence: DataFrame, arrived: DataFrame, events: EventChanges) -> None:
+    table.recover()
+    if events.is_first:
+        reconcile(table, table.read(), confirmations(events.current(), evidence))
+        return
+    changes, reach = stacked([events.changed, arrived]), max(abs(offset) for offset in CONFIRMATION_RANGE)
+    affected, needed = Hours.around(changes, reach), Hours.around(changes, HOUR + 2 * reach)
+    recomputed = confirmations(events.current(affected), needed.select(evidence, "event_time"))
+    reconcile(table, affected.select(table.read(), "fault_time"), recomputed)
+
+
 def _store_beside(result: Table, time: str, matters: Column) -> EventStore:
     placed = F.col("asset_id").isNotNull() & F.col(time).isNotNull()
     return EventStore(event_table(result.spark, f"{result.path}_state/events"), time, matters & placed)

@@ -72,6 +72,7 @@ class SilenceMonitor:
         reconcile(self.table, stored, gaps.join(known, ["asset_id", "last_seen"], "left").where(is_silence))
 
     def silences(self, as_of: datetime) -> DataFrame:
-        """The stored silences with their length; an open one is measured up to `as_of`."""
-        end = F.coalesce("resumed_at", F.lit(as_of))
-        return self.table.read().drop("week").withColumn("silent_seconds", seconds_between("last_seen", end))
+        """The stored silences with their length. An open one is measured, and must have begun, by `as_of`."""
+        seconds = seconds_between("last_seen", F.coalesce("resumed_at", F.lit(as_of)))
+        measured = self.table.read().drop("week").withColumn("silent_seconds", seconds)
+        return measured.where(F.col("silent_seconds") > SILENCE_LIMIT.total_seconds())

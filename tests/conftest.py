@@ -36,11 +36,6 @@ def small_dir(test_data):
     return str(test_data / "sf0.001")
 
 
-@pytest.fixture(scope="session")
-def medium_dir(test_data):
-    return str(test_data / "sf0.01")
-
-
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_landing(tmp_path_factory.mktemp("odd"), **odd_tables())

@@ -1,4 +1,4 @@
-"""Held-out accuracy on the sample tables, and what the models must not look at."""
+"""Held-out accuracy on a made-up fleet and on the sample tables, and what the models must not look at."""
 
 import math
 import random
@@ -18,7 +18,15 @@ from meterhouse.periods import AS_OF
 from meterhouse.schemas import MEASURES, OPERATING_MODES
 from meterhouse.session import checkpointed
 from meterhouse.sources.landing import Landing
-from tests.support import assert_same, reading, readings_frame, tuples, utc
+from tests.made_up_fleet import made_up_fleet
+from tests.support import assert_same, reading, readings_frame, tuples, utc, write_landing
+
+
+@pytest.fixture(scope="module", params=["made up", "sample"])
+def fleet_dir(request, test_data, tmp_path_factory):
+    if request.param == "sample":
+        return str(test_data / "sf0.01")
+    return write_landing(tmp_path_factory.mktemp("fleet"), **made_up_fleet())
 
 
 def area_under_curve(labels, scores):
@@ -31,8 +39,8 @@ def feeds(spark, data_dir):
     return refine(landing.read("readings")), with_event_time(landing.read("device_events"))
 
 
-def test_fault_risk_separates_held_out_days(spark, medium_dir):
-    scored = queries.fault_risk_model(spark, medium_dir).toPandas()
+def test_fault_risk_separates_held_out_days(spark, fleet_dir):
+    scored = queries.fault_risk_model(spark, fleet_dir).toPandas()
     assert scored.risk.between(0, 1).all()
     assert area_under_curve(scored.faulted_next_day, scored.risk) >= 0.65
 
@@ -54,9 +62,9 @@ def test_fault_examples_are_labelled_right_and_do_not_see_the_future(spark, odd_
     assert_same(features(fault_risk.examples(*earlier)), features(examples.where(F.col("date") < cutoff.date())))
 
 
-def test_remaining_life_ranks_and_brackets_later_failures(spark, medium_dir, tmp_path):
+def test_remaining_life_ranks_and_brackets_later_failures(spark, fleet_dir, tmp_path):
     """Trained on the first three weeks, judged on whether the later days had a failure within 24 running hours."""
-    silver, events = feeds(spark, medium_dir)
+    silver, events = feeds(spark, fleet_dir)
     cutoff = AS_OF - 2 * WEEK
     remaining_life.train(remaining_life.cases(silver, events, cutoff), str(tmp_path))
     later = checkpointed(remaining_life.cases(silver, events, AS_OF).where(slot_date(F.col("day")) >= cutoff.date()))
@@ -76,8 +84,8 @@ def test_remaining_life_covers_every_registered_asset(spark, odd_dir):
     assert ((0 < heard.hours_p10) & (heard.hours_p10 < heard.hours_p50) & (heard.hours_p50 < heard.hours_p90)).all()
 
 
-def test_modes_are_recognised_in_the_held_out_week(spark, medium_dir):
-    scored = queries.operating_mode_classifier(spark, medium_dir).toPandas().dropna(subset="known_mode")
+def test_modes_are_recognised_in_the_held_out_week(spark, fleet_dir):
+    scored = queries.operating_mode_classifier(spark, fleet_dir).toPandas().dropna(subset="known_mode")
     is_right = scored.known_mode == scored.predicted_mode
     assert is_right.mean() >= 0.95
     assert is_right.groupby(scored.known_mode).mean().min() >= 0.7
@@ -94,8 +102,8 @@ def test_every_reading_gets_a_mode_that_ignores_its_own(spark, odd_dir, tmp_path
     assert len(predicted) == readings.count() and {mode for _, mode in predicted} <= set(OPERATING_MODES)
 
 
-def test_anomaly_scores_find_held_out_faults(spark, medium_dir):
-    scored = queries.multivariate_anomaly_model(spark, medium_dir).toPandas()
+def test_anomaly_scores_find_held_out_faults(spark, fleet_dir):
+    scored = queries.multivariate_anomaly_model(spark, fleet_dir).toPandas()
     assert area_under_curve(scored.in_fault, scored.anomaly_score) >= 0.85
 
 
@@ -120,10 +128,10 @@ def test_anomalies_are_relative_to_the_asset_and_scores_are_always_finite(spark,
     assert score["blank stranger"] == 0
 
 
-def test_the_forecast_beats_the_mean_hour(spark, medium_dir):
-    forecast = queries.site_energy_forecast(spark, medium_dir).toPandas()
+def test_the_forecast_beats_the_mean_hour(spark, fleet_dir):
+    forecast = queries.site_energy_forecast(spark, fleet_dir).toPandas()
     is_history = F.col("hour").between(F.lit(AS_OF - 5 * WEEK), F.lit(AS_OF - WEEK - timedelta(hours=1)))
-    history = site_hours(feeds(spark, medium_dir)[0]).where(is_history).drop("hour").toPandas()
+    history = site_hours(feeds(spark, fleet_dir)[0]).where(is_history).drop("hour").toPandas()
     mean_hour = forecast.site_id.map(history.groupby("site_id").energy.sum() / 672)
     assert len(forecast) == 168 * history.site_id.nunique()
     assert (forecast.actual_energy - forecast.forecast_energy).abs().sum() <= 0.9 * (
@@ -144,9 +152,9 @@ def test_the_forecast_is_not_negative_and_does_not_see_its_week(spark):
     assert_same(first_hour, [("north", 9.0, 0.5), ("feeds in", 0.0, 0.0)])
 
 
-def test_load_shapes_lie_nearest_to_their_stored_centre(spark, medium_dir, tmp_path):
-    clustered = queries.load_shape_clusters(spark, medium_dir, str(tmp_path))
-    assets = clustered.join(load_shapes.shapes(feeds(spark, medium_dir)[0]), "asset_id").toPandas()
+def test_load_shapes_lie_nearest_to_their_stored_centre(spark, fleet_dir, tmp_path):
+    clustered = queries.load_shape_clusters(spark, fleet_dir, str(tmp_path))
+    assets = clustered.join(load_shapes.shapes(feeds(spark, fleet_dir)[0]), "asset_id").toPandas()
     shapes, labels = np.stack(assets["shape"]), assets.cluster.to_numpy()
     centres = np.stack([shapes[labels == label].mean(axis=0) for label in range(4)])
     distances = np.linalg.norm(shapes[:, None] - centres, axis=2)

@@ -42,18 +42,20 @@ def by_key(rows):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
-def test_lookup_gives_the_same_rows_broadcast_or_salted(spark, broadcast_limit, how):
+@pytest.mark.parametrize(("limit", "is_salted"), [("50b", True), ("1m", False)])
+def test_lookup_gives_the_same_rows_broadcast_or_salted(spark, capsys, limit, is_salted, how):
     facts = [(number, key) for number, (key, _, _) in enumerate(points(1, 200))]
     side = {"hot": 1, None: 2, "unused": 3}
-    joined = lookup(
-        frame(spark, {"id": "int", "key": "string"}, facts),
-        frame(spark, {"key": "string", "value": "int"}, side.items()),
-        ["key"],
-        ["id"],
-        how,
-        broadcast_limit,
-    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        joined = lookup(
+            frame(spark, {"id": "int", "key": "string"}, facts),
+            frame(spark, {"key": "string", "value": "int"}, side.items()),
+            ["key"],
+            ["id"],
+            how,
+        )
+    joined.explain()
+    assert ("_salt" in capsys.readouterr().out) == is_salted
     assert_same(tuples(joined), [(n, key, side.get(key)) for n, key in facts if how == "left" or key in side])
 
 
