@@ -73,7 +73,7 @@ def vibration_anomalies(silver: DataFrame, days: int = 7, min_values: int = 12,
     baselines = (
         pooled.where(F.col("varies") & (F.col("values") >= min_values))
         .withColumn("baseline_stddev", F.sqrt(variance))
-        .where(z_score("highest") > over_z)
+        .where(is_finite("baseline_stddev") & (z_score("highest") > over_z))
         .select("asset_id", "day", "baseline_mean", "baseline_stddev")
     )
     judged = lookup(readings, baselines, ["asset_id", "day"], ["telemetry_id"], "inner").drop("day")

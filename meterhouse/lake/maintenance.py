@@ -3,6 +3,7 @@
 import itertools
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -53,12 +54,13 @@ def compact(table: Table, row_id: str, target_bytes: int = TARGET_FILE_BYTES) ->
     if not plan:
         return
     # One short row per partition, so the calendar bounds this broadcast.
-    numbering = list(zip(plan, plan.values(), itertools.accumulate(plan.values(), initial=0)))
-    file_ranges = table.spark.createDataFrame(numbering, f"{column} string, _files int, _first_file int")
+    counts = list(plan.values())
+    numbering = {column: pa.array([*plan], pa.string()), "_files": counts, "_end": list(itertools.accumulate(counts))}
+    file_ranges = table.spark.createDataFrame(pa.table(numbering))
 
     def into_files(rows: DataFrame) -> DataFrame:
         numbered = join_null_safe(rows, F.broadcast(file_ranges), [column])
-        file_number = F.col("_first_file") + F.pmod(F.hash(row_id), "_files")
-        return numbered.repartitionById(sum(plan.values()), file_number).select(rows.columns)
+        file_number = F.col("_end") - 1 - F.pmod(F.hash(row_id), "_files")
+        return numbered.repartitionById(sum(counts), file_number.cast("int")).select(rows.columns)
 
     table.rewrite(table.read(plan), plan, into_files)

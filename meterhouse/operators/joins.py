@@ -4,12 +4,15 @@ import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from meterhouse.session import broadcast_limit, checkpointed
 
+_SALT_COUNTS = pa.schema({"_key_hash": pa.int64(), "_salts": pa.int32()})
+
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name; a column that a frame lacks is null there."""
@@ -68,9 +71,8 @@ def salted_join(
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     hottest = facts.groupBy(key_hash).count().orderBy(F.desc("count")).take(tasks)
     total = sum(count for _, count in hottest)
-    salt_counts = spark.createDataFrame(
-        [(key, math.ceil(tasks * count / total)) for key, count in hottest], "_key_hash bigint, _salts int"
-    )
+    shares = [{"_key_hash": key, "_salts": math.ceil(tasks * count / total)} for key, count in hottest]
+    salt_counts = spark.createDataFrame(pa.Table.from_pylist(shares, _SALT_COUNTS))
 
     def with_salts(rows: DataFrame) -> DataFrame:
         return rows.select("*", key_hash).join(F.broadcast(salt_counts), "_key_hash", "left")

@@ -1,7 +1,7 @@
 """Repeatable ways of merging new rows into a stored table.
 
-Each can be run again after a stop without losing or repeating rows, which is what makes a
-`foreachBatch` sink exactly-once. Only the partitions that the new rows touch are read or rewritten.
+They compare with what is stored, so running one again after a stop loses and repeats no row. That is
+what makes a `foreachBatch` sink exactly-once. Only partitions that the changes touch are rewritten.
 """
 
 from collections.abc import Callable, Sequence
@@ -56,7 +56,8 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
 def exchange(table: Table, outgoing: DataFrame, incoming: DataFrame, key: Sequence[str]) -> None:
     """Take the stored rows with `outgoing`'s keys out and put `incoming` in.
 
-    Usually nothing goes out, and this is a plain append. `outgoing` must hold the partition column.
+    Usually nothing goes out, and this is a plain append. `outgoing` must hold the partition column, and
+    `incoming` nothing that stays stored.
     """
     losing = partitions_of(outgoing, table.partition_by)
     if not losing:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.times import utc_week
 from meterhouse.lake.events import ARRIVAL_ORDER, with_event_time
-from meterhouse.session import cached
+from meterhouse.session import cached, checkpointed
 from meterhouse.sources.merges import exchange
 from meterhouse.sources.tables import Table
 from meterhouse.streaming.runner import appender
@@ -89,7 +89,7 @@ class EventStore:
         with cached(firsts):
             added = self.table.typed(firsts.where(self._keep).withColumn("week", utc_week(self._time)))
             any_displaced = batch_id > 0 and firsts.where("displaces").count() > 0
-            displaced = stored.join(firsts, "event_id", "left_semi") if any_displaced else stored.limit(0)
+            displaced = checkpointed(stored.join(firsts, "event_id", "left_semi")) if any_displaced else stored.limit(0)
             if before_storing:
                 before_storing(EventChanges(stored, added, displaced, self._time, is_first=batch_id == 0))
             if any_displaced:
