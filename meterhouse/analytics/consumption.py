@@ -91,11 +91,15 @@ def energy_by_asset_type(silver: DataFrame, metadata: DataFrame, assets: DataFra
         .groupBy("asset_id", time.alias("time"))
         .agg(F.count("*").alias("readings"), exact_sum("power_kw").alias("energy"))
     )
-    on_record = F.when(F.col("valid_from").isNotNull(), F.struct(*kind)).otherwise(F.col("registered"))
-    return (
+    described = (
         join_latest(usage, changes, "asset_id", "time", "valid_from")
-        .join(assets.select("asset_id", F.struct(*kind).alias("registered")), "asset_id", "left")
-        .groupBy(utc_date("time").alias("date"), *(on_record[name].alias(name) for name in kind))
+        .groupBy("asset_id", utc_date("time").alias("date"), F.isnotnull("valid_from").alias("is_described"), *kind)
+        .agg(F.sum("readings").alias("readings"), exact_sum("energy").alias("energy"))
+    )
+    on_record = F.when(F.col("is_described"), F.struct(*kind)).otherwise(F.col("registered"))
+    return (
+        described.join(assets.select("asset_id", F.struct(*kind).alias("registered")), "asset_id", "left")
+        .groupBy("date", *(on_record[name].alias(name) for name in kind))
         .agg(
             F.sum("readings").alias("reading_count"),
             F.count_distinct("asset_id").alias("asset_count"),

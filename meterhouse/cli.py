@@ -18,6 +18,7 @@ from meterhouse.sources.database import Database
 from meterhouse.sources.landing import Landing
 from meterhouse.warehouse.model import Warehouse
 from meterhouse.warehouse.relational import publish_all
+from meterhouse.warehouse.star import build_star
 
 
 def list_queries(_args: argparse.Namespace) -> None:
@@ -64,7 +65,16 @@ def cycle(args: argparse.Namespace) -> None:
     spark = build_session()
     database = Database.configured(spark, args.warehouse) if args.publish else None
     job = RefreshCycle(Lake(spark, args.lake), Warehouse(spark, args.warehouse), database)
-    job.run(_messages(spark, args), Landing(spark, args.landing).registers(), datetime.now(UTC), args.incremental)
+    messages = None if args.no_ingest else _messages(spark, args)
+    job.run(messages, Landing(spark, args.landing).registers(), datetime.now(UTC), args.incremental)
+
+
+def build(args: argparse.Namespace) -> None:
+    """Build all warehouse tables from the lake's silver table and the landed registers and events."""
+    spark = build_session()
+    landing, lake, warehouse = Landing(spark, args.landing), Lake(spark, args.lake), Warehouse(spark, args.warehouse)
+    with lake.locked():
+        build_star(warehouse, landing.registers(), lake.silver.read(), landing.read("device_events"), datetime.now(UTC))
 
 
 def publish(args: argparse.Namespace) -> None:
@@ -127,10 +137,13 @@ def _parser() -> argparse.ArgumentParser:
     arguments.add_argument("--once", action="store_true", help="stop after the messages that are available")
 
     arguments = command("cycle", cycle, "landing", "lake", "warehouse")
-    arguments.add_argument("--kafka", **kafka)
+    source = arguments.add_mutually_exclusive_group()
+    source.add_argument("--kafka", **kafka)
+    source.add_argument("--no-ingest", action="store_true", help="leave the messages to a running `ingest`")
     arguments.add_argument("--incremental", action="store_true", help="redo only the dates that have changed")
     arguments.add_argument("--publish", action="store_true", help="also load the configured database")
 
+    command("build", build, "landing", "lake", "warehouse")
     command("publish", publish, "warehouse")
 
     arguments = command("backfill", backfill, "lake")

@@ -18,6 +18,9 @@ def is_high_severity() -> Column:
 
 
 def with_event_time(deliveries: DataFrame) -> DataFrame:
+    """Events from the streamed event table have their `event_time` already and pass unchanged."""
+    if "event_time" in deliveries.columns:
+        return deliveries
     return deliveries.withColumn("event_time", parse_event_time("timestamp_text"))
 
 

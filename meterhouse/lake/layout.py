@@ -32,8 +32,8 @@ class Lake:
     def gold(self) -> Gold:
         return Gold(self.spark, f"{self.root}/gold")
 
-    def locked(self, expiry: timedelta = timedelta(hours=12)) -> AbstractContextManager[None]:
-        """Keep other scheduled jobs out of the lake for one block, which must take less than `expiry`."""
+    def locked(self, expiry: timedelta = timedelta(minutes=10)) -> AbstractContextManager[None]:
+        """Keep other scheduled jobs out of the lake for one block, or until `expiry` after a crash."""
         return exclusive_lock(self.spark, f"{self.root}/locks", expiry)
 
     def checkpoint(self, stream: str) -> str:

@@ -38,15 +38,17 @@ class RefreshCycle:
     database: Database | None = None
     retry_delay: timedelta = timedelta(minutes=1)
 
-    def run(self, messages: DataFrame, registers: Registers, as_of: datetime, incremental: bool = False) -> None:
+    def run(self, messages: DataFrame | None, registers: Registers, as_of: datetime, incremental: bool = False) -> None:
         """Run one cycle, or raise `LockHeld` if another is still at work on this lake.
 
         An `incremental` cycle redoes only the event dates whose silver files have changed since the last
         complete cycle, so its cost does not grow with history. Run a full one after the registers change.
+        Pass no `messages` if another application runs the two streams.
         """
         spark, silver = self.lake.spark, self.lake.silver
         with self.lake.locked():
-            self._attempt("ingest", lambda: catch_up(messages, self.lake))
+            if messages is not None:
+                self._attempt("ingest", lambda: catch_up(messages, self.lake))
             # Taken before silver is read, so files that a running stream adds meanwhile count as changes.
             present = fingerprints(silver)
             dates = self._changed_dates(present) if incremental else None

@@ -14,6 +14,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # No result depends on these settings, so the library also runs in a session built elsewhere.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",

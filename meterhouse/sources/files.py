@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import threading
 import time
 from collections.abc import Iterator
 from contextlib import closing, contextmanager, suppress
@@ -50,17 +51,27 @@ def write_note(spark: SparkSession, path: str, value: Any) -> None:
 def exclusive_lock(spark: SparkSession, folder: str, expiry: timedelta) -> Iterator[None]:
     """Hold a lock file in `folder` for one block, or raise `LockHeld`.
 
-    A lock older than `expiry` was left by a run that died. It stays where it is and the next number
-    is taken instead, so two runs that both find it cannot both take over.
+    The holder keeps renewing the file, so one that is older than `expiry` was left by a run that died.
+    It stays where it is and the next number is taken, so two runs that find it cannot both take over.
     """
     for number in itertools.count():
         system, own_lock = _locate(spark, f"{folder}/{number}.lock")
         if system.createNewFile(own_lock):
             break
-        taken_at = system.getFileStatus(own_lock).getModificationTime() / 1000
-        if time.time() - taken_at < expiry.total_seconds():
+        renewed_at = system.getFileStatus(own_lock).getModificationTime() / 1000
+        if time.time() - renewed_at < expiry.total_seconds():
             raise LockHeld(f"Another run holds {folder}/{number}.lock")
+    released = threading.Event()
+
+    def keep_renewing() -> None:
+        while not released.wait(expiry.total_seconds() / 10):
+            system.create(own_lock, True).close()
+
+    renewal = threading.Thread(target=keep_renewing, daemon=True)
+    renewal.start()
     try:
         yield
     finally:
+        released.set()
+        renewal.join()
         system.delete(own_lock, False)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.sources import files
 
+KAFKA_FORMAT = "kafka"
 # A message id holds the partition in its high bits and the offset in the low ones.
 _OFFSET_BITS = 48
 
@@ -29,7 +30,7 @@ def subscribe(spark: SparkSession, brokers: str, topic: str, options: Mapping[st
     Needs Spark's Kafka connector on the class path. `options` go to the connector.
     """
     settings = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "latest"}
-    return from_kafka_records(spark.readStream.load(format="kafka", **(settings | dict(options or {}))))
+    return from_kafka_records(spark.readStream.load(format=KAFKA_FORMAT, **(settings | dict(options or {}))))
 
 
 def from_latest(stream: DataFrame, backlog: DataFrame, checkpoint_path: str) -> DataFrame:
@@ -61,4 +62,4 @@ def write_lines(messages: DataFrame, path: str) -> None:
 def publish(messages: DataFrame, brokers: str, topic: str) -> None:
     """Send the payloads to a Kafka topic, at least once. Needs Spark's Kafka connector."""
     records = messages.select(F.col("payload").alias("value"))
-    records.write.save(format="kafka", **{"kafka.bootstrap.servers": brokers, "topic": topic})
+    records.write.save(format=KAFKA_FORMAT, mode="append", **{"kafka.bootstrap.servers": brokers, "topic": topic})

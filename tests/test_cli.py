@@ -47,5 +47,10 @@ def test_from_messages_to_a_report_with_maintenance_in_between(spark, run, tmp_p
     run("compact", lake)
     assert len(data_files(Lake(spark, str(lake)).silver.path)) == 1
     run("backfill", lake, "2024-03-18", "2024-03-18")
-    run("cycle", landing, lake, warehouse)
+    deliver(landing, "telemetry_messages", [message(json.dumps(fields))])
+    run("cycle", landing, lake, warehouse, "--no-ingest")
     assert "|pump    |1.24 " in run("run", "top_energy_assets", warehouse)
+    run("cycle", landing, lake, warehouse, "--incremental")
+    assert "|pump    |1.86 " in run("run", "top_energy_assets", warehouse)
+    run("build", landing, lake, warehouse)
+    assert "|620.0 " in run("run", "asset_latest_health", warehouse, "--asset-id", "pump")

@@ -9,11 +9,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterhouse.catalog import queries_of
+from meterhouse.lake.events import first_events
 from meterhouse.lake.layout import Lake
 from meterhouse.sources.landing import Landing
-from meterhouse.sources.topics import from_kafka_records, from_latest
+from meterhouse.sources.topics import from_latest
 from meterhouse.streaming import queries
 from meterhouse.streaming.aggregates import untimely_table
+from meterhouse.streaming.event_store import event_table
 from meterhouse.streaming.feeds import set_aside_table
 from meterhouse.streaming.silences import SilenceMonitor
 from meterhouse.streaming.telemetry import start_bronze, start_silver
@@ -172,10 +174,7 @@ def test_a_subscription_skips_the_backlog_once_and_then_misses_nothing(spark, tm
     assert_same(tuples(lake.silver.read(), "asset_id"), [("while stopped",), ("later still",)])
 
 
-def test_kafka_records_become_messages_with_distinct_ids(spark):
-    records = spark.sql(
-        "VALUES (0, 7L, binary('é')), (1, 7L, NULL), (1, 8L, binary('{}')) AS records(partition, offset, value)"
-    )
-    messages = from_kafka_records(records)
-    assert messages.columns == ["message_id", "payload", "ingestion_timestamp"]
-    assert tuples(messages, "message_id", "payload") == [(7, "é"), (2**48 + 7, None), (2**48 + 8, "{}")]
+def test_the_streamed_event_table_can_feed_the_batch_jobs(spark, odd_dir, tmp_path):
+    streamed = queries.device_event_ingest_stream(spark, odd_dir, str(tmp_path))
+    events = first_events(event_table(spark, str(tmp_path / "events")).read())
+    assert_same(tuples(events, "event_id", "event_time"), tuples(streamed, "event_id", "event_time"))

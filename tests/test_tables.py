@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -104,6 +105,13 @@ def test_a_lock_admits_one_holder_and_is_released_after_a_failure(spark, tmp_pat
         pass
 
 
+def test_a_live_holder_keeps_its_lock_beyond_the_expiry(spark, tmp_path):
+    with exclusive_lock(spark, str(tmp_path), timedelta(seconds=2)):
+        time.sleep(2.5)
+        with pytest.raises(LockHeld), exclusive_lock(spark, str(tmp_path), timedelta(seconds=2)):
+            pass
+
+
 def test_an_expired_lock_is_passed_over_by_one_successor_only(spark, tmp_path):
     abandoned = tmp_path / "0.lock"
     abandoned.touch()
