@@ -3,6 +3,7 @@
 Null keys form groups, so readings without a readable time are kept under the null date.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -10,9 +11,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.measures import exact_sum
+from meterhouse.functions.measures import exact_mean, exact_sum
 from meterhouse.functions.times import hour_of_day, hour_start, utc_date
-from meterhouse.session import cached, run_together
+from meterhouse.session import run_together
 from meterhouse.sources.tables import Partitions, Table, in_partitions, partitions_of
 
 PLACE = {"site_id": "string", "building_id": "string", "asset_id": "string"}
@@ -37,56 +38,47 @@ class Gold:
         return Table(self.spark, f"{self.path}/{name}", schema, partition_by="date", sort_by=("site_id",))
 
 
-def asset_hours(silver: DataFrame) -> DataFrame:
-    """Sums and counts per asset and event hour: the one pass over silver that all three rollups share."""
-    measures = ["power_kw", *ENVIRONMENT.values()]
-    return (
-        silver.groupBy(hour_start("event_time").alias("hour_start"), *PLACE)
-        .agg(
-            F.count("*").alias("reading_count"),
-            *(exact_sum(measure).alias(f"{measure}_sum") for measure in measures),
-            *(F.count(measure).alias(f"{measure}_count") for measure in measures),
-        )
-        .withColumns({"date": utc_date("hour_start").cast("string"), "hour": hour_of_day("hour_start")})
+def _per_hour(silver: DataFrame, keys: Iterable[str], aggregates: dict[str, Column]) -> DataFrame:
+    """Groups by the hour as a number; only the groups are given their date as text."""
+    hours = silver.groupBy(hour_start("event_time").alias("start"), *keys)
+    return hours.agg(*(value.alias(name) for name, value in aggregates.items())).select(
+        utc_date("start").cast("string").alias("date"), hour_of_day("start").alias("hour"), *keys, *aggregates
     )
 
 
-def hourly_energy(hours: DataFrame) -> DataFrame:
+def hourly_energy(silver: DataFrame) -> DataFrame:
     """`total_energy_kwh` is the plain sum of kW samples, which is true kWh only at one reading an hour.
 
     `meterhouse.analytics.consumption.time_weighted_energy` is independent of the reporting rate.
     """
-    total = F.col("power_kw_sum")
-    mean = F.try_divide(total, "power_kw_count")
-    return hours.select("date", "hour", *PLACE, total.alias("total_energy_kwh"), mean.alias("avg_power_kw"))
+    return _per_hour(silver, PLACE, {"total_energy_kwh": exact_sum("power_kw"), "avg_power_kw": exact_mean("power_kw")})
 
 
-def daily_utilization(hours: DataFrame) -> DataFrame:
+def daily_utilization(silver: DataFrame) -> DataFrame:
     """Readings per asset and date, in any operating mode."""
-    return hours.groupBy("date", *PLACE).agg(F.sum("reading_count").alias("reading_count"))
+    days = silver.groupBy(utc_date("event_time").alias("date"), *PLACE).agg(F.count("*").alias("reading_count"))
+    return days.withColumn("date", F.col("date").cast("string"))
 
 
-def avg_environment(hours: DataFrame) -> DataFrame:
+def avg_environment(silver: DataFrame) -> DataFrame:
     """Means per site and hour. Every reading weighs the same, so busy assets count more."""
-
-    def mean(measure: str) -> Column:
-        return F.try_divide(exact_sum(f"{measure}_sum"), F.sum(f"{measure}_count"))
-
-    by_site = hours.groupBy("date", "hour", "site_id")
-    return by_site.agg(*(mean(measure).alias(name) for name, measure in ENVIRONMENT.items()))
+    return _per_hour(silver, ["site_id"], {name: exact_mean(measure) for name, measure in ENVIRONMENT.items()})
 
 
 ROLLUPS = {"hourly_energy": hourly_energy, "daily_utilization": daily_utilization, "avg_environment": avg_environment}
 
 
 def refresh(silver: DataFrame, gold: Gold, updated_at: datetime, dates: Partitions | None = None) -> None:
-    """Recompute the gold tables from silver: wholly, or only `dates`, leaving the others as stored."""
+    """Recompute the gold tables from silver: wholly, or only `dates`, leaving the others as stored.
+
+    Each rollup scans just its own few columns, which costs less than caching a shared intermediate.
+    """
 
-    def store(name: str, hours: DataFrame) -> None:
-        gold.table(name).overwrite(ROLLUPS[name](hours).withColumn("updated_at", F.lit(updated_at)), dates)
+    def store(name: str) -> None:
+        rows = ROLLUPS[name](silver.where(in_partitions("date", dates)))
+        gold.table(name).overwrite(rows.withColumn("updated_at", F.lit(updated_at)), dates)
 
-    with cached(asset_hours(silver.where(in_partitions("date", dates)))) as hours:
-        run_together(gold.spark, *(partial(store, name, hours) for name in ROLLUPS))
+    run_together(gold.spark, *(partial(store, name) for name in ROLLUPS))
 
 
 def dates_touched(silver: DataFrame, since: datetime) -> list[str | None]:

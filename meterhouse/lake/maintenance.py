@@ -26,7 +26,7 @@ def _files_by_partition(table: Table) -> GroupedData:
     """The table's data files, from the listing alone; none is opened."""
     column = table.partition_by
     schema = f"path string, modificationTime timestamp, length bigint, content binary, {column} string"
-    if not files.exists(table.spark, table.path):
+    if not any(name.startswith(f"{column}=") for name in files.child_names(table.spark, table.path)):
         return table.spark.createDataFrame([], schema).groupBy(column)
     return table.spark.read.format("binaryFile").schema(schema).load(table.path).groupBy(column)
 

@@ -28,8 +28,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def child_names(spark: SparkSession, folder: str) -> set[str]:
+    """The names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)
-    return {status.getPath().getName() for status in system.listStatus(location)}
+    return {status.getPath().getName() for status in system.listStatus(location)} if system.exists(location) else set()
 
 
 def read_note(spark: SparkSession, path: str) -> Any:

@@ -74,7 +74,7 @@ def reconcile(table: Table, outdated: DataFrame, recomputed: DataFrame) -> None:
         table.append(recomputed)
         return
     columns = list(table.schema)
-    with cached(table.typed(outdated)) as before, cached(table.typed(recomputed)) as after:
-        outgoing = join_null_safe(before, after, columns, "left_anti")
-        incoming = join_null_safe(after, before, columns, "left_anti")
-        exchange(table, outgoing, incoming, columns)
+    before, after = table.typed(outdated), table.typed(recomputed)
+    signed = before.withColumn("_change", F.lit(-1)).union(after.withColumn("_change", F.lit(1)))
+    with cached(signed.groupBy(columns).agg(F.sum("_change").alias("_change")).where("_change != 0")) as changes:
+        exchange(table, changes.where("_change < 0"), changes.where("_change > 0"), columns)

@@ -136,8 +136,9 @@ class Table:
 
     def _scan(self, partitions: Partitions | None = None) -> DataFrame:
         """Given partitions, Spark does not even list the files of the others."""
-        paths = [self.path] if files.exists(self.spark, self.path) else []
-        if paths and partitions is not None:
+        if partitions is None:
+            paths = [self.path] if files.exists(self.spark, self.path) else []
+        else:
             present = self._folders(partitions) & files.child_names(self.spark, self.path)
             paths = [f"{self.path}/{folder}" for folder in sorted(present)]
         if not paths:

@@ -136,8 +136,8 @@ def energy_warehouse_load(
     landing, folder = Landing(spark, data_dir), output_folder(spark, output_dir)
     warehouse, database = Warehouse(spark, folder), database or Database.configured(spark, folder)
     hourly_energy = gold.Gold(spark, f"{folder}/gold").table("hourly_energy")
-    hours = gold.asset_hours(refine(landing.read("readings")))
-    hourly_energy.overwrite(gold.hourly_energy(hours).withColumn("updated_at", F.lit(as_of)))
+    hours = gold.hourly_energy(refine(landing.read("readings")))
+    hourly_energy.overwrite(hours.withColumn("updated_at", F.lit(as_of)))
 
     stored = hourly_energy.read()
     run_together(

@@ -54,7 +54,7 @@ def test_refreshing_touched_dates_equals_a_full_refresh_and_spares_the_rest(spar
 
     assert len(spared) == 3 and spared <= data_files(tmp_path)
     for name, rollup in gold.ROLLUPS.items():
-        assert_same(tuples(tables.table(name).read().drop("updated_at")), tuples(rollup(gold.asset_hours(silver))))
+        assert_same(tuples(tables.table(name).read().drop("updated_at")), tuples(rollup(silver)))
 
 
 def test_replaying_any_earlier_load_counts_nothing_twice(spark, tmp_path):

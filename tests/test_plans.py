@@ -105,6 +105,13 @@ def test_a_stage_is_retried_once_and_then_blocks_the_next(landing, cycle, monkey
     assert cycle.warehouse.table(FACT_ENERGY).exists() == (failures == 1)
 
 
+def test_a_cycle_and_compaction_work_before_the_first_message(landing, cycle):
+    maintenance.compact(cycle.lake.silver, "telemetry_id")
+    run(cycle, landing)
+    maintenance.compact(cycle.lake.silver, "telemetry_id")
+    assert cycle.warehouse.table(FACT_ENERGY).read().isEmpty()
+
+
 def test_only_one_cycle_runs_at_a_time(landing, cycle):
     with cycle.lake.locked(), pytest.raises(LockHeld):
         run(cycle, landing, "2024-03-18T10:00:00Z")
