@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import join_totals
-from meterhouse.session import checkpointed
+from meterhouse.session import step_saver
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -16,11 +16,11 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Roots themselves and nodes without links have no row.
     """
-    ends = links.columns
+    save, ends = step_saver(links.sparkSession), links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = checkpointed(edges.where(F.col("node") != F.col("root")).distinct())
+    edges = save(edges.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = save(_small_star(_large_star(edges)))
     return edges
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.times import SECOND, time_slot
 from meterhouse.operators.joins import join_totals
 from meterhouse.operators.ranking import running_totals
-from meterhouse.session import checkpointed
+from meterhouse.session import checkpointed, step_saver
 
 # A scope with more appearances than this is iterated across the cluster instead of inside one task.
 TASK_ROW_LIMIT = 1_000_000
@@ -52,10 +52,13 @@ def precedence_rank(
 
 
 def _solve_in_tasks(appearances: DataFrame, damping: float, steps: int) -> DataFrame:
+    """Iterate each small scope in memory, which saves a series of shuffles per step."""
+
     def solve(scope: pa.Table) -> pa.Table:
         scope = scope.sort_by([("slot", "ascending"), ("time", "ascending")])
         members = scope["member"].combine_chunks().dictionary_encode()
         member, slot, time = members.indices.to_numpy(), scope["slot"].to_numpy(), scope["time"].to_numpy()
+        # The rows that are later than a row in its slot lie from `first_later` until `slot_end`.
         instant = np.cumsum(np.r_[True, (np.diff(slot) != 0) | (np.diff(time) != 0)])
         first_later, slot_end = np.searchsorted(instant, instant, "right"), np.searchsorted(slot, slot, "right")
         earlier = np.searchsorted(instant, instant) - np.searchsorted(slot, slot)
@@ -72,8 +75,10 @@ def _solve_in_tasks(appearances: DataFrame, damping: float, steps: int) -> DataF
 
 
 def _solve_on_cluster(appearances: DataFrame, damping: float, steps: int, tolerance: float) -> DataFrame:
+    """The same iteration as joins and running totals, with its lineage cut after every step."""
+    save = step_saver(appearances.sparkSession)
     earlier = _spread_over_slots(appearances, appearances.withColumn("amount", F.lit(1)))
-    weights = checkpointed(
+    weights = save(
         earlier.groupBy("scope", "member").agg(
             F.greatest(F.sum("earlier"), F.lit(1)).alias("out_edges"), F.lit(1.0).alias("weight")
         )
@@ -83,7 +88,7 @@ def _solve_on_cluster(appearances: DataFrame, damping: float, steps: int, tolera
         received = _spread_over_slots(appearances, appearances.join(per_edge, "member"))
         updated = received.groupBy("member").agg((1 + damping * F.sum("later")).alias("weight"))
         previous = weights.select("scope", "member", "out_edges", F.col("weight").alias("previous"))
-        weights = checkpointed(previous.join(updated, "member"))
+        weights = save(previous.join(updated, "member"))
         if weights.where(F.abs(F.col("previous") / F.col("weight") - 1) > tolerance).isEmpty():
             break
     return weights.select("scope", "member", "weight")

@@ -1,5 +1,6 @@
 """The Spark session, its shared working folder, and helpers for jobs of several actions."""
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -62,6 +63,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def step_saver(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """A function that stores one step of an iteration and reads it back; the last two steps stay readable.
+
+    A checkpoint would hand on Spark's size estimate, which every join multiplies, until planning spends
+    minutes on numbers of a million digits. A written table has its true size.
+    """
+    folder = output_folder(spark)
+    paths = itertools.cycle([f"{folder}/even", f"{folder}/odd"])
+
+    def save(rows: DataFrame) -> DataFrame:
+        path = next(paths)
+        rows.write.parquet(path, "overwrite")
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return save
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for the actions of one block. Lineage stays, so lost blocks are recomputed."""

@@ -6,12 +6,15 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterhouse.analytics import estimates, queries
+from meterhouse.analytics.patterns import message_patterns
+from meterhouse.lake.events import first_events
 from meterhouse.schemas import MEASURES, SITES
 from tests.odd_tables import odd_tables
-from tests.support import assert_same, event, frame, reading, records, tuples, utc, write_landing
+from tests.support import assert_same, event, events_frame, frame, reading, records, tuples, utc, write_landing
 
 
 def valid(readings):
@@ -83,3 +86,12 @@ def test_the_asset_that_faults_first_is_the_likely_source(spark, tmp_path):
     )
     expected = [("source", "north", 1.85 / 2.85), ("follower", "north", 1 / 2.85)]
     assert_same(tuples(queries.fault_source_rank(spark, data_dir)), expected)
+
+
+@pytest.mark.parametrize(("baskets", "needed"), [(20, 5), (700, 7), (701, 8)])
+def test_a_pattern_needs_five_baskets_and_one_percent_of_all(spark, baskets, needed):
+    contents = [["b", "a", "a"]] * needed + [["a", "c"]] * (needed - 1)
+    contents += [[f"rare {number}"] for number in range(baskets - len(contents))] + [[None]]
+    rows = [event(asset_id=str(asset), message=text) for asset, texts in enumerate(contents) for text in texts]
+    found = message_patterns(first_events(events_frame(spark, rows)))
+    assert tuples(found) == [(["a", "b"], needed, needed / baskets)]

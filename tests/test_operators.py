@@ -217,6 +217,11 @@ def test_components_of_a_long_chain_and_random_links(spark):
     assert_same(tuples(found), roots_by_search(links).items())
 
 
+def test_a_component_that_needs_many_passes(spark):
+    roots = component_roots(spark.range(20_000).selectExpr("id", "id + 1 AS next"))
+    assert tuples(roots.groupBy("root").count()) == [(0, 20_000)]
+
+
 def rank_by_linear_algebra(appearances, damping):
     edges = Counter(
         ((later[0], later[2]), (earlier[0], earlier[2]))
