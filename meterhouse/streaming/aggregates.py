@@ -42,6 +42,7 @@ ASSET_STATES = {
     "bucket": "int",
 }
 QUALITY_METRICS = {
+    "suite": "string",
     "hour": "timestamp",
     "column_name": "string",
     "rule": "string",
@@ -89,20 +90,22 @@ def start_sliding_environment(
     table_path: str,
     checkpoint_path: str,
     interval: str | None = DEFAULT_INTERVAL,
-    disorder: timedelta = DAY,
+    disorder: timedelta | None = DAY,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Track each site's temperature and humidity over an hour that slides by 15 minutes.
 
     Whether a reading is on time depends on its own arrival time, not on the watermark, and a second
     stream stores those that are not. The watermark only frees state. It drops nothing as long as
-    no batch holds arrivals more than `disorder` older than those of earlier batches.
+    no batch holds arrivals more than `disorder` older than those of earlier batches. With `None`
+    there is no watermark, and batches may come in any order.
     """
     spark, usable = readings.sparkSession, timed(refine(readings))
     on_time = micros_between("event_time", "ingestion_timestamp").between(-micros(MAX_AHEAD), micros(MAX_LATE))
+    timely = usable.where(on_time)
+    if disorder is not None:
+        timely = timely.withWatermark("event_time", f"{(MAX_AHEAD + MAX_LATE + disorder) // SECOND} seconds")
     windows = (
-        usable.where(on_time)
-        .withWatermark("event_time", f"{(MAX_AHEAD + MAX_LATE + disorder) // SECOND} seconds")
-        .groupBy("site_id", F.window("event_time", "1 hour", "15 minutes"))
+        timely.groupBy("site_id", F.window("event_time", "1 hour", "15 minutes"))
         .agg(
             F.count("*").alias("reading_count"),
             F.avg(plausible("temperature")).alias("avg_temperature"),
@@ -153,9 +156,10 @@ def start_quality_monitor(
     readings: DataFrame, suite: Suite, table_path: str, checkpoint_path: str, interval: str | None = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Count the failures of each rule per arrival hour. State is one row per hour; failures stop nothing."""
-    counts = suite.tally(readings, hour_start("ingestion_timestamp").alias("hour")).withColumn("week", utc_week("hour"))
+    counts = suite.tally(readings, hour_start("ingestion_timestamp").alias("hour"))
+    metrics = counts.withColumns({"suite": F.lit(suite.name), "week": utc_week("hour")})
     table = quality_table(readings.sparkSession, table_path)
-    return _start_upserts(counts, table, ["hour", "column_name", "rule"], checkpoint_path, interval)
+    return _start_upserts(metrics, table, ["suite", "hour", "column_name", "rule"], checkpoint_path, interval)
 
 
 def _start_upserts(

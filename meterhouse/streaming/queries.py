@@ -90,7 +90,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str, output_dir: str |
     path, checkpoint = _paths(spark, output_dir, "quality_metrics")
     readings = Landing(spark, data_dir).stream("readings")
     aggregates.start_quality_monitor(readings, telemetry_suite(), path, checkpoint, interval=None).awaitTermination()
-    return aggregates.quality_table(spark, path).read().drop("rule", "week")
+    return aggregates.quality_table(spark, path).read().drop("suite", "rule", "week")
 
 
 def stream_fault_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from meterhouse.lake.layout import Lake
 from meterhouse.sources.landing import Landing
 from meterhouse.sources.topics import from_latest
 from meterhouse.streaming import queries
-from meterhouse.streaming.aggregates import untimely_table
+from meterhouse.streaming.aggregates import environment_table, start_sliding_environment, untimely_table
 from meterhouse.streaming.event_store import event_table
 from meterhouse.streaming.feeds import set_aside_table
 from meterhouse.streaming.silences import SilenceMonitor
@@ -162,6 +162,15 @@ def test_untimely_readings_are_set_aside_and_the_others_fall_in_four_windows(spa
     assert_same(tuples(set_aside, "event_time"), [(utc(f"2024-03-01 {time}"),) for time in untimely])
 
 
+def test_without_a_watermark_windows_take_batches_in_any_order(spark, tmp_path):
+    landing, path = Landing(spark, str(tmp_path / "in")), str(tmp_path / "windows")
+    for day in ("2024-03-01", "2024-04-01", "2024-03-01"):
+        deliver(landing.folder, "readings", [reading(f"{day}T00:00:00Z", ingestion_timestamp=utc(day))])
+        for query in start_sliding_environment(landing.stream("readings"), path, f"{path}-state", None, disorder=None):
+            query.awaitTermination()
+    assert_same(tuples(environment_table(spark, path).read(), "reading_count"), [(1,)] * 4 + [(2,)] * 4)
+
+
 def test_a_subscription_skips_the_backlog_once_and_then_misses_nothing(spark, tmp_path):
     landing, lake = Landing(spark, str(tmp_path / "in")), Lake(spark, str(tmp_path / "lake"))
     for asset in ("backlog", "while stopped", "later still"):

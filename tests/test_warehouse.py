@@ -103,10 +103,13 @@ def test_merging_the_same_edits_again_changes_nothing(spark, odd_dir, tmp_path):
     landing, warehouse = Landing(spark, odd_dir), model.Warehouse(spark, str(tmp_path))
     merged = tuples(queries.dim_building_merge(spark, odd_dir, warehouse.root).drop("outcome"))
     edits = landing.read("building_updates")
-    dimensions.merge_buildings(warehouse, edits, landing.read("sites"), utc("2025-01-01"))
-    assert_same(tuples(warehouse.table(model.DIM_BUILDING).read()), merged)
-    reasons = tuples(warehouse.rejected_edits(model.DIM_BUILDING, dict(edits.dtypes)).read(), "reject_reason")
+    rejected = warehouse.rejected_edits(model.DIM_BUILDING, dict(edits.dtypes))
+    reasons = tuples(rejected.read(), "reject_reason")
     assert set(reasons) == {("missing_id",), ("unknown_site",), ("too_long",)}
+    for again in (edits, edits.limit(0)):
+        dimensions.merge_buildings(warehouse, again, landing.read("sites"), utc("2025-01-01"))
+    assert_same(tuples(warehouse.table(model.DIM_BUILDING).read()), merged)
+    assert_same(tuples(rejected.read(), "reject_reason"), reasons)
 
 
 def test_reports_agree_between_feeds_and_warehouse_when_nothing_is_rejected(spark, tmp_path):
