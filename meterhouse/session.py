@@ -38,6 +38,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return max(spark._jconf.autoBroadcastJoinThreshold(), 0)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single machine may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -63,6 +67,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write `rows` to a new table in the shared folder and read it back, with column pruning and its true size."""
+    path = output_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def step_saver(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
     """A function that stores one step of an iteration and reads it back; the last two steps stay readable.
 

@@ -33,19 +33,32 @@ def child_names(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in system.listStatus(location)} if system.exists(location) else set()
 
 
-def read_note(spark: SparkSession, path: str) -> Any:
-    """The value in a small JSON control file. None if it is missing, or was cut off while being written."""
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority that Spark would assume for it."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        return None
-    with closing(system.open(location)) as stream, suppress(json.JSONDecodeError):
-        return json.loads(bytes(stream.readAllBytes()))
+    return system.makeQualified(location).toUri().toASCIIString()
 
 
-def write_note(spark: SparkSession, path: str, value: Any) -> None:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, location = _locate(spark, path)
     with closing(system.create(location, True)) as stream:
-        stream.write(json.dumps(value).encode())
+        stream.write(content)
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON control file. None if it is missing, or was cut off while being written."""
+    with suppress(json.JSONDecodeError):
+        return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
+
+
+def write_note(spark: SparkSession, path: str, value: Any) -> None:
+    write_bytes(spark, path, json.dumps(value).encode())
 
 
 @contextmanager
