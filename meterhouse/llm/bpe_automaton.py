@@ -44,11 +44,11 @@ class TokenAutomaton:
         family = [1] * size
         for left, _, merged in reversed(merges):
             family[left] += family[merged]
-        self._column, self._target, self._gaps = [0] * size, [START] * size, [array("H" if size < 1 << 16 else "I")]
+        self._column, self._target, self._gaps = [0] * size, [None] * size, [array("H" if size < 1 << 16 else "I")]
         spellings = {symbol: (symbol,) for symbol in sorted(set(range(size)) - {merged for *_, merged in merges})}
         family_end, taken = [0] * size, 0
         for symbol in spellings:
-            self._column[symbol] = taken
+            self._column[symbol], self._target[symbol] = taken, START
             family_end[symbol] = taken = taken + family[symbol]
         for left, right, merged in merges:
             if left not in spellings or right not in spellings or self.step(self._target[left], right) is None:
