@@ -56,9 +56,9 @@ def raw_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts[bounds] = True
     edges = np.flatnonzero(cuts)
     starts, lengths = edges[:-1], np.diff(edges)
-    single = (lengths == 1) | ((lengths <= 3) & (data.take(starts + 1, mode="clip") < ord("A")))
-    spaced = np.flatnonzero(single[:-2] & single[1:-1] & single[2:])
-    spaced = spaced[np.searchsorted(bounds, starts[spaced], "right") == np.searchsorted(bounds, starts[spaced + 2], "right")]
+    second, text = data.take(starts + 1, mode="clip"), ragged.owners(np.searchsorted(edges, bounds))
+    alone, closing = ((lengths == 1) | ((lengths <= 3) & (second < limit)) for limit in (ord("!"), ord("A")))
+    spaced = np.flatnonzero(alone[:-2] & alone[1:-1] & closing[2:] & (text[:-2] == text[2:]))
     cuts[starts[spaced + 1]] = cuts[starts[spaced + 2]] = False
     extra = (lengths - 1) // _LONGEST_WORD_BYTES
     starts, extra = starts[extra > 0], extra[extra > 0]
