@@ -90,12 +90,12 @@ class SimHash:
 
     def spanning_links(self, fingerprints: DataFrame) -> DataFrame:
         """Pairs (fingerprint, root) that connect a column of distinct fingerprints exactly as all their links do."""
-        spark, settled = fingerprints.sparkSession, []
-        pending, masks = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0]
+        pending, masks, settled = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
         while masks:
-            steps = [{"mask": mask, "finer": new} for mask in masks for new in _finer_masks(mask, self.max_distance + 1)]
-            cells = pending.join(spark.createDataFrame(pa.Table.from_pylist(steps)), "mask")
-            cells = cells.selectExpr("fingerprint", "finer AS mask", "fingerprint & finer AS value")
+            finer = {mask: ", ".join(f"{new}L" for new in _finer_masks(mask, self.max_distance + 1)) for mask in masks}
+            choices = ", ".join(f"{mask}L, array({finer[mask]})" for mask in masks)
+            cells = pending.selectExpr("fingerprint", f"explode(map({choices})[mask]) AS mask")
+            cells = cells.selectExpr("*", "fingerprint & mask AS value")
             # Two routes can lead to one mask, which would repeat its fingerprints.
             cells = stored(cells.distinct()) if settled else cells
             crowded = cells.groupBy(*_CELL).count().where(F.col("count") > self.cell_size).drop("count")
