@@ -8,6 +8,7 @@ text's words pass that boundary then gives its score.
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,14 +36,16 @@ _WITNESS_SHARE, _CERTAIN_EVIDENCE = 0.4, 20
 class Training:
     """Of each label, at most `max_texts` whole texts of at most `max_bytes` together are learned from.
 
-    Each of the `passes` adds the `negatives` clean words that the machine so far finds most insulting.
+    Each of the `passes` adds the `negatives` clean words that the machine so far finds most insulting. It also
+    learns from `disguises`: insults with a stray character inserted, which teach it to forgive a gap in full.
     """
 
     max_texts: int = 20_000
     max_bytes: int = 8 << 20
     kernel: SubsequenceKernel = SubsequenceKernel()
-    landmarks: int = 768
+    landmarks: int = 512
     positives: int = 4000
+    disguises: int = 1000
     negatives: int = 1500
     passes: int = 3
     cost: float = 5.0
@@ -139,26 +142,33 @@ class _Bags:
         chosen = np.unique(self._toxic_members[offered > np.minimum(_WITNESS_SHARE * best, _CERTAIN_EVIDENCE)])
         return chosen[np.argsort(-own[chosen], stable=True)]
 
+    def _disguises(self, positives: np.ndarray, count: int) -> list[str]:
+        """The best witnesses with a character that no word has inserted at each of their inner places."""
+        words = (self.words[word] for word in positives)
+        return list(islice((f"{word[:at]}*{word[at:]}" for word in words for at in range(1, len(word))), count))
+
     def train(self, training: Training) -> tuple[WordMachine, np.ndarray]:
         """The machine, and its margin for each word. Landmarks are the best witnesses and the hardest clean words."""
         kernel, witnesses = training.kernel, self.witnesses()
         positives, negatives = witnesses[: training.positives], np.zeros(0, np.int64)
-        clean = np.setdiff1d(np.flatnonzero(self.in_clean), witnesses)
+        clean = np.setdiff1d(np.flatnonzero(self.in_clean), witnesses, assume_unique=True)
+        disguises = self._disguises(positives, training.disguises)
         likeness = kernel.profiles([self.words[word] for word in positives]).combined(np.ones(len(positives)))
         machine = WordMachine(kernel, likeness, -1.0)
         margins = machine.margins(self.words)
         for _ in range(training.passes if len(positives) and len(clean) else 0):
             harm = (margins + 1) * np.log1p(self.in_clean)
-            unseen = np.setdiff1d(clean, negatives)
+            unseen = np.setdiff1d(clean, negatives, assume_unique=True)
             negatives = np.append(negatives, unseen[np.argsort(-harm[unseen], stable=True)[: training.negatives]])
             hardest = negatives[np.argsort(-harm[negatives], stable=True)]
             landmarks = np.append(positives[: training.landmarks // 2], hardest)[: training.landmarks]
+            counts = np.concatenate([np.ones(len(disguises)), self.in_toxic[positives], self.in_clean[negatives]])
             machine = WordMachine.fit(
                 kernel,
                 [self.words[word] for word in landmarks],
-                [self.words[word] for word in (*positives, *negatives)],
-                np.repeat([1.0, -1.0], [len(positives), len(negatives)]),
-                training.cost * np.sqrt(np.append(self.in_toxic[positives], self.in_clean[negatives])),
+                disguises + [self.words[word] for word in (*positives, *negatives)],
+                np.repeat([1.0, -1.0], [len(disguises) + len(positives), len(negatives)]),
+                training.cost * np.sqrt(counts),
             )
             margins = machine.margins(self.words)
         return machine, margins
