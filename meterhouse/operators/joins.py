@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from meterhouse.session import broadcast_limit, checkpointed
+from meterhouse.session import broadcast_limit, checkpointed, shuffle_partitions
 
 _SALT_COUNTS = pa.schema({"_key_hash": pa.int64(), "_salts": pa.int32()})
 
@@ -67,7 +67,7 @@ def salted_join(
     are collected and broadcast are at most n pairs of numbers.
     """
     spark = facts.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(spark)
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     hottest = facts.groupBy(key_hash).count().orderBy(F.desc("count")).take(tasks)
     total = sum(count for _, count in hottest)

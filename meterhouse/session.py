@@ -9,8 +9,11 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BATCH_BYTES_SETTING = "spark.meterhouse.stream.maxBytesPerBatch"
+_CONCURRENT_ACTIONS = 16
 
 # No result depends on these settings, so the library also runs in a session built elsewhere.
 DEFAULT_SETTINGS = {
@@ -42,6 +45,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def paced_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of file streams that works a backlog off in micro-batches of bounded size, 16 GiB by default."""
+    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(16 << 30)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single machine may leave it unset."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -103,7 +111,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Submit independent actions at once, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()

@@ -33,6 +33,20 @@ def child_names(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in system.listStatus(location)} if system.exists(location) else set()
 
 
+def move_data(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files under `source` to the same places under `target`. A rerun continues a stopped move."""
+    (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    present = child_names(spark, target)
+    system.mkdirs(destination)
+    for name in child_names(spark, source):
+        if name.startswith(("_", ".")):
+            continue
+        if name in present:
+            move_data(spark, f"{source}/{name}", f"{target}/{name}")
+        elif not system.rename(origin.suffix(f"/{name}"), destination.suffix(f"/{name}")):
+            raise OSError(f"Could not move {source}/{name} to {target}.")
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path with the scheme and authority that Spark would assume for it."""
     system, location = _locate(spark, path)

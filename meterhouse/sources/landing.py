@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import schemas
+from meterhouse.session import paced_reader
 
 TABLES = {
     "readings": schemas.READINGS,
@@ -44,11 +45,9 @@ class Landing:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The table as a stream: its present files, then any that are added."""
-        reader = self.spark.readStream.schema(schemas.ddl(TABLES[name]))
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        reader = paced_reader(self.spark).schema(schemas.ddl(TABLES[name]))
         # The file source refuses a path to a single file, but a pattern may match a file or a folder.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 

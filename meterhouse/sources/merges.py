@@ -53,6 +53,23 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     merge(table, rows, replace_matches)
 
 
+def add_totals(
+    table: Table, parts: DataFrame, key: Sequence[str], load: int, add_up: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Add the `parts` of load number `load` to stored totals, so that the table is all the state there is.
+
+    `add_up` sums rows per key into the table's columns and keeps the greatest `last_load`. Loads are numbered
+    upwards, so a row can tell whether it has counted one already.
+    """
+
+    def add_uncounted(stored: DataFrame, additions: DataFrame) -> DataFrame:
+        # Unless this is a replay, file statistics let Spark skip this second scan.
+        counted = stored.where(F.col("last_load") >= load).select(*key)
+        return add_up(stored.unionByName(join_null_safe(additions, counted, key, "left_anti")))
+
+    merge(table, add_up(parts.withColumn("last_load", F.lit(load))), add_uncounted)
+
+
 def exchange(table: Table, outgoing: DataFrame, incoming: DataFrame, key: Sequence[str]) -> None:
     """Take the stored rows with `outgoing`'s keys out and put `incoming` in.
 

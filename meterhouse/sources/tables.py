@@ -1,13 +1,15 @@
 """Parquet tables with a declared schema and layout."""
 
 import secrets
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.schemas import Schema, ddl
+from meterhouse.session import paced_reader, run_together
 from meterhouse.sources import files
 
 # Partition values as they are spelled in folder names; None is the partition of null values.
@@ -16,6 +18,8 @@ Partitions = Collection[str | None]
 Arrangement = Callable[[DataFrame], DataFrame]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark's file sink lists its files in this log, which knows nothing of partitions that bear the mark.
+_SINK_LOG, _REWRITTEN_MARK = "_spark_metadata", "_rewritten"
 
 
 def bucket_of(key: str, buckets: int = 16) -> Column:
@@ -52,19 +56,25 @@ class Table:
     sort_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self.path) or self._unfinished_rewrite() is not None
+        return files.exists(self.spark, self.path) or self._progress()["is_staged"]
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The stored rows, or those of some partitions; empty if nothing was written yet."""
-        rows = self._scan(partitions)
-        if unfinished := self._unfinished_rewrite():
-            intact = rows.where(~in_partitions(self.partition_by, unfinished["partitions"]))
-            return intact.unionByName(self._staging._scan(partitions))
-        return rows
+        """The stored rows, or those of some partitions. Raises FileNotFoundError if there is no such table."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        return self.read_or_empty(partitions)
+
+    def read_or_empty(self, partitions: Partitions | None = None) -> DataFrame:
+        """As `read`, for the job that builds the table and so may find nothing written yet."""
+        while True:
+            progress = self._progress()
+            rows = self._scan_midway(progress, partitions) if progress["is_staged"] else self._scan(partitions)
+            if self._progress() == progress:
+                return rows
 
     def stream(self) -> DataFrame:
         """The rows of an append-only table as a stream: the existing ones, then each new commit."""
-        return self.spark.readStream.schema(ddl(self.schema)).parquet(self.path)
+        return paced_reader(self.spark).schema(ddl(self.schema)).parquet(self.path)
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns of `rows`, in the declared types."""
@@ -74,93 +84,136 @@ class Table:
         self.recover()
         # Under the default attempt number, the commit would also pick up task output of a killed job.
         attempt = secrets.randbelow(2**31 - 1) + 1
-        writer = self._writer(self._laid_out(rows)).option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append").parquet(self.path)
+        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, "append")
 
     def overwrite(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
-        """Replace everything, or some partitions, with rows from other tables. A rerun repairs a stopped run."""
+        """Replace everything, or some partitions, with rows from other tables, as safely as `rewrite`."""
         self.recover()
-        if partitions is None:
-            self._writer(self._laid_out(rows)).mode("overwrite").parquet(self.path)
-        else:
-            self.rewrite(rows, partitions)
+        self.rewrite(rows, partitions)
 
     def rewrite(
         self, rows: DataFrame, partitions: Partitions | None = None, arrange: Arrangement | None = None
     ) -> None:
         """Replace some partitions, or everything, with rows that may come from the table itself.
 
-        Spark removes old files before it moves new ones in, and a stop in between would lose rows.
-        So the rows are first written beside the table, and a note marks that copy as the truth until
-        it has been copied in. Call `recover` before reading the rows that the rewrite starts from.
-        `arrange` replaces the default choice of which rows share a file.
+        The rows are written once, beside the table, so a failure leaves the old ones as they are. A note then
+        marks the new files as the truth until they have been moved in. Readers get all old or all new rows,
+        and one that is overtaken by the switch fails. Call `recover` before reading the rows that the rewrite
+        starts from. `arrange` replaces the default choice of which rows share a file.
         """
-        if self._unfinished_rewrite():
-            raise RuntimeError(f"{self.path} has an unfinished rewrite; call recover() first.")
-        if partitions is not None and not partitions:
-            return
-        rows = rows.where(in_partitions(self.partition_by, partitions))
-        rows = self.typed(rows) if arrange else self._laid_out(rows)
-        self._writer(rows).mode("overwrite").parquet(self._staging.path)
-        note = {"partitions": None if partitions is None else list(partitions)}
-        files.write_note(self.spark, self._note_path, note)
-        self._copy_in(partitions, arrange)
+        staging = f"{self.path}.rewrite/rows"
+        _replace([(self, staging)], staging, partial(self._writer, rows, partitions, arrange), partitions)
 
     def recover(self) -> None:
-        """Finish a rewrite whose rows are staged but not yet copied in."""
-        if unfinished := self._unfinished_rewrite():
-            self._copy_in(unfinished["partitions"])
-
-    def _copy_in(self, partitions: Partitions | None, arrange: Arrangement | None = None) -> None:
-        staged = self._staging._scan()
-        writer = self._writer(self._sorted(arrange(staged) if arrange else staged)).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic" if partitions else "static").parquet(self.path)
-        # A dynamic overwrite skips partitions that have no rows left.
-        for emptied in self._folders(partitions or ()) - files.child_names(self.spark, self._staging.path):
-            self._no_rows().drop(self.partition_by).write.mode("overwrite").parquet(f"{self.path}/{emptied}")
-        files.write_note(self.spark, self._note_path, None)
-
-    @property
-    def _staging(self) -> "Table":
-        return replace(self, path=f"{self.path}.rewrite/rows")
+        """Finish a rewrite whose rows are staged but not yet moved in."""
+        progress = self._progress()
+        if not progress["is_staged"]:
+            return
+        if not progress["is_emptied"]:
+            self._empty(progress["partitions"])
+            files.write_bytes(self.spark, progress["emptied_mark"], b"")
+        files.move_data(self.spark, progress["rows"], self.path)
+        files.write_note(self.spark, self._note_path, {"finished": progress["staged_mark"]})
 
     @property
     def _note_path(self) -> str:
-        return f"{self.path}.rewrite/unfinished.json"
+        return f"{self.path}.rewrite/progress.json"
 
-    def _unfinished_rewrite(self) -> dict | None:
-        return files.read_note(self.spark, self._note_path)
+    def _progress(self) -> dict:
+        """The note on the latest rewrite. Its steps leave marks of their own, since a note can be cut off."""
+        note = files.read_note(self.spark, self._note_path) or {}
+        is_staged = "staged_mark" in note and files.exists(self.spark, note["staged_mark"])
+        is_emptied = is_staged and files.exists(self.spark, note["emptied_mark"])
+        return note | {"is_staged": is_staged, "is_emptied": is_emptied}
 
-    def _folders(self, partitions: Partitions) -> set[str]:
-        return {f"{self.partition_by}={value or _NULL_PARTITION}" for value in partitions}
+    def _empty(self, partitions: Partitions | None) -> None:
+        """Have Spark overwrite the replaced rows with none. A partitioned write of no rows leaves no data file."""
+        nothing = self.spark.range(0).selectExpr("id", "id AS part")
+        is_sink = files.exists(self.spark, f"{self.path}/{_SINK_LOG}")
 
-    def _scan(self, partitions: Partitions | None = None) -> DataFrame:
-        """Given partitions, Spark does not even list the files of the others."""
+        def empty(path: str) -> None:
+            nothing.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "part")
+            if is_sink:
+                files.write_bytes(self.spark, f"{path}/{_REWRITTEN_MARK}", b"")
+
+        run_together(self.spark, *(partial(empty, path) for path in self._paths(partitions)))
+
+    def _paths(self, partitions: Partitions | None) -> list[str]:
+        """The existing folders of some partitions, or the table's own."""
         if partitions is None:
-            paths = [self.path] if files.exists(self.spark, self.path) else []
-        else:
-            present = self._folders(partitions) & files.child_names(self.spark, self.path)
-            paths = [f"{self.path}/{folder}" for folder in sorted(present)]
-        if not paths:
-            return self._no_rows()
+            return [self.path] if files.exists(self.spark, self.path) else []
+        wanted = {f"{self.partition_by}={value or _NULL_PARTITION}" for value in partitions}
+        return [f"{self.path}/{folder}" for folder in sorted(wanted & files.child_names(self.spark, self.path))]
+
+    def _scan_midway(self, progress: dict, partitions: Partitions | None) -> DataFrame:
+        """Staged files are listed first, so that one that moves meanwhile fails the read instead of going unseen."""
+        staged, stored = replace(self, path=progress["rows"])._scan(partitions), self._scan(partitions)
+        outdated = F.lit(False) if progress["is_emptied"] else in_partitions(self.partition_by, progress["partitions"])
+        return stored.where(~outdated).unionByName(staged)
+
+    def _scan(self, partitions: Partitions | None) -> DataFrame:
+        if not (self.partition_by and files.exists(self.spark, f"{self.path}/{_SINK_LOG}")):
+            return self._read_folders(partitions)
+        rewritten = [
+            folder.partition("=")[2]
+            for folder in files.child_names(self.spark, self.path)
+            if "=" in folder and files.exists(self.spark, f"{self.path}/{folder}/{_REWRITTEN_MARK}")
+        ]
+        logged = self._read_folders(None).where(~in_partitions(self.partition_by, rewritten))
+        return logged.unionByName(self._read_folders(rewritten)).where(in_partitions(self.partition_by, partitions))
+
+    def _read_folders(self, partitions: Partitions | None) -> DataFrame:
+        """Given partitions, Spark does not even list the files of the others."""
+        if not (paths := self._paths(partitions)):
+            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
+            return self.spark.range(1).selectExpr(*nulls).where(F.lit(False))
         reader = self.spark.read.schema(ddl(self.schema))
         rows = (reader if partitions is None else reader.option("basePath", self.path)).parquet(*paths)
         return rows.selectExpr(*(f"`{name}`" for name in self.schema))
 
-    def _no_rows(self) -> DataFrame:
-        nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
-        return self.spark.range(1).selectExpr(*nulls).where(F.lit(False))
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing splits a large partition over many tasks and gives a small one a single file."""
-        rows = self.typed(rows)
-        return self._sorted(rows.hint("rebalance", self.partition_by) if self.partition_by else rows)
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        if not self.sort_by:
-            return rows
-        return rows.sortWithinPartitions(*filter(None, (self.partition_by, *self.sort_by)))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+    def _writer(
+        self,
+        rows: DataFrame,
+        partitions: Partitions | None = None,
+        arrange: Arrangement | None = None,
+        split_by: str | None = None,
+    ) -> DataFrameWriter:
+        """By default, rebalancing splits a large partition over many tasks and gives a small one a single file."""
+        rows = self.typed(rows).where(in_partitions(self.partition_by, partitions))
+        if self.partition_by:
+            rows = arrange(rows) if arrange else rows.hint("rebalance", self.partition_by)
+        folders = list(filter(None, (split_by, self.partition_by)))
+        rows = rows.sortWithinPartitions(*folders, *self.sort_by) if self.sort_by else rows
+        return rows.write.option("partitionOverwriteMode", "static").partitionBy(folders)
+
+
+def rewrite_together(
+    tables: Sequence[Table], rows: DataFrame, target: Column, partitions: Partitions | None = None
+) -> None:
+    """As `Table.rewrite`, for tables of one partitioning that all change in one pass and at one instant.
+
+    `target` is the position of each row's table. `rows` has the columns of all tables, null where they do not apply.
+    """
+    schema = {name: kind for table in tables for name, kind in table.schema.items()}
+    combined, staging = replace(tables[0], schema=schema | {"target": "int"}), f"{tables[0].path}.rewrite/shared"
+    writer = partial(combined._writer, rows.withColumn("target", target), partitions, split_by="target")
+    _replace([(table, f"{staging}/target={place}") for place, table in enumerate(tables)], staging, writer, partitions)
+
+
+def _replace(
+    sources: list[tuple[Table, str]], staging: str, writer: Callable[[], DataFrameWriter], partitions: Partitions | None
+) -> None:
+    """Write to `staging` and switch each table to its folder there. One mark puts all their notes into effect."""
+    for table, _ in sources:
+        if table._progress()["is_staged"]:
+            raise RuntimeError(f"{table.path} has an unfinished rewrite; call recover() first.")
+    if partitions is not None and not partitions:
+        return
+    writer().parquet(staging, "overwrite")
+    spark, mark = sources[0][0].spark, f"{staging}/_{secrets.token_hex(8)}"
+    common = {"staged_mark": mark, "partitions": None if partitions is None else list(partitions)}
+    for place, (table, folder) in enumerate(sources):
+        files.write_note(spark, table._note_path, common | {"rows": folder, "emptied_mark": f"{mark}_{place}"})
+    files.write_bytes(spark, mark, b"")
+    for table, _ in sources:
+        table.recover()

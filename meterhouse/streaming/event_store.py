@@ -85,7 +85,7 @@ class EventStore:
         Storing comes last, so a replay after a stop still finds what was displaced.
         """
         self.table.recover()
-        stored = self.table.read()
+        stored = self.table.read_or_empty()
         with cached(firsts):
             added = self.table.typed(firsts.where(self._keep).withColumn("week", utc_week(self._time)))
             any_displaced = batch_id > 0 and firsts.where("displaces").count() > 0

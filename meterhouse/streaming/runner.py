@@ -37,6 +37,8 @@ def start_batches(
 def start_file_sink(stream: DataFrame, table: Table, checkpoint_path: str, interval: str | None) -> StreamingQuery:
     """Append through Spark's file sink. Its commit log lets other streams follow the table exactly."""
     writer = table.typed(stream).writeStream.format("parquet").option("path", table.path)
+    if table.partition_by:
+        writer = writer.partitionBy(table.partition_by)
     return _start(stream, writer, checkpoint_path, interval)
 
 

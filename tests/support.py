@@ -111,6 +111,19 @@ def data_files(folder):
     return {str(path) for path in Path(folder).rglob("*.parquet")}
 
 
+@contextmanager
+def unreadable(paths):
+    """Fill files with junk for one block, so that any job that opens one of them fails."""
+    contents = {Path(path): Path(path).read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        assert path.exists(), f"{path} was rewritten"
+        path.write_bytes(content)
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for one block."""

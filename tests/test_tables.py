@@ -9,9 +9,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from meterhouse.sources import files
 from meterhouse.sources.files import LockHeld, exclusive_lock
 from meterhouse.sources.merges import append_new, reconcile, upsert
-from meterhouse.sources.tables import Table
+from meterhouse.sources.tables import Table, rewrite_together
 from tests.support import assert_same, data_files, frame, settings, tuples
 
 SCHEMA = {"id": "int", "value": "string", "day": "string"}
@@ -25,8 +26,11 @@ def table(spark, tmp_path):
     return stored
 
 
-def test_a_table_that_was_never_written_is_empty(spark, tmp_path):
-    rows = Table(spark, str(tmp_path / "none"), SCHEMA, partition_by="day").read(["2024-03-01"])
+def test_a_table_that_was_never_written_is_missing_except_to_its_builder(spark, tmp_path):
+    missing = Table(spark, str(tmp_path / "none"), SCHEMA, partition_by="day")
+    with pytest.raises(FileNotFoundError):
+        missing.read()
+    rows = missing.read_or_empty(["2024-03-01"])
     assert rows.dtypes == list(SCHEMA.items())
     assert rows.isEmpty()
 
@@ -44,27 +48,53 @@ def test_rewrite_can_empty_a_partition_and_leaves_the_others_untouched(table):
     assert data_files(f"{table.path}/day=2024-03-02") == untouched
 
 
-def test_a_stop_between_removing_and_adding_files_loses_nothing(spark, table, monkeypatch):
-    def stop_halfway(*_):
-        shutil.rmtree(f"{table.path}/day=2024-03-01")
-        raise InterruptedError
+def stop_after_emptying_one_partition(table, _partitions):
+    shutil.rmtree(f"{table.path}/day=2024-03-01")
+    raise InterruptedError
 
+
+def stop_after_moving_one_partition(spark, source, target, move=files.move_data):
+    move(spark, f"{source}/day=2024-03-01", f"{target}/day=2024-03-01")
+    raise InterruptedError
+
+
+@pytest.mark.parametrize("partitions", [None, ["2024-03-01", None]], ids=["all", "some"])
+@pytest.mark.parametrize(
+    "stop",
+    [(Table, "_empty", stop_after_emptying_one_partition), (files, "move_data", stop_after_moving_one_partition)],
+    ids=["emptying", "moving"],
+)
+def test_a_stop_between_removing_and_adding_files_loses_nothing(spark, table, monkeypatch, stop, partitions):
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(Table, "_copy_in", stop_halfway)
-        table.rewrite(table.read(), ["2024-03-01", None])
+        patched.setattr(*stop)
+        table.rewrite(table.read().withColumn("value", F.lit("new")), partitions)
 
-    assert_same(tuples(table.read()), ROWS)
+    expected = [(key, "new" if partitions is None or day in partitions else value, day) for key, value, day in ROWS]
+    assert_same(tuples(table.read()), expected)
     with pytest.raises(RuntimeError, match="unfinished"):
         table.rewrite(table.read())
     table.recover()
     assert spark.read.parquet(table.path).count() == len(ROWS)
-    assert_same(tuples(table.read()), ROWS)
+    assert_same(tuples(table.read()), expected)
 
 
-def test_a_failure_while_staging_leaves_the_table_as_it_was(table):
+def test_a_failed_overwrite_leaves_the_old_rows_and_the_next_writes_its_own_once(spark, table, tmp_path):
+    rows = frame(spark, SCHEMA, ROWS[2:]).repartition(2)
     with pytest.raises(Exception, match="no good"):
-        table.rewrite(table.read().withColumn("value", F.raise_error("no good")))
+        table.overwrite(rows.withColumn("value", F.when(F.col("id") == 4, F.raise_error("no good"))))
     assert_same(tuples(table.read()), ROWS)
+    table.overwrite(rows)
+    assert_same(tuples(table.read()), ROWS[2:])
+    assert data_files(tmp_path) == data_files(table.path)
+
+
+def test_tables_rewritten_together_switch_at_one_instant(spark, table, tmp_path, monkeypatch):
+    archive = Table(spark, str(tmp_path / "archive"), {"id": "int", "day": "string"}, partition_by="day")
+    monkeypatch.setattr(Table, "_empty", stop_after_emptying_one_partition)
+    with pytest.raises(InterruptedError):
+        rewrite_together([table, archive], table.read(), F.col("value") > "b")
+    assert_same(tuples(table.read()), ROWS[:2])
+    assert_same(tuples(archive.read()), [(3, "2024-03-02"), (4, None)])
 
 
 def test_append_ignores_task_output_of_a_killed_job(spark, table):
