@@ -1,5 +1,8 @@
 """Strict decoding and encoding of JSON payloads."""
 
+import json
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,16 +11,23 @@ from meterhouse.schemas import JSON_NAMES, Schema, ddl
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TYPE_BY_FIRST_CHARACTER = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+# A value that no payload can know.
+_SENTINEL = secrets.token_hex(8)
 
 
-def _parse_object(payload: Column, kind: str) -> Column:
-    """The payload as `kind` if it is exactly one JSON object, else null.
+def _parse_object(payload: Column, kind: str, text_field: str) -> Column:
+    """The payload as `kind`, which can hold text under `text_field`, if it is exactly one JSON object; else null.
 
-    `from_json` ignores whatever follows the first value. Parsing the payload as the first of two
-    array elements makes it read to the end, still in one pass.
+    `from_json` ignores whatever follows the first value. So the payload is parsed as the first of two array
+    elements, still in one pass. Only if the second comes back intact was the payload read to its end.
     """
-    pair = F.from_json(F.concat(F.lit("["), payload, F.lit(",null]")), f"array<{kind}>", _STRICT_JSON)
-    return F.transform(F.array(pair), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
+    closing = f",{json.dumps({text_field: _SENTINEL})}]"
+    pair = F.from_json(F.concat(F.lit("["), payload, F.lit(closing)), f"array<{kind}>", _STRICT_JSON)
+
+    def first_if_whole(parsed: Column) -> Column:
+        return F.when(F.get(parsed, 1)[text_field] == _SENTINEL, parsed[0])
+
+    return F.transform(F.array(pair), first_if_whole)[0]
 
 
 def decode_fields(payload: str, fields: Schema) -> Column:
@@ -27,7 +37,8 @@ def decode_fields(payload: str, fields: Schema) -> Column:
     filters from being pushed beneath it and parsing the payload once more for each column.
     """
     in_json = {JSON_NAMES.get(name, name): kind for name, kind in fields.items()}
-    return F.inline(F.array(_parse_object(F.col(payload), f"struct<{ddl(in_json)}>"))).alias(*fields)
+    text_field = next(name for name, kind in in_json.items() if kind == "string")
+    return F.inline(F.array(_parse_object(F.col(payload), f"struct<{ddl(in_json)}>", text_field))).alias(*fields)
 
 
 def encode_fields(fields: Schema) -> Column:
@@ -54,4 +65,4 @@ def field_types(payload: str) -> Column:
         json_type = F.coalesce(F.try_element_at(types, first), F.lit("number"))
         return F.struct(name.alias("field_name"), json_type.alias("json_type"))
 
-    return F.transform(F.map_entries(_parse_object(marked, "map<string, string>")), describe)
+    return F.transform(F.map_entries(_parse_object(marked, "map<string, string>", "end")), describe)

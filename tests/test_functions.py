@@ -87,6 +87,7 @@ def test_payloads_decode_field_by_field_or_not_at_all(spark):
     # The broken payloads are made up for this test.
     no_objects = [None, "", "17", "null", '[{"id": "a"}]']
     malformed = ['{"id": "a"', '{"id": "a"} x', '{"id": "a"}]', "{'id': 'a'}"]
+    malformed += ['{"id": "a"},{"id": "b"}]', '{"id": "a"},null]', '{"id": "a"},{"id": "b"}']
     cases = {
         '\n{"level": 1.5,\n "id": " a ", "extra": {"id": "inner"}} ': (" a ", 1.5),
         '{"id": 17, "level": 3}': ("17", 3.0),
@@ -113,3 +114,7 @@ def test_field_types_tell_strings_from_what_they_spell(spark):
     listed = evaluate(spark, "string", [json.dumps(fields)], F.inline(field_types("x")))
     types = ["string", "string", "number", "string", "boolean", "object", "array", "null"]
     assert listed == list(zip(fields, types, strict=True))
+
+
+def test_the_tail_of_an_array_has_no_field_types(spark):
+    assert evaluate(spark, "string", ['{"a": 1},{"b": 2}]', "{}"], field_types("x")) == [None, []]
