@@ -1,11 +1,7 @@
 """Members of a scope that share at least two slots, such as assets of a site that fault in the same hours.
 
 Pairing everyone in a slot would square the size of a site-wide outage, although most of those pairs
-never meet again. Each member takes the cheaper of two exact routes instead:
-
-* a member with few slots lists its *couples* of slots. Two members share two slots exactly if they
-  list the same couple, so only true results ever meet;
-* a member with so many slots that it has fewer companions than couples counts its companions.
+never meet again. Both functions here are exact without doing so.
 
 The input has the distinct rows (scope, slot, member), and a member belongs to one scope. It is read
 several times, so pass a stored or checkpointed table.
@@ -17,6 +13,7 @@ from pyspark.sql import functions as F
 from meterhouse.operators.joins import join_totals
 from meterhouse.session import checkpointed
 
+_SLOT = ["scope", "slot"]
 _COUPLE = ["scope", "slot", "later_slot"]
 TILE_SIZE = 1000
 
@@ -24,50 +21,58 @@ TILE_SIZE = 1000
 def overlapping_pairs(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Rows (scope, first, second, shared, either): two members in order, with their slot counts.
 
-    Everyone under one couple pairs up, so that part is as large as the result. It is cut into tiles
-    of `tile_size` members a side, which spreads a crowded couple over many tasks.
+    With slots ranked by their crowds, the first of two shared slots is neither member's last. So candidates
+    are sought in all but each member's most crowded slot, and then counted from their full lists of slots.
+    A slot is cut into tiles of `tile_size` members a side, which spreads a crowded one over many tasks.
     """
-    routed = _with_routes(memberships)
-    couples = _couples(routed)
-    crowds = couples.groupBy(_COUPLE).count().where(F.col("count") > 1)
+    ranked = F.sort_array(F.collect_list(F.struct("count", "slot")))["slot"]
+    lists = checkpointed(
+        join_totals(memberships, memberships.groupBy(_SLOT).count(), _SLOT)
+        .groupBy("scope", "member")
+        .agg(ranked.alias("slots"))
+        .where(F.size("slots") > 1)
+    )
+    sought = lists.select("scope", "member", F.explode(F.slice("slots", 1, F.size("slots") - 1)).alias("slot"))
     blocks = F.ceil(F.col("count") / tile_size)
-    placed = join_totals(couples, crowds, _COUPLE).select(
-        *_COUPLE,
+    placed = join_totals(sought, sought.groupBy(_SLOT).count().where(F.col("count") > 1), _SLOT).select(
+        *_SLOT,
         "member",
-        "slots",
         F.pmod(F.xxhash64("member"), blocks).alias("own_block"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("any_block"),
     )
-    firsts = placed.toDF(*_COUPLE, "first", "first_slots", "tile_row", "tile_column")
-    seconds = placed.toDF(*_COUPLE, "second", "second_slots", "tile_column", "tile_row")
-    # Members with s slots in common meet under s * (s - 1) / 2 couples.
-    shared = F.rint((1 + F.sqrt(1 + 8 * F.count("*"))) / 2).cast("bigint")
-    by_couples = (
-        firsts.join(seconds, [*_COUPLE, "tile_row", "tile_column"])
+    firsts = placed.toDF(*_SLOT, "first", "tile_row", "tile_column")
+    seconds = placed.toDF(*_SLOT, "second", "tile_column", "tile_row")
+    either = F.size("first_slots") + F.size("second_slots") - F.col("shared")
+    return (
+        firsts.join(seconds, [*_SLOT, "tile_row", "tile_column"])
         .where(F.col("first") < F.col("second"))
-        .groupBy("scope", "first", "second", (F.col("first_slots") + F.col("second_slots")).alias("slots"))
-        .agg(shared.alias("shared"))
+        .select("scope", "first", "second")
+        .distinct()
+        .join(lists.toDF("scope", "first", "first_slots"), ["scope", "first"])
+        .join(lists.toDF("scope", "second", "second_slots"), ["scope", "second"])
+        .withColumn("shared", F.size(F.array_intersect("first_slots", "second_slots")).cast("bigint"))
+        .where(F.col("shared") >= 2)
+        .select("scope", "first", "second", "shared", either.alias("either"))
     )
-    either = F.col("slots") - F.col("shared")
-    pairs = by_couples.unionByName(_counted_pairs(routed))
-    return pairs.select("scope", "first", "second", "shared", either.alias("either"))
 
 
 def overlap_links(memberships: DataFrame) -> DataFrame:
     """Links (first, second) that connect the same members as `overlapping_pairs`, with far fewer rows.
 
-    Everyone under a couple is linked to its smallest member only.
+    A member with few slots lists its *couples* of slots. Two members share two slots exactly if they list the
+    same couple, so it is enough to link everyone under a couple to its smallest member. A member with so many
+    slots that it has fewer companions than couples counts its companions instead.
     """
     routed = _with_routes(memberships)
     couples = _couples(routed)
     smallest = couples.groupBy(_COUPLE).agg(F.min("member").alias("first"))
     by_couples = join_totals(couples, smallest, _COUPLE).select("first", F.col("member").alias("second"))
-    counted = _counted_pairs(routed).select("first", "second")
+    counted = _counted_pairs(routed)
     return by_couples.where(F.col("first") != F.col("second")).unionByName(counted)
 
 
 def _with_routes(memberships: DataFrame) -> DataFrame:
-    """Memberships in shared slots, with the member's number of `slots` and its route `by_couples`."""
+    """Memberships in shared slots, with the member's route `by_couples`."""
     crowds = memberships.groupBy("scope", "slot").agg((F.count("*") - 1).alias("companions"))
     member = Window.partitionBy("member")
     is_shared = F.col("companions") > 0
@@ -75,7 +80,7 @@ def _with_routes(memberships: DataFrame) -> DataFrame:
     by_couples = shared_slots * (shared_slots - 1) / 2 <= F.sum("companions").over(member)
     return checkpointed(
         join_totals(memberships, crowds, ["scope", "slot"])
-        .withColumns({"slots": F.count("*").over(member), "by_couples": by_couples})
+        .withColumn("by_couples", by_couples)
         .where(is_shared)
         .drop("companions")
     )
@@ -89,20 +94,14 @@ def _couples(routed: DataFrame) -> DataFrame:
 
 def _counted_pairs(routed: DataFrame) -> DataFrame:
     """The pairs in which a member counts companions. If both do, the smaller one reports the pair."""
-    companions = routed.select(
-        "scope", "slot", "by_couples", F.col("member").alias("companion"), F.col("slots").alias("other_slots")
-    )
+    companions = routed.withColumnRenamed("member", "companion")
     return (
         routed.where(~F.col("by_couples"))
         .drop("by_couples")
-        .join(companions, ["scope", "slot"])
+        .join(companions, _SLOT)
         .where(F.col("by_couples") | (F.col("member") < F.col("companion")))
-        .groupBy(
-            "scope",
-            F.least("member", "companion").alias("first"),
-            F.greatest("member", "companion").alias("second"),
-            (F.col("slots") + F.col("other_slots")).alias("slots"),
-        )
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= 2)
+        .groupBy(F.least("member", "companion").alias("first"), F.greatest("member", "companion").alias("second"))
+        .count()
+        .where(F.col("count") >= 2)
+        .drop("count")
     )

@@ -5,103 +5,101 @@ edges are quadratic in the size of the slot, but what flows along them is not: a
 sum of what all later members send per edge, which is a running total.
 
 Members without outgoing edges and the random jump both feed everyone equally, so the scores are
-proportional to the solution of `weight = 1 + damping * inflow`. No edge leaves a scope, so each
-scope is solved on its own, and only the final scaling is global.
+proportional to the solution of `weight = 1 + damping * inflow`. That is a series whose first term is 1 and
+whose next term is always the damped inflow of the last. Terms are computed a few at a time, and the rest of
+the series is extrapolated from them, which takes far fewer steps than waiting for it to die down.
 """
 
-import math
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterhouse.functions.measures import or_zero
 from meterhouse.functions.times import SECOND, time_slot
 from meterhouse.operators.joins import join_totals
 from meterhouse.operators.ranking import running_totals
-from meterhouse.session import checkpointed, step_saver
+from meterhouse.session import step_saver, stored
 
-# A scope with more appearances than this is iterated across the cluster instead of inside one task.
-TASK_ROW_LIMIT = 1_000_000
+# A slot is summed in bands of about this many members, so that a crowded one spreads over many tasks.
+BAND_SIZE = 500_000
 
 _SLOT = ["scope", "slot"]
+_TERMS = [f"term{step}" for step in range(9)]
 
 
 def precedence_rank(
-    appearances: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, task_rows: int = TASK_ROW_LIMIT
+    appearances: DataFrame, damping: float = 0.85, tolerance: float = 2e-10, band_size: int = BAND_SIZE
 ) -> DataFrame:
     """Rows (scope, member, score) for the members with any edge; the scores add up to 1.
 
-    `appearances` has one row (scope, slot, member, time) per member and slot. Scopes and members are
-    text, and a member belongs to one scope. It is read several times, so pass a stored table.
+    `appearances` has one row (scope, slot, member, time) per member and slot, and a member belongs to one
+    scope. It is read several times, so pass a stored table. The iteration ends only when no member's equation
+    is off by more than `tolerance`, which is also a bound on the relative error of every weight.
+    """
+    routes, save = stored(_routes(appearances, damping, band_size)), step_saver(appearances.sparkSession)
+    members = routes.select("scope", "member").distinct()
+    state, error = members.select("member", F.lit(0.0).alias("weight"), F.lit(1.0).alias(_TERMS[0])), 1.0
+    while error > tolerance:
+        for term in _TERMS[1:]:
+            state = _with_next_term(state, routes, term)
+        state, error = _extrapolated(save(state))
+    (total,) = state.agg(F.sum("weight")).first()
+    return members.join(state, "member").select("scope", "member", (F.col("weight") / (total or 1.0)).alias("score"))
+
+
+def _routes(appearances: DataFrame, damping: float, band_size: int) -> DataFrame:
+    """Where each member's `share` per edge enters the running totals, and where it `receives` from them.
+
+    A `place` counts the strictly earlier appearances in the slot. A member also sends to the end of every
+    band before its own, which makes the bands independent of each other.
     """
-    with_edges = appearances.groupBy(_SLOT).agg((F.min("time") < F.max("time")).alias("ordered"))
-    linked = join_totals(appearances, with_edges.where("ordered"), _SLOT, "left_semi")
-    sizes = appearances.groupBy("scope").agg((F.count("*") <= task_rows).alias("fits_task"))
-    linked = checkpointed(join_totals(linked, sizes, ["scope"]))
-
-    steps = math.ceil(math.log(tolerance, damping))
-    weights = _solve_in_tasks(linked.where("fits_task").drop("fits_task"), damping, steps)
-    oversized = linked.where(~F.col("fits_task")).drop("fits_task")
-    if not oversized.isEmpty():
-        weights = weights.unionByName(_solve_on_cluster(oversized, damping, steps, tolerance))
-
-    weights = checkpointed(weights)
-    (total,) = weights.agg(F.sum("weight")).first()
-    return weights.select("scope", "member", (F.col("weight") / (total or 1.0)).alias("score"))
-
-
-def _solve_in_tasks(appearances: DataFrame, damping: float, steps: int) -> DataFrame:
-    """Iterate each small scope in memory, which saves a series of shuffles per step."""
-
-    def solve(scope: pa.Table) -> pa.Table:
-        scope = scope.sort_by([("slot", "ascending"), ("time", "ascending")])
-        members = scope["member"].combine_chunks().dictionary_encode()
-        member, slot, time = members.indices.to_numpy(), scope["slot"].to_numpy(), scope["time"].to_numpy()
-        # The rows that are later than a row in its slot lie from `first_later` until `slot_end`.
-        instant = np.cumsum(np.r_[True, (np.diff(slot) != 0) | (np.diff(time) != 0)])
-        first_later, slot_end = np.searchsorted(instant, instant, "right"), np.searchsorted(slot, slot, "right")
-        earlier = np.searchsorted(instant, instant) - np.searchsorted(slot, slot)
-        out_edges = np.maximum(np.bincount(member, earlier), 1)
-        weight = np.ones(len(out_edges))
-        for _ in range(steps):
-            sent = np.r_[0.0, np.cumsum((weight / out_edges)[member])]
-            weight = 1 + damping * np.bincount(member, sent[slot_end] - sent[first_later])
-        scopes = pa.repeat(scope["scope"][0], len(weight))
-        return pa.table({"scope": scopes, "member": members.dictionary, "weight": weight})
-
-    by_scope = appearances.withColumn("time", F.unix_micros("time")).groupBy("scope")
-    return by_scope.applyInArrow(solve, "scope string, member string, weight double")
-
-
-def _solve_on_cluster(appearances: DataFrame, damping: float, steps: int, tolerance: float) -> DataFrame:
-    """The same iteration as joins and running totals, with its lineage cut after every step."""
-    save = step_saver(appearances.sparkSession)
-    earlier = _spread_over_slots(appearances, appearances.withColumn("amount", F.lit(1)))
-    weights = save(
-        earlier.groupBy("scope", "member").agg(
-            F.greatest(F.sum("earlier"), F.lit(1)).alias("out_edges"), F.lit(1.0).alias("weight")
-        )
+    instants = appearances.groupBy(*_SLOT, "time").count()
+    ranked = running_totals(instants, _SLOT, ["time"], time_slot("time", SECOND), {"reached": F.col("count")})
+    ranked = ranked.where("count < reached_overall").withColumn("place", F.col("reached") - F.col("count"))
+    own_band = F.floor((F.col("place") + F.pmod(F.xxhash64("member"), "count")) / band_size)
+    out_edges = F.greatest(F.sum("place").over(Window.partitionBy("member")), F.lit(1))
+    return (
+        join_totals(appearances, ranked, [*_SLOT, "time"])
+        .withColumns({"share": damping / out_edges, "own_band": own_band})
+        .withColumn("band", F.explode(F.sequence(F.lit(0), "own_band")))
+        .withColumn("place", F.least("place", (F.col("band") + 1) * band_size))
+        .selectExpr(*_SLOT, "band", "place", "member", "share", "band = own_band AS receives")
     )
-    for _ in range(steps):
-        per_edge = weights.select("member", (F.col("weight") / F.col("out_edges")).alias("amount"))
-        received = _spread_over_slots(appearances, appearances.join(per_edge, "member"))
-        updated = received.groupBy("member").agg((1 + damping * F.sum("later")).alias("weight"))
-        previous = weights.select("scope", "member", "out_edges", F.col("weight").alias("previous"))
-        weights = save(previous.join(updated, "member"))
-        if weights.where(F.abs(F.col("previous") / F.col("weight") - 1) > tolerance).isEmpty():
-            break
-    return weights.select("scope", "member", "weight")
-
-
-def _spread_over_slots(appearances: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Each appearance with the sums of `amount` strictly `earlier` and `later` in its slot."""
-    instants = amounts.groupBy(*_SLOT, "time").agg(F.sum("amount").alias("amount"))
-    totals = running_totals(instants, _SLOT, ["time"], time_slot("time", SECOND), {"so_far": F.col("amount")})
-    around = totals.select(
-        *_SLOT,
-        "time",
-        (F.col("so_far") - F.col("amount")).alias("earlier"),
-        (F.col("so_far_overall") - F.col("so_far")).alias("later"),
+
+
+def _with_next_term(state: DataFrame, routes: DataFrame, term: str) -> DataFrame:
+    """One step. A member's columns ride along on the rows where it receives, so that steps chain without a join."""
+    carried = [F.max(name).alias(name) for name in state.columns[1:]]
+    later = Window.partitionBy(*_SLOT, "band").orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        routes.join(state, "member")
+        .groupBy(*_SLOT, "band", "place", F.when(F.col("receives"), F.col("member")).alias("receiver"))
+        .agg(F.sum(F.col("share") * F.col(state.columns[-1])).alias("sent"), *carried)
+        .withColumn(term, or_zero(F.sum("sent").over(later)))
+        .where(F.isnotnull("receiver"))
+        .groupBy(F.col("receiver").alias("member"))
+        .agg(*carried, F.sum(term).alias(term))
     )
-    return appearances.join(around, [*_SLOT, "time"])
+
+
+def _blend(factors: np.ndarray) -> Column:
+    return F.expr(" + ".join(f"{factor!r}D * {term}" for factor, term in zip(factors.tolist(), _TERMS)))
+
+
+def _extrapolated(state: DataFrame) -> tuple[DataFrame, float]:
+    """The state to go on from, and its largest error.
+
+    A partial sum of the series misses its equation by exactly the next term, so a mix of partial sums misses
+    it by the same mix of terms. The least-squares mix is taken if it beats the longest plain sum, whose total
+    error is sure to have shrunk.
+    """
+    others, last = _TERMS[:-1], _TERMS[-1]
+    gaps = [f"({term} - {last})" for term in others]
+    products = state.selectExpr(*(f"coalesce(sum({one} * {other}), 0)" for one in gaps for other in (*gaps, last)))
+    system = np.reshape(products.first(), (len(gaps), -1))
+    shares = np.linalg.lstsq(system[:, :-1], -system[:, -1])[0]
+    mixes = [np.append(np.zeros(len(gaps)), 1), np.append(shares, 1 - shares.sum())]
+    errors = state.select([F.struct(*(or_zero(f(F.abs(_blend(mix)))) for f in (F.sum, F.max))) for mix in mixes])
+    (_, largest), mix = min(zip(errors.first(), mixes), key=lambda choice: choice[0][0])
+    weight = F.col("weight") + _blend(1 - np.cumsum(mix))
+    return state.select("member", weight.alias("weight"), _blend(mix).alias(_TERMS[0])), largest

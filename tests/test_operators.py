@@ -201,6 +201,11 @@ def test_members_that_share_many_slots_are_counted_exactly(spark):
     assert tuples(overlapping_pairs(rows, tile_size=2), "shared", "either") == [(7, 7)] * 36
 
 
+def test_repeated_outages_cost_no_more_than_their_slots(spark):
+    rows = spark.range(200 * 200).selectExpr("'a' AS scope", "id div 200 AS slot", "string(id % 200) AS member")
+    assert tuples(overlapping_pairs(rows).groupBy("shared", "either").count()) == [(200, 200, 19_900)]
+
+
 def test_outages_of_a_huge_scope_are_not_paired_up(spark):
     members = spark.range(100_000).selectExpr("'a' AS scope", "string(id) AS member", "id")
     one_outage = members.selectExpr("scope", "explode(array(-1, id div 2)) AS slot", "member")
@@ -236,8 +241,7 @@ def rank_by_linear_algebra(appearances, damping):
     return [(*node, float(score)) for node, score in zip(nodes, scores, strict=True)]
 
 
-@pytest.mark.parametrize(("damping", "task_rows"), [(0.85, 1000), (0.05, 20)], ids=["in tasks", "on the cluster"])
-def test_precedence_rank(spark, damping, task_rows):
+def test_precedence_rank_with_ties_across_bands(spark):
     chance = random.Random(12)
     rows = [
         (scope, slot, f"{scope}{member}", utc("2024-03-01") + timedelta(milliseconds=500 * chance.randrange(5)))
@@ -245,5 +249,5 @@ def test_precedence_rank(spark, damping, task_rows):
         for slot in range(slots)
         for member in chance.sample(range(20), chance.randrange(1, 6))
     ]
-    ranked = precedence_rank(frame(spark, MEMBERSHIPS | {"time": "timestamp"}, rows), damping, task_rows=task_rows)
-    assert_same(tuples(ranked), rank_by_linear_algebra(rows, damping))
+    ranked = precedence_rank(frame(spark, MEMBERSHIPS | {"time": "timestamp"}, rows), band_size=2)
+    assert_same(tuples(ranked), rank_by_linear_algebra(rows, 0.85))
