@@ -18,15 +18,20 @@ from meterhouse.models.asset_days import USUAL_LEVEL_DAYS, by_day, daily_conditi
 
 # About 20% more vibration than usual.
 WORN_ABOVE = 0.2
+# A failure with no running time on record before it still took some, and a Weibull law allows no zero.
+SHORTEST_LIFE_HOURS = 1.0
 QUANTILES = {"hours_p10": 0.1, "hours_p50": 0.5, "hours_p90": 0.9}
 FEATURES = ("wear", "closing_wear", "warned", "log_duty")
 
 
 def cases(silver: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
-    """Per asset and day before `as_of`: `features`, the running `hours` that followed, and whether it `failed`."""
+    """Per asset and day with readings: `features`, the running `hours` that followed, and whether it `failed`."""
     is_past = F.col("event_time") < F.lit(as_of)
-    days = daily_condition(silver.where(is_past)).join(daily_events(events.where(is_past)), ["asset_id", "day"], "left")
-    was_worn = F.max("wear").over(by_day().rangeBetween(-1, 0)) > WORN_ABOVE
+    conditions, notices = daily_condition(silver.where(is_past)), daily_events(events.where(is_past))
+    days = conditions.withColumn("reported", F.lit(True)).join(notices, ["asset_id", "day"], "full").fillna(0, ["duty"])
+    # A failure can silence its asset, so without recent readings the last known wear counts.
+    last_known_wear = F.last("wear", ignorenulls=True).over(by_day())
+    was_worn = F.coalesce(F.max("wear").over(by_day().rangeBetween(-1, 0)), last_known_wear) > WORN_ABOVE
     unrepaired = (~F.col("faulted")).cast("double")
     features = {
         "wear": unrepaired * F.col("wear"),
@@ -43,9 +48,14 @@ def cases(silver: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
     )
     later_days = Window.partitionBy("asset_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     meter_at_failure = F.min(F.when(F.col("wore_out"), F.col("meter") - 12 * F.col("duty"))).over(later_days)
-    hours = F.coalesce(meter_at_failure, F.max("meter").over(later_days)) - F.col("meter")
-    failed = meter_at_failure.isNotNull()
-    return metered.select("asset_id", "day", "features", hours.alias("hours"), failed.alias("failed"))
+    last_meter = F.max(F.when(F.col("reported"), F.col("meter"))).over(later_days)
+    failed, hours = meter_at_failure.isNotNull(), F.coalesce(meter_at_failure, last_meter) - F.col("meter")
+    outcomes = {
+        "hours": F.when(failed, F.greatest(hours, F.lit(SHORTEST_LIFE_HOURS))).otherwise(hours),
+        "failed": failed,
+        "is_latest": last_meter.isNull(),
+    }
+    return metered.withColumns(outcomes).where("reported").select("asset_id", "day", "features", *outcomes)
 
 
 def train(history: DataFrame, path: str) -> None:
@@ -75,7 +85,7 @@ def predict(rows: DataFrame, path: str) -> DataFrame:
 
 def estimate(assets: DataFrame, history: DataFrame, path: str) -> DataFrame:
     """Every registered asset's remaining hours from its `last_observed` day; null if it never reported."""
-    latest = history.where(F.col("hours").isNull()).select(
+    latest = history.where("is_latest").select(
         "asset_id", slot_date(F.col("day")).alias("last_observed"), "features"
     )
     return assets.select("asset_id", "asset_type").join(predict(latest, path), "asset_id", "left")

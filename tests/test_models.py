@@ -19,7 +19,7 @@ from meterhouse.schemas import MEASURES, OPERATING_MODES
 from meterhouse.session import checkpointed
 from meterhouse.sources.landing import Landing
 from tests.made_up_fleet import made_up_fleet
-from tests.support import assert_same, reading, readings_frame, tuples, utc, write_landing
+from tests.support import assert_same, event, events_frame, reading, readings_frame, tuples, utc, write_landing
 
 
 @pytest.fixture(scope="module", params=["made up", "sample"])
@@ -34,6 +34,13 @@ def area_under_curve(labels, scores):
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def share_failed_by(times, failed):
+    """The Kaplan-Meier estimate of failure by time 1. A plain share would ignore the cases that ended unfailed."""
+    failed = failed[times.sort_values().index].to_numpy()
+    hazards = failed / np.arange(len(failed), 0, -1)
+    return 1 - np.prod(1 - hazards[: (times <= 1).sum()])
+
+
 def feeds(spark, data_dir):
     landing = Landing(spark, data_dir)
     return refine(landing.read("readings")), with_event_time(landing.read("device_events"))
@@ -72,8 +79,17 @@ def test_remaining_life_ranks_and_brackets_later_failures(spark, fleet_dir, tmp_
 
     decided = scored[scored.failed | (scored.hours > 24)]
     assert area_under_curve(decided.hours <= 24, -decided.hours_p50) >= 0.7
-    decided = scored[scored.failed | (scored.hours > scored.hours_p10)]
-    assert (decided.hours < decided.hours_p10).mean() <= 0.2
+    known = scored.dropna(subset="hours")
+    low, median, high = (share_failed_by(known.hours / known[name], known.failed) for name in remaining_life.QUANTILES)
+    assert 0.02 <= low <= 0.2 and 0.35 <= median <= 0.65 and 0.8 <= high
+
+
+def test_a_failure_that_silences_its_asset_still_counts(spark):
+    rows = [reading(f"2024-03-0{day}T10:00:00Z", vibration=2.0 if day == 9 else 1.0) for day in range(1, 10)]
+    events = with_event_time(events_frame(spark, [event("2024-03-12T10:00:00Z")]))
+    cases = remaining_life.cases(refine(readings_frame(spark, rows)), events, AS_OF)
+    expected = [(24.0 * days, True, False) for days in range(1, 9)] + [(1.0, True, True)]
+    assert_same(tuples(cases, "hours", "failed", "is_latest"), expected)
 
 
 def test_remaining_life_covers_every_registered_asset(spark, odd_dir):
