@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.functions.times import utc_date
 from meterhouse.schemas import READINGS
 from meterhouse.sources.tables import Table
 
@@ -13,7 +14,8 @@ REQUIRED_COLUMNS = ("timestamp_text", "site_id", "asset_id")
 
 
 def bronze_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, BRONZE)
+    """Partitioned by arrival date, so that old readings can expire without a rewrite of the recent ones."""
+    return Table(spark, path, BRONZE | {"arrival_date": "date"}, partition_by="arrival_date")
 
 
 def is_valid() -> Column:
@@ -25,5 +27,10 @@ def flag_valid(readings: DataFrame) -> DataFrame:
     return readings.withColumn("is_valid", is_valid())
 
 
+def as_bronze(readings: DataFrame) -> DataFrame:
+    """Readings as rows of the bronze table."""
+    return flag_valid(readings).withColumn("arrival_date", utc_date("ingestion_timestamp"))
+
+
 def keep_valid(readings: DataFrame) -> DataFrame:
     return readings.where(is_valid())

@@ -1,6 +1,7 @@
 """Gold: energy per asset and hour, readings per asset and day, environment per site and hour.
 
-Null keys form groups, so readings without a readable time are kept under the null date.
+Null keys form groups, so readings without a readable time are kept under the null date. Readings that have
+expired from silver still count through their hourly `TOTALS`, which every rollup takes as `expired`.
 """
 
 from collections.abc import Iterable
@@ -11,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.functions.measures import exact_mean, exact_sum
+from meterhouse.functions.measures import hundredths
 from meterhouse.functions.times import hour_of_day, hour_start, utc_date
 from meterhouse.session import run_together
 from meterhouse.sources.tables import Partitions, Table, in_partitions, partitions_of
@@ -19,6 +20,14 @@ from meterhouse.sources.tables import Partitions, Table, in_partitions, partitio
 PLACE = {"site_id": "string", "building_id": "string", "asset_id": "string"}
 ENVIRONMENT = {"avg_temp_c": "temperature_c", "avg_humidity_pct": "humidity_pct", "avg_pressure_hpa": "pressure_hpa"}
 
+_MEASURES = ("power_kw", *ENVIRONMENT.values())
+_SUMS = (
+    {"reading_count": "bigint"}
+    | {f"{measure}_hundredths": "double" for measure in _MEASURES}
+    | {f"{measure}_count": "bigint" for measure in _MEASURES}
+)
+TOTALS = {"event_time": "timestamp", **PLACE, **_SUMS, "date": "string"}
+
 SCHEMAS = {
     "hourly_energy": {"date": "string", "hour": "int", **PLACE, "total_energy_kwh": "double", "avg_power_kw": "double"},
     "daily_utilization": {"date": "string", **PLACE, "reading_count": "bigint"},
@@ -38,44 +47,70 @@ class Gold:
         return Table(self.spark, f"{self.path}/{name}", schema, partition_by="date", sort_by=("site_id",))
 
 
-def _per_hour(silver: DataFrame, keys: Iterable[str], aggregates: dict[str, Column]) -> DataFrame:
+def _as_totals(silver: DataFrame, expired: DataFrame | None) -> DataFrame:
+    """Each reading as a total of one, beside the `expired` totals."""
+    sums = {f"{measure}_hundredths": hundredths(measure) for measure in _MEASURES}
+    counts = {f"{measure}_count": F.isnotnull(measure).cast("bigint") for measure in _MEASURES}
+    single = silver.withColumns({"reading_count": F.lit(1), **sums, **counts}).select(*TOTALS)
+    return single if expired is None else single.unionByName(expired)
+
+
+def _mean(measure: str) -> Column:
+    return F.try_divide(F.sum(f"{measure}_hundredths"), F.sum(f"{measure}_count")) / 100
+
+
+def _per_hour(totals: DataFrame, keys: Iterable[str], aggregates: dict[str, Column]) -> DataFrame:
     """Groups by the hour as a number; only the groups are given their date as text."""
-    hours = silver.groupBy(hour_start("event_time").alias("start"), *keys)
+    hours = totals.groupBy(hour_start("event_time").alias("start"), *keys)
     return hours.agg(*(value.alias(name) for name, value in aggregates.items())).select(
         utc_date("start").cast("string").alias("date"), hour_of_day("start").alias("hour"), *keys, *aggregates
     )
 
 
-def hourly_energy(silver: DataFrame) -> DataFrame:
+def hourly_totals(silver: DataFrame, expired: DataFrame | None = None) -> DataFrame:
+    """Exact sums and counts per asset and hour, which is all that the rollups need of a reading."""
+    hours = _as_totals(silver, expired).groupBy(hour_start("event_time").alias("event_time"), *PLACE, "date")
+    return hours.agg(*(F.sum(name).alias(name) for name in _SUMS))
+
+
+def hourly_energy(silver: DataFrame, expired: DataFrame | None = None) -> DataFrame:
     """`total_energy_kwh` is the plain sum of kW samples, which is true kWh only at one reading an hour.
 
     `meterhouse.analytics.consumption.time_weighted_energy` is independent of the reporting rate.
     """
-    return _per_hour(silver, PLACE, {"total_energy_kwh": exact_sum("power_kw"), "avg_power_kw": exact_mean("power_kw")})
+    energy = {"total_energy_kwh": F.sum("power_kw_hundredths") / 100, "avg_power_kw": _mean("power_kw")}
+    return _per_hour(_as_totals(silver, expired), PLACE, energy)
 
 
-def daily_utilization(silver: DataFrame) -> DataFrame:
+def daily_utilization(silver: DataFrame, expired: DataFrame | None = None) -> DataFrame:
     """Readings per asset and date, in any operating mode."""
-    days = silver.groupBy(utc_date("event_time").alias("date"), *PLACE).agg(F.count("*").alias("reading_count"))
-    return days.withColumn("date", F.col("date").cast("string"))
+    days = _as_totals(silver, expired).groupBy(utc_date("event_time").alias("date"), *PLACE)
+    return days.agg(F.sum("reading_count").alias("reading_count")).withColumn("date", F.col("date").cast("string"))
 
 
-def avg_environment(silver: DataFrame) -> DataFrame:
+def avg_environment(silver: DataFrame, expired: DataFrame | None = None) -> DataFrame:
     """Means per site and hour. Every reading weighs the same, so busy assets count more."""
-    return _per_hour(silver, ["site_id"], {name: exact_mean(measure) for name, measure in ENVIRONMENT.items()})
+    means = {name: _mean(measure) for name, measure in ENVIRONMENT.items()}
+    return _per_hour(_as_totals(silver, expired), ["site_id"], means)
 
 
 ROLLUPS = {"hourly_energy": hourly_energy, "daily_utilization": daily_utilization, "avg_environment": avg_environment}
 
 
-def refresh(silver: DataFrame, gold: Gold, updated_at: datetime, dates: Partitions | None = None) -> None:
+def refresh(
+    silver: DataFrame,
+    gold: Gold,
+    updated_at: datetime,
+    dates: Partitions | None = None,
+    expired: DataFrame | None = None,
+) -> None:
     """Recompute the gold tables from silver: wholly, or only `dates`, leaving the others as stored.
 
     Each rollup scans just its own few columns, which costs less than caching a shared intermediate.
     """
 
     def store(name: str) -> None:
-        rows = ROLLUPS[name](silver.where(in_partitions("date", dates)))
+        rows = ROLLUPS[name](silver.where(in_partitions("date", dates)), expired)
         gold.table(name).overwrite(rows.withColumn("updated_at", F.lit(updated_at)), dates)
 
     run_together(gold.spark, *(partial(store, name) for name in ROLLUPS))

@@ -1,20 +1,17 @@
 """Hourly energy per asset, kept current by adding each new load instead of recomputing history.
 
-The table is the only state, so no reading is ever too late. Loads are numbered upwards and every
-row remembers the last one that it counted, which makes replaying a load harmless.
+The table is the only state, so no reading is ever too late, and replaying a load is harmless.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.measures import exact_sum
-from meterhouse.functions.times import hour_start, utc_date
+from meterhouse.functions.times import HOUR, hour_start, time_slot
 from meterhouse.lake.gold import PLACE
 from meterhouse.lake.silver import timed
-from meterhouse.operators.joins import join_null_safe
-from meterhouse.session import cached
-from meterhouse.sources.merges import upsert
-from meterhouse.sources.tables import Table, partitions_of
+from meterhouse.sources.merges import add_totals
+from meterhouse.sources.tables import Table
 
 KEY = ["hour", *PLACE]
 RESULT_COLUMNS = [*KEY, "reading_count", "total_energy_kwh", "avg_power_kw"]
@@ -25,36 +22,29 @@ SCHEMA = {
     "power_count": "bigint",
     "total_energy_kwh": "double",
     "avg_power_kw": "double",
-    "first_load": "bigint",
+    "feeds": "int",
     "last_load": "bigint",
-    "date": "date",
+    "period": "bigint",
 }
+# A load rewrites the periods that it touches. Shorter ones mean less to rewrite but more files.
+PERIOD = 6 * HOUR
 
 
 def running_energy_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, SCHEMA, partition_by="date", sort_by=("asset_id", "hour"))
+    return Table(spark, path, SCHEMA, partition_by="period", sort_by=("asset_id", "hour"))
 
 
-def add_load(table: Table, silver: DataFrame, load: int) -> None:
-    """Add the readings of load number `load` to their hours, rewriting only the dates that they touch."""
+def add_load(table: Table, silver: DataFrame, load: int, feed: int = 1) -> None:
+    """Add the readings of load number `load` to their hours. An hour's `feeds` has the bit of each `feed` in it."""
     readings = timed(silver).select(
         hour_start("event_time").alias("hour"),
         *PLACE,
         F.lit(1).alias("reading_count"),
         F.col("power_kw").isNotNull().cast("int").alias("power_count"),
         F.col("power_kw").alias("total_energy_kwh"),
-        F.lit(load).alias("first_load"),
-        F.lit(load).alias("last_load"),
-        F.lit(False).alias("is_counted"),
+        F.lit(feed).alias("feeds"),
     )
-    table.recover()
-    if not table.exists():
-        table.append(_add_up(readings))
-        return
-    with cached(_add_up(readings)) as additions:
-        stored = table.read(partitions_of(additions, "date")).withColumn("is_counted", F.col("last_load") >= load)
-        matching = join_null_safe(stored, additions.select(KEY), KEY, "left_semi")
-        upsert(table, _add_up(matching.unionByName(additions)).where(~F.col("is_counted")), KEY)
+    add_totals(table, readings, KEY, load, _add_up)
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
@@ -62,9 +52,8 @@ def _add_up(parts: DataFrame) -> DataFrame:
         F.sum("reading_count").alias("reading_count"),
         F.sum("power_count").alias("power_count"),
         exact_sum("total_energy_kwh").alias("total_energy_kwh"),
-        F.min("first_load").alias("first_load"),
+        F.bit_or("feeds").alias("feeds"),
         F.max("last_load").alias("last_load"),
-        F.bool_or("is_counted").alias("is_counted"),
     )
     mean = F.try_divide("total_energy_kwh", "power_count")
-    return hours.withColumns({"avg_power_kw": mean, "date": utc_date("hour")})
+    return hours.withColumns({"avg_power_kw": mean, "period": time_slot("hour", PERIOD)})

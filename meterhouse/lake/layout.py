@@ -2,15 +2,18 @@
 
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from meterhouse.lake import gold
 from meterhouse.lake.bronze import bronze_table
-from meterhouse.lake.gold import Gold
+from meterhouse.lake.gold import TOTALS, Gold
 from meterhouse.lake.silver import silver_table
 from meterhouse.sources.files import exclusive_lock
-from meterhouse.sources.tables import Table
+from meterhouse.sources.tables import Partitions, Table
+
+_LOCK_EXPIRY = timedelta(minutes=10)
 
 
 @dataclass(frozen=True)
@@ -32,9 +35,22 @@ class Lake:
     def gold(self) -> Gold:
         return Gold(self.spark, f"{self.root}/gold")
 
-    def locked(self, expiry: timedelta = timedelta(minutes=10)) -> AbstractContextManager[None]:
+    @property
+    def expired(self) -> Table:
+        """The hourly totals of the readings that silver no longer holds."""
+        return Table(self.spark, f"{self.root}/expired_totals", TOTALS, partition_by="date")
+
+    def refresh_gold(self, updated_at: datetime, dates: Partitions | None = None) -> None:
+        """Recompute gold, or only `dates` of it, from all readings that the lake has ever held."""
+        gold.refresh(self.silver.read(dates), self.gold, updated_at, dates, self.expired.read_or_empty(dates))
+
+    def locked(self, expiry: timedelta = _LOCK_EXPIRY) -> AbstractContextManager[None]:
         """Keep other scheduled jobs out of the lake for one block, or until `expiry` after a crash."""
         return exclusive_lock(self.spark, f"{self.root}/locks", expiry)
 
+    def sole_writer(self, expiry: timedelta = _LOCK_EXPIRY) -> AbstractContextManager[None]:
+        """As `locked`, for whatever writes bronze or silver: ingest, backfill, compaction and expiry."""
+        return exclusive_lock(self.spark, f"{self.root}/locks/writer", expiry)
+
     def checkpoint(self, stream: str) -> str:
         return f"{self.root}/checkpoints/{stream}"

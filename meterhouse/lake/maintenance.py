@@ -1,6 +1,8 @@
-"""Repair and compaction of stored tables. Stop a table's stream first: a table takes one writer."""
+"""Repair and compaction of stored tables. A table takes one writer, so run them under `Lake.sole_writer`."""
 
 import itertools
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 import pyarrow as pa
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from meterhouse.lake.silver import refine
 from meterhouse.operators.joins import join_null_safe
 from meterhouse.sources import files
-from meterhouse.sources.tables import Table
+from meterhouse.sources.tables import Partitions, Table
 
 TARGET_FILE_BYTES = 100 * 2**20
 
@@ -25,10 +27,11 @@ def backfill(bronze: DataFrame, silver: Table, first: date, last: date) -> None:
 def _files_by_partition(table: Table) -> GroupedData:
     """The table's data files, from the listing alone; none is opened."""
     column = table.partition_by
-    schema = f"path string, modificationTime timestamp, length bigint, content binary, {column} string"
-    if not any(name.startswith(f"{column}=") for name in files.child_names(table.spark, table.path)):
-        return table.spark.createDataFrame([], schema).groupBy(column)
-    return table.spark.read.format("binaryFile").schema(schema).load(table.path).groupBy(column)
+    if files.exists(table.spark, table.path):
+        listing = table.spark.read.format("binaryFile").load(table.path)
+        if column in listing.columns:
+            return listing.groupBy(F.col(column).cast("string").alias(column))
+    return table.spark.range(0).selectExpr("'' AS path", "id AS length", f"'' AS {column}").groupBy(column)
 
 
 def file_counts(table: Table) -> DataFrame:
@@ -41,6 +44,19 @@ def fingerprints(table: Table) -> dict[str | None, int]:
     return dict(_files_by_partition(table).agg(F.bit_xor(F.xxhash64("path"))).collect())
 
 
+@contextmanager
+def changed_partitions(table: Table, note_path: str) -> Iterator[Partitions | None]:
+    """The partitions written to since a block with this note last succeeded; None, meaning all, if none has.
+
+    They are taken before the block reads the table, so files that a stream adds meanwhile count as changes.
+    """
+    present, seen = fingerprints(table), files.read_note(table.spark, note_path)
+    changed = None if seen is None else {partition for partition, _ in dict(seen).items() ^ present.items()}
+    yield changed
+    if changed != set():
+        files.write_note(table.spark, note_path, list(present.items()))
+
+
 def compact(table: Table, row_id: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the partitions that have more files than their size needs; leave the others alone.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.times import DAY
 from meterhouse.lake import descriptions, gold, hourly
+from meterhouse.lake.layout import Lake
 from meterhouse.lake.messages import decode_telemetry, encode_telemetry
 from meterhouse.lake.silver import DEDUPLICATED, deduplicate, refine
 from meterhouse.operators.joins import stacked
@@ -15,6 +16,7 @@ from meterhouse.session import output_folder
 from meterhouse.sources.landing import Landing
 from meterhouse.sources.tables import Table
 from meterhouse.sources.topics import write_lines
+from meterhouse.streaming.runner import start_batches
 
 
 def gold_batch_refresh(
@@ -34,28 +36,35 @@ def gold_incremental_refresh(
 
     Returns daily utilization, with `refreshed` true on the dates that the second step rewrote.
     """
-    tables = gold.Gold(spark, output_folder(spark, output_dir))
-    silver = refine(Landing(spark, data_dir).read("readings"))
-    last_run = as_of - DAY
-    gold.refresh(silver.where(F.col("ingestion_timestamp") < F.lit(last_run)), tables, last_run)
-    gold.refresh(silver, tables, as_of, gold.dates_touched(silver, since=last_run))
-    stored = tables.table("daily_utilization").read()
+    lake, last_run = Lake(spark, output_folder(spark, output_dir)), as_of - DAY
+    silver, is_new = refine(Landing(spark, data_dir).read("readings")), F.col("ingestion_timestamp") >= F.lit(last_run)
+    lake.silver.overwrite(silver.where(~is_new))
+    lake.refresh_gold(last_run)
+    lake.silver.append(silver.where(is_new))
+    lake.refresh_gold(as_of, gold.dates_touched(lake.silver.read(), since=last_run))
+    stored = lake.gold.table("daily_utilization").read()
     return stored.withColumn("refreshed", F.col("updated_at") == F.lit(as_of)).drop("updated_at")
 
 
 def hourly_energy_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store hourly energy from the readings, then merge the unconsumed messages into it.
 
-    The merge is replayed once, as after a failure. `outcome` tells what it did to each hour.
+    A checkpoint numbers the loads, so a later run on the same `output_dir` adds exactly the files that are new.
+    The merge is run twice, as after a failure. `outcome` tells what the messages did to each hour.
     """
-    landing = Landing(spark, data_dir)
-    table = hourly.running_energy_table(spark, f"{output_folder(spark, output_dir)}/running_energy")
-    hourly.add_load(table, refine(landing.read("readings")), load=0)
-    arrivals = refine(decode_telemetry(landing.read("telemetry_messages")))
+    landing, folder = Landing(spark, data_dir), output_folder(spark, output_dir)
+    table, from_readings, from_messages = hourly.running_energy_table(spark, f"{folder}/running_energy"), 1, 2
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        is_message = F.isnotnull("message_id")
+        hourly.add_load(table, refine(batch.where(~is_message)), 2 * batch_id, from_readings)
+        hourly.add_load(table, refine(decode_telemetry(batch.where(is_message))), 2 * batch_id + 1, from_messages)
+
+    both = stacked([landing.stream("readings"), landing.stream("telemetry_messages")])
     for _ in range(2):
-        hourly.add_load(table, arrivals, load=1)
-    outcome = F.when(F.col("first_load") == 1, "inserted").when(F.col("last_load") == 1, "updated")
-    return table.read().select(*hourly.RESULT_COLUMNS, outcome.otherwise("unchanged").alias("outcome"))
+        start_batches(both, merge, f"{folder}/checkpoints/running_energy", interval=None).awaitTermination()
+    outcome = F.when(F.col("feeds") == from_messages, "inserted").when(F.col("feeds") == from_readings, "unchanged")
+    return table.read().select(*hourly.RESULT_COLUMNS, outcome.otherwise("updated").alias("outcome"))
 
 
 def reading_deduplicate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.lake.bronze import bronze_table, flag_valid
+from meterhouse.lake.bronze import as_bronze, bronze_table
 from meterhouse.lake.messages import decode_telemetry
 from meterhouse.lake.silver import refine, silver_table
 from meterhouse.streaming.runner import appender, start_batches, start_file_sink
@@ -17,7 +17,7 @@ def start_bronze(
 ) -> StreamingQuery:
     """Append every message to bronze, decoded and flagged, so that silver can be rebuilt without the topic."""
     table = bronze_table(messages.sparkSession, table_path)
-    return start_file_sink(flag_valid(decode_telemetry(messages)), table, checkpoint_path, interval)
+    return start_file_sink(as_bronze(decode_telemetry(messages)), table, checkpoint_path, interval)
 
 
 def start_silver(

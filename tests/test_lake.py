@@ -5,16 +5,29 @@ import math
 from datetime import date
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from meterhouse.lake import gold, hourly, maintenance, queries
+from meterhouse.lake import gold, hourly, maintenance, queries, retention
+from meterhouse.lake.bronze import as_bronze
 from meterhouse.lake.layout import Lake
 from meterhouse.lake.silver import refine
 from meterhouse.plans.ingest import catch_up
 from meterhouse.schemas import TELEMETRY_FIELDS
 from meterhouse.sources.landing import Landing
 from meterhouse.sources.topics import stream_lines
-from tests.support import assert_same, data_files, reading, readings_frame, tuples, utc
+from tests.support import (
+    assert_same,
+    data_files,
+    deliver,
+    message,
+    reading,
+    readings_frame,
+    tuples,
+    unreadable,
+    utc,
+    write_landing,
+)
 
 FIRST_RUN, SECOND_RUN = utc("2024-03-02"), utc("2024-03-03")
 
@@ -114,3 +127,54 @@ def test_compaction_splits_a_large_date_into_several_files(spark, tmp_path):
     maintenance.compact(silver, "telemetry_id", target_bytes=size // 3 + 1)
     assert 2 <= len(data_files(silver.path)) <= 3
     assert tuples(silver.read().agg(F.count("*"), F.count_distinct("telemetry_id"))) == [(200, 200)]
+
+
+def sent(time, watts, arrival="2024-03-18", **fields):
+    payload = {"timestamp": time, "site_id": "north", "building_id": "hall", "asset_id": "pump", **fields}
+    return message(json.dumps(payload | {"power_consumption": watts})) | {"ingestion_timestamp": utc(arrival)}
+
+
+def test_a_second_upsert_adds_new_messages_to_hours_that_were_merged_before(spark, tmp_path):
+    data_dir = write_landing(tmp_path / "in", readings=[reading()], telemetry_messages=[sent("2024-03-01 10:10:00", 200)])
+    queries.hourly_energy_upsert(spark, data_dir, str(tmp_path))
+    deliver(data_dir, "telemetry_messages", [sent("2024-03-01 10:20:00", 400), sent("2024-03-01 11:00:00", 800)])
+    hours = tuples(queries.hourly_energy_upsert(spark, data_dir, str(tmp_path)), "reading_count", "total_energy_kwh", "outcome")
+    assert_same(hours, [(3, 0.7, "updated"), (1, 0.8, "inserted")])
+
+
+def test_refreshing_a_date_reads_no_other_date_of_silver(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake.silver.overwrite(refine(readings_frame(spark, [reading(), reading("2024-02-01T10:00:00Z")])))
+    with unreadable(data_files(f"{lake.silver.path}/date=2024-02-01")):
+        lake.refresh_gold(FIRST_RUN, ["2024-03-01"])
+    assert tuples(lake.gold.table("daily_utilization").read(), "date", "reading_count") == [("2024-03-01", 1)]
+
+
+def test_gold_keeps_expired_readings_while_the_streams_go_on_with_late_ones(spark, tmp_path):
+    landing, lake = Landing(spark, str(tmp_path / "in")), Lake(spark, str(tmp_path / "lake"))
+
+    def ingest_and_expire(as_of, *messages):
+        deliver(landing.folder, "telemetry_messages", messages)
+        catch_up(landing.stream("telemetry_messages"), lake)
+        retention.expire(lake, utc(as_of))
+        on_disk = spark.read.schema("power_consumption double").parquet(*data_files(lake.root)).dropna()
+        return [sorted(tuples(rows, "power_consumption")) for rows in (lake.bronze.read(), lake.silver.read(), on_disk)]
+
+    hour = "2024-03-01T10:00:00Z"
+    old = [sent(hour, 100, "2024-03-01"), sent(None, 5, "2024-03-01"), sent(hour, 200, "2024-03-03 11:59:59")]
+    kept = ingest_and_expire("2024-03-10 12:00", *old, sent(hour, 400, "2024-03-03 12:00"))
+    assert kept == [[(400,)], [(400,)], [(400,)] * 2]
+    assert ingest_and_expire("2024-03-12", sent(hour, 900, "2024-03-11")) == [[(900,)], [(900,)], [(900,)] * 2]
+    retention.expire(lake, utc("2024-03-12"))
+    lake.refresh_gold(utc("2024-03-12"))
+    assert tuples(lake.gold.table("hourly_energy").read(), "total_energy_kwh", "avg_power_kw") == [(1.6, 0.4)]
+    assert tuples(lake.gold.table("daily_utilization").read(), "reading_count") == [(4,)]
+
+
+def test_nothing_expires_while_silver_lags_behind_bronze(spark, tmp_path):
+    lake, rows = Lake(spark, str(tmp_path)), [reading(), reading()]
+    lake.bronze.append(as_bronze(readings_frame(spark, rows)))
+    lake.silver.append(refine(readings_frame(spark, rows[:1])))
+    with pytest.raises(RuntimeError, match="Silver lacks"):
+        retention.expire(lake, utc("2024-04-01"))
+    assert (lake.bronze.read().count(), lake.silver.read().count()) == (2, 1)
