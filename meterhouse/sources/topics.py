@@ -1,15 +1,19 @@
 """Message sources and sinks. Every source gives the columns of `schemas.MESSAGES`."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.session import paced_reader
 from meterhouse.sources import files
 
 KAFKA_FORMAT = "kafka"
 # A message id holds the partition in its high bits and the offset in the low ones.
 _OFFSET_BITS = 48
+# Spark spells one file as file:/a or as file:///a.
+_SCHEME = r"^\w+:/+"
 
 
 def stamp_ingestion(rows: DataFrame, at: Column | None = None) -> DataFrame:
@@ -36,21 +40,20 @@ def subscribe(spark: SparkSession, brokers: str, topic: str, options: Mapping[st
 def from_latest(stream: DataFrame, backlog: DataFrame, checkpoint_path: str) -> DataFrame:
     """Give a topic that is kept in files a broker's "latest offset" start.
 
-    The first subscription notes the last position in `backlog` beside the checkpoint and skips
-    everything up to it. A restart reuses that note, so it misses nothing that came in between.
+    The first subscription notes the files of `backlog` beside the checkpoint, and the stream never opens
+    those. A restart reuses the note, so it misses nothing that came in between, whatever its id.
     """
     spark, note_path = stream.sparkSession, f"{checkpoint_path}.start"
-    start = files.read_note(spark, note_path)
-    if start is None:
-        (last,) = backlog.agg(F.max("message_id")).first()
-        start = -(2**63) if last is None else last + 1
-        files.write_note(spark, note_path, start)
-    return stream.where(F.col("message_id") >= start)
+    skipped = files.read_note(spark, note_path)
+    if skipped is None:
+        skipped = sorted(re.sub(_SCHEME, "", path) for path in backlog.inputFiles())
+        files.write_note(spark, note_path, skipped)
+    return stream.where(~F.regexp_replace("_metadata.file_path", _SCHEME, "").isin(skipped))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Stream text files with one message per line, such as a replay. Lines have no position, so ids are random."""
-    lines = spark.readStream.text(folder)
+    lines = paced_reader(spark).text(folder)
     return stamp_ingestion(lines.selectExpr("xxhash64(uuid()) AS message_id", "value AS payload"))
 
 

@@ -1,6 +1,6 @@
 """Tables of running aggregates over the stream of readings. Changed rows are stored after every batch."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.functions.measures import finite
-from meterhouse.functions.times import DAY, SECOND, hour_start, micros, micros_between, utc_date, utc_week
+from meterhouse.functions.times import (
+    HOUR,
+    hour_start,
+    micros,
+    micros_between,
+    slot_start,
+    time_slot,
+    utc_date,
+    utc_week,
+)
 from meterhouse.lake import hourly
 from meterhouse.lake.silver import refine, timed
 from meterhouse.quality.rules import Suite, plausible
 from meterhouse.schemas import READINGS
-from meterhouse.sources.merges import upsert
+from meterhouse.sources.merges import add_totals, upsert
 from meterhouse.sources.tables import Table, bucket_of
 from meterhouse.streaming.runner import DEFAULT_INTERVAL, start_batches, start_file_sink
 
@@ -21,12 +30,23 @@ from meterhouse.streaming.runner import DEFAULT_INTERVAL, start_batches, start_f
 MAX_AHEAD = timedelta(minutes=5)
 MAX_LATE = timedelta(hours=2)
 
+WINDOW_SLIDE = timedelta(minutes=15)
+
+_CLIMATE = ("temperature", "humidity")
+_WINDOW_KEY = ["site_id", "window_start"]
+_WINDOW_SUMS = (
+    {"reading_count": "bigint"}
+    | {f"{measure}_sum": "double" for measure in _CLIMATE}
+    | {f"{measure}_count": "bigint" for measure in _CLIMATE}
+)
+WINDOW_RESULT_COLUMNS = [*_WINDOW_KEY, "reading_count", "avg_temperature", "avg_humidity"]
 ENVIRONMENT_WINDOWS = {
     "site_id": "string",
     "window_start": "timestamp",
-    "reading_count": "bigint",
     "avg_temperature": "double",
     "avg_humidity": "double",
+    **_WINDOW_SUMS,
+    "last_load": "bigint",
     "date": "date",
 }
 ASSET_STATES = {
@@ -86,40 +106,46 @@ def start_hourly_energy(
 
 
 def start_sliding_environment(
-    readings: DataFrame,
-    table_path: str,
-    checkpoint_path: str,
-    interval: str | None = DEFAULT_INTERVAL,
-    disorder: timedelta | None = DAY,
+    readings: DataFrame, table_path: str, checkpoint_path: str, interval: str | None = DEFAULT_INTERVAL
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Track each site's temperature and humidity over an hour that slides by 15 minutes.
 
-    Whether a reading is on time depends on its own arrival time, not on the watermark, and a second
-    stream stores those that are not. The watermark only frees state. It drops nothing as long as
-    no batch holds arrivals more than `disorder` older than those of earlier batches. With `None`
-    there is no watermark, and batches may come in any order.
+    Whether a reading is on time depends on its own arrival time, and a second stream stores those that are
+    not. The table keeps each window's counts and sums, so there is neither a watermark nor any other state,
+    and batches may come in any order. As with hourly energy, a table belongs to its checkpoint.
     """
     spark, usable = readings.sparkSession, timed(refine(readings))
     on_time = micros_between("event_time", "ingestion_timestamp").between(-micros(MAX_AHEAD), micros(MAX_LATE))
-    timely = usable.where(on_time)
-    if disorder is not None:
-        timely = timely.withWatermark("event_time", f"{(MAX_AHEAD + MAX_LATE + disorder) // SECOND} seconds")
-    windows = (
-        timely.groupBy("site_id", F.window("event_time", "1 hour", "15 minutes"))
-        .agg(
-            F.count("*").alias("reading_count"),
-            F.avg(plausible("temperature")).alias("avg_temperature"),
-            F.avg(plausible("humidity")).alias("avg_humidity"),
-        )
-        .withColumns({"window_start": F.col("window.start"), "date": utc_date("window.start")})
-    )
     table, untimely = environment_table(spark, table_path), untimely_table(spark, table_path)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        add_totals(table, _window_parts(batch), _WINDOW_KEY, batch_id, _add_up_windows)
+
+    timely = usable.where(on_time).select("site_id", "event_time", *_CLIMATE)
     return (
-        _start_upserts(windows, table, ["site_id", "window_start"], f"{checkpoint_path}/windows", interval),
+        start_batches(timely, add, f"{checkpoint_path}/windows", interval),
         start_file_sink(usable.where(~on_time), untimely, f"{checkpoint_path}/aside", interval),
     )
 
 
+def _window_parts(readings: DataFrame) -> DataFrame:
+    """Readings are summed per quarter of an hour first, and only those sums are copied to their four windows."""
+    quarters = readings.groupBy("site_id", time_slot("event_time", WINDOW_SLIDE).alias("quarter")).agg(
+        F.count("*").alias("reading_count"),
+        *(F.sum(plausible(measure)).alias(f"{measure}_sum") for measure in _CLIMATE),
+        *(F.count(plausible(measure)).alias(f"{measure}_count") for measure in _CLIMATE),
+    )
+    starts = [slot_start(F.col("quarter") - back, WINDOW_SLIDE) for back in range(HOUR // WINDOW_SLIDE)]
+    return quarters.withColumn("window_start", F.explode(F.array(starts)))
+
+
+def _add_up_windows(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in _WINDOW_SUMS)
+    windows = parts.groupBy(_WINDOW_KEY).agg(*sums, F.max("last_load").alias("last_load"))
+    means = {f"avg_{measure}": F.try_divide(f"{measure}_sum", f"{measure}_count") for measure in _CLIMATE}
+    return windows.withColumns({**means, "date": utc_date("window_start")})
+
+
 def start_asset_state(
     readings: DataFrame,
     read_assets: Callable[[], DataFrame],
@@ -159,11 +185,9 @@ def start_quality_monitor(
     counts = suite.tally(readings, hour_start("ingestion_timestamp").alias("hour"))
     metrics = counts.withColumns({"suite": F.lit(suite.name), "week": utc_week("hour")})
     table = quality_table(readings.sparkSession, table_path)
-    return _start_upserts(metrics, table, ["suite", "hour", "column_name", "rule"], checkpoint_path, interval)
 
+    def store(changed: DataFrame, _batch_id: int) -> None:
+        """Update mode emits whole values rather than differences, so storing a batch twice is harmless."""
+        upsert(table, changed, ["suite", "hour", "column_name", "rule"])
 
-def _start_upserts(
-    aggregates: DataFrame, table: Table, key: Sequence[str], checkpoint_path: str, interval: str | None
-) -> StreamingQuery:
-    """Update mode emits whole values rather than differences, so storing a batch twice is harmless."""
-    return start_batches(aggregates, lambda rows, _: upsert(table, rows, key), checkpoint_path, interval, "update")
+    return start_batches(metrics, store, checkpoint_path, interval, mode="update")

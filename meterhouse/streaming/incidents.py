@@ -64,6 +64,7 @@ def alert_table(spark: SparkSession, path: str) -> Table:
 
 
 def flood_table(spark: SparkSession, path: str) -> Table:
+    """Partitioned by the week in which a flood ends, since no later event can touch one that ended long before."""
     return Table(spark, path, FLOODS, partition_by="week")
 
 
@@ -94,7 +95,7 @@ def floods(events: DataFrame) -> DataFrame:
         sessions(events, ["asset_id"], "event_time", BURST_GAP, counts)
         .where(F.col("event_count") >= FLOOD_SIZE)
         .withColumnsRenamed({"start": "flood_start", "end": "flood_end"})
-        .withColumn("week", utc_week("flood_start"))
+        .withColumn("week", utc_week("flood_end"))
     )
 
 
@@ -120,7 +121,7 @@ def start_fault_alerts(
 def _revise_alerts(table: Table, events: EventChanges) -> None:
     table.recover()
     if events.is_first:
-        reconcile(table, table.read(), fault_alerts(events.current()))
+        reconcile(table, table.read_or_empty(), fault_alerts(events.current()))
         return
     affected = Tails(events.changed.groupBy("asset_id").agg(F.min("ingestion_timestamp").alias("since")))
     raised = fault_alerts(events.current(affected.earlier_by(FAULT_PERIOD)))
@@ -140,10 +141,10 @@ def start_alarm_floods(
 def _revise_floods(table: Table, events: EventChanges) -> None:
     table.recover()
     if events.is_first:
-        reconcile(table, table.read(), floods(events.current()))
+        reconcile(table, table.read_or_empty(), floods(events.current()))
         return
     affected = Hours.around(events.changed, BURST_GAP)
-    outdated = affected.overlapping(table.read(), "flood_start", "flood_end")
+    outdated = affected.overlapping(affected.tails().select(table.read(), "flood_end"), "flood_start", "flood_end")
     # A burst that reaches further from the affected hours than this is one of the outdated floods.
     nearby = Hours.around(events.changed, HOUR + FLOOD_SIZE * BURST_GAP)
     recomputed = floods(events.current(nearby | Hours.covering(outdated, "flood_start", "flood_end")))
@@ -181,7 +182,7 @@ def start_fault_confirmation(
 def _revise_confirmations(table: Table, evidence: DataFrame, arrived: DataFrame, events: EventChanges) -> None:
     table.recover()
     if events.is_first:
-        reconcile(table, table.read(), confirmations(events.current(), evidence))
+        reconcile(table, table.read_or_empty(), confirmations(events.current(), evidence))
         return
     changes, reach = stacked([events.changed, arrived]), max(abs(offset) for offset in CONFIRMATION_RANGE)
     affected, needed = Hours.around(changes, reach), Hours.around(changes, HOUR + 2 * reach)

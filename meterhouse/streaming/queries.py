@@ -32,7 +32,7 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str, output_dir: str | N
     path, checkpoint = _paths(spark, output_dir, "bronze")
     messages = Landing(spark, data_dir).stream("telemetry_messages")
     telemetry.start_bronze(messages, path, checkpoint, interval=None).awaitTermination()
-    return bronze_table(spark, path).read().withColumnRenamed("telemetry_id", "message_id")
+    return bronze_table(spark, path).read().withColumnRenamed("telemetry_id", "message_id").drop("arrival_date")
 
 
 def silver_refine_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_sliding_environment(spark: SparkSession, data_dir: str, output_dir: s
     readings = Landing(spark, data_dir).stream("readings")
     for query in aggregates.start_sliding_environment(readings, path, checkpoint, interval=None):
         query.awaitTermination()
-    return aggregates.environment_table(spark, path).read().drop("date")
+    return aggregates.environment_table(spark, path).read().select(aggregates.WINDOW_RESULT_COLUMNS)
 
 
 def stream_asset_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -29,8 +29,10 @@ class Tails:
         return Tails(self.starts.withColumn("since", shifted("since", -span)))
 
     def select(self, rows: DataFrame, time: str) -> DataFrame:
-        recent = rows.where(F.col("week") >= F.lit(self._first_week).cast("date"))
-        return join_totals(recent, self.starts, ["asset_id"]).where(F.col(time) >= F.col("since")).drop("since")
+        """The rows in these tails. A null `time`, in the null week, is one that has yet to come."""
+        recent = rows.where(F.isnull("week") | (F.col("week") >= F.lit(self._first_week).cast("date")))
+        in_tail = F.isnull(time) | (F.col(time) >= F.col("since"))
+        return join_totals(recent, self.starts, ["asset_id"]).where(in_tail).drop("since")
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,10 @@ class Hours:
     def __or__(self, other: "Hours") -> "Hours":
         return Hours(self.cells.union(other.cells).distinct())
 
+    def tails(self) -> Tails:
+        """The same assets, each from its first hour on."""
+        return Tails(self.cells.groupBy("asset_id").agg(slot_start(F.min("slot"), HOUR).alias("since")))
+
     @cached_property
     def _weeks(self) -> list[str | None]:
         return partitions_of(self.cells.withColumn("week", utc_week(slot_start(F.col("slot"), HOUR))), "week")

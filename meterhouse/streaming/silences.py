@@ -11,12 +11,16 @@ from meterhouse.functions.times import micros, micros_between, seconds_between,
 from meterhouse.lake.bronze import keep_valid
 from meterhouse.operators.sequences import merge_spans, sessions
 from meterhouse.reports.assets import SILENCE_LIMIT
-from meterhouse.sources.merges import merge, reconcile
-from meterhouse.sources.tables import Table, bucket_of
+from meterhouse.session import cached
+from meterhouse.sources.merges import reconcile
+from meterhouse.sources.tables import Table
 from meterhouse.streaming.runner import DEFAULT_INTERVAL, start_batches
+from meterhouse.streaming.scopes import Tails
 
 SILENCES = {"asset_id": "string", "last_seen": "timestamp", "resumed_at": "timestamp", "week": "date"}
-_CONTACTS = {"asset_id": "string", "start": "timestamp", "end": "timestamp", "bucket": "int"}
+_CONTACTS = {"start": "timestamp"} | SILENCES
+_SILENCE_KEY = ["asset_id", "last_seen"]
+_OPEN = [None]
 
 
 @dataclass(frozen=True)
@@ -25,6 +29,7 @@ class SilenceMonitor:
 
     Its state is each asset's spans of unbroken contact, one row more than the asset has silences.
     Uniting spans gives the same result in any order and any number of times, so replays are harmless.
+    Both tables are partitioned by the week of `resumed_at`, so a batch reads only what is open or recent.
     """
 
     spark: SparkSession
@@ -36,7 +41,7 @@ class SilenceMonitor:
 
     @property
     def _contacts(self) -> Table:
-        return Table(self.spark, f"{self.table_path}_state/contacts", _CONTACTS, partition_by="bucket")
+        return Table(self.spark, f"{self.table_path}_state/contacts", _CONTACTS, partition_by="week")
 
     def start(
         self, readings: DataFrame, checkpoint_path: str, interval: str | None = DEFAULT_INTERVAL
@@ -44,32 +49,39 @@ class SilenceMonitor:
         """Follow the readings. The newest arrival of any asset is the clock that opens the others' silences."""
 
         def update(batch: DataFrame, _batch_id: int) -> None:
-            heard = sessions(keep_valid(batch), ["asset_id"], "ingestion_timestamp", SILENCE_LIMIT)
-            merge(
-                self._contacts,
-                heard.withColumn("bucket", bucket_of("asset_id")),
-                lambda stored, new: merge_spans(stored.unionByName(new), ["asset_id", "bucket"], SILENCE_LIMIT),
-            )
+            with cached(sessions(keep_valid(batch), ["asset_id"], "ingestion_timestamp", SILENCE_LIMIT)) as heard:
+                self._note_contacts(heard)
             self.check()
 
         return start_batches(readings, update, checkpoint_path, interval)
 
+    def _note_contacts(self, heard: DataFrame) -> None:
+        """Revise the contacts and silences of the assets that reported, from their first new arrival on."""
+        self._contacts.recover()
+        self.table.recover()
+        affected = Tails(heard.groupBy("asset_id").agg(F.min("start").alias("since")))
+        earlier, outdated = (affected.select(t.read_or_empty(), "resumed_at") for t in (self._contacts, self.table))
+        spans = earlier.selectExpr("asset_id", "start", "last_seen AS end").unionByName(heard)
+        revised = (
+            merge_spans(spans, ["asset_id"], SILENCE_LIMIT)
+            .withColumnRenamed("end", "last_seen")
+            .withColumn("resumed_at", F.lead("start").over(Window.partitionBy("asset_id").orderBy("start")))
+            .withColumn("week", utc_week("resumed_at"))
+        )
+        with cached(revised) as contacts:
+            # A silence that `check` opened stays open, although the feed's own clock may have yet to get there.
+            still_open = contacts.where(F.isnull("resumed_at")).join(outdated, _SILENCE_KEY, "left_semi")
+            reconcile(self.table, outdated, contacts.where(F.isnotnull("resumed_at")).unionByName(still_open))
+            reconcile(self._contacts, earlier, contacts)
+
     def check(self, now: datetime | None = None) -> None:
-        """Open and close silences. Passing `now` between runs also catches a feed that has stopped altogether."""
+        """Open the silences that have begun. Passing `now` between runs also catches a feed that has stopped."""
         self.table.recover()
-        contacts, stored = self._contacts.read(), self.table.read()
-        (newest,) = contacts.agg(F.unix_micros(F.max("end"))).first()
+        latest = self._contacts.read_or_empty(_OPEN)
+        (newest,) = latest.agg(F.unix_micros(F.max("last_seen"))).first()
         clock = F.greatest(F.timestamp_micros(F.lit(newest).cast("bigint")), F.lit(now))
-        gaps = contacts.select(
-            "asset_id",
-            F.col("end").alias("last_seen"),
-            F.lead("start").over(Window.partitionBy("asset_id").orderBy("start")).alias("resumed_at"),
-            utc_week("end").alias("week"),
-        )
-        # A silence that `now` opened stays open, although the feed's own clock has yet to get there.
-        known = stored.select("asset_id", "last_seen", F.lit(True).alias("is_known"))
-        is_silence = (micros_between("last_seen", clock) > micros(SILENCE_LIMIT)) | F.col("is_known")
-        reconcile(self.table, stored, gaps.join(known, ["asset_id", "last_seen"], "left").where(is_silence))
+        overdue = latest.where(micros_between("last_seen", clock) > micros(SILENCE_LIMIT))
+        self.table.append(overdue.join(self.table.read_or_empty(_OPEN), _SILENCE_KEY, "left_anti"))
 
     def silences(self, as_of: datetime) -> DataFrame:
         """The stored silences with their length. An open one is measured, and must have begun, by `as_of`."""

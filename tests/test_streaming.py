@@ -11,10 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from meterhouse.catalog import queries_of
 from meterhouse.lake.events import first_events
 from meterhouse.lake.layout import Lake
+from meterhouse.session import BATCH_BYTES_SETTING
 from meterhouse.sources.landing import Landing
 from meterhouse.sources.topics import from_latest
 from meterhouse.streaming import queries
-from meterhouse.streaming.aggregates import environment_table, start_sliding_environment, untimely_table
+from meterhouse.streaming.aggregates import untimely_table
 from meterhouse.streaming.event_store import event_table
 from meterhouse.streaming.feeds import set_aside_table
 from meterhouse.streaming.silences import SilenceMonitor
@@ -28,7 +29,9 @@ from tests.support import (
     event,
     message,
     reading,
+    settings,
     tuples,
+    unreadable,
     utc,
     write_landing,
 )
@@ -43,8 +46,6 @@ def test_three_deliveries_and_a_crash_equal_one_batch(spark, tmp_path, monkeypat
     tables, output_dir = odd_tables(), str(tmp_path / "out")
     for feed in FEEDS:
         random.Random(1).shuffle(tables[feed])
-        if STREAMS[name] is queries.stream_sliding_environment:
-            tables[feed].sort(key=lambda row: row["ingestion_timestamp"])
     data_dir = write_landing(tmp_path / "in", assets=tables["assets"])
     register_handler = DataStreamWriter.foreachBatch
 
@@ -162,20 +163,50 @@ def test_untimely_readings_are_set_aside_and_the_others_fall_in_four_windows(spa
     assert_same(tuples(set_aside, "event_time"), [(utc(f"2024-03-01 {time}"),) for time in untimely])
 
 
-def test_without_a_watermark_windows_take_batches_in_any_order(spark, tmp_path):
-    landing, path = Landing(spark, str(tmp_path / "in")), str(tmp_path / "windows")
-    for day in ("2024-03-01", "2024-04-01", "2024-03-01"):
-        deliver(landing.folder, "readings", [reading(f"{day}T00:00:00Z", ingestion_timestamp=utc(day))])
-        for query in start_sliding_environment(landing.stream("readings"), path, f"{path}-state", None, disorder=None):
-            query.awaitTermination()
-    assert_same(tuples(environment_table(spark, path).read(), "reading_count"), [(1,)] * 4 + [(2,)] * 4)
+def test_windows_count_an_on_time_reading_that_comes_days_after_later_ones(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "readings", queries.stream_sliding_environment)
+    for day in ("2024-03-01", "2024-03-05", "2024-03-01"):
+        windows = feed.send([reading(f"{day}T00:00:00Z", ingestion_timestamp=utc(day))])
+    assert_same(tuples(windows, "reading_count"), [(1,)] * 4 + [(2,)] * 4)
+
+
+def test_a_batch_of_energy_leaves_the_earlier_hours_of_its_day_alone(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "readings", queries.stream_hourly_energy)
+    feed.send([reading("2024-03-01T02:00:00Z")])
+    with unreadable(data_files(f"{feed.output_dir}/running_energy")):
+        hours = feed.send([reading("2024-03-01T20:00:00Z")] * 2)
+    assert_same(tuples(hours, "reading_count"), [(1,), (2,)])
+
+
+def test_a_batch_of_events_leaves_old_floods_alone(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "device_events", queries.stream_alarm_floods)
+    feed.send(at_minutes(range(5)))
+    with unreadable(data_files(f"{feed.output_dir}/floods")):
+        floods = feed.send(at_minutes(range(30_000, 30_006)))
+    assert_same(tuples(floods, "event_count"), [(5,), (6,)])
+
+
+def test_a_batch_of_readings_leaves_old_silences_and_contacts_alone(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "readings", queries.stream_silence_alerts)
+    feed.send([reading(ingestion_timestamp=utc(day)) for day in ("2024-01-01", "2024-01-03", "2024-03-10")])
+    with unreadable(path for path in data_files(feed.output_dir) if "week=2024" in path):
+        silences = feed.send([reading(ingestion_timestamp=utc("2024-03-17"))])
+    assert_same(tuples(silences, "resumed_at"), [(utc(day),) for day in ("2024-01-03", "2024-03-10", "2024-03-17")])
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
+    for _ in range(3):
+        deliver(tmp_path / "in", "telemetry_messages", [message("{}")])
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        assert queries.bronze_ingest_stream(spark, str(tmp_path / "in"), str(tmp_path)).count() == 3
+    assert sorted(path.name for path in (tmp_path / "checkpoints/bronze/commits").glob("[0-9]")) == ["0", "1", "2"]
 
 
-def test_a_subscription_skips_the_backlog_once_and_then_misses_nothing(spark, tmp_path):
-    landing, lake = Landing(spark, str(tmp_path / "in")), Lake(spark, str(tmp_path / "lake"))
-    for asset in ("backlog", "while stopped", "later still"):
+def test_a_subscription_skips_the_backlog_once_and_then_misses_nothing_whatever_its_id(spark, tmp_path):
+    landing, lake = Landing(spark, str(tmp_path / "the inbox")), Lake(spark, str(tmp_path / "lake"))
+    for position, asset in ((50, "backlog"), (10, "while stopped"), (90, "later still")):
         payload = json.dumps({"timestamp": "", "site_id": "north", "asset_id": asset})
-        deliver(landing.folder, "telemetry_messages", [message(payload)])
+        deliver(landing.folder, "telemetry_messages", [message(payload) | {"message_id": position}])
         stream, backlog = landing.stream("telemetry_messages"), landing.read("telemetry_messages")
         messages = from_latest(stream, backlog, lake.checkpoint("bronze"))
         start_bronze(messages, lake.bronze.path, lake.checkpoint("bronze"), interval=None).awaitTermination()
