@@ -14,6 +14,7 @@ from meterhouse.functions.measures import kilowatts
 from meterhouse.functions.times import parse_event_time, utc_date
 from meterhouse.lake.bronze import keep_valid
 from meterhouse.lake.events import first_events
+from meterhouse.sources import files
 from meterhouse.sources.database import Database
 from meterhouse.sources.landing import Landing, Registers
 from meterhouse.warehouse import model
@@ -88,7 +89,7 @@ class WarehouseViews:
 def open_views(spark: SparkSession, folder: str) -> Views:
     """The views of a folder, which holds either a built warehouse or landing tables."""
     warehouse = model.Warehouse(spark, folder)
-    if warehouse.table(model.FACT_ENERGY).exists():
+    if files.child_names(spark, folder) & {spec.name for spec in model.ALL_TABLES}:
         return WarehouseViews.of_folder(warehouse)
     return FeedViews(Landing(spark, folder))
 

@@ -1,17 +1,45 @@
 """Relational databases over JDBC. Executors move the rows; only SQL statements are sent from here."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from meterhouse.session import run_together
 
 SETTINGS_PREFIX = "spark.meterhouse.database"
+DEFAULT_CONNECTIONS = 8
+_SAMPLES_PER_CONNECTION = 100
+
+
+@dataclass(frozen=True)
+class SqlTable:
+    """A database table. Its first column is the primary key, and `references` maps columns to parent tables.
+
+    Types are standard SQL, except `string` for text without a limit. A parent's key is named like the column.
+    """
+
+    name: str
+    columns: Mapping[str, str]
+    references: Mapping[str, str] = field(default_factory=dict)
+    required: tuple[str, ...] = ()
+    unique: tuple[str, ...] = ()
+
+    @property
+    def key(self) -> str:
+        return next(iter(self.columns))
+
+
+def _quoted(names: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in names)
 
 
 @dataclass(frozen=True)
@@ -21,82 +49,91 @@ class Database:
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
 
     @classmethod
     def configured(cls, spark: SparkSession, fallback_folder: str) -> "Database":
         """The database that the session names, or in local mode an embedded one."""
         url = spark.conf.get(f"{SETTINGS_PREFIX}.url", None)
+        connections = int(spark.conf.get(f"{SETTINGS_PREFIX}.connections", str(DEFAULT_CONNECTIONS)))
         if url:
             given = {key: spark.conf.get(f"{SETTINGS_PREFIX}.{key}", None) for key in ("user", "password", "driver")}
-            return cls(spark, url, {key: value for key, value in given.items() if value})
+            return cls(spark, url, {key: value for key, value in given.items() if value}, connections)
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SETTINGS_PREFIX}.url to a database that all executors can reach.")
-        return cls.embedded(spark, fallback_folder)
+        return cls.embedded(spark, fallback_folder, connections)
 
     @classmethod
-    def embedded(cls, spark: SparkSession, folder: str) -> "Database":
+    def embedded(cls, spark: SparkSession, folder: str, connections: int = DEFAULT_CONNECTIONS) -> "Database":
         """Spark's bundled Derby in a local folder. It opens no port, so only this one process sees it."""
         home = Path(urlparse(folder).path)
         home.mkdir(parents=True, exist_ok=True)
         spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(home / "derby.log"))
-        return cls(spark, f"jdbc:derby:{home / 'database'};create=true")
+        return cls(spark, f"jdbc:derby:{home / 'database'};create=true", connections=connections)
 
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """A table, read in parallel over ranges of the number, date or timestamp column `split_by`.
+    def read(self, table: str, split_by: str | None = None, condition: str = "1 = 1") -> DataFrame:
+        """The rows that meet the SQL `condition`, read in parallel over ranges of the column `split_by`.
 
-        The outer ranges are open and the first takes the nulls, so every row is read exactly once.
+        That is a number, date or timestamp. The outer ranges are open and the first takes the nulls, so every
+        row is read exactly once.
         """
-        options = {"url": self.url, "dbtable": table, "fetchsize": 10_000, **self.properties}
         # Derby cannot compare text exactly, so there Spark does the filtering.
-        options["pushDownPredicate"] = not self._is_derby
-        if split_by:
-            extremes = self.read(f'(SELECT MIN("{split_by}") AS low, MAX("{split_by}") AS high FROM {table}) bounds')
-            low, high = extremes.select([F.col(name).cast("string") for name in extremes.columns]).first()
-            if low != high:
-                options |= {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-        return self.spark.read.load(format="jdbc", numPartitions=self.connections, **options)
+        options = {"fetchsize": "10000", "pushDownPredicate": str(not self._is_derby), **self.properties}
+        parts, column = ["1 = 1"], f'"{split_by}"'
+        if split_by and (edges := self._quantiles(table, column, condition)):
+            inner = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(edges))
+            parts = [f"{column} IS NULL OR {column} < {edges[0]}", *inner, f"{column} >= {edges[-1]}"]
+        predicates = [f"({condition}) AND ({part})" for part in parts]
+        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=options)
+
+    def _quantiles(self, table: str, column: str, condition: str) -> list[str]:
+        """SQL literals that cut the rows into equal shares however their values are spread, from a small sample."""
+        source = f"FROM {table} WHERE ({condition}) AND {column} IS NOT NULL"
+        (count,) = self.read(f"(SELECT COUNT(*) AS total {source}) counted").first()
+        share = _SAMPLES_PER_CONNECTION * self.connections / max(count, 1)
+        if share >= 1:
+            return []
+        sample = f"(SELECT {column}, CAST({column} AS CHAR(40)) AS spelled {source} AND RANDOM() < {share:e}) sample"
+        values = sorted(self.read(sample).collect())
+        edges = (values[len(values) * part // self.connections] for part in range(1, self.connections))
+        return list(dict.fromkeys(str(edge) if isinstance(edge, int) else f"'{text.strip()}'" for edge, text in edges))
 
     def write(self, rows: DataFrame, table: str, mode: str) -> None:
         """Spark's plain JDBC write. A task that is lost right after its commit writes its rows twice."""
         options = {"url": self.url, "dbtable": table, "batchsize": 10_000, **self.properties}
         rows.write.save(format="jdbc", mode=mode, numPartitions=self.connections, **options)
 
-    def ensure_table(self, table: str, columns: Mapping[str, str], key: str) -> None:
-        """Create the table with the declared SQL types and primary key, unless it exists."""
-        if not self._has_table(table):
-            self.execute(self._create_statement(table, columns, key))
+    def ensure_table(self, table: SqlTable) -> None:
+        """Create the table with its types and its own constraints, unless it exists."""
+        if not self.has_table(table.name):
+            self.execute(self._create_statement(table))
 
-    def apply_changes(self, changes: DataFrame, table: str, columns: Mapping[str, str], key: str) -> None:
+    def apply_changes(self, tables: Sequence[SqlTable], changes: Mapping[str, DataFrame]) -> None:
         """In one transaction, delete the keys of the rows marked `deletes` and insert those marked `inserts`.
 
-        Executors write to a staging table of their own. Should a lost executor get rows staged twice,
-        the primary key refuses them, the table keeps its old contents, and the load can be run again.
+        `tables` come parents first, and `changes` names those that have any. Foreign keys are declared as soon as
+        their parent table exists, and are checked at the commit, so no reader ever sees one that does not resolve.
+        Executors write to staging tables of their own. Should a lost executor get rows staged twice, the primary
+        key refuses them, all tables keep their old contents, and the load can be run again.
         """
-        staging = f"{table}_{uuid.uuid4().hex[:12]}"
-        names = ", ".join(f'"{name}"' for name in columns)
-        identity = self._identity_column(key, columns[key])
+        staged = [(table, f"{table.name}_{uuid.uuid4().hex[:12]}") for table in tables if table.name in changes]
+
+        def stage(table: SqlTable, staging: str) -> None:
+            self.write(changes[table.name].select(*table.columns, "deletes", "inserts"), staging, "errorifexists")
+
         try:
-            self.write(changes.select(*columns, "deletes", "inserts"), staging, "errorifexists")
+            run_together(self.spark, *(partial(stage, *pair) for pair in staged))
             self.execute(
-                # Without an index on the outgoing keys, a database may scan them once per stored row.
-                self._create_statement(f"{staging}_keys", {key: columns[key]}, key),
-                f'INSERT INTO {staging}_keys ("{key}") SELECT "{key}" FROM {staging} WHERE "deletes"',
-                f'DELETE FROM {table} WHERE "{identity}" IN (SELECT "{identity}" FROM {staging}_keys)',
-                f"DROP TABLE {staging}_keys",
-                f'INSERT INTO {table} ({names}) SELECT {names} FROM {staging} WHERE "inserts"',
+                *(statement for pair in reversed(staged) for statement in self._delete_statements(*pair)),
+                *(self._insert_statement(*pair) for pair in staged),
+                *(statement for table in tables for statement in self._missing_references(table)),
             )
         finally:
-            if self._has_table(staging):
-                self.execute(f"DROP TABLE {staging}")
+            self.execute(*(f"DROP TABLE {staging}" for _, staging in staged if self.has_table(staging)))
 
     def execute(self, *statements: str) -> None:
         """Run SQL statements as one transaction."""
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+        with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
                 with closing(connection.createStatement()) as runner:
@@ -106,26 +143,76 @@ class Database:
             finally:
                 connection.rollback()
 
-    def _has_table(self, table: str) -> bool:
+    def has_table(self, table: str) -> bool:
         try:
             self.read(table)
         except Py4JJavaError:
             return False
         return True
 
+    def parent_tables(self, table: str) -> set[str]:
+        """The names, in lower case, of the tables to which `table` declares a foreign key."""
+        with closing(self._connect()) as connection:
+            catalog, parents = connection.getMetaData(), set()
+            spelled = table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()
+            schema, _, name = spelled.rpartition(".")
+            with closing(catalog.getImportedKeys(None, schema or None, name)) as keys:
+                while keys.next():
+                    parents.add(keys.getString("PKTABLE_NAME").lower())
+        return parents
+
+    def _connect(self) -> JavaObject:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        return java.sql.DriverManager.getConnection(self.url, properties)
+
     @property
     def _is_derby(self) -> bool:
         return self.url.startswith("jdbc:derby:")
 
-    def _identity_column(self, key: str, kind: str) -> str:
+    def _indexed(self, table: SqlTable, column: str) -> str:
         """Derby ignores trailing spaces in comparisons, so there a text key is indexed with a terminator."""
-        return "terminated_key" if self._is_derby and kind.startswith("varchar") else key
-
-    def _create_statement(self, table: str, columns: Mapping[str, str], key: str) -> str:
-        """Declared types are standard SQL, except `string` for text without a limit."""
-        unlimited_text = "CLOB" if self._is_derby else "TEXT"
-        declared = [f'"{name}" {unlimited_text if kind == "string" else kind}' for name, kind in columns.items()]
-        identity = self._identity_column(key, columns[key])
-        if identity != key:
-            declared.append(f'"{identity}" GENERATED ALWAYS AS ("{key}" || \'.\')')
-        return f'CREATE TABLE {table} ({", ".join(declared)}, PRIMARY KEY ("{identity}"))'
+        is_text = table.columns[column].startswith(("varchar", "string"))
+        return f"terminated_{column}" if self._is_derby and is_text else column
+
+    def _create_statement(self, table: SqlTable) -> str:
+        declared = []
+        for name, kind in table.columns.items():
+            if kind == "string":
+                # Derby cannot index a CLOB, and this is its longest VARCHAR with room for the terminator.
+                kind = "TEXT" if not self._is_derby else "VARCHAR(32671)" if name in table.references else "CLOB"
+            declared.append(f'"{name}" {kind}{" NOT NULL" if name in table.required else ""}')
+        for name in (table.key, *table.references):
+            if (indexed := self._indexed(table, name)) != name:
+                value = f"CAST(\"{name}\" || '.' AS VARCHAR(32672))"
+                declared.append(f'"{indexed}" VARCHAR(32672) GENERATED ALWAYS AS ({value})')
+        declared.append(f'PRIMARY KEY ("{self._indexed(table, table.key)}")')
+        if table.unique:
+            declared.append(f"UNIQUE ({_quoted(table.unique)})")
+        return f"CREATE TABLE {table.name} ({', '.join(declared)})"
+
+    def _delete_statements(self, table: SqlTable, staging: str) -> Iterator[str]:
+        """Without an index on the outgoing keys, a database may scan them once per stored row."""
+        key, indexed, keys = table.key, self._indexed(table, table.key), f"{staging}_keys"
+        yield self._create_statement(SqlTable(keys, {key: table.columns[key]}))
+        yield f'INSERT INTO {keys} ("{key}") SELECT "{key}" FROM {staging} WHERE "deletes"'
+        yield f'DELETE FROM {table.name} WHERE "{indexed}" IN (SELECT "{indexed}" FROM {keys})'
+        yield f"DROP TABLE {keys}"
+
+    @staticmethod
+    def _insert_statement(table: SqlTable, staging: str) -> str:
+        names = _quoted(table.columns)
+        return f'INSERT INTO {table.name} ({names}) SELECT {names} FROM {staging} WHERE "inserts"'
+
+    def _missing_references(self, table: SqlTable) -> Iterator[str]:
+        """They come after the first load, which lets the database build and check each index in one sweep."""
+        declared = self.parent_tables(table.name)
+        for column, parent in table.references.items():
+            if parent not in declared and self.has_table(parent):
+                key = f'FOREIGN KEY ("{self._indexed(table, column)}") REFERENCES {parent}'
+                yield f"ALTER TABLE {table.name} ADD {key} DEFERRABLE INITIALLY DEFERRED"
+                if not self._is_derby:
+                    # Derby indexes a foreign key by itself.
+                    yield f'CREATE INDEX {table.name.replace(".", "_")}_{column} ON {table.name} ("{column}")'

@@ -25,6 +25,7 @@ SHARED_VIEWS = (
     "accepted_buildings",
     "accepted_assets",
     "placed_readings",
+    "accepted_telemetry",
     "accepted_energy",
     "accepted_events",
 )

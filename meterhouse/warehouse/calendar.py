@@ -22,18 +22,31 @@ def minute_start() -> Column:
     return slot_start(F.col("time_id"), MINUTE)
 
 
-def minutes_in_use(silver: DataFrame, events: DataFrame) -> DataFrame:
-    """The `time_id`s that the facts need: every reading's minute and full hour, and every event's minute."""
+def reading_minutes(silver: DataFrame) -> DataFrame:
+    """The `time_id`s that the telemetry and energy facts need: every reading's minute and full hour."""
     minute = F.col("time_id")
     with_full_hour = F.explode(F.array(minute, minute - F.pmod(minute, F.lit(60)))).alias("time_id")
-    of_readings = timed(silver).select(time_id("event_time")).distinct().select(with_full_hour)
-    return of_readings.unionByName(timed(events).select(time_id("event_time")))
+    return timed(silver).select(time_id("event_time")).distinct().select(with_full_hour)
 
 
-def extend_dim_time(warehouse: Warehouse, rows: DataFrame) -> None:
-    """Add the minutes in `rows.time_id` that the dimension lacks."""
+def minutes_in_use(silver: DataFrame, events: DataFrame) -> DataFrame:
+    """The `time_id`s that all three facts need."""
+    return reading_minutes(silver).unionByName(timed(events).select(time_id("event_time")))
+
+
+def with_time_key(rows: DataFrame) -> DataFrame:
+    """Add the `time_id` of each row's event time, and its `date`."""
+    return rows.withColumn("time_id", time_id("event_time")).withColumn("date", utc_date(minute_start()))
+
+
+def described_minutes(rows: DataFrame) -> DataFrame:
+    """The dimension's rows for the minutes in `rows.time_id`."""
     minutes = rows.select("time_id").dropna().distinct()
-    described = minutes.withColumns(
+    return minutes.withColumns(
         {"date": utc_date(minute_start()), "hour": hour_of_day(minute_start()), "minute": F.pmod("time_id", F.lit(60))}
     )
-    append_new(warehouse.table(DIM_TIME), described, ["time_id"])
+
+
+def extend_dim_time(warehouse: Warehouse, rows: DataFrame) -> None:
+    """Add the minutes in `rows.time_id` that the dimension lacks."""
+    append_new(warehouse.table(DIM_TIME), described_minutes(rows), ["time_id"])

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.measures import is_finite, round_measure, to_decimal
 from meterhouse.operators.joins import lookup
-from meterhouse.operators.picks import where_present
 from meterhouse.warehouse.model import TableSpec
 
 # The tables that foreign keys refer to, by key column.
@@ -37,16 +36,20 @@ def with_unknown_parent(rows: DataFrame, parents: Parents) -> DataFrame:
     return rows.select(*columns, F.coalesce(*reasons).alias("unknown_parent"))
 
 
-def with_reject_reason(rows: DataFrame, spec: TableSpec, parents: Parents, row_id: Sequence[str]) -> DataFrame:
+def with_reject_reason(
+    rows: DataFrame, spec: TableSpec, parents: Parents, row_id: Sequence[str], references: DataFrame | None = None
+) -> DataFrame:
     """Add `reject_reason`: the first of missing_id, unknown_<parent>, too_long and overflow, or null.
 
     Only the declared columns that `rows` has are checked. Foreign keys are resolved on their distinct
     combinations, and only the few that fail are joined back, so the rows are normally not shuffled.
+    A smaller table of `references` that holds all those combinations saves a scan of the rows.
     """
     columns = rows.columns
     reasons = [F.when(F.col(spec.key).isNull(), "missing_id")]
     if foreign_keys := [key for key in spec.foreign_keys if key in columns]:
-        resolved = with_unknown_parent(rows.select(foreign_keys).distinct(), {k: parents[k] for k in foreign_keys})
+        combinations = (rows if references is None else references).select(foreign_keys).distinct()
+        resolved = with_unknown_parent(combinations, {key: parents[key] for key in foreign_keys})
         rows = lookup(rows, resolved.where(F.col("unknown_parent").isNotNull()), foreign_keys, row_id)
         reasons.append(F.col("unknown_parent"))
     reasons += [F.when(too_long(c, limit), "too_long") for c, limit in spec.max_lengths.items() if c in columns]
@@ -54,10 +57,14 @@ def with_reject_reason(rows: DataFrame, spec: TableSpec, parents: Parents, row_i
     return rows.select(*columns, F.coalesce(*reasons).alias("reject_reason"))
 
 
-def conform(rows: DataFrame, spec: TableSpec, parents: Parents, load_time: datetime) -> tuple[DataFrame, DataFrame]:
-    """Split candidates into rows fit for the table and rejects, which keep their raw values."""
-    judged = with_reject_reason(rows, spec, parents, [spec.key])
-    converted = {name: to_decimal(round_measure(name), spec.columns[name]) for name in spec.magnitude_limits}
-    converted[spec.audit_column] = F.coalesce(spec.audit_column, F.lit(load_time))
-    fitting = judged.where(F.col("reject_reason").isNull())
-    return fitting.withColumns(converted), where_present(judged, "reject_reason")
+def conform(
+    rows: DataFrame, spec: TableSpec, parents: Parents, load_time: datetime, references: DataFrame | None = None
+) -> DataFrame:
+    """Judge each candidate once. Those without a `reject_reason` get the table's types; the others keep raw values."""
+    judged, fits = with_reject_reason(rows, spec, parents, [spec.key], references), F.isnull("reject_reason")
+    changes = {name: F.when(~fits, F.col(name)) for name in spec.evidence}
+    for name in spec.magnitude_limits:
+        changes[name] = F.when(fits, to_decimal(round_measure(name), spec.columns[name]))
+        changes[f"raw_{name}"] = F.when(~fits, F.col(name))
+    changes[spec.audit_column] = F.coalesce(spec.audit_column, F.when(fits, F.lit(load_time)))
+    return judged.withColumns(changes)

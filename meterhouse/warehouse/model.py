@@ -3,7 +3,7 @@
 import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.schemas import Schema
 from meterhouse.sources.landing import Registers
@@ -17,7 +17,8 @@ class TableSpec:
     A foreign key is named like the key that it refers to and may be null. It needs no length limit
     of its own, since it must equal a stored key. `audit_column` defaults to the load time, and
     `evidence` lists further input columns that are kept with rejected rows. A table stored `by_date` is
-    partitioned by the date of its time key, so that single dates can be reloaded.
+    partitioned by the date of its time key, so that single dates can be reloaded. `required` columns are
+    never null, and the `unique` ones together are a second key.
     """
 
     name: str
@@ -27,6 +28,8 @@ class TableSpec:
     by_date: bool = False
     sort_by: tuple[str, ...] = ()
     evidence: Schema = field(default_factory=dict)
+    required: tuple[str, ...] = ()
+    unique: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -47,8 +50,10 @@ class TableSpec:
 
     @property
     def rejects_schema(self) -> Schema:
-        raw_measures = dict.fromkeys(self.magnitude_limits, "double")
-        return self.schema | raw_measures | self.evidence | {"reject_reason": "string"}
+        """Each measure is kept as it came, under the name `raw_<measure>`."""
+        others = {name: kind for name, kind in self.schema.items() if name not in self.magnitude_limits}
+        raw_measures = {f"raw_{name}": "double" for name in self.magnitude_limits}
+        return others | raw_measures | self.evidence | {"reject_reason": "string"}
 
     def _sizes(self, pattern: str) -> dict[str, int]:
         matches = {name: re.fullmatch(pattern, kind) for name, kind in self.columns.items()}
@@ -89,7 +94,12 @@ DIM_ASSET = TableSpec(
     foreign_keys=("building_id",),
     audit_column="created_at",
 )
-DIM_TIME = TableSpec("dim_time", {"time_id": "bigint", "date": "date", "hour": "int", "minute": "int"})
+DIM_TIME = TableSpec(
+    "dim_time",
+    {"time_id": "bigint", "date": "date", "hour": "int", "minute": "int"},
+    required=("date", "hour"),
+    unique=("date", "hour", "minute"),
+)
 FACT_TELEMETRY = TableSpec(
     "fact_telemetry",
     {
@@ -106,6 +116,7 @@ FACT_TELEMETRY = TableSpec(
     },
     foreign_keys=_PLACE,
     audit_column="ingestion_timestamp",
+    by_date=True,
     sort_by=("asset_id", "time_id"),
     evidence={"timestamp_text": "string", "sensor_id": "string"},
 )
@@ -137,6 +148,7 @@ FACT_EVENT = TableSpec(
     },
     foreign_keys=("asset_id",),
     audit_column="ingestion_timestamp",
+    by_date=True,
     sort_by=("asset_id", "time_id"),
 )
 
@@ -162,6 +174,10 @@ class Warehouse:
     def rejected_edits(self, spec: TableSpec, edits: Schema) -> Table:
         return Table(self.spark, f"{self.root}/rejected_edits/{spec.name}", edits | {"reject_reason": "string"})
 
+    def parents_of(self, spec: TableSpec) -> dict[str, DataFrame]:
+        """The stored dimensions that the table's foreign keys refer to, by key."""
+        return {each.key: self.table(each).read() for each in REGISTER_DIMENSIONS if each.key in spec.foreign_keys}
+
     def registers(self) -> Registers:
         return Registers(*(self.table(spec).read() for spec in REGISTER_DIMENSIONS))
 

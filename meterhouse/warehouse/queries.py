@@ -87,8 +87,7 @@ def fact_telemetry_load(
     """Load the valid readings into the telemetry fact; rejected ones come back without measures."""
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir))
     loads.reload_telemetry(warehouse, refine(landing.read("readings")), landing.registers().by_key(), as_of)
-    rejected = warehouse.rejects(FACT_TELEMETRY).read().drop(*MEASURES)
-    return stacked([warehouse.table(FACT_TELEMETRY).read(), rejected]).select(
+    return stacked([warehouse.table(FACT_TELEMETRY).read(), warehouse.rejects(FACT_TELEMETRY).read()]).select(
         "telemetry_id",
         "reject_reason",
         minute_start().alias("event_minute"),

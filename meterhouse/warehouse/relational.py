@@ -1,12 +1,21 @@
 """Moving warehouse tables into and out of a relational database."""
 
+from collections.abc import Sequence
+from contextlib import ExitStack
+from dataclasses import replace
+from datetime import date
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.times import DAY, MINUTE
 from meterhouse.operators.joins import lookup
-from meterhouse.sources.database import Database
-from meterhouse.sources.tables import Table
-from meterhouse.warehouse.model import ALL_TABLES, DIM_TIME, FACT_ENERGY, TableSpec, Warehouse
+from meterhouse.session import cached, run_together
+from meterhouse.sources.database import Database, SqlTable
+from meterhouse.sources.tables import Partitions, Table, in_partitions
+from meterhouse.warehouse.model import ALL_TABLES, DIM_TIME, FACT_ENERGY, REGISTER_DIMENSIONS, TableSpec, Warehouse
 
 EVENT_EXTRACT = {
     **dict.fromkeys(("event_id", "asset_id", "event_type", "severity", "message"), "string"),
@@ -14,42 +23,87 @@ EVENT_EXTRACT = {
     "asset_type": "string",
     "installation_date": "date",
 }
+# These say when a row was loaded, which is no reason to send it again.
+_LOAD_STAMPS = ("created_at", "updated_at")
+
+
+class Changes(NamedTuple):
+    """How many rows of a table a publish added, changed and removed."""
+
+    inserted: int
+    updated: int
+    deleted: int
+
+
+def sql_table(spec: TableSpec) -> SqlTable:
+    dimensions = (parent for parent in (*REGISTER_DIMENSIONS, DIM_TIME) if parent is not spec)
+    references = {parent.key: parent.name for parent in dimensions if parent.key in spec.columns}
+    return SqlTable(spec.name, spec.columns, references, spec.required, spec.unique)
+
 
+def _on_dates(dates: Partitions | None) -> str:
+    """A SQL condition on the time key, which the database can answer from its index."""
 
-def read_published(database: Database, spec: TableSpec, table: str | None = None) -> DataFrame:
+    def on_date(text: str) -> str:
+        first = (date.fromisoformat(text) - date(1970, 1, 1)) // MINUTE
+        return f'"time_id" BETWEEN {first} AND {first + DAY // MINUTE - 1}'
+
+    if dates is None:
+        return "1 = 1"
+    return " OR ".join(on_date(text) if text else '"time_id" IS NULL' for text in dates) or "1 = 0"
+
+
+def read_published(
+    database: Database, spec: TableSpec, table: str | None = None, dates: Partitions | None = None
+) -> DataFrame:
     """A warehouse table from the database, read in parallel by its key or, if that is text, by its audit time."""
-    has_number_key = spec.columns[spec.key] == "bigint"
-    rows = database.read(table or spec.name, split_by=spec.key if has_number_key else spec.audit_column)
-    return rows.select(*spec.columns)
+    split_by = spec.key if spec.columns[spec.key] == "bigint" else spec.audit_column
+    return database.read(table or spec.name, split_by, _on_dates(dates)).select(*spec.columns)
 
 
-def publish(warehouse: Warehouse, spec: TableSpec, database: Database, table: str | None = None) -> None:
-    """Make a database table equal its warehouse table, atomically.
+def publish(
+    warehouse: Warehouse,
+    database: Database,
+    specs: Sequence[TableSpec] = ALL_TABLES,
+    dates: Partitions | None = None,
+    names: dict[str, str] | None = None,
+) -> dict[str, Changes]:
+    """Make database tables equal their warehouse tables, all in one transaction; `specs` come parents first.
 
-    Writing is what a database is slow at, so Spark compares the two and sends only the rows that differ
-    in more than their audit time. Minutes are never deleted, since other facts may refer to them.
+    Writing is what a database is slow at, so Spark compares the two and sends only the rows that differ in more
+    than their load time. With `dates`, tables with a time key are read and compared on those dates alone.
+    Minutes are deleted only if all tables are published, since other facts may refer to them. `names` maps
+    facts to other names in the database.
     """
-    table = table or spec.name
-    database.ensure_table(table, spec.columns, spec.key)
-    contents = F.struct(*(name for name in spec.columns if name != spec.audit_column))
-    wanted = warehouse.table(spec).read().withColumn("wanted", contents)
-    stored = read_published(database, spec, table).select(spec.key, contents.alias("stored"))
-    changes = (
-        wanted.join(stored, spec.key, "left" if spec is DIM_TIME else "full")
-        .where(~F.col("wanted").eqNullSafe(F.col("stored")))
-        .withColumns({"deletes": F.isnotnull("stored"), "inserts": F.isnotnull("wanted")})
-    )
-    database.apply_changes(changes, table, spec.columns, spec.key)
-
-
-def publish_energy(warehouse: Warehouse, database: Database, table: str = FACT_ENERGY.name) -> None:
-    publish(warehouse, DIM_TIME, database)
-    publish(warehouse, FACT_ENERGY, database, table)
-
-
-def publish_all(warehouse: Warehouse, database: Database) -> None:
-    for spec in ALL_TABLES:
-        publish(warehouse, spec, database)
+    tables = [replace(sql_table(spec), name=(names or {}).get(spec.name, spec.name)) for spec in specs]
+    counts, changes = {}, {}
+
+    def compare(spec: TableSpec, name: str) -> None:
+        scope, table = dates if DIM_TIME.key in spec.columns else None, warehouse.table(spec)
+        contents = F.struct(*(column for column in spec.columns if column not in _LOAD_STAMPS))
+        wanted = table.read(scope) if spec.by_date else table.read().where(in_partitions("date", scope))
+        stored = read_published(database, spec, name, scope).select(spec.key, contents.alias("stored"))
+        how = "left" if spec is DIM_TIME and len(specs) < len(ALL_TABLES) else "full"
+        differing = wanted.withColumn("wanted", contents).join(stored, spec.key, how).where("NOT wanted <=> stored")
+        marked = differing.selectExpr(*spec.columns, "stored IS NOT NULL AS deletes", "wanted IS NOT NULL AS inserts")
+        rows = held.enter_context(cached(marked))
+        kinds = ("NOT deletes", "deletes AND inserts", "NOT inserts")
+        counts[spec.name] = Changes(*rows.selectExpr(*(f"count_if({kind})" for kind in kinds)).first())
+        if any(counts[spec.name]):
+            changes[name] = rows
+
+    for table in tables:
+        database.ensure_table(table)
+    with ExitStack() as held:
+        run_together(warehouse.spark, *(partial(compare, spec, table.name) for spec, table in zip(specs, tables)))
+        database.apply_changes(tables, changes)
+    return counts
+
+
+def publish_energy(
+    warehouse: Warehouse, database: Database, table: str = FACT_ENERGY.name, dates: Partitions | None = None
+) -> None:
+    publish(warehouse, database, (DIM_TIME, FACT_ENERGY), dates, {FACT_ENERGY.name: table})
 
 
 def extract_events(

@@ -1,9 +1,4 @@
-WITH accepted_telemetry AS (
-    SELECT * FROM placed_readings
-    WHERE (length(operating_mode) > 20 OR abs(ROUNDED(temperature)) >= 1000 OR abs(ROUNDED(humidity)) >= 1000
-           OR abs(ROUNDED(vibration)) >= 1000 OR abs(ROUNDED(pressure)) >= 10000
-           OR abs(ROUNDED(power_consumption)) >= 100000000) IS NOT TRUE
-), asset_hours AS (
+WITH asset_hours AS (
     SELECT DISTINCT date_trunc('hour', event_time), site_id, building_id, asset_id FROM silver_readings
 )
 SELECT table_name, loaded, candidates - loaded AS rejected

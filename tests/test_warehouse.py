@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from meterhouse.lake.silver import refine
 from meterhouse.reports import queries as reports
 from meterhouse.reports.energy import daily_totals
+from meterhouse.reports.lookups import service_lookups
 from meterhouse.reports.views import WarehouseViews
-from meterhouse.schemas import ASSETS
+from meterhouse.schemas import ASSETS, SITE_UPDATES
 from meterhouse.sources.database import SETTINGS_PREFIX, Database
 from meterhouse.sources.landing import Landing
 from meterhouse.warehouse import dimensions, loads, model, queries, relational
@@ -20,6 +21,7 @@ from meterhouse.warehouse.star import build_star, load_counts
 from tests.support import (
     REGISTERS,
     assert_same,
+    data_files,
     event,
     events_frame,
     frame,
@@ -27,6 +29,7 @@ from tests.support import (
     readings_frame,
     settings,
     tuples,
+    unreadable,
     utc,
     write_landing,
 )
@@ -49,7 +52,7 @@ def star(spark, odd_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def published(spark, star, tmp_path_factory):
     database = Database.embedded(spark, str(tmp_path_factory.mktemp("database")))
-    relational.publish_all(star, database)
+    relational.publish(star, database)
     return database
 
 
@@ -62,7 +65,7 @@ def test_keys_are_unique_and_resolve(star, spec):
         if parent.key in spec.columns:
             assert set(tuples(rows, parent.key)) <= {(None,), *tuples(star.table(parent).read(), parent.key)}
     assert spec.audit_column is None or (None,) not in tuples(rows, spec.audit_column)
-    assert (None,) not in tuples(star.rejects(spec).read(), "reject_reason")
+    assert spec is model.DIM_TIME or (None,) not in tuples(star.rejects(spec).read(), "reject_reason")
 
 
 def test_a_second_build_adds_no_rows(spark, odd_dir, star):
@@ -81,7 +84,7 @@ def test_measures_load_as_decimals_and_rejects_keep_raw_values(spark, tmp_path):
     loads.reload_telemetry(warehouse, refine(readings_frame(spark, rows)), registers.by_key(), LOAD_TIME)
     loaded = tuples(warehouse.table(model.FACT_TELEMETRY).read(), "temperature", "pressure")
     assert_same(loaded, [(Decimal("999.99"), Decimal("1013.25")), (None, Decimal("1013.25"))])
-    rejected = tuples(warehouse.rejects(model.FACT_TELEMETRY).read(), "temperature", "reject_reason")
+    rejected = tuples(warehouse.rejects(model.FACT_TELEMETRY).read(), "raw_temperature", "reject_reason")
     assert rejected == [(-999.995, "overflow")]
 
 
@@ -161,10 +164,10 @@ def test_publishing_applies_changes_and_is_atomic(spark, tmp_path):
     def publish(*sites):
         rows = [{"site_id": key, "site_name": name, "created_at": LOAD_TIME} for key, name in sites]
         warehouse.table(model.DIM_SITE).overwrite(frame(spark, model.DIM_SITE.schema, rows))
-        relational.publish(warehouse, model.DIM_SITE, database)
+        return relational.publish(warehouse, database, [model.DIM_SITE])["dim_site"]
 
-    publish(("stays", "a"), ("changes", "b"), ("goes", "c"))
-    publish(("stays", "a"), ("changes", None), ("comes", "d"))
+    assert publish(("stays", "a"), ("changes", "b"), ("goes", "c")) == (3, 0, 0)
+    assert publish(("stays", "a"), ("changes", None), ("comes", "d")) == (1, 1, 1)
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         publish(("twice", "e"), ("twice", "e"))
     stored = tuples(database.read("dim_site"), "site_id", "site_name")
@@ -179,3 +182,87 @@ def test_the_session_names_the_database_and_its_password_is_not_printed(spark, t
         database = Database.configured(spark, str(tmp_path))
     assert {"url": database.url, **database.properties} == given
     assert "not-a-secret" not in repr(database)
+
+
+def test_an_older_edit_never_replaces_a_newer_one_from_an_earlier_merge(spark, tmp_path):
+    warehouse, day = model.Warehouse(spark, str(tmp_path)), utc("2024-03-01")
+    old = [(9, "north", "undated", None, None), (1, "south", "old", None, day)]
+    new = [(2, "north", "dated", None, day), (3, "south", "new", None, day)]
+    for edits in (old, new, old):
+        dimensions.merge_sites(warehouse, frame(spark, SITE_UPDATES, edits), LOAD_TIME)
+    assert_same(tuples(warehouse.table(model.DIM_SITE).read(), "site_name"), [("dated",), ("new",)])
+
+
+def test_a_build_scans_the_readings_twice_and_a_date_reloads_alone(spark, tmp_path):
+    landing, warehouse = Landing(spark, write_landing(tmp_path / "in", **REGISTERS)), model.Warehouse(spark, str(tmp_path))
+    rows, seen = [reading(), reading(asset_id="ghost"), reading("2024-03-02T10:00:00Z")], spark.sparkContext.accumulator(0)
+    source = readings_frame(spark, rows)
+    counted = source.mapInArrow(lambda batches: (seen.add(len(batch)) or batch for batch in batches), source.schema)
+    build_star(warehouse, landing.registers(), refine(counted), landing.read("device_events"), LOAD_TIME)
+    assert seen.value == 2 * len(rows)
+
+    later = refine(readings_frame(spark, [*rows, reading("2024-03-02T11:00:00Z")]))
+    with unreadable(path for path in data_files(tmp_path) if "date=2024-03-01" in path):
+        loads.reload_telemetry(warehouse, later, landing.registers().by_key(), LOAD_TIME, ["2024-03-02"])
+    days = [day.day for (day,) in tuples(warehouse.table(model.FACT_TELEMETRY).read(), "date")]
+    assert sorted(days) == [1, 2, 2]
+
+
+def test_a_report_on_a_missing_table_fails(spark, tmp_path):
+    warehouse = model.Warehouse(spark, str(tmp_path))
+    for spec in model.REGISTER_DIMENSIONS:
+        warehouse.table(spec).overwrite(frame(spark, spec.schema, [{spec.key: "known"}]))
+    with pytest.raises(FileNotFoundError, match="fact_telemetry"):
+        reports.silent_assets(spark, warehouse.root)
+
+
+def test_an_increment_meets_only_the_stored_events_with_its_ids(spark, star):
+    [(stored_id,)] = tuples(star.table(model.FACT_EVENT).read().limit(1), "event_id")
+    increment = events_frame(spark, [event(event_id=name) for name in (stored_id, "unseen", None)])
+    assert tuples(loads.stored_rivals(star, increment), "event_id") == [(stored_id,)]
+
+
+def test_the_database_declares_and_enforces_the_keys(published):
+    assert published.parent_tables("fact_energy") == {"dim_site", "dim_building", "dim_asset", "dim_time"}
+    assert published.parent_tables("fact_event") == {"dim_asset", "dim_time"}
+    assert published.parent_tables("dim_asset") == {"dim_building"}
+    for statement, complaint in (
+        ("""INSERT INTO fact_energy ("energy_id", "site_id") VALUES (-1, 's1     ')""", "Foreign key"),
+        ("INSERT INTO dim_time VALUES (-1, NULL, 0, 0)", "NULL"),
+        ("INSERT INTO dim_time VALUES (-1, '1999-01-01', 0, 0), (-2, '1999-01-01', 0, 0)", "duplicate key"),
+    ):
+        with pytest.raises(Py4JJavaError, match=complaint):
+            published.execute(statement)
+
+
+def test_lookups_for_one_site_one_asset_and_unknown_ids(published):
+    views = WarehouseViews.of_database(published)
+    everything = tuples(service_lookups(views))
+    asset = next(row[2] for row in everything if row[0] == "asset_health")
+    of_site = tuples(service_lookups(views, site_id="s1"))
+    assert_same(of_site, [row for row in everything if row[1] == "s1"])
+    dates = [row[3] for row in of_site if row[0] == "site_energy"]
+    assert len(dates) > 1 and dates == sorted(dates, reverse=True)
+    assert [row[:3] for row in tuples(service_lookups(views, "s1   ", asset))] == [("asset_health", None, asset)]
+
+
+def test_reads_are_spread_evenly_beside_undated_and_far_future_rows(spark, tmp_path):
+    days = [None] * 20 + ["2036-01-01"] * 20 + ["2024-03-01", "2024-03-02"] * 1500
+    schema = {"date": "string", "hour": "int", **dict.fromkeys(("site_id", "building_id", "asset_id"), "string")}
+    hours = frame(spark, schema, [(day, day and 0, None, None, f"a{number}") for number, day in enumerate(days)])
+    warehouse, database = model.Warehouse(spark, str(tmp_path)), Database.embedded(spark, str(tmp_path), connections=6)
+    parents = dict.fromkeys(model.FACT_ENERGY.foreign_keys, hours)
+    loads.reload_energy(warehouse, hours.withColumn("total_energy_kwh", F.lit(1.0)), parents, LOAD_TIME)
+    relational.publish(warehouse, database, [model.FACT_ENERGY])
+    parts = tuples(relational.read_published(database, model.FACT_ENERGY).groupBy(F.spark_partition_id()).count(), "count")
+    assert len(parts) == 6 and sum(size for (size,) in parts) == len(days) and max(parts) < (2 * len(days) / 6,)
+    assert relational.read_published(database, model.FACT_ENERGY, dates=[None, "2024-03-02"]).count() == 1520
+
+
+def test_reads_split_by_dates_and_times_return_every_row_once(spark, tmp_path):
+    database = Database.embedded(spark, str(tmp_path), connections=3)
+    rows = spark.range(900).selectExpr("id", "if(id % 9 = 0, NULL, timestamp_seconds(1710000000 + id * id)) AS seen")
+    database.write(rows.selectExpr("*", "date(seen) AS day"), "stamps", "errorifexists")
+    for column in ("seen", "day"):
+        split = database.read("stamps", column)
+        assert split.rdd.getNumPartitions() == 3 and sorted(tuples(split, "id")) == [(key,) for key in range(900)]
