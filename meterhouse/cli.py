@@ -3,21 +3,23 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse import catalog
-from meterhouse.lake import maintenance
+from meterhouse.lake import maintenance, retention
 from meterhouse.lake.layout import Lake
 from meterhouse.plans.cycle import RefreshCycle
-from meterhouse.plans.ingest import catch_up, start_ingest
+from meterhouse.plans.ingest import catch_up, ingest_continuously
+from meterhouse.reports.lookups import service_lookups
+from meterhouse.reports.views import WarehouseViews
 from meterhouse.session import build_session
 from meterhouse.sources import topics
 from meterhouse.sources.database import Database
 from meterhouse.sources.landing import Landing
-from meterhouse.warehouse.model import Warehouse
-from meterhouse.warehouse.relational import publish_all
+from meterhouse.warehouse import relational
+from meterhouse.warehouse.model import DIM_ASSET, Warehouse
 from meterhouse.warehouse.star import build_star
 
 
@@ -53,11 +55,10 @@ def ingest(args: argparse.Namespace) -> None:
     spark = build_session()
     messages, lake = _messages(spark, args), Lake(spark, args.lake)
     if args.once:
-        with lake.locked():
+        with lake.sole_writer():
             catch_up(messages, lake)
     else:
-        start_ingest(messages, lake)
-        spark.streams.awaitAnyTermination()
+        ingest_continuously(messages, lake)
 
 
 def cycle(args: argparse.Namespace) -> None:
@@ -66,7 +67,9 @@ def cycle(args: argparse.Namespace) -> None:
     database = Database.configured(spark, args.warehouse) if args.publish else None
     job = RefreshCycle(Lake(spark, args.lake), Warehouse(spark, args.warehouse), database)
     messages = None if args.no_ingest else _messages(spark, args)
-    job.run(messages, Landing(spark, args.landing).registers(), datetime.now(UTC), args.incremental)
+    # Once the warehouse has dimensions, its facts must refer to those.
+    parents = job.warehouse if job.warehouse.table(DIM_ASSET).exists() else Landing(spark, args.landing)
+    job.run(messages, parents.registers(), datetime.now(UTC), args.incremental)
 
 
 def build(args: argparse.Namespace) -> None:
@@ -80,23 +83,34 @@ def build(args: argparse.Namespace) -> None:
 def publish(args: argparse.Namespace) -> None:
     """Bring the configured database up to date with all tables of a warehouse folder."""
     spark = build_session()
-    publish_all(Warehouse(spark, args.warehouse), Database.configured(spark, args.warehouse))
+    relational.publish(Warehouse(spark, args.warehouse), Database.configured(spark, args.warehouse))
+
+
+def lookup(args: argparse.Namespace) -> None:
+    """Look a site or an asset up in the database that a warehouse folder was published to."""
+    views = WarehouseViews.of_database(Database.configured(build_session(), args.warehouse))
+    service_lookups(views, args.site_id, args.asset_id).show(args.rows, truncate=False)
 
 
 def backfill(args: argparse.Namespace) -> None:
     """Rebuild a range of silver's event dates from bronze."""
     lake = Lake(build_session(), args.lake)
-    with lake.locked():
+    with lake.locked(), lake.sole_writer():
         maintenance.backfill(lake.bronze.read(), lake.silver, args.first, args.last)
 
 
 def compact(args: argparse.Namespace) -> None:
     """Rewrite silver's small files into fewer."""
     lake = Lake(build_session(), args.lake)
-    with lake.locked():
+    with lake.locked(), lake.sole_writer():
         maintenance.compact(lake.silver, "telemetry_id")
 
 
+def expire(args: argparse.Namespace) -> None:
+    """Delete old readings from bronze and silver; gold keeps counting them."""
+    retention.expire(Lake(build_session(), args.lake), datetime.now(UTC), timedelta(hours=args.hours))
+
+
 def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.kafka:
         return topics.subscribe(spark, *args.kafka)
@@ -146,11 +160,20 @@ def _parser() -> argparse.ArgumentParser:
     command("build", build, "landing", "lake", "warehouse")
     command("publish", publish, "warehouse")
 
+    arguments = command("lookup", lookup, "warehouse")
+    arguments.add_argument("--site-id", help="the site whose daily energy and assets to show")
+    arguments.add_argument("--asset-id", help="the asset whose latest reading to show")
+    arguments.add_argument("--rows", type=int, default=100, help="how many rows to show (default: 100)")
+
     arguments = command("backfill", backfill, "lake")
     arguments.add_argument("first", type=date.fromisoformat)
     arguments.add_argument("last", type=date.fromisoformat)
 
     command("compact", compact, "lake")
+
+    arguments = command("expire", expire, "lake")
+    kept_hours = retention.RETENTION / timedelta(hours=1)
+    arguments.add_argument("--hours", type=float, default=kept_hours, help="how long after arrival readings are kept")
     return parser
 
 

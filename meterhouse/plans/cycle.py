@@ -1,4 +1,4 @@
-"""The recurring refresh from raw messages to the warehouse's energy fact."""
+"""Refreshing gold and the warehouse's facts: in full, and in a recurring cycle from raw messages."""
 
 import logging
 import time
@@ -10,21 +10,37 @@ from pyspark.sql import DataFrame
 
 from meterhouse.lake import gold
 from meterhouse.lake.layout import Lake
-from meterhouse.lake.maintenance import fingerprints
+from meterhouse.lake.maintenance import changed_partitions
+from meterhouse.operators.joins import stacked
 from meterhouse.plans.ingest import catch_up
 from meterhouse.session import run_together
-from meterhouse.sources import files
 from meterhouse.sources.database import Database
 from meterhouse.sources.landing import Registers
 from meterhouse.sources.tables import Partitions
 from meterhouse.warehouse import loads
 from meterhouse.warehouse.calendar import extend_dim_time
-from meterhouse.warehouse.model import Warehouse
+from meterhouse.warehouse.model import FACT_ENERGY, FACT_TELEMETRY, Warehouse
 from meterhouse.warehouse.relational import publish_energy
 
 log = logging.getLogger(__name__)
 
 
+def full_refresh(
+    silver: DataFrame, tables: gold.Gold, warehouse: Warehouse, registers: Registers, as_of: datetime
+) -> None:
+    """Replace the three gold tables and the telemetry and energy facts.
+
+    All five are attempted before a failure is raised. A table that fails keeps its old rows, and the next refresh
+    needs no clean-up.
+    """
+
+    def load_facts() -> None:
+        loads.reload_readings(warehouse, silver, registers.by_key(), as_of)
+        extend_dim_time(warehouse, stacked(warehouse.table(spec).read() for spec in (FACT_TELEMETRY, FACT_ENERGY)))
+
+    run_together(warehouse.spark, lambda: gold.refresh(silver, tables, as_of), load_facts)
+
+
 @dataclass(frozen=True)
 class RefreshCycle:
     """Ingest, gold refresh and warehouse load, in that order; have a scheduler call `run` every few minutes.
@@ -45,25 +61,17 @@ class RefreshCycle:
         complete cycle, so its cost does not grow with history. Run a full one after the registers change.
         Pass no `messages` if another application runs the two streams.
         """
-        spark, silver = self.lake.spark, self.lake.silver
+        # Dates that were loaded without a database are still due for one.
+        progress = f"{self.warehouse.root}/{'published' if self.database else 'loaded'}_silver.json"
         with self.lake.locked():
             if messages is not None:
-                self._attempt("ingest", lambda: catch_up(messages, self.lake))
-            # Taken before silver is read, so files that a running stream adds meanwhile count as changes.
-            present = fingerprints(silver)
-            dates = self._changed_dates(present) if incremental else None
-            self._attempt("gold refresh", lambda: gold.refresh(silver.read(dates), self.lake.gold, as_of, dates))
-            self._attempt("warehouse load", lambda: self._load(registers, as_of, dates))
-            files.write_note(spark, self._progress_path, list(present.items()))
-
-    @property
-    def _progress_path(self) -> str:
-        return f"{self.warehouse.root}/loaded_silver.json"
-
-    def _changed_dates(self, present: dict[str | None, int]) -> Partitions | None:
-        """None, meaning all, if no cycle has completed yet."""
-        loaded = files.read_note(self.lake.spark, self._progress_path)
-        return None if loaded is None else {date for date, _ in dict(loaded).items() ^ present.items()}
+                with self.lake.sole_writer():
+                    self._attempt("ingest", lambda: catch_up(messages, self.lake))
+            with changed_partitions(self.lake.silver, progress) as changed:
+                dates = changed if incremental else None
+                if dates != set():
+                    self._attempt("gold refresh", lambda: self.lake.refresh_gold(as_of, dates))
+                    self._attempt("warehouse load", lambda: self._load(registers, as_of, dates))
 
     def _load(self, registers: Registers, as_of: datetime, dates: Partitions | None) -> None:
         hourly_energy = self.lake.gold.table("hourly_energy").read(dates)
@@ -73,7 +81,7 @@ class RefreshCycle:
             lambda: loads.reload_energy(self.warehouse, hourly_energy, registers.by_key(), as_of, dates),
         )
         if self.database:
-            publish_energy(self.warehouse, self.database)
+            publish_energy(self.warehouse, self.database, dates=dates)
 
     def _attempt(self, name: str, stage: Callable[[], None]) -> None:
         try:

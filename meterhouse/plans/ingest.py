@@ -20,6 +20,18 @@ def start_ingest(
     )
 
 
+def ingest_continuously(messages: DataFrame, lake: Lake) -> None:
+    """Run both streams until either ends. Meanwhile compaction, backfill, expiry and other ingests are refused."""
+    with lake.sole_writer():
+        streams = start_ingest(messages, lake)
+        try:
+            while not any(query.awaitTermination(1) for query in streams):
+                pass
+        finally:
+            for query in streams:
+                query.stop()
+
+
 def catch_up(messages: DataFrame, lake: Lake) -> None:
     """Return once all available messages are in bronze and silver.
 

@@ -4,21 +4,64 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.lake.layout import Lake
 from meterhouse.lake.silver import refine
 from meterhouse.periods import AS_OF
+from meterhouse.plans.catchup import WarehouseCatchUp
 from meterhouse.reports import dashboard
+from meterhouse.reports.lookups import service_lookups
 from meterhouse.reports.views import WarehouseViews
 from meterhouse.session import output_folder
+from meterhouse.sources.database import Database
 from meterhouse.sources.landing import Landing
 from meterhouse.warehouse.model import Warehouse
+from meterhouse.warehouse.relational import publish
 from meterhouse.warehouse.star import build_star
 
 
+def _built_warehouse(landing: Landing, folder: str, as_of: datetime) -> Warehouse:
+    warehouse = Warehouse(landing.spark, f"{folder}/warehouse")
+    build_star(warehouse, landing.registers(), refine(landing.read("readings")), landing.read("device_events"), as_of)
+    return warehouse
+
+
 def warehouse_site_dashboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Build the warehouse and serve the site dashboard from it, so that only accepted rows count."""
-    landing, folder = Landing(spark, data_dir), output_folder(spark, output_dir)
-    warehouse = Warehouse(spark, f"{folder}/warehouse")
-    build_star(warehouse, landing.registers(), refine(landing.read("readings")), landing.read("device_events"), as_of)
+    folder = output_folder(spark, output_dir)
+    warehouse = _built_warehouse(Landing(spark, data_dir), folder, as_of)
     return dashboard.refresh(WarehouseViews.of_folder(warehouse), f"{folder}/dashboard")["headline"]
+
+
+def warehouse_database_lookups(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = AS_OF,
+    database: Database | None = None,
+    site_id: str | None = None,
+    asset_id: str | None = None,
+) -> DataFrame:
+    """Publish the warehouse to a relational database and answer the site and asset lookups from there.
+
+    Without `database`, the session's settings name it; see `Database.configured`.
+    """
+    folder = output_folder(spark, output_dir)
+    database = database or Database.configured(spark, folder)
+    publish(_built_warehouse(Landing(spark, data_dir), folder, as_of), database)
+    return service_lookups(WarehouseViews.of_database(database), site_id, asset_id)
+
+
+def topics_warehouse_catchup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Build the warehouse, bring it up to date from the three raw topics, and count each asset's facts.
+
+    Called again with the same `output_dir`, it consumes only the messages that are new.
+    """
+    landing, folder = Landing(spark, data_dir), output_folder(spark, output_dir)
+    job = WarehouseCatchUp(Lake(spark, f"{folder}/lake"), Warehouse(spark, f"{folder}/warehouse"))
+    job.build_once(landing.registers(), refine(landing.read("readings")), landing.read("device_events"), as_of)
+    job.run(*(landing.stream(f"{topic}_messages") for topic in ("telemetry", "event", "metadata")), as_of)
+    return job.asset_summary()

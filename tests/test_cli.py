@@ -7,6 +7,7 @@ import pytest
 from meterhouse import cli
 from meterhouse.catalog import all_queries
 from meterhouse.lake.layout import Lake
+from meterhouse.sources.files import LockHeld
 from tests.support import REGISTERS, data_files, deliver, message, tuples, write_landing
 
 
@@ -54,3 +55,15 @@ def test_from_messages_to_a_report_with_maintenance_in_between(spark, run, tmp_p
     assert "|pump    |1.86 " in run("run", "top_energy_assets", warehouse)
     run("build", landing, lake, warehouse)
     assert "|620.0 " in run("run", "asset_latest_health", warehouse, "--asset-id", "pump")
+    run("publish", warehouse)
+    assert "|2024-03-18|1.86 " in run("lookup", warehouse, "--site-id", "north")
+    run("expire", lake)
+    assert Lake(spark, str(lake)).silver.read().isEmpty()
+    run("cycle", landing, lake, warehouse, "--incremental", "--publish")
+    assert "|2024-03-18|1.86 " in run("lookup", warehouse, "--site-id", "north")
+
+
+@pytest.mark.parametrize("command", [["compact"], ["backfill", "2024-03-01", "2024-03-01"], ["expire"]])
+def test_maintenance_refuses_to_run_beside_ingest(spark, run, tmp_path, command):
+    with Lake(spark, str(tmp_path)).sole_writer(), pytest.raises(LockHeld):
+        run(command[0], tmp_path, *command[1:])

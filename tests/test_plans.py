@@ -1,20 +1,35 @@
 """The chained streams and the refresh cycle."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 import pytest
 
 from meterhouse.lake import gold, maintenance
 from meterhouse.lake.layout import Lake
+from meterhouse.plans import queries
 from meterhouse.plans.cycle import RefreshCycle
-from meterhouse.plans.ingest import catch_up, layer_counts, start_ingest
+from meterhouse.plans.ingest import catch_up, ingest_continuously, layer_counts, start_ingest
 from meterhouse.reports.views import WarehouseViews
 from meterhouse.sources.database import Database
 from meterhouse.sources.files import LockHeld
 from meterhouse.sources.landing import Landing
-from meterhouse.warehouse.model import FACT_ENERGY, Warehouse
-from tests.support import REGISTERS, assert_same, data_files, deliver, message, tuples, utc, write_landing
+from meterhouse.warehouse.model import DIM_TIME, FACT_ENERGY, FACTS, Warehouse
+from tests.support import (
+    REGISTERS,
+    assert_same,
+    data_files,
+    deliver,
+    event,
+    message,
+    reading,
+    tuples,
+    unreadable,
+    utc,
+    write_landing,
+)
 
 COUNTS = ("bronze_rows", "invalid_rows", "silver_rows", "undated_rows")
 
@@ -116,3 +131,64 @@ def test_only_one_cycle_runs_at_a_time(landing, cycle):
     with cycle.lake.locked(), pytest.raises(LockHeld):
         run(cycle, landing, "2024-03-18T10:00:00Z")
     assert not cycle.lake.bronze.exists()
+
+
+def test_an_incremental_cycle_publishes_only_changed_dates_and_an_idle_one_reads_nothing(spark, landing, cycle, tmp_path):
+    publishing = RefreshCycle(cycle.lake, cycle.warehouse, Database.embedded(spark, str(tmp_path)), timedelta(0))
+
+    def run_incrementally(*times):
+        publishing.run(send(landing, *times), landing.registers(), utc("2024-03-25"), incremental=True)
+
+    run_incrementally("2020-01-01T23:59:00Z")
+    for times in (["2020-01-02T00:00:00Z", "unset"], []):
+        with unreadable(data_files(cycle.warehouse.table(FACT_ENERGY).path)):
+            run_incrementally(*times)
+    published = tuples(WarehouseViews.of_database(publishing.database).energy(), "date", "energy_kwh")
+    assert_same(published, [(date(2020, 1, 1), 0.15), (date(2020, 1, 2), 0.15), (None, 0.15)])
+
+
+def test_continuous_ingest_keeps_other_writers_out_until_it_ends(spark, landing, cycle):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(ingest_continuously, send(landing), cycle.lake)
+        while len(spark.streams.active) < 2 and not running.done():
+            time.sleep(0.1)
+        try:
+            with pytest.raises(LockHeld), cycle.lake.sole_writer():
+                pass
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+    running.result()
+    with cycle.lake.sole_writer():
+        assert not spark.streams.active
+
+
+def test_catching_up_admits_the_facts_of_an_announced_asset(spark, tmp_path):
+    def on_topic(**fields):
+        return message(json.dumps(fields | {"timestamp": "2024-03-01T10:30:00Z"}))
+
+    history = [reading(telemetry_id=1), reading(telemetry_id=2, asset_id="fan"), reading(telemetry_id=3, asset_id="ghost")]
+    events = [event(asset_id="fan"), event(event_id="moved"), event(event_id="tied", record_id=-5)]
+    data_dir = write_landing(tmp_path / "in", readings=history, device_events=events, **REGISTERS)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def catch_up_with(**topics):
+        for name, messages in topics.items():
+            deliver(data_dir, f"{name}_messages", messages)
+        result = queries.topics_warehouse_catchup(spark, data_dir, str(tmp_path))
+        return sorted(tuples(result.drop("building_id", "asset_name", "asset_type")))
+
+    late = on_topic(site_id="north", building_id="hall", asset_id="pump", power_consumption=200) | {"message_id": 1}
+    assert catch_up_with(telemetry=[late]) == [("pump", 2, 1, 2, 0, 0.3)]
+    earlier = on_topic(event_id="moved", asset_id="fan") | {"ingestion_timestamp": utc("2024-02-01")}
+    tied = on_topic(event_id="tied", asset_id="fan") | {"message_id": -5, "ingestion_timestamp": utc("2024-03-01 12:00")}
+    expected = [("fan", 1, 1, 2, 1, 0.1), ("pump", 2, 1, 1, 0, 0.3)]
+    assert catch_up_with(metadata=[on_topic(asset_id="fan")], event=[earlier, tied]) == expected
+
+    written = data_files(warehouse.root)
+    assert catch_up_with() == expected and data_files(warehouse.root) == written
+    minutes = set(tuples(warehouse.table(DIM_TIME).read(), "time_id"))
+    for spec in FACTS:
+        keys, times = zip(*tuples(warehouse.table(spec).read(), spec.key, "time_id"))
+        assert len(set(keys)) == len(keys) and set(zip(times)) <= minutes
+        assert set(tuples(warehouse.rejects(spec).read(), "asset_id")) <= {("ghost",)}
