@@ -26,7 +26,8 @@ WITH described AS (
     GROUP BY ALL
 ), energy AS (
     SELECT asset_id, count(*) AS energy_rows, sum(total)::DOUBLE AS total_energy
-    FROM (SELECT date_trunc('hour', event_time), site_id, building_id, asset_id, sum(kw) AS total FROM placed GROUP BY ALL)
+    FROM (SELECT date_trunc('hour', event_time), site_id, building_id, asset_id, sum(kw) AS total
+          FROM placed GROUP BY ALL)
     WHERE (abs(total) >= 100000000) IS NOT TRUE
     GROUP BY ALL
 ), deliveries AS (
@@ -36,10 +37,12 @@ WITH described AS (
     FROM (SELECT *, JSON_OBJECT_OF(payload) AS j FROM event_messages)
 ), events AS (
     SELECT asset_id, count(*) AS event_rows
-    FROM (FROM deliveries QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingestion_timestamp, record_id, feed) = 1)
+    FROM (FROM deliveries
+          QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingestion_timestamp, record_id, feed) = 1)
     WHERE length(event_id) <= 50 AND (length(event_type) > 50 OR length(severity) > 20) IS NOT TRUE
     GROUP BY ALL
 )
 SELECT final_assets.*, coalesce(telemetry_rows, 0) AS telemetry_rows, coalesce(energy_rows, 0) AS energy_rows,
        coalesce(event_rows, 0) AS event_rows, coalesce(readmitted_rows, 0) AS readmitted_rows, total_energy
-FROM final_assets LEFT JOIN telemetry USING (asset_id) LEFT JOIN energy USING (asset_id) LEFT JOIN events USING (asset_id)
+FROM final_assets
+LEFT JOIN telemetry USING (asset_id) LEFT JOIN energy USING (asset_id) LEFT JOIN events USING (asset_id)

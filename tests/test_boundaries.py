@@ -65,7 +65,8 @@ def test_duplicate_keys_tell_redelivery_from_reuse(answer):
 
 def test_an_orphaned_parent_still_counts_as_present(answer):
     rows = [reading(None, site_id="", building_id="lost", asset_id=None)] * 2
-    expected = [("buildings", "site_id", "X", 1), ("readings", "site_id", "", 2), ("device_events", "asset_id", "x ", 1)]
+    expected = [("buildings", "site_id", "X", 1), ("readings", "site_id", "", 2)]
+    expected += [("device_events", "asset_id", "x ", 1)]
     assert_same(answer("orphan_key_audit", readings=rows, device_events=[event(asset_id="x ")], **TREE), expected)
 
 
@@ -109,7 +110,8 @@ def test_copies_share_an_instant_however_it_is_spelled(answer):
 
 def test_a_return_to_earlier_values_is_a_new_version(answer):
     types = [(1, 1, "Fan"), (2, 2, "Overruled"), (3, 2, "Fan"), (4, 3, None), (5, 4, None), (6, 5, "Fan")]
-    rows = answer("asset_metadata_history", asset_metadata=[description(n, f"2024-03-0{day}", kind) for n, day, kind in types])
+    metadata = [description(record_id, f"2024-03-0{day}", kind) for record_id, day, kind in types]
+    rows = answer("asset_metadata_history", asset_metadata=metadata)
     first, third, fifth = (utc(f"2024-03-0{day}") for day in (1, 3, 5))
     expected = [(1, "Fan", first, third, False), (2, None, third, fifth, False), (3, "Fan", fifth, None, True)]
     assert_same([(row[1], row[3], *row[-3:]) for row in rows], expected)
@@ -159,7 +161,8 @@ def test_one_bad_reading_takes_its_hour_down(answer):
     rows = [drawing(1, f"03-01 {hour}:00:00", operating_mode=mode) for hour, mode in modes]
     days = {day: rest for _, day, *rest in answer("asset_daily_availability", readings=rows, **REGISTERS)}
     assert days.pop(MARCH_1) == [3, 1, 20, 0.75]
-    assert (min(days), max(days), list(days.values())) == (date(2024, 2, 12), date(2024, 3, 17), [[0, 0, 24, None]] * 34)
+    assert (min(days), max(days)) == (date(2024, 2, 12), date(2024, 3, 17))
+    assert list(days.values()) == [[0, 0, 24, None]] * 34
 
 
 def test_a_vibration_baseline_needs_twelve_values_from_the_last_seven_dates(answer):
@@ -167,13 +170,14 @@ def test_a_vibration_baseline_needs_twelve_values_from_the_last_seven_dates(answ
         usual = [drawing(1, vibration=1.0 + 2 * (number % 2), asset_id=asset) for number in range(count)]
         return [*usual, drawing(1, f"03-0{spike_day} 00:00:00", vibration=8.0, asset_id=asset)]
 
-    found = answer("vibration_anomalies", readings=history("pump", 12, 8) + history("few", 11, 8) + history("old", 12, 9))
-    spread = math.sqrt(12 / 11)
+    rows = history("pump", 12, 8) + history("few", 11, 8) + history("old", 12, 9)
+    found, spread = answer("vibration_anomalies", readings=rows), math.sqrt(12 / 11)
     assert_same([row[1:] for row in found], [("pump", utc("2024-03-08"), 8.0, 2.0, spread, 6 / spread)])
 
 
 def test_drift_starts_over_after_an_alert(answer):
-    rows = [drawing(watts, f"03-{2 * day + 1:02} 10:00:00") for day, watts in enumerate([100] * 7 + [50, 165, 165, 130])]
+    powers = [100] * 7 + [50, 165, 165, 130]
+    rows = [drawing(watts, f"03-{2 * day + 1:02} 10:00:00") for day, watts in enumerate(powers)]
     found = [(day.day, drift, alert) for _, day, _, _, drift, alert in answer("power_drift_alerts", readings=rows)]
     assert_same(found, [(15, 0.0, False), (17, 0.6, False), (19, 1.2, True), (21, 0.25, False)])
 
@@ -195,11 +199,13 @@ def test_a_baseline_needs_ten_readings_that_span_a_degree(answer):
     def line(asset, count, span):
         return [drawing(100 + 10 * n * span, temperature=20.0 + n * span, asset_id=asset) for n in ([0, 1] * 5)[:count]]
 
-    rows = [*line("pump", 10, 1), *line("few", 9, 1), *line("flat", 10, 0.5), drawing(170, "03-04 00:00:00", temperature=25.0)]
+    rows = [*line("pump", 10, 1), *line("few", 9, 1), *line("flat", 10, 0.5)]
+    rows += [drawing(170, "03-04 00:00:00", temperature=25.0)]
     assert_same(answer("power_baseline_regression", readings=rows), [("pump", 10, 1, -100.0, 10.0, 170.0, 150.0)])
 
 
 def test_the_warehouse_dashboard_counts_only_accepted_rows(answer):
     rows = [drawing(145), drawing(200, temperature=5000.0), drawing(900, asset_id="ghost")]
-    events = [event(severity="High"), event(severity="High", event_type="x" * 51), event(severity="High", asset_id="ghost")]
-    assert answer("warehouse_site_dashboard", readings=rows, device_events=events, **REGISTERS) == [("north", 0.35, 1, 1)]
+    events = [event(severity="High", **flaw) for flaw in ({}, {"event_type": "x" * 51}, {"asset_id": "ghost"})]
+    headline = answer("warehouse_site_dashboard", readings=rows, device_events=events, **REGISTERS)
+    assert headline == [("north", 0.35, 1, 1)]

@@ -135,11 +135,13 @@ def sent(time, watts, arrival="2024-03-18", **fields):
 
 
 def test_a_second_upsert_adds_new_messages_to_hours_that_were_merged_before(spark, tmp_path):
-    data_dir = write_landing(tmp_path / "in", readings=[reading()], telemetry_messages=[sent("2024-03-01 10:10:00", 200)])
+    data_dir = write_landing(tmp_path / "in", readings=[reading()])
+    deliver(data_dir, "telemetry_messages", [sent("2024-03-01 10:10:00", 200)])
     queries.hourly_energy_upsert(spark, data_dir, str(tmp_path))
     deliver(data_dir, "telemetry_messages", [sent("2024-03-01 10:20:00", 400), sent("2024-03-01 11:00:00", 800)])
-    hours = tuples(queries.hourly_energy_upsert(spark, data_dir, str(tmp_path)), "reading_count", "total_energy_kwh", "outcome")
-    assert_same(hours, [(3, 0.7, "updated"), (1, 0.8, "inserted")])
+    hours = queries.hourly_energy_upsert(spark, data_dir, str(tmp_path))
+    expected = [(3, 0.7, "updated"), (1, 0.8, "inserted")]
+    assert_same(tuples(hours, "reading_count", "total_energy_kwh", "outcome"), expected)
 
 
 def test_refreshing_a_date_reads_no_other_date_of_silver(spark, tmp_path):

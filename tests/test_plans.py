@@ -133,7 +133,7 @@ def test_only_one_cycle_runs_at_a_time(landing, cycle):
     assert not cycle.lake.bronze.exists()
 
 
-def test_an_incremental_cycle_publishes_only_changed_dates_and_an_idle_one_reads_nothing(spark, landing, cycle, tmp_path):
+def test_a_cycle_publishes_only_changed_dates_and_an_idle_one_reads_nothing(spark, landing, cycle, tmp_path):
     publishing = RefreshCycle(cycle.lake, cycle.warehouse, Database.embedded(spark, str(tmp_path)), timedelta(0))
 
     def run_incrementally(*times):
@@ -167,7 +167,7 @@ def test_catching_up_admits_the_facts_of_an_announced_asset(spark, tmp_path):
     def on_topic(**fields):
         return message(json.dumps(fields | {"timestamp": "2024-03-01T10:30:00Z"}))
 
-    history = [reading(telemetry_id=1), reading(telemetry_id=2, asset_id="fan"), reading(telemetry_id=3, asset_id="ghost")]
+    history = [reading(telemetry_id=key, asset_id=asset) for key, asset in enumerate(("pump", "fan", "ghost"), 1)]
     events = [event(asset_id="fan"), event(event_id="moved"), event(event_id="tied", record_id=-5)]
     data_dir = write_landing(tmp_path / "in", readings=history, device_events=events, **REGISTERS)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
@@ -181,7 +181,8 @@ def test_catching_up_admits_the_facts_of_an_announced_asset(spark, tmp_path):
     late = on_topic(site_id="north", building_id="hall", asset_id="pump", power_consumption=200) | {"message_id": 1}
     assert catch_up_with(telemetry=[late]) == [("pump", 2, 1, 2, 0, 0.3)]
     earlier = on_topic(event_id="moved", asset_id="fan") | {"ingestion_timestamp": utc("2024-02-01")}
-    tied = on_topic(event_id="tied", asset_id="fan") | {"message_id": -5, "ingestion_timestamp": utc("2024-03-01 12:00")}
+    tied = on_topic(event_id="tied", asset_id="fan")
+    tied |= {"message_id": -5, "ingestion_timestamp": utc("2024-03-01 12:00")}
     expected = [("fan", 1, 1, 2, 1, 0.1), ("pump", 2, 1, 1, 0, 0.3)]
     assert catch_up_with(metadata=[on_topic(asset_id="fan")], event=[earlier, tied]) == expected
 

@@ -194,9 +194,10 @@ def test_an_older_edit_never_replaces_a_newer_one_from_an_earlier_merge(spark, t
 
 
 def test_a_build_scans_the_readings_twice_and_a_date_reloads_alone(spark, tmp_path):
-    landing, warehouse = Landing(spark, write_landing(tmp_path / "in", **REGISTERS)), model.Warehouse(spark, str(tmp_path))
-    rows, seen = [reading(), reading(asset_id="ghost"), reading("2024-03-02T10:00:00Z")], spark.sparkContext.accumulator(0)
-    source = readings_frame(spark, rows)
+    landing = Landing(spark, write_landing(tmp_path / "in", **REGISTERS))
+    warehouse = model.Warehouse(spark, str(tmp_path))
+    rows = [reading(), reading(asset_id="ghost"), reading("2024-03-02T10:00:00Z")]
+    source, seen = readings_frame(spark, rows), spark.sparkContext.accumulator(0)
     counted = source.mapInArrow(lambda batches: (seen.add(len(batch)) or batch for batch in batches), source.schema)
     build_star(warehouse, landing.registers(), refine(counted), landing.read("device_events"), LOAD_TIME)
     assert seen.value == 2 * len(rows)
@@ -254,7 +255,8 @@ def test_reads_are_spread_evenly_beside_undated_and_far_future_rows(spark, tmp_p
     parents = dict.fromkeys(model.FACT_ENERGY.foreign_keys, hours)
     loads.reload_energy(warehouse, hours.withColumn("total_energy_kwh", F.lit(1.0)), parents, LOAD_TIME)
     relational.publish(warehouse, database, [model.FACT_ENERGY])
-    parts = tuples(relational.read_published(database, model.FACT_ENERGY).groupBy(F.spark_partition_id()).count(), "count")
+    fact = relational.read_published(database, model.FACT_ENERGY)
+    parts = tuples(fact.groupBy(F.spark_partition_id()).count(), "count")
     assert len(parts) == 6 and sum(size for (size,) in parts) == len(days) and max(parts) < (2 * len(days) / 6,)
     assert relational.read_published(database, model.FACT_ENERGY, dates=[None, "2024-03-02"]).count() == 1520
 
