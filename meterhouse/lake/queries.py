@@ -60,6 +60,7 @@ def hourly_energy_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
         hourly.add_load(table, refine(batch.where(~is_message)), 2 * batch_id, from_readings)
         hourly.add_load(table, refine(decode_telemetry(batch.where(is_message))), 2 * batch_id + 1, from_messages)
 
+    table.create()
     both = stacked([landing.stream("readings"), landing.stream("telemetry_messages")])
     for _ in range(2):
         start_batches(both, merge, f"{folder}/checkpoints/running_energy", interval=None).awaitTermination()

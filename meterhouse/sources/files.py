@@ -18,7 +18,8 @@ class LockHeld(RuntimeError):
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Spelled as attributes, every part of the class name would cost a failing search of the class path.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,6 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> set[str]:
     """The names in a folder; none if it does not exist."""
     system, location = _locate(spark, folder)

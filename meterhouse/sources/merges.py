@@ -21,7 +21,7 @@ def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     let Spark skip all others.
     """
     table.recover()
-    if table.exists():
+    if table.was_written():
         stored = table.read()
         if "ingestion_timestamp" in table.schema:
             (earliest,) = rows.agg(F.unix_micros(F.min("ingestion_timestamp"))).first()
@@ -33,10 +33,10 @@ def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
 def merge(table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
     """Replace the partitions that `rows` touch with `combine(their stored rows, rows)`.
 
-    A table that does not exist yet takes `rows` as they are.
+    A table that was never written takes `rows` as they are.
     """
     table.recover()
-    if not table.exists():
+    if not table.was_written():
         table.append(rows)
         return
     with cached(table.typed(rows)) as changes:
@@ -87,7 +87,7 @@ def exchange(table: Table, outgoing: DataFrame, incoming: DataFrame, key: Sequen
 
 def reconcile(table: Table, outdated: DataFrame, recomputed: DataFrame) -> None:
     """Replace the stored rows `outdated` with `recomputed`, writing only where the two differ."""
-    if not table.exists():
+    if not table.was_written():
         table.append(recomputed)
         return
     columns = list(table.schema)

@@ -58,6 +58,15 @@ class Table:
     def exists(self) -> bool:
         return files.exists(self.spark, self.path) or self._progress()["is_staged"]
 
+    def create(self) -> None:
+        """Make sure that the table exists, if only without rows."""
+        files.make_folder(self.spark, self.path)
+
+    def was_written(self) -> bool:
+        """False if the table is missing or has only been created."""
+        names = files.child_names(self.spark, self.path)
+        return any(not name.startswith(("_", ".")) for name in names) or self._progress()["is_staged"]
+
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The stored rows, or those of some partitions. Raises FileNotFoundError if there is no such table."""
         if not self.exists():
@@ -129,14 +138,18 @@ class Table:
     def _empty(self, partitions: Partitions | None) -> None:
         """Have Spark overwrite the replaced rows with none. A partitioned write of no rows leaves no data file."""
         nothing = self.spark.range(0).selectExpr("id", "id AS part")
+        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
         is_sink = files.exists(self.spark, f"{self.path}/{_SINK_LOG}")
 
         def empty(path: str) -> None:
-            nothing.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "part")
+            nothing.write.options(**options).parquet(path, "overwrite", "part")
             if is_sink:
                 files.write_bytes(self.spark, f"{path}/{_REWRITTEN_MARK}", b"")
 
-        run_together(self.spark, *(partial(empty, path) for path in self._paths(partitions)))
+        paths = self._paths(partitions)
+        if not is_sink and len(paths) == sum("=" in name for name in files.child_names(self.spark, self.path)):
+            paths = self._paths(None)
+        run_together(self.spark, *(partial(empty, path) for path in paths))
 
     def _paths(self, partitions: Partitions | None) -> list[str]:
         """The existing folders of some partitions, or the table's own."""

@@ -15,6 +15,7 @@ from meterhouse.periods import AS_OF
 from meterhouse.quality.rules import telemetry_suite
 from meterhouse.schemas import MEASURES
 from meterhouse.session import output_folder
+from meterhouse.sources.files import make_folder
 from meterhouse.sources.landing import Landing
 from meterhouse.streaming import aggregates, feeds, incidents, telemetry
 from meterhouse.streaming.event_store import event_table
@@ -22,8 +23,9 @@ from meterhouse.streaming.silences import SilenceMonitor
 
 
 def _paths(spark: SparkSession, output_dir: str | None, name: str) -> tuple[str, str]:
-    """The paths of a stream's table and of its checkpoint."""
+    """The paths of a stream's table, which exists from now on even if no batch ever comes, and of its checkpoint."""
     folder = output_folder(spark, output_dir)
+    make_folder(spark, f"{folder}/{name}")
     return f"{folder}/{name}", f"{folder}/checkpoints/{name}"
 
 

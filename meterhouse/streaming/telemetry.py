@@ -26,5 +26,7 @@ def start_silver(
     """Append the valid readings to silver. `bronze` is a stream of readings or the path of a bronze table."""
     if isinstance(bronze, str):
         bronze = bronze_table(SparkSession.active(), bronze).stream()
-    append = appender(silver_table(bronze.sparkSession, table_path), ["telemetry_id"])
+    table = silver_table(bronze.sparkSession, table_path)
+    table.create()
+    append = appender(table, ["telemetry_id"])
     return start_batches(bronze, lambda batch, _: append(refine(batch)), checkpoint_path, interval)
