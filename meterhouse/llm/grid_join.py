@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from meterhouse.llm import ragged
 from meterhouse.llm.forest import Forest
 from meterhouse.llm.tasks import Columns, map_batches, whole_groups, with_results
-from meterhouse.llm.vectors import directions, is_usable, vector_of
+from meterhouse.llm.vectors import digest_of, directions, is_usable, vector_of
 from meterhouse.operators.components import component_roots
 from meterhouse.operators.joins import join_totals
 from meterhouse.session import stored
@@ -90,12 +90,11 @@ class GridJoin:
         columns are ignored, and an empty table gives an empty result.
         """
         vector, label = vector_of(rows, vector_column), F.col(label_column) if label_column else F.lit(0)
-        digest = F.struct(*(F.xxhash64(F.lit(half), label, vector).alias(half) for half in ("high", "low")))
         rows = rows.select(
             F.col(id_column).alias("vec_id"),
             vector.alias("vector"),
             F.xxhash64(label, F.size(vector)).alias("group"),
-            digest.alias("digest"),
+            digest_of(label, vector).alias("digest"),
             (is_usable(vector) & label.isNotNull()).alias("usable"),
         )
         usable = rows.where("usable")

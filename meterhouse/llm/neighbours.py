@@ -20,7 +20,7 @@ from meterhouse.llm import ragged
 from meterhouse.llm.cross_polytope import CrossPolytopeHash
 from meterhouse.llm.sampling import bounded_sample
 from meterhouse.llm.tasks import Columns, map_batches, whole_groups, with_results
-from meterhouse.llm.vectors import by_length, is_usable, matrix_of, unit_rows, vector_of
+from meterhouse.llm.vectors import by_length, digest_of, is_usable, matrix_of, unit_rows, vector_of
 from meterhouse.operators.joins import lookup
 from meterhouse.session import stored
 
@@ -194,8 +194,10 @@ class NeighbourIndex:
         """
         asking = stored(_with_buckets(_usable(queries, id_column, vector_column), self.hasher, probes))
         # Equal vectors tie, so those beyond the k + 1 smallest ids can be in no answer.
-        copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-        contenders = _by_bucket(self.entries.withColumn("copy", copy).where(F.col("copy") <= k + 1))
+        digest = digest_of(F.col("vector"))
+        keyed = self.entries.withColumns({"high": digest["high"], "low": digest["low"]})
+        copy = F.row_number().over(Window.partitionBy("high", "low").orderBy("id"))
+        contenders = _by_bucket(keyed.withColumn("copy", copy).where(F.col("copy") <= k + 1))
         found = stored(_meet(contenders, _by_bucket(asking), k, tile_size))
         complete = found.where(F.size("ids") == k)
         short = asking.join(complete.select(F.col("query_id").alias("id")), "id", "left_anti")

@@ -22,6 +22,11 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(usable, F.lit(False))
 
 
+def digest_of(*values: Column) -> Column:
+    """A 128-bit hash that stands for equal vectors, and is far cheaper than they are to sort, compare and shuffle."""
+    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")))
+
+
 def matrix_of(vectors: pa.ListArray) -> np.ndarray:
     """Usable vectors of one length as the rows of a matrix of doubles."""
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
