@@ -18,6 +18,7 @@ from meterhouse.llm import ragged
 from meterhouse.llm.memo import Memo
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
+_ID_LISTS = pa.list_(pa.int32())
 
 # Tokenizer steps that never look across a cut, and those that also end a word at every cut.
 _LOCAL_STEPS = (
@@ -41,15 +42,21 @@ _BEFORE_CUT = bytes((byte > 0x20) + 2 * (chr(byte) in string.ascii_letters) for
 _AFTER_CUT = bytes((chr(byte) in " \t\r\n") + 2 * (chr(byte) in ".,;:!?") for byte in range(256))
 
 
-def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where a word surely ends. Gives the chunks, which add up to the texts, and each text's bounds."""
-    data, bounds = ragged.bytes_of(texts)
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Whether a word surely ends at each offset of some UTF-8 text."""
     before, after = (np.frombuffer(data.tobytes().translate(table), np.uint8) for table in (_BEFORE_CUT, _AFTER_CUT))
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = before[:-1] & after[1:]
     # Only characters that start with these bytes can be white space beyond ASCII.
     cuts[2:] &= data[:-1] != 0xC2
     cuts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    return cuts
+
+
+def cut_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where a word surely ends. Gives the chunks, which add up to the texts, and each text's bounds."""
+    data, bounds = ragged.bytes_of(texts)
+    cuts = _safe_cuts(data)
     cuts[bounds] = True
     edges = np.flatnonzero(cuts)
     return ragged.strings_of(data, edges), np.searchsorted(edges, bounds)
@@ -119,15 +126,40 @@ class Vocabulary:
         """The narrowest little-endian type that holds every id."""
         return np.dtype("<u2" if max(end_id, *self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
 
+    def labels(self) -> list[str]:
+        """Every token's text, by id."""
+        texts = {number: text for text, number in self.tokenizer.get_vocab().items()}
+        return [texts.get(number, "") for number in range(max(texts) + 1)]
+
     @cached_property
-    def _chunk_ids(self) -> Memo:
-        encode = self.tokenizer.encode_batch_fast
+    def _added_ids(self) -> dict[str, int]:
+        return {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
 
-        def ids_of(chunks: pa.Array) -> pa.Array:
-            return pa.array([each.ids for each in encode(chunks.to_pylist(), add_special_tokens=False)], id_lists)
+    @cached_property
+    def _token_bytes(self) -> np.ndarray | None:
+        """How many bytes of text each id stands for, if the tokens of a text add up to it exactly."""
+        settings, labels = json.loads(self.definition), self.labels()
+        affixes = (settings["model"].get(name) for name in ("continuing_subword_prefix", "end_of_word_suffix"))
+        is_plain = self._allows_cuts and settings["pre_tokenizer"]["type"] == "ByteLevel" and not settings["normalizer"]
+        if is_plain and settings["model"]["type"] == "BPE" and not any(affixes) and {*ByteLevel.alphabet()} <= {*labels}:
+            return np.array([len(label.encode() if label in self._added_ids else label) for label in labels])
+        return None
+
+    def _library_ids(self, texts: pa.Array) -> pa.ListArray:
+        encodings = self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        """The library is slow to start on a text, so chunks that meet at a safe cut go in as one where possible."""
+        if self._token_bytes is None:
+            return self._library_ids(chunks)
+        data, bounds = ragged.bytes_of(chunks)
+        ids, _ = ragged.values_of(self._library_ids(ragged.strings_of(data, bounds[~_safe_cuts(data)[bounds]])))
+        return ragged.lists_of(ids, np.searchsorted(ragged.bounds_of(self._token_bytes[ids]), bounds))
 
-        id_lists = pa.list_(pa.int32())
-        return Memo(ids_of, id_lists)
+    @cached_property
+    def _chunk_ids(self) -> Memo:
+        return Memo(self._encode_chunks, _ID_LISTS)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The library's ids for each text followed by `end_id`, and their bounds."""
@@ -152,15 +184,6 @@ class MergeVocabulary(Vocabulary):
             ids[row, list(map(ord, letters))] = [self.tokenizer.token_to_id(letter + suffix) for letter in letters]
         return ids
 
-    @cached_property
-    def _added_ids(self) -> dict[str, int]:
-        return {token.content: number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
-
-    def labels(self) -> list[str]:
-        """Every token's text, by id."""
-        texts = {number: text for text, number in self.tokenizer.get_vocab().items()}
-        return [texts.get(number, "") for number in range(max(texts) + 1)]
-
     def merges(self) -> np.ndarray:
         """Rows (left id, right id, merged id) by rank. Raises ValueError unless rank order alone fixes the result."""
         settings = json.loads(self.definition)
