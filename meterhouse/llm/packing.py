@@ -21,6 +21,7 @@ from meterhouse.llm.tasks import Columns, map_batches, slices, whole_groups, who
 from meterhouse.llm.vocabulary import Vocabulary
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
+_FEW_REPEATS = 8
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,10 @@ def balance(lengths: list[int], capacity: int, cost: AttentionCost) -> Iterator[
 def _tokenize(
     vocabulary: Vocabulary, end_id: int, capacity: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    """Each document as stretches of at most `capacity` ids."""
+    """Each document as stretches of at most `capacity` ids, with a salt if its id is too common to deal them by."""
     for batch in batches:
+        keys = batch["doc_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+        salts = np.where(np.bincount(keys)[keys] > _FEW_REPEATS, np.arange(len(keys)), 0)
         for part in slices(batch["text"]):
             ids, bounds = vocabulary.encode(batch["text"][part], end_id)
             totals = np.diff(bounds)
@@ -70,10 +73,12 @@ def _tokenize(
             docs, starts = np.repeat(np.arange(len(counts)), counts), ragged.ranges(0, counts) * capacity
             edges = np.append(bounds[docs] + starts, len(ids)) * id_type.itemsize
             stretches = ragged.strings_of(ids.astype(id_type), edges, pa.binary())
-            yield batch["doc_id"][part].take(docs), starts, totals[docs], stretches
+            yield batch["doc_id"][part].take(docs), starts, totals[docs], stretches, salts[part][docs]
 
 
-def _pack(capacity: int, cost: AttentionCost, id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _pack(
+    capacity: int, cost: AttentionCost, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     for batch, pools in whole_groups(batches, ["pool"]):
         for first, end in pairwise(pools):
             pool = batch[first:end]
@@ -118,7 +123,7 @@ def pack_documents(
     (total,) = texts.agg(F.sum(F.octet_length("text") + 1)).first()
     pools, id_type = math.ceil((total or 1) / pool_bytes), vocabulary.id_type(end_id)
     tokenize = partial(_tokenize, vocabulary, end_id, capacity, id_type)
-    stretches = map_batches(texts, "doc_id long, start long, doc_tokens long, ids binary", tokenize)
-    pooled = stretches.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
+    stretches = map_batches(texts, "doc_id long, start long, doc_tokens long, ids binary, salt long", tokenize)
+    pooled = stretches.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids", "salt"), F.lit(pools)))
     pooled = pooled.repartition("pool").sortWithinPartitions("pool", *stretches.columns)
     return map_batches(pooled, PIECES, partial(_pack, capacity, cost, id_type))

@@ -65,7 +65,8 @@ def test_sequences_are_gapless_and_each_pool_wastes_less_than_one(pieces):
         sequences[piece.sequence_id].append((piece.offset, piece.length))
     for sequence, held in sequences.items():
         offsets, lengths = zip(*sorted(held))
-        assert list(offsets) == [0, *itertools.accumulate(lengths[:-1])] and 0 < min(lengths) <= sum(lengths) <= CAPACITY
+        assert list(offsets) == [0, *itertools.accumulate(lengths[:-1])]
+        assert 0 < min(lengths) <= sum(lengths) <= CAPACITY
         padding[sequence >> 32] += CAPACITY - sum(lengths)
     assert len(padding) > 3 and max(padding.values()) < CAPACITY
 
@@ -76,5 +77,10 @@ def test_partitioning_and_batch_size_change_nothing(spark, pieces):
     assert sorted(map(str, again)) == sorted(map(str, pieces))
 
 
+def test_many_repeats_of_one_row_spread_over_the_pools(spark):
+    pools = Counter(piece.sequence_id >> 32 for piece in pack(documents(spark, [(7, "word " * 20)] * 2000)))
+    assert len(pools) == 5 and max(pools.values()) < 1.5 * min(pools.values())
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack(documents(spark, [])) == []
