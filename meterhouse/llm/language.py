@@ -32,14 +32,15 @@ class NGrams:
     bits: int = 17
 
     def of(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per n, a sparse batch: the bucket of the n-gram at every letter, and the texts' bounds in those."""
+        """Sparse batches of bounded size: the buckets of n-grams that start at a letter, and the texts' bounds."""
         margin, raw = " " * self.longest, texts.cast(pa.binary()).to_pylist()
         letters, bounds = ragged.code_points([text.translate(_FOLDED).decode().lower() + margin for text in raw])
-        starts = np.flatnonzero(letters != _SPACE)
-        bounds, hashes = np.searchsorted(starts, bounds), np.ones(len(starts), np.uint32)
-        for step in range(self.longest):
-            hashes = (hashes ^ (hashes >> 15) ^ letters[step:].take(starts)) * _MULTIPLIER
-            yield (hashes >> (32 - self.bits)).astype(np.intp), bounds
+        for at in range(0, len(letters), _SLICE_BYTES):
+            starts = at + np.flatnonzero(letters[at : at + _SLICE_BYTES] != _SPACE)
+            rows, hashes = np.searchsorted(starts, bounds), np.ones(len(starts), np.uint32)
+            for step in range(self.longest):
+                hashes = (hashes ^ (hashes >> 15) ^ letters[step:].take(starts)) * _MULTIPLIER
+                yield (hashes >> (32 - self.bits)).astype(np.intp), rows
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """One partition's rows (lang, bucket, count)."""
