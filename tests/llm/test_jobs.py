@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from meterhouse.llm import __main__ as command_line
 from meterhouse.llm import queries
 from meterhouse.llm.corpus import BYTE_VOCABULARY, WORD_VOCABULARY, Corpus
 from tests.llm.support import SYLLABLES, id_list, library_ids, library_tokenizer, prose, with_clashes, with_insults
@@ -60,6 +61,12 @@ def test_token_jobs_report_the_digests_of_the_library_ids(spark, corpus_dir, tex
         assert piece.ids_crc32 == checksum([*ids[piece.doc_id], 1][piece.start : piece.start + piece.length])
 
 
+def test_the_command_line_passes_options_and_saves_the_result(spark, corpus_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["token_counts", corpus_dir, str(tmp_path / "counts"), "--limit", "0"])
+    assert tuples(spark.read.parquet(str(tmp_path / "counts")).where("NOT over_limit"), "doc_id") == [(400,), (401,)]
+
+
 def test_the_round_trip_reports_digests_of_ids_and_decoded_text(spark, corpus_dir, texts):
     ids = {key: library_ids(WORD_VOCABULARY, text) for key, text in texts.items()}
     decode = library_tokenizer(WORD_VOCABULARY).decode
