@@ -25,6 +25,8 @@ from meterhouse.operators.joins import stacked
 from meterhouse.session import stored
 
 _LONGEST_WORD_BYTES = 48
+# A density counts this many clean words on top, so that one doubtful word does not decide a tiny text.
+_PADDING_WORDS = 10
 _FRAGMENTS = SubsequenceKernel(lengths=(6,), max_gaps=0)
 # An insult is taken to be this many times as frequent in toxic texts as in clean ones.
 _INSULT_ODDS = 30
@@ -86,7 +88,8 @@ def _strengths(margins: np.ndarray) -> np.ndarray:
 def _summaries(strengths: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per text: its strongest word, the amount and the density of strong words, and a constant."""
     peaks, totals = (ragged.reduce_rows(operation, strengths, bounds) for operation in (np.maximum, np.add))
-    return np.column_stack([peaks, np.log1p(totals), np.log1p(100 * totals / (np.diff(bounds) + 10)), np.ones(len(peaks))])
+    per_hundred_words = 100 * totals / (np.diff(bounds) + _PADDING_WORDS)
+    return np.column_stack([peaks, np.log1p(totals), np.log1p(per_hundred_words), np.ones(len(peaks))])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -102,7 +105,8 @@ def _fit_curve(summaries: np.ndarray, toxic: np.ndarray, weights: np.ndarray) ->
         for _ in range(30):
             chances = _logistic(summaries @ curve)
             gradient = features.T @ (weights * (chances - toxic)) + ridge @ curve[used]
-            curve[used] -= np.linalg.solve((features.T * (weights * chances * (1 - chances))) @ features + ridge, gradient)
+            hessian = (features.T * (weights * chances * (1 - chances))) @ features + ridge
+            curve[used] -= np.linalg.solve(hessian, gradient)
         if curve[:-1].min() >= 0:
             return curve
         used[curve[:-1].argmin()] = False
@@ -199,9 +203,11 @@ class ToxicityModel:
         marks = marks.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
         totals = {False: 0, True: 0} | dict(marks.groupBy("toxic").count().collect())
         sides = {label: F.col("toxic") == label for label in totals}
-        drawn = (bounded_sample(marks.where(sides[label]), training.max_texts, "id", total=totals[label]) for label in sides)
+        drawn = stacked(
+            bounded_sample(marks.where(sides[label]), training.max_texts, "id", total=totals[label]) for label in sides
+        )
         texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-        texts = texts.join(F.broadcast(stacked(drawn)), "id").withColumn("text", whole_text("text"))
+        texts = texts.join(F.broadcast(drawn), "id").withColumn("text", whole_text("text"))
         texts = texts.withColumns({"draw": F.xxhash64("text", "id"), "size": F.octet_length("text")})
         texts = stored(texts.where(F.col("size") <= training.max_bytes))
         sample = stacked(_first_texts(texts.where(side), training) for side in sides.values()).toArrow().sort_by("draw")

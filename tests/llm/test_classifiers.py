@@ -63,7 +63,7 @@ def test_the_kernel_equals_a_sum_over_all_subsequences():
     kernel = SubsequenceKernel(lengths=(2, 3, 4), max_gaps=3, decay=0.6)
     words = ["nitwit", "nitwiit", "twin", "aaaaaaa", "", "a", "живу", "banana"]
     vectors = list(map(features, words))
-    expected = [[sum(weight * other.get(key, 0) for key, weight in one.items()) for other in vectors] for one in vectors]
+    expected = [[sum(one[key] * other.get(key, 0) for key in one) for other in vectors] for one in vectors]
     assert np.allclose(kernel.against(words, kernel.profiles(words)), expected)
 
 
@@ -79,9 +79,8 @@ def sentences():
     """Rows (doc_id, text, toxic); every fifth sentence has one or two insults."""
     chance = random.Random(14)
     clean = [prose(chance, chance.randint(5, 25), language) for language in list(SYLLABLES) * 250]
-    return [
-        (key, text, 0) if key % 5 else (key, with_insults(chance, text, 1 + key % 2), 1) for key, text in enumerate(clean)
-    ]
+    insults = [0 if key % 5 else 1 + key % 2 for key in range(len(clean))]
+    return [(key, with_insults(chance, clean[key], count), min(count, 1)) for key, count in enumerate(insults)]
 
 
 def labelled(spark, rows):
@@ -90,7 +89,8 @@ def labelled(spark, rows):
 
 @pytest.fixture(scope="module")
 def toxicity(spark, sentences):
-    rows = labelled(spark, [*sentences[:600], sentences[0], (None, "no id", 1), (900, None, 0), (901, "no label", None)])
+    odd = [sentences[0], (None, "no id", 1), (900, None, 0), (901, "no label", None)]
+    rows = labelled(spark, sentences[:600] + odd)
     return ToxicityModel.fit(rows, rows, Training(landmarks=128, negatives=300))
 
 

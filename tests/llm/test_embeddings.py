@@ -29,7 +29,8 @@ def test_links_and_components(spark, join):
     random = np.random.default_rng(9)
     rows = [(key, vector.tolist(), key % 3) for key, vector in enumerate(random.normal(size=(300, 3)))]
     rows += [(key, [1.0, 2.0, 3.0], 0) for key in range(400, 550)] + [rows[5], (None, rows[6][1], 0)]
-    rows += [(600, [1e200, 2e200, 3e200], 0), (601, [1.0, 2.0], 0), (602, [2.0, 4.1], 0), (603, [1.0, 2.0, 3.0, 0.0], 0)]
+    rows += [(600, [1e200, 2e200, 3e200], 0), (601, [1.0, 2.0], 0)]
+    rows += [(602, [2.0, 4.1], 0), (603, [1.0, 2.0, 3.0, 0.0], 0)]
     loners = [(700 + key, vector, 0) for key, vector in enumerate(UNUSABLE * 2)]
     loners += [(key, [1.0, 2.0, 3.0], None) for key in (800, 801)]
     linked = np.array(
@@ -78,13 +79,15 @@ def neighbours_by_sorting(vectors, query, k):
 def test_recall_against_brute_force(spark, spread_of_norms):
     random = np.random.default_rng(12)
     matrix = unit_rows(random.normal(size=(3000, 24))) * random.lognormal(0, spread_of_norms, (3000, 1))
-    vectors, rows = dict(enumerate(matrix)), embeddings(spark, [(key, row, 0) for key, row in enumerate(matrix.tolist())])
+    vectors = dict(enumerate(matrix))
+    rows = embeddings(spark, [(key, vector.tolist(), 0) for key, vector in vectors.items()])
     index, queries = NeighbourIndex.build(rows, bucket_size=12), rows.where("vec_id % 20 = 0")
     calibration, found = index.calibrate(queries, 10, sample_size=40), defaultdict(list)
     for query, rank, key, score in sorted(tuples(index.search(queries, 10, calibration.probes))):
         found[query].append(key)
         assert rank == len(found[query]) and score == pytest.approx(vectors[query] @ vectors[key], rel=1e-12)
-    hits = sum(key in found[query] for query in range(0, 3000, 20) for _, key in neighbours_by_sorting(vectors, query, 10))
+    truth = [(query, key) for query in range(0, 3000, 20) for _, key in neighbours_by_sorting(vectors, query, 10)]
+    hits = sum(key in found[query] for query, key in truth)
     assert hits / 1500 >= 0.9 and calibration.probes < (1 << index.hasher.bits) / 8
 
 

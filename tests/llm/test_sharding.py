@@ -29,7 +29,10 @@ def histogram(sizes):
 
 
 def loads_of(plan):
-    return [sum(size * count for size, _, count, home in plan.placements if home == shard) for shard in range(plan.shards)]
+    loads = [0] * plan.shards
+    for size, _, count, shard in plan.placements:
+        loads[shard] += size * count
+    return loads
 
 
 def records(spark, rows):

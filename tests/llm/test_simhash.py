@@ -49,7 +49,9 @@ def test_neighbours_in_gray_order_differ_in_one_bit():
     assert set(np.bitwise_count(ordered[1:] ^ ordered[:-1])) == {1}
 
 
-@pytest.mark.parametrize(("count", "distance", "cells"), [(1, 3, 1), (2, 64, 1), (900, 3, 1), (900, 5, 7), (900, 64, 1)])
+@pytest.mark.parametrize(
+    ("count", "distance", "cells"), [(1, 3, 1), (2, 64, 1), (900, 3, 1), (900, 5, 7), (900, 64, 1)]
+)
 def test_the_index_finds_each_close_pair_once(count, distance, cells):
     fingerprints = clustered(count, count, 4)
     cell = np.arange(len(fingerprints)) % cells
@@ -60,7 +62,8 @@ def test_the_index_finds_each_close_pair_once(count, distance, cells):
 def test_fingerprints_and_components(spark, rows):
     ids, fingerprints = [key for key, _ in rows], np.array([fingerprint(text) for _, text in rows], np.uint64)
     expected = smallest_reachable(ids, within(fingerprints, 3))
-    assert_same(tuples(SimHash().components(documents(spark, rows))), zip(ids, fingerprints.view(np.int64).tolist(), expected))
+    found = tuples(SimHash().components(documents(spark, rows)))
+    assert_same(found, zip(ids, fingerprints.view(np.int64).tolist(), expected))
     assert len(set(expected)) < len(set(fingerprints.tolist())) - 10
 
 
