@@ -2,7 +2,9 @@
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from meterhouse.llm.tasks import slices
 
@@ -14,15 +16,19 @@ class Memo:
     Any others are computed again in each call that meets them.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], kind: pa.DataType, capacity: int = 8 << 20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], kind: pa.DataType, capacity: int = 16 << 20):
         self._compute, self._capacity = compute, capacity
         self._strings, self._results = pa.array([], pa.string()), pa.array([], kind)
 
     def __call__(self, strings: pa.Array) -> pa.Array:
-        known = len(self._strings)
-        coded = pa.concat_arrays([self._strings, strings]).dictionary_encode()
-        new = coded.dictionary[known:]
+        coded = strings.dictionary_encode()
+        # The remembered strings are looked up among the present ones, which makes for the smaller hash table.
+        matches = pc.index_in(self._strings, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._strings) + np.arange(len(new))
         results = pa.concat_arrays([self._results, *(self._compute(new[part]) for part in slices(new, 1 << 15))])
-        if coded.dictionary.nbytes <= self._capacity:
-            self._strings, self._results = coded.dictionary, results
-        return results.take(coded.indices[known:])
+        if self._strings.nbytes + new.nbytes <= self._capacity:
+            self._strings, self._results = pa.concat_arrays([self._strings, new]), results
+        return results.take(places).take(coded.indices)
