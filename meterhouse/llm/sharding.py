@@ -122,7 +122,8 @@ def assign_shards(
         .where("rank >= first AND rank < first + count")
         .select("group", F.col("shard").cast("int"))
     )
-    placed, name = _numbered(join_totals(members, homes, ["group"]), "shard", ["id", "group"], "slot"), spare_name()
+    housed, name = stored(join_totals(members, homes, ["group"])), spare_name()
+    placed = _numbered(housed, "shard", ["id", "group"], "slot")
     return unpacked(placed.select("row.*", F.struct("shard", "slot").alias(name)), name)
 
 
