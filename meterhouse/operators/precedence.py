@@ -7,18 +7,18 @@ sum of what all later members send per edge, which is a running total.
 Members without outgoing edges and the random jump both feed everyone equally, so the scores are
 proportional to the solution of `weight = 1 + damping * inflow`. That is a series whose first term is 1 and
 whose next term is always the damped inflow of the last. Terms are computed a few at a time, and the rest of
-the series is extrapolated from them, which takes far fewer steps than waiting for it to die down.
+each scope's series is extrapolated from them, which takes far fewer steps than waiting for it to die down.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.measures import or_zero
 from meterhouse.functions.times import SECOND, time_slot
 from meterhouse.operators.joins import join_totals
 from meterhouse.operators.ranking import running_totals
-from meterhouse.session import step_saver, stored
+from meterhouse.session import step_saver
 
 # A slot is summed in bands of about this many members, so that a crowded one spreads over many tasks.
 BAND_SIZE = 500_000
@@ -36,70 +36,92 @@ def precedence_rank(
     scope. It is read several times, so pass a stored table. The iteration ends only when no member's equation
     is off by more than `tolerance`, which is also a bound on the relative error of every weight.
     """
-    routes, save = stored(_routes(appearances, damping, band_size)), step_saver(appearances.sparkSession)
-    members = routes.select("scope", "member").distinct()
-    state, error = members.select("member", F.lit(0.0).alias("weight"), F.lit(1.0).alias(_TERMS[0])), 1.0
-    while error > tolerance:
-        for term in _TERMS[1:]:
-            state = _with_next_term(state, routes, term)
-        state, error = _extrapolated(save(state))
-    (total,) = state.agg(F.sum("weight")).first()
-    return members.join(state, "member").select("scope", "member", (F.col("weight") / (total or 1.0)).alias("score"))
-
-
-def _routes(appearances: DataFrame, damping: float, band_size: int) -> DataFrame:
-    """Where each member's `share` per edge enters the running totals, and where it `receives` from them.
-
-    A `place` counts the strictly earlier appearances in the slot. A member also sends to the end of every
-    band before its own, which makes the bands independent of each other.
+    save = step_saver(appearances.sparkSession)
+    rows = save(_placed(appearances, damping, band_size))
+    while not rows.where(F.abs(_TERMS[-1]) > tolerance).isEmpty():
+        for _ in _TERMS[1:]:
+            rows = _with_next_term(rows, band_size)
+        rows = save(_extrapolated(save(rows)))
+    weights = rows.groupBy("scope", "member").agg(F.max("weight").alias("weight"))
+    (total,) = weights.agg(F.sum("weight")).first()
+    return weights.select("scope", "member", (F.col("weight") / (total or 1.0)).alias("score"))
+
+
+def _placed(appearances: DataFrame, damping: float, band_size: int) -> DataFrame:
+    """The appearances in slots with edges, each with its member's `share` per edge, `weight` and latest terms.
+
+    A `place` counts the strictly earlier appearances in the slot. Bands follow places, but may split a tie.
     """
     instants = appearances.groupBy(*_SLOT, "time").count()
     ranked = running_totals(instants, _SLOT, ["time"], time_slot("time", SECOND), {"reached": F.col("count")})
     ranked = ranked.where("count < reached_overall").withColumn("place", F.col("reached") - F.col("count"))
-    own_band = F.floor((F.col("place") + F.pmod(F.xxhash64("member"), "count")) / band_size)
+    band = F.floor((F.col("place") + F.pmod(F.xxhash64("member"), "count")) / band_size)
     out_edges = F.greatest(F.sum("place").over(Window.partitionBy("member")), F.lit(1))
     return (
         join_totals(appearances, ranked, [*_SLOT, "time"])
-        .withColumns({"share": damping / out_edges, "own_band": own_band})
-        .withColumn("band", F.explode(F.sequence(F.lit(0), "own_band")))
-        .withColumn("place", F.least("place", (F.col("band") + 1) * band_size))
-        .selectExpr(*_SLOT, "band", "place", "member", "share", "band = own_band AS receives")
+        .select(*_SLOT, band.alias("band"), "place", "member", (damping / out_edges).alias("share"))
+        .withColumns({name: F.lit(float(name == _TERMS[-1])) for name in ("weight", *_TERMS)})
     )
 
 
-def _with_next_term(state: DataFrame, routes: DataFrame, term: str) -> DataFrame:
-    """One step. A member's columns ride along on the rows where it receives, so that steps chain without a join."""
-    carried = [F.max(name).alias(name) for name in state.columns[1:]]
-    later = Window.partitionBy(*_SLOT, "band").orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, -1)
+def _with_next_term(rows: DataFrame, band_size: int) -> DataFrame:
+    """One step, which drops the oldest term: an aggregate, a running total per band and a sum per member.
+
+    An appearance also sends to the end of every band before its own. What meets there is added up before the
+    shuffle, and makes the bands independent of each other.
+    """
+    in_band = "PARTITION BY scope, slot, band ORDER BY place DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    kept = {"share": "share", "weight": "weight", **dict(zip(_TERMS, _TERMS[1:]))}
+    keys = [*_SLOT, "band", "place", "member"]
     return (
-        routes.join(state, "member")
-        .groupBy(*_SLOT, "band", "place", F.when(F.col("receives"), F.col("member")).alias("receiver"))
-        .agg(F.sum(F.col("share") * F.col(state.columns[-1])).alias("sent"), *carried)
-        .withColumn(term, or_zero(F.sum("sent").over(later)))
-        .where(F.isnotnull("receiver"))
-        .groupBy(F.col("receiver").alias("member"))
-        .agg(*carried, F.sum(term).alias(term))
+        rows.selectExpr("*", "explode(sequence(0, band)) AS target")
+        .selectExpr(
+            *_SLOT,
+            "target AS band",
+            f"least(place, (target + 1) * {band_size}) AS place",
+            *(f"if(target = band, {source}, NULL) AS {name}" for name, source in {"member": "member", **kept}.items()),
+            f"share * {_TERMS[-1]} AS sent",
+        )
+        .groupBy(*keys, *kept)
+        .agg(F.sum("sent").alias("sent"))
+        .selectExpr("*", f"coalesce(sum(sent) OVER ({in_band}), 0) AS received")
+        .where("member IS NOT NULL")
+        .selectExpr(*keys, *kept, f"sum(received) OVER (PARTITION BY member) AS {_TERMS[-1]}")
     )
 
 
-def _blend(factors: np.ndarray) -> Column:
-    return F.expr(" + ".join(f"{factor!r}D * {term}" for factor, term in zip(factors.tolist(), _TERMS)))
+def _least_squares_mix(products: Column) -> Column:
+    """From a scope's inner products of the terms, the shares adding up to 1 whose blend of terms is smallest."""
+    size = len(_TERMS) - 1
+
+    @F.arrow_udf("array<double>")
+    def solve(systems: pa.Array) -> pa.Array:
+        equations = systems.flatten().to_numpy().reshape(-1, size, size + 1)
+        shares = -(np.linalg.pinv(equations[:, :, :-1]) @ equations[:, :, -1:])[:, :, 0]
+        return pa.array(list(np.column_stack([shares, 1 - shares.sum(axis=1)])))
+
+    return solve(products)
 
 
-def _extrapolated(state: DataFrame) -> tuple[DataFrame, float]:
-    """The state to go on from, and its largest error.
+def _extrapolated(rows: DataFrame) -> DataFrame:
+    """Add the terms to the weights, leaving as the latest term what each member's equation is still off by.
 
     A partial sum of the series misses its equation by exactly the next term, so a mix of partial sums misses
-    it by the same mix of terms. The least-squares mix is taken if it beats the longest plain sum, whose total
-    error is sure to have shrunk.
+    it by the same mix of terms. A scope takes its least-squares mix only if that beats the longest plain sum,
+    whose total error is sure to have shrunk.
     """
-    others, last = _TERMS[:-1], _TERMS[-1]
-    gaps = [f"({term} - {last})" for term in others]
-    products = state.selectExpr(*(f"coalesce(sum({one} * {other}), 0)" for one in gaps for other in (*gaps, last)))
-    system = np.reshape(products.first(), (len(gaps), -1))
-    shares = np.linalg.lstsq(system[:, :-1], -system[:, -1])[0]
-    mixes = [np.append(np.zeros(len(gaps)), 1), np.append(shares, 1 - shares.sum())]
-    errors = state.select([F.struct(*(or_zero(f(F.abs(_blend(mix)))) for f in (F.sum, F.max))) for mix in mixes])
-    (_, largest), mix = min(zip(errors.first(), mixes), key=lambda choice: choice[0][0])
-    weight = F.col("weight") + _blend(1 - np.cumsum(mix))
-    return state.select("member", weight.alias("weight"), _blend(mix).alias(_TERMS[0])), largest
+    *earlier, last = _TERMS
+    gaps = [f"({term} - {last})" for term in earlier]
+    products = F.expr(f"array({', '.join(f'sum({one} * {other})' for one in gaps for other in (*gaps, last))})")
+    mixes = rows.groupBy("scope").agg(products.alias("products"))
+    mixes = mixes.select("scope", _least_squares_mix(F.col("products")).alias("mix"))
+    error = " + ".join(f"mix[{step}] * {term}" for step, term in enumerate(_TERMS))
+    gain = " + ".join(f"mix[{step}] * ({' + '.join(_TERMS[:step])})" for step in range(1, len(_TERMS)))
+    blended = join_totals(rows, mixes, ["scope"]).selectExpr("*", f"{error} AS error", f"{gain} AS gain")
+    per_member = blended.groupBy("scope", "member").agg(F.max(F.abs("error") - F.abs(last)).alias("change"))
+    verdicts = per_member.groupBy("scope").agg((F.sum("change") < 0).alias("is_better"))
+    outcome = {
+        "weight": F.expr(f"weight + if(is_better, gain, {' + '.join(earlier)})"),
+        last: F.expr(f"if(is_better, error, {last})"),
+    }
+    return join_totals(blended, verdicts, ["scope"]).withColumns(outcome).select(rows.columns)
