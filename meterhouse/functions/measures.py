@@ -1,7 +1,6 @@
 """Rounding and exact sums of sensor measures."""
 
 import math
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +15,11 @@ def finite(column: str) -> Column:
     return F.when(is_finite(column), F.col(column))
 
 
+def _nearest_hundredths(value: str) -> str:
+    below = f"rint(abs({value}) * 100 - 0.5D)"
+    return f"signum({value}) * ({below} + int(abs({value}) >= (2 * {below} + 1) / 200))"
+
+
 def round_measure(expression: str) -> Column:
     """A SQL expression's value to two decimals, halves away from zero; null unless finite.
 
@@ -24,13 +28,10 @@ def round_measure(expression: str) -> Column:
     result several times faster, wherever a double has digits to spare.
     """
     value = f"double({expression})"
-    size = f"abs({value})"
-    below = f"rint({size} * 100 - 0.5D)"
-    rounded = f"({below} + int({size} >= (2 * {below} + 1) / 200)) / 100"
     return F.expr(
-        f"CASE WHEN {size} < 0.005D THEN 0D"
-        f" WHEN {size} < 1E12 THEN signum({value}) * {rounded}"
-        f" WHEN {size} < double('Infinity') THEN round({value}, 2) END"
+        f"CASE WHEN abs({value}) < 0.005D THEN 0D"
+        f" WHEN abs({value}) < 1E12 THEN {_nearest_hundredths(value)} / 100"
+        f" WHEN abs({value}) < double('Infinity') THEN round({value}, 2) END"
     )
 
 
@@ -48,9 +49,9 @@ def hundredths(value: Column | str) -> Column:
     return F.rint(value * 100)
 
 
-def to_decimal(value: Column, kind: str) -> Column:
-    """A two-decimal value that fits the decimal type `kind`. A direct cast would print every value first."""
-    return (hundredths(value).cast("bigint") * Decimal("0.01")).cast(kind)
+def to_decimal(expression: str, kind: str) -> Column:
+    """As `round_measure`, for a finite value that fits the decimal type `kind`. A cast would print every value."""
+    return F.expr(f"CAST(bigint({_nearest_hundredths(f'double({expression})')}) * 0.01BD AS {kind})")
 
 
 def exact_sum(value: Column | str) -> Column:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.measures import is_finite, round_measure, to_decimal
+from meterhouse.functions.measures import is_finite, to_decimal
 from meterhouse.operators.joins import lookup
 from meterhouse.warehouse.model import TableSpec
 
@@ -64,7 +64,7 @@ def conform(
     judged, fits = with_reject_reason(rows, spec, parents, [spec.key], references), F.isnull("reject_reason")
     changes = {name: F.when(~fits, F.col(name)) for name in spec.evidence}
     for name in spec.magnitude_limits:
-        changes[name] = F.when(fits, to_decimal(round_measure(name), spec.columns[name]))
+        changes[name] = F.when(fits & is_finite(name), to_decimal(name, spec.columns[name]))
         changes[f"raw_{name}"] = F.when(~fits, F.col(name))
     changes[spec.audit_column] = F.coalesce(spec.audit_column, F.when(fits, F.lit(load_time)))
     return judged.withColumns(changes)

@@ -74,7 +74,8 @@ def test_rounding_drops_non_finite_values_and_the_sign_of_zero(spark):
 def test_kilowatts_of_whole_watts_are_exact(spark):
     watts = range(-1500, 3000)
     expected = [half_up(Decimal(value) / 1000) for value in watts]
-    assert evaluate(spark, "double", map(float, watts), to_decimal(kilowatts("x"), "decimal(10,2)")) == expected
+    assert evaluate(spark, "double", map(float, watts), to_decimal("x / 1000", "decimal(10,2)")) == expected
+    assert evaluate(spark, "double", map(float, watts), kilowatts("x")) == list(map(float, expected))
 
 
 def test_sums_are_exact_and_survive_absurd_values(spark):
