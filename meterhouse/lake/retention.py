@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from meterhouse.functions.times import DAY
 from meterhouse.lake.gold import hourly_totals
 from meterhouse.lake.layout import Lake
 from meterhouse.operators.joins import stacked
@@ -20,23 +21,26 @@ def expire(lake: Lake, as_of: datetime, retention: timedelta = RETENTION) -> Non
     """Delete the readings that arrived more than `retention` before `as_of`, whatever their event time.
 
     Only partitions with such readings are rewritten, after gold has counted them. If silver has yet to take in
-    a valid one, nothing is deleted and RuntimeError is raised. A stopped or repeated run changes no gold value.
+    a valid reading of those partitions, nothing is deleted and RuntimeError is raised. A stopped or repeated run
+    changes no gold value.
     """
-    cutoff = as_of - retention
-    is_due = (F.col("ingestion_timestamp") < F.lit(cutoff)).eqNullSafe(True)
+    cutoff, arrived = as_of - retention, F.col("ingestion_timestamp")
+    is_due = (arrived < F.lit(cutoff)).eqNullSafe(True)
     with lake.locked(), lake.sole_writer():
         for table in (lake.bronze, lake.silver, lake.expired):
             table.recover()
         dates = partitions_of(lake.silver.read().where(is_due), "date")
         silver = lake.silver.read(dates)
-        raw = lake.bronze.read().where((F.col("arrival_date") <= cutoff.astimezone(UTC).date()) & is_due)
-        if not raw.where("is_valid").join(silver.where(is_due), "telemetry_id", "left_anti").isEmpty():
-            raise RuntimeError(f"Silver lacks readings that are due to expire from {lake.bronze.path}.")
+        early = lake.bronze.read().where(F.col("arrival_date") <= cutoff.astimezone(UTC).date())
+        arrivals = partitions_of(early.where(is_due), "arrival_date")
+        # The silver stream cannot follow a rewritten partition, so it must have all of it, also what is not due.
+        raw, refined = lake.bronze.read(arrivals), lake.silver.read().where(arrived < F.lit(cutoff + DAY))
+        if not raw.where("is_valid").join(refined, "telemetry_id", "left_anti").isEmpty():
+            raise RuntimeError(f"Silver lacks readings of the dates that are due to expire from {lake.bronze.path}.")
         lake.refresh_gold(as_of, dates)
 
         # Bronze goes first, or a backfill after a stop could bring folded readings back into silver.
-        arrivals = partitions_of(raw, "arrival_date")
-        lake.bronze.rewrite(lake.bronze.read(arrivals).where(~is_due), arrivals)
+        lake.bronze.rewrite(raw.where(~is_due), arrivals)
         totals = hourly_totals(silver.where(is_due), lake.expired.read_or_empty(dates))
         rows = stacked([silver.where(~is_due), totals])
         rewrite_together([lake.silver, lake.expired], rows, F.isnotnull("reading_count"), dates)

@@ -91,9 +91,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
-        # Under the default attempt number, the commit would also pick up task output of a killed job.
-        attempt = secrets.randbelow(2**31 - 1) + 1
-        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, "append")
+        self._writer(rows).parquet(self.path, "append")
 
     def overwrite(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Replace everything, or some partitions, with rows from other tables, as safely as `rewrite`."""
@@ -197,7 +195,10 @@ class Table:
             rows = arrange(rows) if arrange else rows.hint("rebalance", self.partition_by)
         folders = list(filter(None, (split_by, self.partition_by)))
         rows = rows.sortWithinPartitions(*folders, *self.sort_by) if self.sort_by else rows
-        return rows.write.option("partitionOverwriteMode", "static").partitionBy(folders)
+        # Under the default attempt number, the commit would also pick up task output of a killed job.
+        attempt = secrets.randbelow(2**31 - 1) + 1
+        options = {"partitionOverwriteMode": "static", "mapreduce.job.application.attempt.id": attempt}
+        return rows.write.options(**options).partitionBy(folders)
 
 
 def rewrite_together(

@@ -173,10 +173,11 @@ def test_gold_keeps_expired_readings_while_the_streams_go_on_with_late_ones(spar
     assert tuples(lake.gold.table("daily_utilization").read(), "reading_count") == [(4,)]
 
 
-def test_nothing_expires_while_silver_lags_behind_bronze(spark, tmp_path):
-    lake, rows = Lake(spark, str(tmp_path)), [reading(), reading()]
+@pytest.mark.parametrize("arrival", ["2024-03-01 12:00", "2024-03-01 23:00"], ids=["due", "later that day"])
+def test_nothing_expires_while_silver_lags_behind_bronze(spark, tmp_path, arrival):
+    lake, rows = Lake(spark, str(tmp_path)), [reading(), reading(ingestion_timestamp=utc(arrival))]
     lake.bronze.append(as_bronze(readings_frame(spark, rows)))
     lake.silver.append(refine(readings_frame(spark, rows[:1])))
     with pytest.raises(RuntimeError, match="Silver lacks"):
-        retention.expire(lake, utc("2024-04-01"))
+        retention.expire(lake, utc("2024-03-08 13:00"))
     assert (lake.bronze.read().count(), lake.silver.read().count()) == (2, 1)
