@@ -72,8 +72,9 @@ class SimHash:
         """Exactly one unchanged row of `docs` per component: that with the smallest id, null ids last."""
         name = spare_name()
         classes = self._classes(self._members(docs, id_column, text_column))
-        keepers = classes.where("first = keeper").select(F.col("keeper").alias(name))
-        identified = docs.withColumn(name, _identity(id_column, text_column))
+        # As plain text, the key lets the join and the removal of repeats share one shuffle of the documents.
+        keepers = classes.where("first = keeper").select(F.col("keeper").cast("string").alias(name))
+        identified = docs.withColumn(name, _identity(id_column, text_column).cast("string"))
         return identified.join(keepers, name, "left_semi").dropDuplicates([name]).drop(name)
 
     def _members(self, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
