@@ -4,6 +4,7 @@ The kernel is that of Lodhi et al., "Text Classification using String Kernels" (
 as they share subsequences, each skipped character lowering a match's weight, so "stuupid" stays close to "stupid".
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -13,8 +14,8 @@ from meterhouse.llm import ragged
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # An occurrence is sorted as one number: a hash of the subsequence, then its word, then its gaps.
-_WORD_BITS, _GAP_BITS = 20, 3
-_WORDS_AT_ONCE = 2048
+_WORD_BITS, _GAP_BITS = 11, 3
+_WORDS_AT_ONCE = 1 << _WORD_BITS
 
 
 @dataclass(frozen=True)
@@ -52,10 +53,26 @@ class SubsequenceKernel:
     max_gaps: int = 2
     decay: float = 0.7
 
+    def __post_init__(self):
+        if min(self.lengths) < 2 or not 0 <= self.max_gaps < 1 << _GAP_BITS:
+            raise ValueError("Subsequences have at least two characters and at most seven gaps.")
+
     def profiles(self, words: list[str]) -> Profiles:
         """Unit vectors whose inner products are the normalized kernel values."""
-        if len(words) >> _WORD_BITS or self.max_gaps >> _GAP_BITS:
-            raise ValueError("Too many words at once, or too many gaps.")
+        parts = ((part.subsequences, part.rows + at, part.weights) for at, part in self._in_batches(words))
+        subsequences, rows, weights = map(np.concatenate, zip(*parts))
+        order = np.argsort(subsequences, stable=True)
+        return Profiles(subsequences[order], rows[order], weights[order], len(words))
+
+    def against(self, words: list[str], others: Profiles) -> np.ndarray:
+        """The kernel matrix of `words` and `others`."""
+        return np.vstack([part.products(others) for _, part in self._in_batches(words)])
+
+    def _in_batches(self, words: list[str]) -> Iterator[tuple[int, Profiles]]:
+        for at in range(0, max(len(words), 1), _WORDS_AT_ONCE):
+            yield at, self._batch_profiles(words[at : at + _WORDS_AT_ONCE])
+
+    def _batch_profiles(self, words: list[str]) -> Profiles:
         letters, bounds = ragged.code_points([f"^{word}$" for word in words])
         letters, rows = letters.astype(np.uint64), ragged.owners(bounds)
         room, occurrences = bounds[1:][rows] - np.arange(len(letters)), []
@@ -78,11 +95,6 @@ class SubsequenceKernel:
         norms = np.sqrt(np.bincount(rows, weights * weights))
         return Profiles(entries >> _WORD_BITS, rows, weights / norms[rows], len(words))
 
-    def against(self, words: list[str], others: Profiles) -> np.ndarray:
-        """The kernel matrix of `words` and `others`."""
-        parts = (words[at : at + _WORDS_AT_ONCE] for at in range(0, max(len(words), 1), _WORDS_AT_ONCE))
-        return np.vstack([self.profiles(part).products(others) for part in parts])
-
 
 @dataclass(frozen=True)
 class WordMachine:
