@@ -38,6 +38,7 @@ _WITNESS_SHARE, _CERTAIN_EVIDENCE = 0.4, 20
 class Training:
     """Of each label, at most `max_texts` whole texts of at most `max_bytes` together are learned from.
 
+    A text that would take over an eighth of those bytes is not drawn, so that it cannot crowd out the others.
     Each of the `passes` adds the `negatives` clean words that the machine so far finds most insulting. It also
     learns from `disguises`: insults with a stray character inserted, which teach it to forgive a gap in full.
     """
@@ -209,7 +210,7 @@ class ToxicityModel:
         texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
         texts = texts.join(F.broadcast(drawn), "id").withColumn("text", whole_text("text"))
         texts = texts.withColumns({"draw": F.xxhash64("text", "id"), "size": F.octet_length("text")})
-        texts = stored(texts.where(F.col("size") <= training.max_bytes))
+        texts = stored(texts.where(F.col("size") <= training.max_bytes // 8))
         sample = stacked(_first_texts(texts.where(side), training) for side in sides.values()).toArrow().sort_by("draw")
         toxic = np.array(sample["toxic"].to_pylist(), bool)
         # The sample holds more than the labels' share of the rarer one, which the weights undo.
