@@ -7,6 +7,7 @@ with the running time that followed it, censored where no such failure has come
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import AFTSurvivalRegression, AFTSurvivalRegressionModel
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,7 @@ WORN_ABOVE = 0.2
 # A failure with no running time on record before it still took some, and a Weibull law allows no zero.
 SHORTEST_LIFE_HOURS = 1.0
 QUANTILES = {"hours_p10": 0.1, "hours_p50": 0.5, "hours_p90": 0.9}
+_CALIBRATION_BINS = 1000
 FEATURES = ("wear", "closing_wear", "warned", "log_duty")
 
 
@@ -73,7 +75,22 @@ def train(history: DataFrame, path: str) -> None:
         quantilesCol="quantiles",
         tol=1e-4,
     )
-    regression.fit(known).write().overwrite().save(path)
+    model = regression.fit(known)
+    model.setQuantileProbabilities(_calibrated_levels(model, known)).write().overwrite().save(path)
+
+
+def _calibrated_levels(model: AFTSurvivalRegressionModel, known: DataFrame) -> list[float]:
+    """The levels of the fitted law by which the shares in `QUANTILES` of the cases had really failed.
+
+    Lives follow a Weibull law only roughly. The real shares are a Kaplan-Meier estimate over binned levels.
+    """
+    level = -F.expm1(-F.pow(F.col("hours") / F.col("prediction"), 1 / model.scale))
+    binned = F.least(F.floor(level * _CALIBRATION_BINS), F.lit(_CALIBRATION_BINS - 1))
+    counts = model.transform(known).groupBy(binned).agg(F.sum("failed"), F.count("*"))
+    bins, failures, ended = np.array(sorted(counts.collect())).T
+    shares = 1 - np.cumprod(1 - failures / np.cumsum(ended[::-1])[::-1])
+    levels = (bins[failures > 0] + 0.5) / _CALIBRATION_BINS
+    return np.interp(list(QUANTILES.values()), [0, *shares[failures > 0], 1], [0, *levels, 1]).tolist()
 
 
 def predict(rows: DataFrame, path: str) -> DataFrame:
