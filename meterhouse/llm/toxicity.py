@@ -2,8 +2,8 @@
 
 A label says that a text holds insults, not where, and a kernel between whole texts would drown them in the other
 words. So each text is a bag of words, as in multiple-instance learning: the machine separates the words that
-best explain each toxic text from the words of clean ones. A logistic curve over how strongly and how densely a
-text's words pass that boundary then gives its score.
+best explain each toxic text from the words of clean ones. A logistic curve over how strongly and how densely the
+words of a text's worst passage pass that boundary then gives its score, so clean text around it cannot hide it.
 """
 
 from dataclasses import dataclass
@@ -25,6 +25,10 @@ from meterhouse.operators.joins import stacked
 from meterhouse.session import stored
 
 _LONGEST_WORD_BYTES = 48
+# A passage is any run of so many words: a few sentences, or a long paragraph.
+_PASSAGE_WORDS = (50, 200)
+# Strengths are whole numbers up to this, so their sums do not depend on a text's place in its batch.
+_FULL_STRENGTH = 1 << 16
 # A density counts this many clean words on top, so that one doubtful word does not decide a tiny text.
 _PADDING_WORDS = 10
 _FRAGMENTS = SubsequenceKernel(lengths=(6,), max_gaps=0)
@@ -82,15 +86,24 @@ def plain_words(raw: pa.Array) -> pa.DictionaryArray:
 
 
 def _strengths(margins: np.ndarray) -> np.ndarray:
-    """From 0 on the clean side of the machine's margin to 1 on the toxic side."""
-    return np.clip((margins + 1) / 2, 0, 1) ** 2
+    """Rising from 0 just short of the machine's boundary, so that many faint resemblances add up to nothing."""
+    return np.rint(np.clip(margins + 0.25, 0, 1) * _FULL_STRENGTH).astype(np.int64)
+
+
+def worst_passages(strengths: np.ndarray, bounds: np.ndarray, words: int) -> np.ndarray:
+    """Per text, the largest sum over at most `words` consecutive strengths, none of which is negative."""
+    places = np.flatnonzero(strengths)
+    by_text, sums = np.searchsorted(places, bounds), ragged.bounds_of(strengths[places])
+    ends = np.minimum(places + words, bounds[1:][ragged.owners(by_text)])
+    return ragged.reduce_rows(np.maximum, sums[np.searchsorted(places, ends)] - sums[:-1], by_text)
 
 
 def _summaries(strengths: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per text: its strongest word, the amount and the density of strong words, and a constant."""
-    peaks, totals = (ragged.reduce_rows(operation, strengths, bounds) for operation in (np.maximum, np.add))
-    per_hundred_words = 100 * totals / (np.diff(bounds) + _PADDING_WORDS)
-    return np.column_stack([peaks, np.log1p(totals), np.log1p(per_hundred_words), np.ones(len(peaks))])
+    """Per text: its strongest word, the amount and the densities of strong words in its worst passages, and 1."""
+    peaks, *totals = (worst_passages(strengths, bounds, words) / _FULL_STRENGTH for words in (1, *_PASSAGE_WORDS))
+    lengths = np.minimum.outer(np.diff(bounds), _PASSAGE_WORDS)
+    per_hundred_words = 100 * np.column_stack(totals) / (lengths + _PADDING_WORDS)
+    return np.column_stack([peaks, np.log1p(totals[-1]), np.log1p(per_hundred_words), np.ones(len(peaks))])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -240,7 +253,7 @@ class ToxicityModel:
 
     @cached_property
     def _known_strengths(self) -> Memo:
-        return Memo(self._word_strengths, pa.float64())
+        return Memo(self._word_strengths, pa.int64())
 
     def _scores(self, texts: pa.Array) -> Columns:
         raw, bounds = raw_words(texts)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm.language import LanguageModel, NGrams
 from meterhouse.llm.string_kernel import SubsequenceKernel
-from meterhouse.llm.toxicity import ToxicityModel, Training, plain_words, raw_words
+from meterhouse.llm.toxicity import ToxicityModel, Training, plain_words, raw_words, worst_passages
 from tests.llm.support import ODD_TEXTS, SYLLABLES, documents, mixed_rows, prose, with_clashes, with_insults
 from tests.support import tuples
 
@@ -115,6 +115,21 @@ def test_odd_texts_are_clean_and_the_end_of_a_long_one_counts(spark, toxicity):
     assert scores(spark, toxicity, []) == []
 
 
+@pytest.mark.parametrize("words", [1, 3, 50])
+def test_the_worst_passage_equals_a_search_of_all_and_stays_in_its_text(words):
+    chance = random.Random(17)
+    texts = [[], [9], [9, 0], [], *(chance.choices([0, 0, 0, 2, 7], k=chance.randint(0, 80)) for _ in range(40)), []]
+    expected = [max((sum(text[at : at + words]) for at in range(len(text))), default=0) for text in texts]
+    bounds = np.cumsum([0, *map(len, texts)])
+    assert worst_passages(np.array(sum(texts, [])), bounds, words).tolist() == expected
+
+
+def test_no_amount_of_clean_text_hides_a_toxic_passage(spark, toxicity):
+    texts = [f"{'kalo minu ' * count}nitwit kami dullard {'tari sepo ' * count}" for count in (100, 1000, 30_000)]
+    short, *longer = scores(spark, toxicity, texts)
+    assert short >= 0.3 and longer == [short, short]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "all is well", 0), (2, None, 0)]], ids=["no rows", "only clean ones"])
 def test_a_model_without_toxic_examples_rejects_nothing(spark, rows):
     model = ToxicityModel.fit(labelled(spark, rows), labelled(spark, rows))
