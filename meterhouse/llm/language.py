@@ -3,7 +3,7 @@
 import string
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -93,21 +93,36 @@ class LanguageModel:
         return cls(list(sizes), np.log([size / sum(sizes.values()) for size in sizes.values()]), logs, ngrams)
 
     def predict(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
-        """Add `lang_pred` and its posterior probability `score`, replacing columns of those names.
+        """Add `lang_pred`, its posterior probability `score` and `script_share`, replacing columns of those names.
 
-        A text that is null or has no letter gives "und" and 0, as does every text if nothing was learned. Ties go
+        A posterior only compares the learned languages, so it can be high for a text in none of them.
+        `script_share`, the share of the text's letters that are usual in `lang_pred`, is low for a foreign script.
+
+        A text that is null or has no letter gives "und", 0 and 0, as does every text if nothing was learned. Ties go
         to the language that sorts first. Every row is kept, only its text is read, and an empty table stays empty.
         """
-        schema = "lang_pred string, score double"
+        schema = "lang_pred string, score double, script_share double"
         return with_results(docs, whole_text(text_column), schema, self._classify, _SLICE_BYTES)
 
     def _classify(self, texts: pa.Array) -> Columns:
         if not self.languages:
-            return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
+            return pa.repeat(UNDETERMINED, len(texts)), *np.zeros((2, len(texts)))
         evidence = np.repeat(self.log_priors[:, None], len(texts), axis=1)
         for buckets, bounds in self.ngrams.of(texts):
             evidence += [ragged.reduce_rows(np.add, row.take(buckets), bounds) for row in self.log_probabilities]
         posteriors = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
-        has_letter = pc.match_substring_regex(texts, r"\pL")
-        best = pa.array(self.languages).take(evidence.argmax(axis=0))
-        return pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posteriors, 0.0)
+        has_letter, best = pc.match_substring_regex(texts, r"\pL"), evidence.argmax(axis=0)
+        return (
+            pc.if_else(has_letter, pa.array(self.languages).take(best), UNDETERMINED),
+            pc.if_else(has_letter, posteriors, 0.0),
+            pc.if_else(has_letter, self._script_shares(texts, best), 0.0),
+        )
+
+    def _script_shares(self, texts: pa.Array, languages: np.ndarray) -> np.ndarray:
+        """A letter is usual in a language if its bucket has been seen and is likelier there than an average one."""
+        usual, letters = np.zeros((2, len(texts)), np.int64)
+        for buckets, bounds in replace(self.ngrams, longest=1).of(texts):
+            logs = self.log_probabilities[np.repeat(languages, np.diff(bounds)), buckets]
+            usual += np.diff(ragged.bounds_of((logs < 0) & (logs > -self.ngrams.bits * np.log(2)))[bounds])
+            letters += np.diff(bounds)
+        return usual / letters.clip(1)

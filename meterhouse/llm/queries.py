@@ -93,7 +93,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from four fifths of them."""
     corpus = Corpus(spark, data_dir)
     predicted = corpus.language_model().predict(corpus.read("documents"))
-    return predicted.select("doc_id", LANGUAGE_HOLDOUT.holds().alias("held_out"), "lang_pred", "score")
+    return predicted.select("doc_id", LANGUAGE_HOLDOUT.holds().alias("held_out"), "lang_pred", "score", "script_share")
 
 
 def token_counts(spark: SparkSession, data_dir: str, limit: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:

@@ -43,6 +43,13 @@ def test_the_posterior_of_a_hand_worked_model_and_a_tie(spark):
     assert predicted == [("y", pytest.approx(9 / 13)), ("x", 0.5), ("x", 0.5)]
 
 
+def test_the_script_share_counts_the_letters_of_the_predicted_language(spark):
+    model = LanguageModel.fit(in_languages(spark, [("abc " * 5000, "latin"), ("жив " * 5000, "cyrillic")]))
+    shares = {"Cab, 12 bac!": 1, "виж": 1, "abc abc жи": 0.75, "abc ααα βββ γγγ": 0.25, "αβγ": 0, "12": 0, None: 0}
+    shares["abc " * 70_000 + "αβγ " * 70_000] = 0.5
+    assert dict(tuples(model.predict(texts_frame(spark, shares)), "text", "script_share")) == shares
+
+
 def test_nothing_to_learn_from_and_too_much(spark):
     model = LanguageModel.fit(in_languages(spark, []))
     assert tuples(model.predict(texts_frame(spark, ["word"])), "lang_pred", "score") == [("und", 0)]
