@@ -13,6 +13,7 @@ from meterhouse.llm.language import UNDETERMINED
 from meterhouse.session import stored
 
 LANGUAGE_CERTAIN_FROM = 0.5
+SCRIPT_KNOWN_FROM = 0.5
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -21,10 +22,10 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and those for which no language is likelier than not."""
+    """Drop texts that are null, have no letter, are mostly in a foreign script, or have no likely language."""
     predicted = Corpus(spark, sf_dir).language_model().predict(_wrapped(docs))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LANGUAGE_CERTAIN_FROM)
-    return predicted.where(known).select("document.*")
+    return predicted.where(known & (F.col("script_share") >= SCRIPT_KNOWN_FROM)).select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
