@@ -126,6 +126,15 @@ def test_a_filtering_stage_drops_only_its_own_rejects_and_changes_no_column(spar
     assert_same(tuples(kept), [row for row in tuples(docs) if row[0] not in dropped])
 
 
+def test_the_language_stage_drops_foreign_scripts_and_keeps_the_sample_corpus(spark, test_data):
+    corpus, chance = Corpus(spark, str(test_data / "sf0.01")), random.Random(18)
+    foreign = [prose(chance, 200, "cc"), "αυτό είναι ένα μικρό κείμενο " * 20, "これは短い日本語の文章です。" * 20]
+    own = corpus.read("documents").select("doc_id", "text")
+    added = spark.createDataFrame([(-1, text) for text in foreign], own.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, own.union(added), corpus.folder)
+    assert_same(tuples(kept, "doc_id"), tuples(own, "doc_id"))
+
+
 def test_an_empty_corpus_passes_through_the_pipeline(spark, corpus_dir, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{corpus_dir}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
