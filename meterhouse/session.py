@@ -111,9 +111,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Submit independent actions at once, so that one's last tasks do not leave the cluster idle."""
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of independent actions, submitted at once so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]
