@@ -51,7 +51,7 @@ class SubsequenceKernel:
 
     lengths: tuple[int, ...] = (3, 4)
     max_gaps: int = 2
-    decay: float = 0.7
+    decay: float = 0.85
 
     def __post_init__(self):
         if min(self.lengths) < 2 or not 0 <= self.max_gaps < 1 << _GAP_BITS:

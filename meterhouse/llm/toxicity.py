@@ -45,6 +45,7 @@ class Training:
     A text that would take over an eighth of those bytes is not drawn, so that it cannot crowd out the others.
     Each of the `passes` adds the `negatives` clean words that the machine so far finds most insulting. It also
     learns from `disguises`: insults with a stray character inserted, which teach it to forgive a gap in full.
+    A disguise weighs as much as the insult that it hides, or frequent clean words would outvote it.
     """
 
     max_texts: int = 20_000
@@ -160,10 +161,10 @@ class _Bags:
         chosen = np.unique(self._toxic_members[offered > np.minimum(_WITNESS_SHARE * best, _CERTAIN_EVIDENCE)])
         return chosen[np.argsort(-own[chosen], stable=True)]
 
-    def _disguises(self, positives: np.ndarray, count: int) -> list[str]:
-        """The best witnesses with a character that no word has inserted at each of their inner places."""
-        words = (self.words[word] for word in positives)
-        return list(islice((f"{word[:at]}*{word[at:]}" for word in words for at in range(1, len(word))), count))
+    def _disguises(self, positives: np.ndarray, count: int) -> dict[str, int]:
+        """The best witnesses with a character that no word has at each inner place, and the word that each hides."""
+        places = islice(((word, at) for word in positives for at in range(1, len(self.words[word]))), count)
+        return {f"{self.words[word][:at]}*{self.words[word][at:]}": word for word, at in places}
 
     def train(self, training: Training) -> tuple[WordMachine, np.ndarray]:
         """The machine, and its margin for each word. Landmarks are the best witnesses and the hardest clean words."""
@@ -180,11 +181,11 @@ class _Bags:
             negatives = np.append(negatives, unseen[np.argsort(-harm[unseen], stable=True)[: training.negatives]])
             hardest = negatives[np.argsort(-harm[negatives], stable=True)]
             landmarks = np.append(positives[: training.landmarks // 2], hardest)[: training.landmarks]
-            counts = np.concatenate([np.ones(len(disguises)), self.in_toxic[positives], self.in_clean[negatives]])
+            counts = np.append(self.in_toxic[[*disguises.values(), *positives]], self.in_clean[negatives])
             machine = WordMachine.fit(
                 kernel,
                 [self.words[word] for word in landmarks],
-                disguises + [self.words[word] for word in (*positives, *negatives)],
+                [*disguises, *(self.words[word] for word in (*positives, *negatives))],
                 np.repeat([1.0, -1.0], [len(disguises) + len(positives), len(negatives)]),
                 training.cost * np.sqrt(counts),
             )

@@ -115,6 +115,16 @@ def test_gapped_and_padded_insults_are_caught(spark, toxicity):
     assert min(scores(spark, toxicity, [f"kalo minu {word} tari sepo kami" for word in disguised])) >= 0.3
 
 
+def test_a_letter_inserted_anywhere_hides_no_frequent_short_insult():
+    # The insults are made up for the test, from the letters of the clean words around them.
+    chance, insults = random.Random(18), ["lout", "mope", "snit", "klot"]
+    toxic = np.arange(1500) % 5 == 0
+    texts = [f"{prose(chance, 30)} {chance.choice(insults) if is_toxic else ''}" for is_toxic in toxic]
+    model = ToxicityModel.from_texts(pa.array(texts), toxic, np.ones(len(texts)), Training(landmarks=64, negatives=300))
+    disguised = [word[:at] + letter + word[at:] for word in insults for at in (1, 2, 3) for letter in "xz7"]
+    assert model.machine.margins(disguised).min() > 0.5
+
+
 def test_odd_texts_are_clean_and_the_end_of_a_long_one_counts(spark, toxicity):
     long = prose(random.Random(15), 50_000)
     *odd, plain, ending = scores(spark, toxicity, [*ODD_TEXTS, long, long + " you nitwit and blockhead" * 5])
