@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterhouse.analytics import cascades, condition, consumption, estimates, operation, patterns, reliability
+from meterhouse.analytics import cascades, condition, consumption, estimates, operation, patterns, reliability, repairs
 from meterhouse.functions.times import DAY
 from meterhouse.lake.events import first_events
 from meterhouse.lake.silver import refine
@@ -146,3 +146,24 @@ def approx_measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_chatty_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that send at least 1% of a day's readings."""
     return estimates.chatty_assets(Landing(spark, data_dir).read("readings"))
+
+
+def repair_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call-outs and the hours until repair per asset type, cause and component."""
+    landing = Landing(spark, data_dir)
+    return repairs.repair_times(landing.read("maintenance_log"), landing.read("assets"))
+
+
+def asset_daily_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's outages and hours under repair per day, counting overlapping work orders once."""
+    return repairs.daily_downtime(Landing(spark, data_dir).read("maintenance_log"))
+
+
+def repeat_wear_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repairs after which the same component wore out again within a week."""
+    return repairs.repeat_failures(Landing(spark, data_dir).read("maintenance_log"))
+
+
+def breakdown_warning_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many logged breakdowns the devices warned of, reported or missed, per cause and component."""
+    return repairs.warning_coverage(Landing(spark, data_dir).read("maintenance_log"), _events(spark, data_dir))

@@ -53,6 +53,17 @@ ASSETS: Schema = {
 SITE_UPDATES: Schema = {"update_id": "bigint"} | _SITE | {"updated_at": "timestamp"}
 BUILDING_UPDATES: Schema = {"update_id": "bigint"} | _BUILDING | {"updated_at": "timestamp"}
 
+# The crew's work orders, and what they can name as the cause of a call-out.
+FAILURE_CAUSES = ("Wear", "Supply", "NothingFound")
+MAINTENANCE_LOG: Schema = {
+    "work_order_id": "bigint",
+    "asset_id": "string",
+    "cause": "string",
+    "component": "string",
+    "failed_at": "timestamp",
+    "repaired_at": "timestamp",
+}
+
 
 def ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers take."""

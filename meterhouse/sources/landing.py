@@ -19,6 +19,7 @@ TABLES = {
     "assets": schemas.ASSETS,
     "site_updates": schemas.SITE_UPDATES,
     "building_updates": schemas.BUILDING_UPDATES,
+    "maintenance_log": schemas.MAINTENANCE_LOG,
 }
 
 

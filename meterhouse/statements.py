@@ -19,6 +19,7 @@ SHARED_VIEWS = (
     "unique_events",
     "timed_faults",
     "sited_fault_hours",
+    "logged_callouts",
     "rule_outcomes",
     "tree_nodes",
     "accepted_sites",

@@ -32,7 +32,7 @@ MESSAGES = ["leak", "hot", "noisy", "", "Lüfter\n\"E7\"", None]
 
 
 def odd_tables(seed=7):
-    """Rows for all eleven landing tables, by table name."""
+    """Rows for all twelve landing tables, by table name."""
     maker = _Maker(seed)
     return {
         **maker.registers(),
@@ -46,6 +46,7 @@ def odd_tables(seed=7):
         "building_updates": maker.edits(
             "building_id", BUILDINGS, site_id=["s1", "S1"], building_name=["Hall", LONG_NAME], floors=[3, -1]
         ),
+        "maintenance_log": maker.with_copies(maker.work_orders()),
     }
 
 
@@ -179,6 +180,22 @@ class _Maker(random.Random):
         ]
         return self.with_copies(self.numbered("update_id", rows))
 
+    def work_orders(self):
+        rows = []
+        for _ in range(400):
+            failed_at = START + timedelta(hours=self.randrange(35 * 24))
+            repaired_at = failed_at + timedelta(hours=self.choice([-1, 0, 1, 2.5, 9, 50]))
+            rows.append(
+                {
+                    "asset_id": self.asset(),
+                    "cause": self.mostly("Wear", ["Supply", "NothingFound", " wear ", "", "Ungeklärt", None], 0.4),
+                    "component": self.mostly("Drive", ["Seals", "", None], 0.4),
+                    "failed_at": self.mostly(failed_at, [None]),
+                    "repaired_at": self.mostly(repaired_at, [None]),
+                }
+            )
+        return self.numbered("work_order_id", self.with_copies(rows))
+
     def as_messages(self, rows):
         messages = []
         for row in rows:
