@@ -13,7 +13,7 @@ from meterhouse.lake.layout import Lake
 from meterhouse.lake.maintenance import changed_partitions
 from meterhouse.operators.joins import stacked
 from meterhouse.plans.ingest import catch_up
-from meterhouse.session import run_together
+from meterhouse.session import cached, run_together
 from meterhouse.sources.database import Database
 from meterhouse.sources.landing import Registers
 from meterhouse.sources.tables import Partitions
@@ -31,14 +31,15 @@ def full_refresh(
     """Replace the three gold tables and the telemetry and energy facts.
 
     All five are attempted before a failure is raised. A table that fails keeps its old rows, and the next refresh
-    needs no clean-up.
+    needs no clean-up. The readings are summed per asset and hour once, for all tables that need it.
     """
 
     def load_facts() -> None:
-        loads.reload_readings(warehouse, silver, registers.by_key(), as_of)
+        loads.reload_readings(warehouse, silver, registers.by_key(), as_of, energy=hours)
         extend_dim_time(warehouse, stacked(warehouse.table(spec).read() for spec in (FACT_TELEMETRY, FACT_ENERGY)))
 
-    run_together(warehouse.spark, lambda: gold.refresh(silver, tables, as_of), load_facts)
+    with cached(gold.hourly_energy(silver)) as hours:
+        run_together(warehouse.spark, lambda: gold.refresh(silver, tables, as_of, hours=hours), load_facts)
 
 
 @dataclass(frozen=True)

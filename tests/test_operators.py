@@ -251,3 +251,20 @@ def test_precedence_rank_with_ties_across_bands(spark):
     ]
     ranked = precedence_rank(frame(spark, MEMBERSHIPS | {"time": "timestamp"}, rows), band_size=2)
     assert_same(tuples(ranked), rank_by_linear_algebra(rows, 0.85))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_lookup_of_rare_matches_shuffles_few_facts_and_equals_a_plain_join(spark, monkeypatch, how):
+    facts = spark.range(5000).selectExpr("id", "string(nullif(id % 2500, 0)) AS key")
+    side = frame(spark, {"key": "string", "note": "string"}, [(key, "x" * 50) for key in [None, *map(str, range(99))]])
+    shuffled = []
+
+    def counting_join(rows, *arguments):
+        shuffled.append(rows.count())
+        return salted_join(rows, *arguments)
+
+    monkeypatch.setattr("meterhouse.operators.joins.salted_join", counting_join)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1024"}):
+        found = tuples(lookup(facts, side, ["key"], ["id"], how, rare=True))
+    assert_same(found, tuples(join_totals(facts, side, ["key"], how)))
+    assert 198 <= sum(shuffled) < 500

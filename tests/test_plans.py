@@ -9,8 +9,9 @@ import pytest
 
 from meterhouse.lake import gold, maintenance
 from meterhouse.lake.layout import Lake
+from meterhouse.lake.silver import refine
 from meterhouse.plans import queries
-from meterhouse.plans.cycle import RefreshCycle
+from meterhouse.plans.cycle import RefreshCycle, full_refresh
 from meterhouse.plans.ingest import catch_up, ingest_continuously, layer_counts, start_ingest
 from meterhouse.reports.views import WarehouseViews
 from meterhouse.sources.database import Database
@@ -25,6 +26,7 @@ from tests.support import (
     event,
     message,
     reading,
+    readings_frame,
     tuples,
     unreadable,
     utc,
@@ -193,3 +195,13 @@ def test_catching_up_admits_the_facts_of_an_announced_asset(spark, tmp_path):
         keys, times = zip(*tuples(warehouse.table(spec).read(), spec.key, "time_id"))
         assert len(set(keys)) == len(keys) and set(zip(times)) <= minutes
         assert set(tuples(warehouse.rejects(spec).read(), "asset_id")) <= {("ghost",)}
+
+
+def test_a_full_refresh_sums_the_hours_once_for_gold_and_the_facts(spark, landing, cycle):
+    rows = [reading(), reading(asset_id="ghost"), reading("2024-03-02T10:00:00Z")]
+    source, seen = readings_frame(spark, rows), spark.sparkContext.accumulator(0)
+    counted = source.mapInArrow(lambda batches: (seen.add(len(batch)) or batch for batch in batches), source.schema)
+    full_refresh(refine(counted), cycle.lake.gold, cycle.warehouse, landing.registers(), utc("2024-03-25"))
+    assert seen.value == 4 * len(rows)
+    assert cycle.lake.gold.table("hourly_energy").read().count() == 3
+    assert cycle.warehouse.table(FACT_ENERGY).read().count() == 2

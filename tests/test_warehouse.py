@@ -268,3 +268,22 @@ def test_reads_split_by_dates_and_times_return_every_row_once(spark, tmp_path):
     for column in ("seen", "day"):
         split = database.read("stamps", column)
         assert split.rdd.getNumPartitions() == 3 and sorted(tuples(split, "id")) == [(key,) for key in range(900)]
+
+
+def test_facts_are_the_same_when_days_are_sliced_and_orphans_too_many_to_broadcast(spark, tmp_path, monkeypatch):
+    assets = ["pump", *(f"ghost{number}" for number in range(20))]
+    times = ("2024-03-01T10:00:00Z", "2024-03-01T11:00:00Z", "unset")
+    silver = refine(readings_frame(spark, [reading(time, asset_id=asset) for time in times for asset in assets]))
+    parents = Landing(spark, write_landing(tmp_path / "in", **REGISTERS)).registers().by_key()
+
+    def load(name):
+        warehouse, specs = model.Warehouse(spark, str(tmp_path / name)), (model.FACT_TELEMETRY, model.FACT_ENERGY)
+        loads.reload_readings(warehouse, silver, parents, LOAD_TIME)
+        return [tuples(table(spec).read()) for spec in specs for table in (warehouse.table, warehouse.rejects)]
+
+    expected = load("whole")
+    assert list(map(len, expected)) == [3, 60, 3, 60]
+    monkeypatch.setattr(loads, "_ENERGY_ROWS_PER_FILE", 5)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "256", "spark.sql.adaptive.enabled": "false"}):
+        for actual, wanted in zip(load("sliced"), expected):
+            assert_same(actual, wanted)
