@@ -17,7 +17,7 @@ from meterhouse.session import cached, run_together
 from meterhouse.sources import files
 from meterhouse.sources.landing import Registers
 from meterhouse.sources.merges import append_new
-from meterhouse.sources.tables import Partitions, Table, partitions_of
+from meterhouse.sources.tables import Partitions, Table, bulk_copy
 from meterhouse.streaming.runner import BatchHandler, start_batches
 from meterhouse.warehouse import dimensions, loads
 from meterhouse.warehouse.calendar import extend_dim_time, reading_minutes, with_time_key
@@ -46,7 +46,9 @@ class WarehouseCatchUp:
             self.lake.silver.overwrite(silver)
             dimensions.seed_dimension(self._register, DIM_ASSET, registers.assets, load_time)
             with changed_partitions(self.lake.silver, self._progress_path):
-                build_star(self.warehouse, registers, self.lake.silver.read(), deliveries, load_time)
+                history = self.lake.silver.read()
+                with bulk_copy(history, "date") as arrange:
+                    build_star(self.warehouse, registers, history, deliveries, load_time, arrange)
 
     def run(self, telemetry: DataFrame, events: DataFrame, metadata: DataFrame, load_time: datetime) -> None:
         """Consume what is new on the three message streams. After a stop at any point, run it again."""
@@ -116,15 +118,28 @@ class WarehouseCatchUp:
         return orphans.join(self.warehouse.table(DIM_ASSET).read(), "asset_id", "left_semi")
 
     def _reload_readings(self, changed: Partitions | None, load_time: datetime) -> None:
-        """Reload the dates with new or admissible readings. Their minutes come first, so every key resolves."""
-        retried = self._admissible(FACT_TELEMETRY)
-        waiting = partitions_of(stacked([retried, self._admissible(FACT_ENERGY)]), "date")
-        dates = None if changed is None else {*changed, *waiting}
-        if dates != set():
-            silver = self.lake.silver.read(dates)
-            append_new(self._retried, retried, ["telemetry_id"])
-            extend_dim_time(self.warehouse, reading_minutes(silver))
-            loads.reload_readings(self.warehouse, silver, self.warehouse.registers().by_key(), load_time, dates)
+        """Reload the dates with new readings, and on all others move just the admissible rows into the facts.
+
+        One announced asset can have rejects on every date. Minutes come first, so every key resolves.
+        """
+        retried, parents = self._admissible(FACT_TELEMETRY), self.warehouse.registers().by_key()
+        waiting = stacked([retried, self._admissible(FACT_ENERGY)]).select("time_id")
+        if changed == set() and waiting.isEmpty():
+            return
+
+        def readmit(spec: TableSpec) -> None:
+            loads.readmit(self.warehouse, spec, self._admissible(spec), parents, load_time)
+
+        silver = self.lake.silver.read(changed)
+        run_together(
+            self.lake.spark,
+            lambda: append_new(self._retried, retried, ["telemetry_id"]),
+            lambda: extend_dim_time(self.warehouse, reading_minutes(silver).union(waiting)),
+        )
+        if changed != set():
+            with bulk_copy(silver, "date") as arrange:
+                loads.reload_readings(self.warehouse, silver, parents, load_time, changed, arrange_readings=arrange)
+        run_together(self.lake.spark, lambda: readmit(FACT_TELEMETRY), lambda: readmit(FACT_ENERGY))
 
 
 def _decoded_events(messages: DataFrame) -> DataFrame:

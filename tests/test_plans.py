@@ -17,7 +17,8 @@ from meterhouse.reports.views import WarehouseViews
 from meterhouse.sources.database import Database
 from meterhouse.sources.files import LockHeld
 from meterhouse.sources.landing import Landing
-from meterhouse.warehouse.model import DIM_TIME, FACT_ENERGY, FACTS, Warehouse
+from meterhouse.sources.tables import Table
+from meterhouse.warehouse.model import DIM_TIME, FACT_ENERGY, FACT_TELEMETRY, FACTS, Warehouse
 from tests.support import (
     REGISTERS,
     assert_same,
@@ -205,3 +206,35 @@ def test_a_full_refresh_sums_the_hours_once_for_gold_and_the_facts(spark, landin
     assert seen.value == 4 * len(rows)
     assert cycle.lake.gold.table("hourly_energy").read().count() == 3
     assert cycle.warehouse.table(FACT_ENERGY).read().count() == 2
+
+
+def test_admitting_an_asset_rewrites_no_loaded_fact_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    history = [reading(), reading(asset_id="ghost"), reading(asset_id="fan", temperature=1000.0)]
+    history += [reading(time, asset_id="fan", humidity=None) for time in ("2024-03-01T11:05:00Z", "unset")]
+    specs, rewrite = (FACT_TELEMETRY, FACT_ENERGY), Table.rewrite
+
+    def caught_up(name):
+        queries.topics_warehouse_catchup(spark, str(tmp_path / name / "in"), str(tmp_path / name))
+        return Warehouse(spark, str(tmp_path / name / "warehouse"))
+
+    def stop_before_rejects(table, *arguments):
+        if table.path.endswith("rejected/fact_telemetry"):
+            raise InterruptedError
+        rewrite(table, *arguments)
+
+    write_landing(tmp_path / "late/in", readings=history, **REGISTERS)
+    late = caught_up("late")
+    loaded = {path for spec in specs for path in data_files(late.table(spec).path)}
+    deliver(tmp_path / "late/in", "metadata_messages", [message(json.dumps({"asset_id": "fan"}))])
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Table, "rewrite", stop_before_rejects)
+        caught_up("late")
+    assert loaded < data_files(caught_up("late").root)
+
+    registers = REGISTERS | {"assets": [*REGISTERS["assets"], {"asset_id": "fan"}]}
+    write_landing(tmp_path / "known/in", readings=history, **registers)
+    known = caught_up("known")
+    for spec in specs:
+        assert_same(tuples(late.table(spec).read()), tuples(known.table(spec).read()))
+        assert_same(tuples(late.rejects(spec).read()), tuples(known.rejects(spec).read()))
+    assert_same(tuples(late.table(DIM_TIME).read()), tuples(known.table(DIM_TIME).read()))
