@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.measures import hundredths
 from meterhouse.functions.times import hour_of_day, hour_start, utc_date
 from meterhouse.session import run_together
-from meterhouse.sources.tables import Partitions, Table, in_partitions, partitions_of
+from meterhouse.sources.tables import Arrangement, Partitions, Table, in_partitions, partitions_of
 
 PLACE = {"site_id": "string", "building_id": "string", "asset_id": "string"}
 ENVIRONMENT = {"avg_temp_c": "temperature_c", "avg_humidity_pct": "humidity_pct", "avg_pressure_hpa": "pressure_hpa"}
@@ -104,18 +104,21 @@ def refresh(
     dates: Partitions | None = None,
     expired: DataFrame | None = None,
     hours: DataFrame | None = None,
+    arrange_hours: Arrangement | None = None,
 ) -> None:
     """Recompute the gold tables from silver: wholly, or only `dates`, leaving the others as stored.
 
     Each rollup scans just its own few columns, which costs less than caching a shared intermediate.
     A caller that has cached the hourly energy anyway passes it as `hours`, which saves a scan.
+    `arrange_hours` arranges the files of the hourly energy, which is by far the largest of the tables.
     """
     rollups = {name: rollup(silver.where(in_partitions("date", dates)), expired) for name, rollup in ROLLUPS.items()}
     if hours is not None:
         rollups["hourly_energy"] = hours
 
     def store(name: str) -> None:
-        gold.table(name).overwrite(rollups[name].withColumn("updated_at", F.lit(updated_at)), dates)
+        rows = rollups[name].withColumn("updated_at", F.lit(updated_at))
+        gold.table(name).overwrite(rows, dates, arrange_hours if name == "hourly_energy" else None)
 
     run_together(gold.spark, *(partial(store, name) for name in ROLLUPS))
 

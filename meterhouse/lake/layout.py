@@ -3,15 +3,18 @@
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from meterhouse.lake import gold
 from meterhouse.lake.bronze import bronze_table
-from meterhouse.lake.gold import TOTALS, Gold
+from meterhouse.lake.gold import ROLLUPS, TOTALS, Gold
+from meterhouse.lake.maintenance import fingerprints
 from meterhouse.lake.silver import silver_table
-from meterhouse.sources.files import exclusive_lock
-from meterhouse.sources.tables import Partitions, Table
+from meterhouse.session import run_together
+from meterhouse.sources.files import exclusive_lock, read_note, write_note
+from meterhouse.sources.tables import Partitions, Table, rollup_arrangement
 
 _LOCK_EXPIRY = timedelta(minutes=10)
 
@@ -42,7 +45,30 @@ class Lake:
 
     def refresh_gold(self, updated_at: datetime, dates: Partitions | None = None) -> None:
         """Recompute gold, or only `dates` of it, from all readings that the lake has ever held."""
-        gold.refresh(self.silver.read(dates), self.gold, updated_at, dates, self.expired.read_or_empty(dates))
+        # Taken before the read, so that files which a stream adds meanwhile stay uncounted.
+        sources = fingerprints(self.silver)
+        silver, expired = self.silver.read(dates), self.expired.read_or_empty(dates)
+        arrange = rollup_arrangement(silver.select("date").union(expired.select("date")), "date")
+        gold.refresh(silver, self.gold, updated_at, dates, expired, None, arrange)
+        refreshed = {date: state for date, state in self._states(sources).items() if dates is None or date in dates}
+        write_note(self.spark, self._counted_path, list((self._counted() | refreshed).items()))
+
+    def uncounted(self, dates: Partitions) -> list[str | None]:
+        """Those of silver's `dates` whose files there or in gold have changed since gold last counted them."""
+        present, counted = self._states(fingerprints(self.silver)), self._counted()
+        return [date for date in dates if date not in counted or counted[date] != present.get(date)]
+
+    @property
+    def _counted_path(self) -> str:
+        return f"{self.root}/counted_silver.json"
+
+    def _counted(self) -> dict[str | None, list[int | None]]:
+        return dict(read_note(self.spark, self._counted_path) or [])
+
+    def _states(self, sources: dict[str | None, int]) -> dict[str | None, list[int | None]]:
+        """Each date's fingerprint in silver, from `sources`, followed by those in the gold tables."""
+        rollups = run_together(self.spark, *(partial(fingerprints, self.gold.table(name)) for name in ROLLUPS))
+        return {date: [each.get(date) for each in (sources, *rollups)] for date in sources}
 
     def locked(self, expiry: timedelta = _LOCK_EXPIRY) -> AbstractContextManager[None]:
         """Keep other scheduled jobs out of the lake for one block, or until `expiry` after a crash."""

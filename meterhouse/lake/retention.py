@@ -9,10 +9,10 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import functions as F
 
 from meterhouse.functions.times import DAY
-from meterhouse.lake.gold import hourly_totals
+from meterhouse.lake.gold import ROLLUPS, hourly_totals
 from meterhouse.lake.layout import Lake
 from meterhouse.operators.joins import stacked
-from meterhouse.sources.tables import partitions_of, rewrite_together
+from meterhouse.sources.tables import partitions_of, rewrite_together, rollup_arrangement
 
 RETENTION = timedelta(hours=168)
 
@@ -27,7 +27,7 @@ def expire(lake: Lake, as_of: datetime, retention: timedelta = RETENTION) -> Non
     cutoff, arrived = as_of - retention, F.col("ingestion_timestamp")
     is_due = (arrived < F.lit(cutoff)).eqNullSafe(True)
     with lake.locked(), lake.sole_writer():
-        for table in (lake.bronze, lake.silver, lake.expired):
+        for table in (lake.bronze, lake.silver, lake.expired, *map(lake.gold.table, ROLLUPS)):
             table.recover()
         dates = partitions_of(lake.silver.read().where(is_due), "date")
         silver = lake.silver.read(dates)
@@ -37,10 +37,12 @@ def expire(lake: Lake, as_of: datetime, retention: timedelta = RETENTION) -> Non
         raw, refined = lake.bronze.read(arrivals), lake.silver.read().where(arrived < F.lit(cutoff + DAY))
         if not raw.where("is_valid").join(refined, "telemetry_id", "left_anti").isEmpty():
             raise RuntimeError(f"Silver lacks readings of the dates that are due to expire from {lake.bronze.path}.")
-        lake.refresh_gold(as_of, dates)
+        if uncounted := lake.uncounted(dates):
+            lake.refresh_gold(as_of, uncounted)
 
         # Bronze goes first, or a backfill after a stop could bring folded readings back into silver.
         lake.bronze.rewrite(raw.where(~is_due), arrivals)
         totals = hourly_totals(silver.where(is_due), lake.expired.read_or_empty(dates))
         rows = stacked([silver.where(~is_due), totals])
-        rewrite_together([lake.silver, lake.expired], rows, F.isnotnull("reading_count"), dates)
+        arrange = rollup_arrangement(silver, "date")
+        rewrite_together([lake.silver, lake.expired], rows, F.isnotnull("reading_count"), dates, arrange)

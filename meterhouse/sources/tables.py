@@ -56,6 +56,15 @@ def bulk_copy(rows: DataFrame, column: str) -> Iterator[Arrangement | None]:
         yield in_place if fits else None
 
 
+def rollup_arrangement(rows: DataFrame, column: str) -> Arrangement | None:
+    """The arrangement for a fine-grained aggregate of `rows`, which has just been shuffled by its own keys.
+
+    Each task then holds some of every partition. In bulk, and over few enough partitions, that fills files.
+    """
+    total, partitions = rows.groupBy(column).count().agg(F.sum("count"), F.count("*")).first()
+    return in_place if partitions * _LEAST_FILE_ROWS <= _BULK_ROWS <= (total or 0) else None
+
+
 def partitions_of(rows: DataFrame, column: str) -> list[str | None]:
     """The partitions that `rows` belong to."""
     return [value for (value,) in rows.select(column).distinct().select(F.col(column).cast("string")).collect()]
@@ -118,14 +127,16 @@ class Table:
         """Exactly the declared columns of `rows`, in the declared types."""
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()))
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, arrange: Arrangement | None = None) -> None:
         self.recover()
-        self._writer(rows).parquet(self.path, "append")
+        self._writer(rows, arrange=arrange).parquet(self.path, "append")
 
-    def overwrite(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
+    def overwrite(
+        self, rows: DataFrame, partitions: Partitions | None = None, arrange: Arrangement | None = None
+    ) -> None:
         """Replace everything, or some partitions, with rows from other tables, as safely as `rewrite`."""
         self.recover()
-        self.rewrite(rows, partitions)
+        self.rewrite(rows, partitions, arrange)
 
     def rewrite(
         self, rows: DataFrame, partitions: Partitions | None = None, arrange: Arrangement | None = None

@@ -181,3 +181,25 @@ def test_nothing_expires_while_silver_lags_behind_bronze(spark, tmp_path, arriva
     with pytest.raises(RuntimeError, match="Silver lacks"):
         retention.expire(lake, utc("2024-03-08 13:00"))
     assert (lake.bronze.read().count(), lake.silver.read().count()) == (2, 1)
+
+
+def test_expiry_refreshes_only_the_dates_that_gold_has_yet_to_count(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    counts = lake.gold.table("daily_utilization")
+
+    def add(*times):
+        rows = readings_frame(spark, [reading(time) for time in times])
+        lake.bronze.append(as_bronze(rows))
+        lake.silver.append(refine(rows))
+
+    add("2024-02-01T10:00:00Z", "2024-02-02T10:00:00Z", "2024-02-03T10:00:00Z", "unset")
+    lake.refresh_gold(FIRST_RUN)
+    current = {path for path in data_files(lake.gold.path) if "date=2024-02-01" in path}
+    add("2024-02-02T11:00:00Z", "unset")
+    counts.rewrite(counts.read().limit(0), ["2024-02-03"])
+
+    retention.expire(lake, utc("2024-03-18"))
+    assert len(current) == 3 and current <= data_files(lake.gold.path)
+    expected = [("2024-02-01", 1), ("2024-02-02", 2), ("2024-02-03", 1), (None, 2)]
+    assert_same(tuples(counts.read(), "date", "reading_count"), expected)
+    assert lake.silver.read().isEmpty()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meterhouse.sources import files
 from meterhouse.sources.files import LockHeld, exclusive_lock
 from meterhouse.sources.merges import append_new, reconcile, upsert
-from meterhouse.sources.tables import Table, rewrite_together
+from meterhouse.sources.tables import Table, bulk_copy, in_place, rewrite_together, rollup_arrangement
 from tests.support import assert_same, data_files, frame, settings, tuples
 
 SCHEMA = {"id": "int", "value": "string", "day": "string"}
@@ -150,3 +150,22 @@ def test_an_expired_lock_is_passed_over_by_one_successor_only(spark, tmp_path):
         with pytest.raises(LockHeld), exclusive_lock(spark, str(tmp_path), timedelta(hours=1)):
             pass
     assert [path.name for path in tmp_path.glob("*.lock")] == ["0.lock"]
+
+
+@pytest.mark.parametrize(("days", "expected"), [(3, in_place), (1000, None)], ids=["few dates", "scattered"])
+def test_a_bulk_write_skips_its_shuffle_unless_the_files_would_be_tiny(spark, tmp_path, days, expected):
+    spark.range(0, 600_000, 1, 2).selectExpr("id", f"string(id % {days}) AS day").write.parquet(str(tmp_path / "in"))
+    rows = spark.read.parquet(str(tmp_path / "in"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(1 << 30)}):
+        with bulk_copy(rows, "day") as arrange:
+            assert arrange is expected
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(1 << 30)
+    assert rollup_arrangement(rows, "day") is expected
+    assert rollup_arrangement(rows.where("id < 10"), "day") is None
+
+
+def test_an_append_in_place_writes_each_task_its_own_file(spark, table):
+    before, added = data_files(table.path), [(5, "e", None), (6, "e", None)]
+    table.append(spark.range(5, 7, 1, 2).selectExpr("id", "'e' AS value", "NULL AS day"), in_place)
+    assert len(data_files(table.path) - before) == 2
+    assert_same(tuples(table.read()), [*ROWS, *added])
